@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.logic import ColumnOrName, column
 
-# Jobs never read the wall clock, so that a run can be repeated. This is "now" unless they are told otherwise.
+# Jobs take their clock as an argument, so that a run can be repeated. The command line passes the real time.
 DEFAULT_AS_OF = datetime(2024, 1, 31)
 
 

@@ -1,9 +1,12 @@
 """Strict reading of JSON text that may be cut short, mistyped or not JSON at all."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.logic import ColumnOrName
+from ledgermill.functions.text import spells
 
 # Spark reprints a number that it reads as text (12345678.50 becomes 1.23456785E7). This finds the member
 # values for which that matters. It can't match inside a string: a quote that follows none of \ : , { [ or
@@ -13,6 +16,8 @@ _REPRINTED_NUMBER = (
     r'(?<=[^\\:,{\[\s]"\s{0,16}:\s{0,16})'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 )
+# Strings without escapes, and integers that surely fit.
+_PLAIN_VALUES = {"STRING": r'"([^"\\\x00-\x1F]*+)"', "BIGINT": r"(-?(?:0|[1-9]\d{0,17}))"}
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,6 +35,11 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def parse_value(text: ColumnOrName) -> Column:
     """``text`` as a variant; null unless all of it is one JSON value.
 
@@ -41,7 +51,7 @@ def parse_value(text: ColumnOrName) -> Column:
         first, marker, extra = (F.try_variant_get(items, f"$[{place}]", "variant") for place in range(3))
         return F.when(F.isnotnull(marker) & F.isnull(extra), first)
 
-    return F.get(F.transform(F.array(framed), only_value), 0)
+    return _let(framed, only_value)
 
 
 def with_object(rows: DataFrame, name: str, text: ColumnOrName, fields: str) -> DataFrame:
@@ -60,19 +70,31 @@ def with_object(rows: DataFrame, name: str, text: ColumnOrName, fields: str) ->
     return with_column_once(rows, name, F.expr(body)).drop("_read")
 
 
-def string_member(document: ColumnOrName, name: str) -> Column:
-    """A member of a variant object if it is a JSON string, else null."""
-    return _typed_member(document, name, "STRING")
-
+def with_scalars(rows: DataFrame, text: str, kinds: Mapping[str, str]) -> DataFrame:
+    """Add the named members of the JSON object in ``text``, each null unless it is of its kind, STRING or BIGINT.
 
-def integer_member(document: ColumnOrName, name: str) -> Column:
-    """A member of a variant object if it is a JSON integer, else null."""
-    return _typed_member(document, name, "BIGINT")
+    A text that holds just these members, in this order and without escapes, is read by a pattern, several times
+    faster than by the parser. The parser reads all others.
+    """
+    plain = r"\A\{" + ", ?".join(f'"{name}": ?{_PLAIN_VALUES[kind]}' for name, kind in kinds.items()) + r"\}\z"
+    matched = {
+        name: F.regexp_extract(text, plain, group).cast(kind) for group, (name, kind) in enumerate(kinds.items(), 1)
+    }
+    parsed = _let(
+        parse_value(text), lambda value: record(**{name: _member(value, name, kind) for name, kind in kinds.items()})
+    )
+    return rows.select("*", F.inline(F.array(F.when(F.col(text).rlike(plain), record(**matched)).otherwise(parsed))))
 
 
-def _typed_member(document: ColumnOrName, name: str, sql_type: str) -> Column:
+def _member(document: Column, name: str, kind: str) -> Column:
     member = F.try_variant_get(document, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(member) == sql_type, F.try_variant_get(document, f"$.{name}", sql_type))
+    return F.when(F.schema_of_variant(member) == kind, member.try_cast(kind))
+
+
+def is_object(text: ColumnOrName) -> Column:
+    """Whether all of ``text`` is one JSON object. A pattern accepts the plain flat ones without parsing them."""
+    member = f"{_PLAIN_VALUES['STRING']}: ?(?:{'|'.join(_PLAIN_VALUES.values())})"
+    return spells(text, rf"\{{{member}(?:, ?{member})*+\}}") | F.isnotnull(members(text))
 
 
 def members(text: ColumnOrName) -> Column:

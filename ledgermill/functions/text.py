@@ -9,6 +9,7 @@ from ledgermill.functions.logic import ColumnOrName, column, holds
 
 # Accepted spellings.
 STRICT_PHONE = r"\+90[0-9]{10}"
+MOBILE_DIGITS = "(?:90|0)?(5[0-9]{9})"
 TAX_NUMBER = "[0-9]{10,11}"
 COMPANY_TAX_NUMBER = "[0-9]{10}"
 SENDER_NAME = "[A-Z0-9]{1,11}"
@@ -48,7 +49,7 @@ def digits_of(text: ColumnOrName) -> Column:
 def mobile_number(phone: ColumnOrName) -> Column:
     """A Turkish mobile number as the gateway wants it, 905XXXXXXXXX; null if ``phone`` isn't one."""
     digits = digits_of(phone)
-    return F.when(spells(digits, "(?:90|0)?5[0-9]{9}"), F.concat(F.lit("90"), F.substring(digits, -10, 10)))
+    return F.when(spells(digits, MOBILE_DIGITS), F.concat(F.lit("90"), F.substring(digits, -10, 10)))
 
 
 def display_phone(phone: ColumnOrName) -> Column:

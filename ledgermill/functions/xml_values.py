@@ -1,27 +1,34 @@
-"""XML elements from nested dictionaries of columns."""
+"""XML text from templates. Concatenation is several times faster than ``to_xml``, which sets up a writer per row."""
 
-from collections.abc import Mapping
+import re
+from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgermill.functions.json_values import record
 from ledgermill.functions.logic import ColumnOrName
 
 # Characters that XML 1.0 has no spelling for, not even an escaped one.
 NOT_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 
-def xml_text(text: ColumnOrName) -> Column:
-    """``text`` with a space for each character that XML can't hold."""
-    return F.regexp_replace(text, NOT_XML, " ")
+def escaped(text: ColumnOrName) -> Column:
+    """``text`` as the content of an element, with a space for each character that XML can't hold."""
+    result = F.regexp_replace(text, NOT_XML, " ")
+    for character, entity in _ESCAPES.items():
+        result = F.replace(result, F.lit(character), F.lit(entity))
+    return result
 
 
-def children(content: Mapping[str, object]) -> Column:
-    """A struct of elements. Values are columns or dictionaries; "_name" is an attribute and "_VALUE" the text."""
-    return record(**{tag: children(value) if isinstance(value, Mapping) else value for tag, value in content.items()})
+def fill(template: str, **values: ColumnOrName) -> Column:
+    """Fill the ``{names}`` of an indented template from ``values``, or else from the columns of those names.
 
-
-def element(tag: str, content: Mapping[str, object]) -> Column:
-    """The text of one element around :func:`children`, escaped, with null children left out."""
-    return F.to_xml(children(content), {"rowTag": tag, "indent": "", "validateName": "false"})
+    The indentation is dropped. If any value is null the result is empty, which leaves an optional element out.
+    """
+    pieces = []
+    for literal, name, _, _ in Formatter().parse(re.sub(r"\n *", "", template)):
+        pieces.append(F.lit(literal))
+        if name:
+            pieces.append(values.get(name, name))
+    return F.coalesce(F.concat(*pieces), F.lit(""))

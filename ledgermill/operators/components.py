@@ -1,10 +1,12 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.keyed import lookup
-from ledgermill.session import stage
+from ledgermill.session import checkpoint_pass
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,12 +18,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     labels = links.selectExpr("a AS vertex", "a AS component").limit(0)
     merges = []
-    while True:
+    for pass_no in count(1):
         simple = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links, seen = stage(simple, links=F.count("*"))
+        links, seen = checkpoint_pass(simple, pass_no, links=F.count("*"))
         if not seen["links"]:
             break
-        leaders = _choose_leaders(links, seed=len(merges))
+        leaders = _choose_leaders(links, seed=pass_no)
         merges.append(leaders)
         for end in ("a", "b"):
             links = lookup(links.withColumnRenamed(end, "vertex"), leaders, ["vertex"], "inner")

@@ -6,12 +6,13 @@ descendant, and nodes leave the work as soon as they are settled.
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.keyed import lookup, stack
-from ledgermill.session import stage
+from ledgermill.session import checkpoint_pass
 
 
 def trace_roots(nodes: DataFrame, scope: Sequence[str], with_paths: bool = True) -> DataFrame:
@@ -38,15 +39,13 @@ def trace_roots(nodes: DataFrame, scope: Sequence[str], with_paths: bool = True)
         "_next": F.col("_above._next"),
     }
     settled = []
-    while True:
+    for pass_no in count(1):
         stretches = stack([*settled, climbing]).selectExpr(
             *scope, "node AS _next", "struct(status, root, depth, path, _next) AS _above"
         )
         settled.append(climbing.where("status IS NOT NULL"))
-        climbed = lookup(climbing.where("status IS NULL"), stretches, [*scope, "_next"])
-        climbing, seen = stage(
-            climbed.withColumns(joined_stretch).drop("_above"), nodes=F.count("*"), ended=F.count("status")
-        )
+        climbed = lookup(climbing.where("status IS NULL"), stretches, [*scope, "_next"]).withColumns(joined_stretch)
+        climbing, seen = checkpoint_pass(climbed.drop("_above"), pass_no, nodes=F.count("*"), ended=F.count("status"))
         # Every pass settles part of each chain that has an end, so after an idle one only loops are left.
         if seen["ended"] in (0, seen["nodes"]):
             break
@@ -83,13 +82,12 @@ def sum_subtrees(nodes: DataFrame, scope: Sequence[str], measures: Sequence[str]
         "_moving": F.expr("_below IS NOT NULL AND (NOT _below._fed OR _above._least < _least)"),
     }
     settled = []
-    while True:
+    for pass_no in count(1):
         below = active.where("_up IS NOT NULL").groupBy(*target).agg(sent.alias("_below"))
         above = active.selectExpr(*scope, "node AS _up", "struct(_up, _least) AS _above")
         met = lookup(active, above, target).join(below.withColumnRenamed("_up", "node"), node, "left")
-        active, seen = stage(
-            met.withColumns(doubled).drop("_above", "_below"), moving=F.count_if("_moving"), fed=F.count_if("_fed")
-        )
+        active = met.withColumns(doubled).drop("_above", "_below")
+        active, seen = checkpoint_pass(active, pass_no, moving=F.count_if("_moving"), fed=F.count_if("_fed"))
         # Once all receivers are fed by receivers they all lie on loops; once ``_least`` rests it names the loop.
         if not seen["moving"]:
             break

@@ -53,6 +53,18 @@ def where_given(rows: DataFrame, **wanted: Any) -> DataFrame:
     return rows
 
 
+def visible_to(
+    rows: DataFrame,
+    tenant_id: str | None,
+    firm_no: int | None = None,
+    period_no: int | None = None,
+    is_admin: bool = False,
+) -> DataFrame:
+    """Row-level isolation, as filters that reach the scan. A reader without a tenant sees nothing."""
+    own = rows if is_admin else rows.where(F.col("tenant_id") == F.lit(tenant_id))
+    return where_given(own, firm_no=firm_no, period_no=period_no)
+
+
 def within_dates(rows: DataFrame, time_column: str, start: date | None, end: date | None) -> DataFrame:
     """Keep the rows of the days from ``start`` to ``end``, by bounds that reach the scan. None is no bound."""
     if start is not None:

@@ -10,9 +10,11 @@ from ledgermill.operators.keyed import lacking, lookup, stack
 
 
 def with_defaults(rows: DataFrame, **defaults: Column) -> DataFrame:
-    """Add the columns that ``rows`` doesn't have yet, such as bookkeeping that an earlier run may have left."""
+    """Fill bookkeeping columns, which only the rows that an earlier run has touched may have."""
     present = set(rows.columns)
-    return rows.withColumns({name: value for name, value in defaults.items() if name not in present})
+    return rows.withColumns(
+        {name: F.coalesce(name, value) if name in present else value for name, value in defaults.items()}
+    )
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:

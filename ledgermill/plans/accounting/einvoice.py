@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.json_values import record
-from ledgermill.functions.logic import ColumnOrName, or_else
-from ledgermill.functions.money import CURRENCY, as_total
+from ledgermill.functions.logic import or_else
+from ledgermill.functions.money import as_total
 from ledgermill.functions.text import clean_tax_number, derived_uuid, without_tax_prefix
-from ledgermill.functions.xml_values import children, element, xml_text
+from ledgermill.functions.xml_values import escaped, fill
 from ledgermill.operators.keyed import having, lookup
 from ledgermill.operators.ordered import accumulate, running_count
 from ledgermill.plans.accounting.invoices import line_net, line_vat_hundredths
@@ -19,169 +19,187 @@ DOCUMENTS = "einvoice_documents"
 LINES_PER_PART = 5000
 _CENTS = "decimal(28,2)"
 
-# Values fixed by UBL 2.1 and its Turkish customization.
-_STANDARD = {
-    "_xmlns": "urn:oasis:names:specification:ubl:schema:xsd:Invoice-2",
-    "_xmlns:cac": "urn:oasis:names:specification:ubl:schema:xsd:CommonAggregateComponents-2",
-    "_xmlns:cbc": "urn:oasis:names:specification:ubl:schema:xsd:CommonBasicComponents-2",
-    "cbc:UBLVersionID": "2.1",
-    "cbc:CustomizationID": "TR1.2",
-    "cbc:ProfileID": "TEMELFATURA",
+# The elements of a UBL 2.1 invoice in its Turkish customization, in the order that the standard fixes.
+# 0015 is the tax type code of VAT, and C62 the unit code for pieces.
+_UBL = "urn:oasis:names:specification:ubl:schema:xsd"
+_OPENING = (
+    '<?xml version="1.0" encoding="UTF-8"?>'
+    f'<Invoice xmlns="{_UBL}:Invoice-2"'
+    f' xmlns:cac="{_UBL}:CommonAggregateComponents-2" xmlns:cbc="{_UBL}:CommonBasicComponents-2">'
+    """
+    <cbc:UBLVersionID>2.1</cbc:UBLVersionID>
+    <cbc:CustomizationID>TR1.2</cbc:CustomizationID>
+    <cbc:ProfileID>TEMELFATURA</cbc:ProfileID>
+    <cbc:ID>{number}</cbc:ID>
+    <cbc:CopyIndicator>false</cbc:CopyIndicator>
+    <cbc:UUID>{uuid}</cbc:UUID>
+    <cbc:IssueDate>{invoice_date}</cbc:IssueDate>
+    <cbc:InvoiceTypeCode>SATIS</cbc:InvoiceTypeCode>
+    <cbc:DocumentCurrencyCode>TRY</cbc:DocumentCurrencyCode>
+    <cbc:LineCountNumeric>{lines}</cbc:LineCountNumeric>
+    <cac:AccountingSupplierParty>{supplier}</cac:AccountingSupplierParty>
+    <cac:AccountingCustomerParty>{customer}</cac:AccountingCustomerParty>
+    <cac:TaxTotal><cbc:TaxAmount currencyID="TRY">{vat}</cbc:TaxAmount>{subtotals}</cac:TaxTotal>
+    <cac:LegalMonetaryTotal>
+        <cbc:LineExtensionAmount currencyID="TRY">{net}</cbc:LineExtensionAmount>
+        <cbc:TaxExclusiveAmount currencyID="TRY">{net}</cbc:TaxExclusiveAmount>
+        <cbc:TaxInclusiveAmount currencyID="TRY">{payable}</cbc:TaxInclusiveAmount>
+        <cbc:PayableAmount currencyID="TRY">{payable}</cbc:PayableAmount>
+    </cac:LegalMonetaryTotal>"""
+)
+_PARTY = """
+    <cac:Party>
+        {identity}
+        <cac:PartyName><cbc:Name>{title}</cbc:Name></cac:PartyName>
+        {tax_office}
+        <cac:Contact>{phone}{email}</cac:Contact>
+    </cac:Party>"""
+_IDENTITY = '<cac:PartyIdentification><cbc:ID schemeID="{scheme}">{number}</cbc:ID></cac:PartyIdentification>'
+_PARTY_TEXTS = {
+    "title": "{text}",
+    "tax_office": "<cac:PartyTaxScheme><cac:TaxScheme><cbc:Name>{text}</cbc:Name></cac:TaxScheme></cac:PartyTaxScheme>",
+    "phone": "<cbc:Telephone>{text}</cbc:Telephone>",
+    "email": "<cbc:ElectronicMail>{text}</cbc:ElectronicMail>",
 }
-_VAT_SCHEME = {"cbc:Name": "KDV", "cbc:TaxTypeCode": "0015"}
-_PIECES = "C62"
-_END_TAG = "</Invoice>"
-
-
-def _constants(values: dict[str, str]) -> dict[str, Column]:
-    return {name: F.lit(value) for name, value in values.items()}
-
-
-def _amount(value: ColumnOrName) -> dict:
-    return {"_currencyID": F.lit(CURRENCY), "_VALUE": value}
-
-
-def _subtotal(net: ColumnOrName, vat: ColumnOrName, rate: ColumnOrName) -> dict:
-    return {
-        "cbc:TaxableAmount": _amount(net),
-        "cbc:TaxAmount": _amount(vat),
-        "cbc:Percent": rate,
-        "cac:TaxCategory": {"cac:TaxScheme": _constants(_VAT_SCHEME)},
-    }
-
-
-def _party(role: str) -> dict:
+_SUBTOTAL = """
+    <cac:TaxSubtotal>
+        <cbc:TaxableAmount currencyID="TRY">{net}</cbc:TaxableAmount>
+        <cbc:TaxAmount currencyID="TRY">{vat}</cbc:TaxAmount>
+        <cbc:Percent>{vat_rate}</cbc:Percent>
+        <cac:TaxCategory>
+            <cac:TaxScheme><cbc:Name>KDV</cbc:Name><cbc:TaxTypeCode>0015</cbc:TaxTypeCode></cac:TaxScheme>
+        </cac:TaxCategory>
+    </cac:TaxSubtotal>"""
+_LINE = """
+    <cac:InvoiceLine>
+        <cbc:ID>{place}</cbc:ID>
+        <cbc:InvoicedQuantity unitCode="C62">{quantity}</cbc:InvoicedQuantity>
+        <cbc:LineExtensionAmount currencyID="TRY">{net}</cbc:LineExtensionAmount>
+        <cac:TaxTotal><cbc:TaxAmount currencyID="TRY">{vat}</cbc:TaxAmount>{subtotal}</cac:TaxTotal>
+        <cac:Item><cbc:Name>{item_name}</cbc:Name>{item_id}</cac:Item>
+        <cac:Price><cbc:PriceAmount currencyID="TRY">{unit_price}</cbc:PriceAmount></cac:Price>
+    </cac:InvoiceLine>"""
+_ITEM_ID = "<cac:SellersItemIdentification><cbc:ID>{code}</cbc:ID></cac:SellersItemIdentification>"
+_CLOSING = "</Invoice>"
+
+_TAX_FIELDS = ("vat_rate", "net", "vat")
+_LINE_FIELDS = ("place", *_TAX_FIELDS, "quantity", "unit_price", "item_name", "item_code")
+
+
+def _party_xml(role: str) -> Column:
     """A company is identified by its ten-digit VKN, a person by their eleven-digit TCKN."""
     number = clean_tax_number(without_tax_prefix(f"{role}.tax_number"))
     scheme = F.when(F.length(number) == 11, "TCKN").otherwise("VKN")
-    identity = children({"cbc:ID": {"_schemeID": scheme, "_VALUE": number}})
-    contact = {"cbc:Telephone": xml_text(f"{role}.phone"), "cbc:ElectronicMail": xml_text(f"{role}.email")}
-    return {
-        "cac:Party": {
-            "cac:PartyIdentification": F.when(F.isnotnull(number), identity),
-            "cac:PartyName": {"cbc:Name": xml_text(f"{role}.title")},
-            "cac:PartyTaxScheme": {"cac:TaxScheme": {"cbc:Name": xml_text(f"{role}.tax_office")}},
-            "cac:Contact": contact,
-        }
-    }
+    texts = {name: fill(template, text=escaped(f"{role}.{name}")) for name, template in _PARTY_TEXTS.items()}
+    return fill(_PARTY, identity=fill(_IDENTITY, scheme=scheme, number=number), **texts)
 
 
-def _line_element() -> Column:
-    item_id = F.when(F.isnotnull("item_code"), children({"cbc:ID": xml_text("item_code")}))
-    return element(
-        "cac:InvoiceLine",
-        {
-            "cbc:ID": "place",
-            "cbc:InvoicedQuantity": {"_unitCode": F.lit(_PIECES), "_VALUE": "quantity"},
-            "cbc:LineExtensionAmount": _amount("net"),
-            "cac:TaxTotal": {"cbc:TaxAmount": _amount("vat"), "cac:TaxSubtotal": _subtotal("net", "vat", "vat_rate")},
-            "cac:Item": {"cbc:Name": xml_text(or_else("item_name", "-")), "cac:SellersItemIdentification": item_id},
-            "cac:Price": {"cbc:PriceAmount": _amount("unit_price")},
-        },
-    )
+def _subtotal_xml(taxed: Column) -> Column:
+    return fill(_SUBTOTAL, **{name: taxed[name] for name in _TAX_FIELDS})
+
 
+def _line_xml(line: Column) -> Column:
+    fields = {name: line[name] for name in _LINE_FIELDS}
+    return fill(_LINE, subtotal=_subtotal_xml(line), item_id=fill(_ITEM_ID, code=fields["item_code"]), **fields)
 
-def _opening() -> Column:
-    """A document up to its first line."""
-    subtotals = F.transform("subtotals", lambda tax: children(_subtotal(tax["net"], tax["vat"], tax["vat_rate"])))
-    without_lines = element(
-        "Invoice",
-        {
-            **_constants(_STANDARD),
-            "cbc:ID": xml_text("invoice_no"),
-            "cbc:CopyIndicator": F.lit(False),
-            "cbc:UUID": derived_uuid("tenant_id", "invoice_id"),
-            "cbc:IssueDate": "invoice_date",
-            "cbc:InvoiceTypeCode": "invoice_kind",
-            "cbc:DocumentCurrencyCode": F.lit(CURRENCY),
-            "cbc:LineCountNumeric": F.expr("greatest(line_count, 1)"),
-            "cac:AccountingSupplierParty": _party("supplier"),
-            "cac:AccountingCustomerParty": _party("customer"),
-            "cac:TaxTotal": {"cbc:TaxAmount": _amount("vat"), "cac:TaxSubtotal": subtotals},
-            "cac:LegalMonetaryTotal": {
-                "cbc:LineExtensionAmount": _amount("net"),
-                "cbc:TaxExclusiveAmount": _amount("net"),
-                "cbc:TaxInclusiveAmount": _amount("payable"),
-                "cbc:PayableAmount": _amount("payable"),
-            },
-        },
+
+def _opening_xml() -> Column:
+    return fill(
+        _OPENING,
+        number=escaped("invoice_no"),
+        uuid=derived_uuid("tenant_id", "invoice_id"),
+        lines=F.expr("greatest(line_count, 1)"),
+        supplier=_party_xml("supplier"),
+        customer=_party_xml("customer"),
     )
-    return F.substring_index(without_lines, _END_TAG, 1)
 
 
 def priced_lines(voucher_lines: DataFrame, stock_cards: DataFrame) -> DataFrame:
-    """Invoice lines numbered from 1, named after their stock card, with net and VAT rounded to two places."""
+    """Invoice lines numbered from 1, with their stock card's escaped name, and net and VAT rounded to two places."""
     lines = invoice_lines(voucher_lines, "line_no", "stock_key", "quantity", "unit_price", "vat_rate")
-    named = follow_key(lines, "stock_key", stock_cards, "card_code AS item_code", "title AS item_name")
-    priced = named.withColumns(
-        {name: or_else(name, 0) for name in ("quantity", "unit_price", "vat_rate")}
-        | {"net": line_net().cast(_CENTS), "vat": (F.round(line_vat_hundredths()) / 100).cast(_CENTS)}
+    items = stock_cards.withColumns({"item_code": escaped("card_code"), "item_name": escaped("title")})
+    priced = (
+        follow_key(lines, "stock_key", items, "item_code", "item_name")
+        .fillna({"quantity": 0, "unit_price": 0, "vat_rate": 0, "item_name": "-"})
+        .withColumns({"net": line_net().cast(_CENTS), "vat": (F.round(line_vat_hundredths()) / 100).cast(_CENTS)})
     )
     return accumulate(priced, VOUCHER, [*map(F.expr, LINE_ORDER)], place=running_count())
 
 
+def _declared_line() -> Column:
+    """The one line with which an invoice that has none is billed: its declared amounts."""
+    net, vat = F.expr("total_amount - vat_amount").cast(_CENTS), F.col("vat_amount").cast(_CENTS)
+    return record(
+        place=F.lit(1),
+        vat_rate=or_else(F.round(F.try_divide(100 * vat, net)), 0),
+        net=net,
+        vat=vat,
+        quantity=F.lit(1),
+        unit_price=net,
+        item_name=escaped("invoice_no"),
+        item_code=F.lit(None),
+    )
+
+
 def _with_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the sums of the lines. An invoice without any is billed as one line over its declared amounts."""
+    """Add ``line_count``, ``net``, ``vat``, ``payable`` and the ``taxes`` per rate."""
     sums = [F.sum(name).cast(_CENTS).alias(name) for name in ("net", "vat")]
-    subtotal = F.struct("vat_rate", "net", "vat")
+    taxes = F.sort_array(F.collect_list(F.struct(*_TAX_FIELDS)))
     totals = (
         lines.groupBy(*VOUCHER, "vat_rate")
         .agg(F.count("*").alias("lines"), *sums)
         .groupBy(*VOUCHER)
-        .agg(F.sum("lines").alias("line_count"), *sums, F.sort_array(F.collect_list(subtotal)).alias("subtotals"))
+        .agg(F.sum("lines").alias("line_count"), *sums, taxes.alias("taxes"))
     )
+    without_lines = {
+        "line_count": F.lit(0),
+        "net": "declared.net",
+        "vat": "declared.vat",
+        "taxes": F.array(F.struct(*(f"declared.{name}" for name in _TAX_FIELDS))),
+    }
     return (
         lookup(headers, totals, VOUCHER)
-        .fillna(0, ["line_count"])
-        .withColumn("net", F.expr(f"coalesce(net, cast(total_amount - vat_amount AS {_CENTS}))"))
-        .withColumn("vat", F.expr(f"coalesce(vat, cast(vat_amount AS {_CENTS}))"))
-        .selectExpr(
-            "*",
-            "net + vat AS payable",
-            "1 AS place",
-            "1 AS quantity",
-            "net AS unit_price",
-            "try_cast(round(try_divide(100 * vat, net)) AS decimal(18,4)) AS vat_rate",
-            "invoice_no AS item_name",
-            "string(NULL) AS item_code",
-        )
-        .withColumn("subtotals", F.coalesce("subtotals", F.array(subtotal)))
+        .withColumn("declared", F.when(F.isnull("line_count"), _declared_line()))
+        .withColumns({name: F.coalesce(name, fallback) for name, fallback in without_lines.items()})
+        .withColumn("payable", F.expr("net + vat"))
     )
 
 
 def render_documents(headers: DataFrame, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
-    """The XML of ``headers``, which carry a ``supplier`` and a ``customer``, in parts of a bounded number of lines."""
-    line = _line_element()
-    part_no = F.ceil(F.col("place") / lines_per_part).alias("part_no")
-    parts = (
-        lines.select(*VOUCHER, part_no, record(place="place", xml=line).alias("line"))
-        .groupBy(*VOUCHER, "part_no")
-        .agg(F.expr("array_join(sort_array(collect_list(line)).xml, '') AS body"))
-    )
-    document = F.concat_ws(
-        "",
-        F.when(F.col("part_no") == 1, _opening()),
-        F.coalesce("body", line),
-        F.when(F.expr("part_no = part_count"), _END_TAG),
+    """The XML of ``headers``, which carry a ``supplier`` and a ``customer``, in parts of a bounded number of lines.
+
+    The text is ten times the size of its values, so it is made only after the last shuffle.
+    """
+    parts = lines.groupBy(*VOUCHER, F.ceil(F.col("place") / lines_per_part).alias("part_no")).agg(
+        F.sort_array(F.collect_list(F.struct(*_LINE_FIELDS))).alias("lines")
     )
     per_part = (
         _with_totals(headers, lines)
         .withColumn("part_count", F.ceil(F.expr("greatest(line_count, 1)") / lines_per_part))
         .selectExpr("*", "explode(sequence(1, part_count)) AS part_no")
     )
-    return lookup(per_part, parts, [*VOUCHER, "part_no"]).select(
-        "invoice_id",
-        *FIRM,
-        "invoice_no",
-        "line_count",
-        as_total("net").alias("net_total"),
-        as_total("vat").alias("vat_total"),
-        as_total("payable").alias("payable_amount"),
-        F.expr("abs(payable - total_amount) <= 0.01 * greatest(line_count, 1) AS matches_header"),
-        F.expr("supplier IS NOT NULL AND customer IS NOT NULL AS parties_known"),
-        "part_no",
-        "part_count",
-        document.alias("document"),
+    listed = {
+        "subtotals": F.array_join(F.transform("taxes", _subtotal_xml), ""),
+        "body": F.array_join(F.transform(F.coalesce("lines", F.array("declared")), _line_xml), ""),
+    }
+    opening, closing = F.when(F.expr("part_no = 1"), _opening_xml()), F.when(F.expr("part_no = part_count"), _CLOSING)
+    return (
+        lookup(per_part, parts, [*VOUCHER, "part_no"])
+        .withColumns(listed)
+        .select(
+            "invoice_id",
+            *FIRM,
+            "invoice_no",
+            "line_count",
+            as_total("net").alias("net_total"),
+            as_total("vat").alias("vat_total"),
+            as_total("payable").alias("payable_amount"),
+            F.expr("abs(payable - total_amount) <= 0.01 * greatest(line_count, 1) AS matches_header"),
+            F.expr("supplier IS NOT NULL AND customer IS NOT NULL AS parties_known"),
+            "part_no",
+            "part_count",
+            F.concat_ws("", opening, "body", closing).alias("document"),
+        )
     )
 
 

@@ -7,7 +7,7 @@ from ledgermill.functions.money import as_total, total_or_zero
 from ledgermill.operators.hierarchy import sum_subtrees, trace_roots
 from ledgermill.operators.keyed import first_per_key
 from ledgermill.plans.accounting.lines import journal_lines
-from ledgermill.session import stage
+from ledgermill.session import checkpoint
 from ledgermill.sources.schemas import FIRM, VOUCHER
 from ledgermill.sources.warehouse import Tables, read_table
 from ledgermill.vocabulary import ACCOUNT_TABLE
@@ -42,7 +42,7 @@ def chart_of_accounts(erp_codes: DataFrame, *columns: str) -> DataFrame:
 
 def account_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every account its root, depth and path in the chart of accounts, and flag broken chains."""
-    chart, _ = stage(chart_of_accounts(read_table(spark, data_dir, "erp_codes")))
+    chart, _ = checkpoint(chart_of_accounts(read_table(spark, data_dir, "erp_codes")))
     return trace_roots(chart, FIRM).selectExpr(
         "code_id", *FIRM, "node AS erp_key", "status AS tree_status", "root AS root_key", "depth", "path AS key_path"
     )
@@ -55,7 +55,7 @@ def trial_balance(erp_codes: DataFrame, voucher_lines: DataFrame) -> DataFrame:
         .groupBy(*FIRM, "node")
         .agg(F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
     )
-    accounts, _ = stage(
+    accounts, _ = checkpoint(
         chart_of_accounts(erp_codes)
         .join(postings, [*FIRM, "node"], "left")
         .withColumns({"debit": total_or_zero("debit"), "credit": total_or_zero("credit"), "size": F.expr("1L")})

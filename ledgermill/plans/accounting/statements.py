@@ -9,7 +9,7 @@ from ledgermill.operators.hierarchy import trace_roots
 from ledgermill.operators.keyed import lookup, stack
 from ledgermill.plans.accounting.journal import chart_of_accounts
 from ledgermill.plans.accounting.lines import journal_lines
-from ledgermill.session import stage
+from ledgermill.session import checkpoint
 from ledgermill.sources.schemas import FIRM
 from ledgermill.sources.warehouse import Tables
 from ledgermill.vocabulary import DEFAULT_PERIOD
@@ -81,8 +81,8 @@ def carry_forward(movements: DataFrame) -> DataFrame:
 
 def build_statements(erp_codes: DataFrame, voucher_lines: DataFrame) -> DataFrame:
     """Both statements for every firm and period with postings: a line per main account, then the totals."""
-    chart, _ = stage(chart_of_accounts(erp_codes, "code", "title", "account_kind"))
-    movements, _ = stage(main_account_movements(chart, voucher_lines))
+    chart, _ = checkpoint(chart_of_accounts(erp_codes, "code", "title", "account_kind"))
+    movements, _ = checkpoint(main_account_movements(chart, voucher_lines))
     balances = carry_forward(movements)
 
     names = chart.selectExpr(*FIRM, "node AS account_key", "code AS account_code", "title")

@@ -10,7 +10,7 @@ from ledgermill.functions.json_values import record
 from ledgermill.functions.logic import first_match
 from ledgermill.functions.text import turkish_lower
 from ledgermill.operators.keyed import first_per_key, lookup, stack
-from ledgermill.operators.listing import DEFAULT_PAGE_SIZE, answer_list_request, check_page, where_given
+from ledgermill.operators.listing import DEFAULT_PAGE_SIZE, answer_list_request, check_page, visible_to, where_given
 from ledgermill.operators.ordered import accumulate, group_count, running_count
 from ledgermill.sources.logs import commands
 from ledgermill.sources.schemas import FIRM
@@ -41,18 +41,6 @@ def live_rows(cards: DataFrame) -> DataFrame:
     return cards.where("is_active AND deleted_at IS NULL")
 
 
-def visible_to(
-    rows: DataFrame,
-    tenant_id: str | None,
-    firm_no: int | None = None,
-    period_no: int | None = None,
-    is_admin: bool = False,
-) -> DataFrame:
-    """Row-level isolation, as filters that reach the scan. A reader without a tenant sees nothing."""
-    own = rows if is_admin else rows.where(F.col("tenant_id") == F.lit(tenant_id))
-    return where_given(own, firm_no=firm_no, period_no=period_no)
-
-
 def largest_tenant(rows: DataFrame) -> str | None:
     """The tenant with the most rows, the least id among equals."""
     top = rows.groupBy("tenant_id").count().orderBy(F.desc("count"), "tenant_id").first()

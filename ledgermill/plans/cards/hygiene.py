@@ -7,7 +7,7 @@ from ledgermill.functions import text
 from ledgermill.functions.logic import first_match, translate_value
 from ledgermill.operators.components import connected_components
 from ledgermill.operators.keyed import lookup
-from ledgermill.session import stage
+from ledgermill.session import checkpoint
 from ledgermill.sources.warehouse import read_table
 
 # Buyer, seller, and anything else.
@@ -79,13 +79,13 @@ def cluster_duplicates(cards: DataFrame) -> DataFrame:
         .agg(F.min("card_id").alias("first_card"), F.count("*").alias("cards"))
         .where("cards > 1")
     )
-    links, _ = stage(
+    links, _ = checkpoint(
         lookup(values, shared, ["tenant_id", "value"], "inner")
         .groupBy("card_id")
         .agg(F.min("first_card").alias("a"), F.max("first_card").alias("b"))
     )
     labelled = lookup(links.withColumnRenamed("a", "vertex"), connected_components(links), ["vertex"])
-    members, _ = stage(labelled.selectExpr("card_id", "coalesce(component, vertex) AS component"))
+    members, _ = checkpoint(labelled.selectExpr("card_id", "coalesce(component, vertex) AS component"))
     clusters = members.groupBy("component").agg(
         F.min("card_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

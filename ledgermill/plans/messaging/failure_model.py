@@ -1,16 +1,16 @@
 """A logistic regression for the risk that a sent message doesn't arrive.
 
 All features are categories known at the time of sending. The examples are counted per combination of them
-before training, so the optimizer's passes run over a table that doesn't grow with the number of messages.
+before training, so the optimizer's passes run over a table that doesn't grow with the number of messages. The
+model is saved as a table of one weight per category, and scoring is a sum of weights in plain SQL.
 """
 
+import json
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.clock import moment
@@ -20,16 +20,16 @@ from ledgermill.functions.tariffs import sms_segments
 from ledgermill.functions.text import digits_of
 from ledgermill.operators.keyed import lookup, stack
 from ledgermill.plans.messaging.delivery import DELIVERED, FAILED, PROVIDER_KEY, latest_statuses, sent_entries
-from ledgermill.session import stage
+from ledgermill.session import checkpoint
 from ledgermill.sources.constants import constant_table
 from ledgermill.sources.warehouse import Tables, Warehouse
 from ledgermill.vocabulary import CHANNELS
 
-MODEL_FILES = "delivery_failure_model"
+MODEL = "delivery_failure_weights"
 FEATURES = ("prefix", "channel", "length_band", "day_part")
-HASHED_FEATURES = 2**14
-# The ridge penalty, in examples: it keeps a rare prefix near the overall rate, and fades as the data grows.
-PRIOR_STRENGTH = 1.0
+INTERCEPT = "intercept"
+# The ridge penalty is this over the number of examples: it keeps a rare prefix near the overall rate.
+PRIOR_STRENGTH = 8.0
 
 
 def describe_sends(messages: DataFrame) -> DataFrame:
@@ -55,22 +55,45 @@ def label_sends(sends: DataFrame, topic_events: DataFrame) -> DataFrame:
     return lookup(sends, latest_statuses(topic_events), PROVIDER_KEY).withColumn("did_fail", label).drop("status")
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit the model to the labelled examples. Half an example of each label keeps it defined if one is absent."""
-    counts = examples.where("did_fail IS NOT NULL").groupBy(*FEATURES, F.expr("double(did_fail) AS label")).count()
-    halves = ({"label": label, "count": 0.5} for label in (0, 1))
-    prior = constant_table(examples.sparkSession, halves, "label: double, count: double")
-    cells, seen = stage(stack([counts, prior]), examples=F.sum("count"))
-    regression = LogisticRegression(
-        weightCol="count", regParam=PRIOR_STRENGTH / seen["examples"], standardization=False, tol=1e-4
+def _terms() -> list[Column]:
+    """A row's categories, spelled like "prefix=532"."""
+    return [F.concat(F.lit(f"{feature}="), feature) for feature in FEATURES]
+
+
+def train(examples: DataFrame) -> DataFrame:
+    """Fit the labelled examples and return the ``weight`` of each ``term``.
+
+    Half an example of each label is added, which keeps the model defined when a label never occurs.
+    """
+    spark = examples.sparkSession
+    counts = (
+        examples.where("did_fail IS NOT NULL")
+        .groupBy(*FEATURES, "did_fail")
+        .count()
+        .select(F.array(*_terms()).alias("terms"), F.expr("double(did_fail) AS label"), "count")
     )
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, regression]).fit(cells)
+    halves = ({"terms": ["prior"], "label": label, "count": 0.5} for label in (0, 1))
+    prior = constant_table(spark, halves, "terms: array<string>, label: double, count: double")
+    cells, seen = checkpoint(stack([counts, prior]), examples=F.sum("count"))
+
+    encoder = CountVectorizer(inputCol="terms", outputCol="features").fit(cells)
+    penalty = PRIOR_STRENGTH / seen["examples"]
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty, tol=1e-3)
+    model = regression.fit(encoder.transform(cells))
+    weights = {INTERCEPT: model.intercept, **dict(zip(encoder.vocabulary, model.coefficients.toArray()))}
+    rows = ({"term": term, "weight": weight} for term, weight in weights.items())
+    return constant_table(spark, rows, "term: string, weight: double")
+
 
+def score(model: DataFrame, sends: DataFrame) -> DataFrame:
+    """Add ``failure_risk`` to the rows of :func:`describe_sends`. A category the model hasn't seen weighs nothing.
 
-def score(model: PipelineModel, sends: DataFrame) -> DataFrame:
-    """Add ``failure_risk`` to the rows of :func:`describe_sends`."""
-    return model.transform(sends).select(*sends.columns, vector_to_array("probability")[1].alias("failure_risk"))
+    The weights become a constant of the query: there are a thousand prefixes and some twenty other terms at most.
+    """
+    weights = dict(model.select("term", "weight").collect())
+    table = F.from_json(F.lit(json.dumps(weights)), "map<string,double>")
+    log_odds = weights[INTERCEPT] + sum(or_else(F.try_element_at(table, term), 0) for term in _terms())
+    return sends.withColumn("failure_risk", 1 / (1 + F.exp(-log_odds)))
 
 
 def delivery_failure_model(
@@ -79,22 +102,17 @@ def delivery_failure_model(
     """Train on the messages sent before ``split``, save the model, and score those sent since."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     labelled = label_sends(describe_sends(warehouse.read("messages")), warehouse.read("topic_events"))
-    examples, _ = stage(labelled.drop(*PROVIDER_KEY))
+    examples, _ = checkpoint(labelled.drop(*PROVIDER_KEY))
     is_past = F.col("created_at") < moment(split)
-    model = train(examples.where(is_past))
     with warehouse.transaction() as transaction:
-        model.save(transaction.add_files(MODEL_FILES))
+        model = transaction.replace(MODEL, train(examples.where(is_past)))
     return score(model, examples.where(~is_past)).select("message_id", "recipient_no", "did_fail", "failure_risk")
 
 
 def score_messages(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
-    """Score the messages sent ``since`` a time with the model last saved in the warehouse ``data_dir``."""
+    """Score the messages sent ``since`` a time with the model saved in the warehouse ``data_dir``."""
     tables = Tables(spark, data_dir)
-    saved = tables.file_set(MODEL_FILES)
-    if not saved:
-        raise LookupError(f"No model has been saved in {data_dir}.")
     messages = tables.read("messages")
     if since is not None:
         messages = messages.where(F.col("created_at") >= moment(since))
-    scored = score(PipelineModel.load(saved[-1]), describe_sends(messages))
-    return scored.select("message_id", "recipient_no", "failure_risk")
+    return score(tables.read(MODEL), describe_sends(messages)).select("message_id", "recipient_no", "failure_risk")

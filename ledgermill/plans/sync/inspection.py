@@ -54,8 +54,13 @@ def sync_reject_report(spark: SparkSession, data_dir: str, warehouse_dir: str |
         tables = {f"checked_{entity.table}": valid_records(rows, entity) for entity, rows in zip(entities, checked)}
         tables["checked_rejects"] = stack(map(rejected_records, checked))
         rejects = transaction.write_all(replace=tables)["checked_rejects"]
-    return rejects.selectExpr("*", "explode(str_to_map(faults)) AS (field_name, reason)").select(
-        "call_id", "record_no", "field_name", "tenant_id", "service_name", "reason"
+    return rejects.selectExpr("*", "explode(split(faults, ',')) AS fault").selectExpr(
+        "call_id",
+        "record_no",
+        "substring_index(fault, ':', 1) AS field_name",
+        "tenant_id",
+        "service_name",
+        "substring_index(fault, ':', -1) AS reason",
     )
 
 

@@ -88,10 +88,12 @@ def audit_deliveries(tenants: DataFrame, topic_events: DataFrame, connector_call
     Events and attempts are counted per event name before they meet the subscriptions, so the deliveries that
     were due are never listed.
     """
-    events = topic_events.select("event_id", *TOPIC, "occurred_at").distinct()
-    due = events.groupBy(*TOPIC).agg(F.count("*").alias("due"))
+    events = topic_events.select("event_id", *TOPIC, "occurred_at")
+    due = events.groupBy(*TOPIC).agg(F.count_distinct("event_id").alias("due"))
     tried = (
-        lookup(attempted_deliveries(connector_calls), events, ["tenant_id", "event_id"], "inner")
+        lookup(events, attempted_deliveries(connector_calls), ["tenant_id", "event_id"], "inner")
+        .select(*DELIVERY, "event_name", "occurred_at", "delivered_at")
+        .distinct()
         .groupBy(*WEBHOOK, "event_name")
         .agg(
             F.count("*").alias("tried"),

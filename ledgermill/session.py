@@ -16,6 +16,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached results too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Results are cached only for the length of a transaction, too briefly to repay encoding them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A JSON object may name a member twice; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -39,12 +41,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs rely on, leaving alone those that the session's owner has chosen."""
+    _activate(spark)
     for name, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def _activate(spark: SparkSession) -> None:
+    """Make ``spark`` this thread's session. A new thread has none, and what it caches is never found again."""
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder, reachable by every executor, that ``spark.checkpoint.dir`` names.
 
@@ -74,14 +82,16 @@ def checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str
     return rows.checkpoint(), results()
 
 
-def stage(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`checkpoint`, but through a Parquet table.
+def checkpoint_pass(rows: DataFrame, pass_no: int, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`checkpoint`, for the result of a loop's pass, counted from 1.
 
-    Loops use this: the table has a real size, whereas the estimate that a checkpoint inherits is
-    multiplied by every self-join.
+    A checkpoint inherits its plan's size estimate, which each self-join squares until planning itself stalls.
+    Every fourth pass is therefore written as a table, which has a real size.
     """
+    if pass_no % 4:
+        return checkpoint(rows, **measures)
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    path = new_folder(spark, "pass")
     rows, results = observe(rows, measures)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), results()
@@ -100,6 +110,11 @@ def observe(
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that the tail of one doesn't leave the cluster idle."""
+
+    def run(action: Callable[[], T]) -> T:
+        _activate(spark)
+        return action()
+
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
         return [future.result() for future in futures]

@@ -3,24 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.json_values import integer_member, parse_value, string_member, with_column_once
+from ledgermill.functions.json_values import with_scalars
 from ledgermill.vocabulary import DELIVERY_EVENT, USAGE_EVENT
 
 EVENT_ORDER = ("occurred_at", "event_id")
 INCREMENT_COLUMNS = ("event_id", "tenant_id", "occurred_at", "resource", "amount")
 
 
-def _documents(topic_events: DataFrame, event_name: str) -> DataFrame:
+def _events(topic_events: DataFrame, event_name: str, **members: str) -> DataFrame:
     named = topic_events.where(F.col("event_name") == event_name)
-    return with_column_once(
-        named.select("event_id", "tenant_id", "occurred_at", "payload"), "_document", parse_value("payload")
-    )
+    return with_scalars(named.select("event_id", "tenant_id", "occurred_at", "payload"), "payload", members)
 
 
 def usage_events(topic_events: DataFrame) -> DataFrame:
     """Usage events with their ``resource`` and ``amount``, each null unless the payload has it, rightly typed."""
-    fields = {"resource": string_member("_document", "resource"), "amount": integer_member("_document", "amount")}
-    return _documents(topic_events, USAGE_EVENT).withColumns(fields).drop("_document")
+    return _events(topic_events, USAGE_EVENT, resource="STRING", amount="BIGINT")
 
 
 def usage_increments(topic_events: DataFrame) -> DataFrame:
@@ -30,5 +27,4 @@ def usage_increments(topic_events: DataFrame) -> DataFrame:
 
 def delivery_events(topic_events: DataFrame) -> DataFrame:
     """Gateway reports with their ``provider_id`` and ``status``, each null unless the payload has it as text."""
-    fields = {name: string_member("_document", name) for name in ("provider_id", "status")}
-    return _documents(topic_events, DELIVERY_EVENT).withColumns(fields).drop("_document")
+    return _events(topic_events, DELIVERY_EVENT, provider_id="STRING", status="STRING")

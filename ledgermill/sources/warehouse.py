@@ -14,6 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgermill.functions.clock import moment
 from ledgermill.operators.keyed import lacking, lookup, stack
@@ -190,7 +191,7 @@ class Transaction:
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Put ``rows`` in place of all stored rows that share their ``key``. A null key replaces nothing."""
-        stored = self.warehouse.describe(name)
+        stored = self._describe(name)
         if stored is None:
             return self.replace(name, rows)
         part, written = self._write(name, rows)
@@ -198,7 +199,7 @@ class Transaction:
         if pending < MAX_PENDING_UPSERTS and stored.key in ([], list(key)):
             self._extend(name, replace(part, is_upsert=True), written, key)
         else:
-            current = self.warehouse.read(name)
+            current = self.read(name)
             self.replace(name, stack([lacking(current, written, key), written]))
         return written
 
@@ -227,6 +228,9 @@ class Transaction:
         for rows in self._cached:
             rows.unpersist()
 
+    def _describe(self, name: str) -> Table | None:
+        return self.tables.get(name) or self.warehouse.describe(name)
+
     def _new_path(self, name: str) -> str:
         return f"{self.warehouse.root}/data/{name}/{uuid.uuid4().hex}"
 
@@ -238,11 +242,11 @@ class Transaction:
         return Part(path, newest=newest), self.warehouse.spark.read.schema(rows.schema).parquet(path)
 
     def _extend(self, name: str, part: Part, written: DataFrame, key: Sequence[str] = ()) -> None:
-        stored = self.tables.get(name) or self.warehouse.describe(name)
+        stored = self._describe(name)
         if stored is None:
             self.tables[name] = Table(written.schema.toDDL(), [part])
             return
-        schema = written.schema.fromDDL(stored.schema)
+        schema = StructType.fromDDL(stored.schema)
         for column in written.schema:
             if column.name not in schema.names:
                 schema.add(column)

@@ -1,6 +1,6 @@
 """Workers on the stream of ERP calls: continuous party sync and sliding sessions."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,13 +23,14 @@ SESSIONS = "erp_sessions"
 SESSION_CALLS = "erp_session_calls"
 
 
-def _merge_party_pages(as_of: datetime, transaction: Transaction, batch: DataFrame) -> None:
+def _merge_party_pages(as_of: datetime | None, transaction: Transaction, batch: DataFrame) -> None:
     """Write only the cards whose key the batch brings, not the whole table."""
     warehouse = transaction.warehouse
     calls = service_calls(first_arrivals(warehouse, batch, "connector_calls", PARTY.reply_log), PARTY.services)
     records = transaction.cache(read_records(calls, PARTY))
     valid = valid_records(records, PARTY)
     touched = having(warehouse.read(PARTY.table), valid, PARTY.key)
+    merged = merge_records(touched, valid, PARTY, as_of or datetime.now(UTC))
 
     def log_replies() -> None:
         replies = transaction.append(PARTY.reply_log, reply_summaries(records), "called_at")
@@ -40,7 +41,7 @@ def _merge_party_pages(as_of: datetime, transaction: Transaction, batch: DataFra
         [
             log_replies,
             lambda: transaction.append(PARTY.quarantine, rejected_records(records)),
-            lambda: transaction.upsert(PARTY.table, merge_records(touched, valid, PARTY, as_of), PARTY.key),
+            lambda: transaction.upsert(PARTY.table, merged, PARTY.key),
         ],
     )
 
@@ -49,10 +50,13 @@ def party_sync_stream(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = DEFAULT_AS_OF,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Merge party pages into the stored cards as they land; one row per card, with the call that supplied it."""
+    """Merge party pages into the stored cards as they land; one row per card, with the call that supplied it.
+
+    With ``as_of`` None, each batch is stamped with the time at which it runs.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     run_worker(warehouse, PARTY.reply_log, "connector_calls", partial(_merge_party_pages, as_of), options)
     values = ["card_code", "title", "card_kind", "tax_number", "is_active", "changed_at"]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.clock import day_of, plus_seconds
-from ledgermill.functions.json_values import with_object
+from ledgermill.functions.json_values import is_object
 from ledgermill.functions.logic import first_match
 from ledgermill.operators.keyed import flag_matches, stack
 from ledgermill.plans.webhooks.deliveries import fan_out
@@ -24,12 +24,11 @@ def check_events(events: DataFrame, tenants: DataFrame) -> DataFrame:
         {
             "unknown_tenant": ~F.col("_known"),
             "unknown_event": ~F.col("event_name").isin(*TOPIC_EVENTS),
-            "bad_payload": F.isnull("_object"),
+            "bad_payload": ~is_object("payload"),
         },
         "stored",
     )
-    parsed = with_object(flag_matches(events, tenants, ["tenant_id"], "_known"), "_object", "payload", "ref: string")
-    return parsed.select(*events.columns, outcome.alias("outcome"))
+    return flag_matches(events, tenants, ["tenant_id"], "_known").select(*events.columns, outcome.alias("outcome"))
 
 
 def _store_events(transaction: Transaction, batch: DataFrame) -> None:

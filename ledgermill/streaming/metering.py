@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.clock import day_of, month_of
 from ledgermill.functions.json_values import numeric_members
+from ledgermill.functions.logic import constant_map
 from ledgermill.operators.keyed import having, lookup, stack
 from ledgermill.operators.ordered import accumulate, group_sum, running_sum
 from ledgermill.plans.tenants.catalogue import UNLIMITED
@@ -22,23 +23,23 @@ BURN_INCREMENTS = "quota_increments"
 BURN_KEY = (*COUNTER, "month_start")
 
 
+def _add_up(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(*METER_KEY).agg(*(F.sum(name).alias(name) for name in ("increments", "amount")))
+
+
 def meter_readings(increments: DataFrame) -> DataFrame:
-    """The increments summed per day, each day once under its date and once under its month."""
-    return (
-        increments.groupBy(*COUNTER, day_of("occurred_at").alias("day"))
-        .agg(F.count("*").alias("increments"), F.sum("amount").alias("amount"))
-        .selectExpr("*", "explode(map('day', day, 'month', trunc(day, 'month'))) AS (grain, period_start)")
-        .drop("day")
-    )
+    """The number and sum of the increments per tenant and resource, by day and by month."""
+    periods = constant_map({"day": day_of("occurred_at"), "month": month_of("occurred_at")})
+    once = F.lit(1).alias("increments")
+    return _add_up(increments.select(*COUNTER, F.explode(periods).alias("grain", "period_start"), once, "amount"))
 
 
 def _advance_meters(transaction: Transaction, batch: DataFrame) -> None:
     warehouse = transaction.warehouse
     fresh = usage_increments(first_arrivals(warehouse, batch, "topic_events", METERED_INCREMENTS))
-    readings = meter_readings(transaction.append(METERED_INCREMENTS, fresh, "occurred_at"))
+    meters = meter_readings(transaction.append(METERED_INCREMENTS, fresh, "occurred_at"))
     if warehouse.has(METERS):
-        readings = stack([readings, having(warehouse.read(METERS), readings, METER_KEY)])
-    meters = readings.groupBy(*METER_KEY).agg(*(F.sum(name).alias(name) for name in ("increments", "amount")))
+        meters = _add_up(stack([meters, having(warehouse.read(METERS), meters, METER_KEY)]))
     transaction.upsert(METERS, meters, METER_KEY)
 
 
@@ -60,30 +61,29 @@ def monthly_limits(tenants: DataFrame) -> DataFrame:
 
 
 def reopen_months(added: DataFrame, limits: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The months that the ``added`` increments touch, with their new total and the time to replay them from.
+    """The months that the ``added`` increments touch, with their new totals and the time to replay them from.
 
-    A crossing before all added increments stands. Otherwise it can only lie at or after the oldest of them,
-    unless the limit has changed, which reopens the whole month.
+    A month whose positive amounts (``gross``) stay below the limit has no crossing. A crossing before all added
+    increments stands. Any other lies at or after the oldest of them, unless the limit has changed, which reopens
+    the whole month.
     """
-    months = (
-        added.groupBy(*BURN_KEY)
-        .agg(F.sum("amount").alias("added"), F.min("occurred_at").alias("oldest"))
-        .join(limits, list(COUNTER))
-    )
+    new = "struct(sum(amount) AS used, sum(greatest(amount, 0)) AS gross, min(occurred_at) AS oldest) AS new"
+    months = added.groupBy(*BURN_KEY).agg(F.expr(new)).join(limits, list(COUNTER))
     if stored is None:
-        fields = "quota_limit: double, used: bigint, reached_event_id: bigint, reached_at: timestamp_ntz"
+        fields = "quota_limit: double, used: bigint, gross: bigint, reached_event_id: bigint, reached_at: timestamp_ntz"
         months = months.withColumn("old", F.lit(None).cast(f"struct<{fields}>"))
     else:
         months = months.join(stored.select(*BURN_KEY, F.struct("*").alias("old")), list(BURN_KEY), "left")
+    out_of_reach = f"quota_limit = {UNLIMITED} OR gross < quota_limit"
     return months.selectExpr(
         *BURN_KEY,
         "quota_limit",
-        "coalesce(old.used, 0) + added AS used",
-        *(f"if(quota_limit = {UNLIMITED}, NULL, old.{name}) AS {name}" for name in ("reached_event_id", "reached_at")),
-        f"""CASE WHEN quota_limit = {UNLIMITED} THEN NULL
+        *(f"coalesce(old.{name}, 0) + new.{name} AS {name}" for name in ("used", "gross")),
+        *(f"if({out_of_reach}, NULL, old.{name}) AS {name}" for name in ("reached_event_id", "reached_at")),
+        f"""CASE WHEN {out_of_reach} THEN NULL
                  WHEN quota_limit != old.quota_limit THEN cast(month_start AS timestamp_ntz)
-                 WHEN old.reached_at < oldest THEN NULL
-                 ELSE oldest END AS replay_from""",
+                 WHEN old.reached_at < new.oldest THEN NULL
+                 ELSE new.oldest END AS replay_from""",
     )
 
 
@@ -105,6 +105,7 @@ def find_crossings(months: DataFrame, increments: DataFrame) -> DataFrame:
         *BURN_KEY,
         "quota_limit",
         "used",
+        "gross",
         "if(replay_from IS NULL, reached_event_id, crossing.event_id) AS reached_event_id",
         "if(replay_from IS NULL, reached_at, crossing.occurred_at) AS reached_at",
     )
@@ -131,4 +132,4 @@ def quota_burn_stream(
     """Find the event at which each tenant first reaches a monthly quota, and correct it as late events arrive."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     run_worker(warehouse, BURN, "topic_events", _advance_burn, options)
-    return warehouse.read(BURN)
+    return warehouse.read(BURN).drop("gross")

@@ -1,73 +1,83 @@
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from ledgermill import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from ledgermill.session import prepare
+from tests.odd_tables import OddTables
+from tests.support import land
+
+# How Spark plans for huge tables: nothing is broadcast by size and no partitions are merged. The odd time zone
+# shows any result that depends on the session's.
+CLUSTER_LIKE = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+TOUCHY_ABOUT_SKEW = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+def _sibling(spark, settings):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return prepare(session)
+
+
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def cluster_like(spark):
+    return _sibling(spark, CLUSTER_LIKE)
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def touchy_about_skew(spark):
+    return _sibling(spark, CLUSTER_LIKE | TOUCHY_ABOUT_SKEW)
 
 
-@pytest.fixture
-def landing(tmp_path) -> str:
-    return str(tmp_path / "landing")
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture
-def warehouse_dir(tmp_path) -> str:
-    return str(tmp_path / "warehouse")
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
-@contextmanager
-def _settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield spark
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[dict]]:
+    return OddTables(seed=1).build()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, odd_rows, tmp_path_factory) -> str:
+    return land(str(tmp_path_factory.mktemp("odd")), **odd_rows)
 
 
 @pytest.fixture
-def cluster_like(spark):
-    """The session planning as it would for huge tables: nothing is broadcast by size, no partitions are merged."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with _settings(spark, values):
-        yield spark
+def landing(spark, tmp_path) -> str:
+    return str(tmp_path / "landing")
 
 
 @pytest.fixture
-def touchy_about_skew(cluster_like):
-    """The session calling a few kilobytes in one partition skew."""
-    values = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    }
-    with _settings(cluster_like, values):
-        yield cluster_like
+def warehouse_dir(tmp_path) -> str:
+    return str(tmp_path / "warehouse")

@@ -3,6 +3,8 @@
 import math
 import uuid
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgermill.sources.schemas import SCHEMAS
+from ledgermill.sources.warehouse import Tables
 from ledgermill.statements import statement
 
 
@@ -76,6 +79,28 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def assert_matches_statement(result: DataFrame, name: str, folder: str) -> pa.Table:
     """Check a job's names, types and rows against its SQL statement, and return the rows."""
     actual, expected = result.toArrow(), run_sql(folder, statement(name))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    found, wanted = ([(field.name, field.type) for field in table.schema] for table in (actual, expected))
+    assert found == wanted, f"{found} != {wanted}"
     assert_same_rows(actual, expected)
     return actual
+
+
+def run_ahead(request, check: Callable[[str], object]) -> dict[str, Future]:
+    """For a fixture: run ``check`` side by side for the ``name`` of every selected test that uses the fixture.
+
+    Small Spark jobs mostly wait, so this is several times faster than one after another.
+    """
+    names = {item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in sorted(names)}
+
+
+def contents(spark, warehouse_dir: str) -> dict[str, list[tuple]]:
+    """All rows of all tables that have been committed to a warehouse."""
+    tables = Tables(spark, warehouse_dir)
+    return {name: rows_of(tables.read(name), *sorted(tables.read(name).columns)) for name in tables.manifest.tables}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints; capturing the print would mix the output of threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

@@ -1,14 +1,51 @@
-"""Every job whose result SQL can state gives the same rows as that SQL does in DuckDB."""
+"""Every job whose result SQL can state gives the same columns and rows as that SQL does in DuckDB."""
 
 import pytest
 
 from ledgermill.jobs import JOBS
+from ledgermill.sources.schemas import SCHEMAS
 from ledgermill.statements import has_statement
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, land, run_ahead
 
-STATED_JOBS = [name for name in JOBS if has_statement(name)]
+each_stated_job = pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_on_sample_tables(spark, sample_dir, name):
-    assert assert_matches_statement(JOBS[name](spark, sample_dir), name, sample_dir).num_rows > 0
+def _compare_all(request, spark, folder):
+    return run_ahead(request, lambda name: assert_matches_statement(JOBS[name](spark, folder), name, folder).num_rows)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_dir):
+    return _compare_all(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, cluster_like, odd_dir):
+    return _compare_all(request, cluster_like, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    return _compare_all(request, spark, land(str(tmp_path_factory.mktemp("empty")), **{name: [] for name in SCHEMAS}))
+
+
+@each_stated_job
+def test_job_matches_its_statement_on_sample_tables(on_sample_tables, name):
+    assert on_sample_tables[name].result() > 0
+
+
+@each_stated_job
+def test_job_matches_its_statement_on_odd_tables_without_broadcasts(on_odd_tables, name):
+    assert on_odd_tables[name].result() > 0
+
+
+@each_stated_job
+def test_job_matches_its_statement_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
+
+
+def test_comparison_notices_a_wrong_value_and_a_repeated_row(spark, sample_dir):
+    right = JOBS["plan_revenue"](spark, sample_dir)
+    for wrong in (right.withColumn("active_count", right.active_count + 1), right.union(right.limit(1))):
+        with pytest.raises(AssertionError, match="surplus"):
+            assert_matches_statement(wrong, "plan_revenue", sample_dir)
