@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from ledgermill.functions.logic import or_else
 from ledgermill.operators.keyed import having, lacking, lookup, stack
 from ledgermill.operators.ordered import accumulate, group_sum, max_before, running_sum
+from ledgermill.session import checkpoint
 
 EARLIEST = -(2**63)
 LATEST = 2**63 - 1
 MAX_JOINED_INTERVALS = 32
 
-_INSIDE = "at BETWEEN lo AND hi"
 _BLOCK = ["_level", "_block"]
 # At equal positions an interval opens before the point and closes after it.
 _BOTH_ENDS = "inline(array(struct(lo AS at, -1 AS _side), struct(hi AS at, 1 AS _side)))"
@@ -49,20 +49,28 @@ def sum_inside(
     )
 
 
+def join_inside(points: DataFrame, intervals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each point with each interval around it. The work follows the size of that result."""
+
+    def by_blocks(nearby: DataFrame, many: DataFrame) -> DataFrame:
+        point_blocks, interval_blocks = _blocks(nearby, many, key)
+        return point_blocks.join(interval_blocks, [*key, *_BLOCK]).drop(*_BLOCK)
+
+    return _by_crowding(points, intervals, key, lambda pairs: pairs, by_blocks)
+
+
 def best_around(points: DataFrame, intervals: DataFrame, key: Sequence[str], priority: str) -> DataFrame:
     """Per distinct ``key..., at`` inside some interval, the greatest ``priority`` of the intervals around it."""
-    places = points.select(*key, "at").distinct()
 
-    def joined(few: DataFrame) -> DataFrame:
-        return lookup(places, few, key, "inner").where(_INSIDE).select(*key, "at", priority)
+    def greatest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(*key, "at").agg(F.max(priority).alias(priority))
 
-    def by_blocks(many: DataFrame) -> DataFrame:
-        place_blocks, interval_blocks = _blocks(having(places, many, key), many, key)
+    def by_blocks(nearby: DataFrame, many: DataFrame) -> DataFrame:
+        point_blocks, interval_blocks = _blocks(nearby, many, key)
         best = interval_blocks.groupBy(*key, *_BLOCK).agg(F.max(priority).alias(priority))
-        return lookup(place_blocks, best, [*key, *_BLOCK], "inner").select(*key, "at", priority)
+        return greatest(lookup(point_blocks, best, [*key, *_BLOCK], "inner"))
 
-    candidates = _by_crowding(intervals, key, joined, by_blocks)
-    return candidates.groupBy(*key, "at").agg(F.max(priority).alias(priority))
+    return _by_crowding(points.select(*key, "at").distinct(), intervals, key, greatest, by_blocks)
 
 
 def describe_inside(
@@ -76,14 +84,12 @@ def describe_inside(
     """
     values = F.sort_array(F.collect_set(listed)).alias("distinct_values")
 
-    def joined(few: DataFrame) -> DataFrame:
-        inside = lookup(points, few, key, "inner").where(_INSIDE)
-        return inside.groupBy(interval_id).agg(
+    def from_pairs(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(interval_id).agg(
             F.count("*").alias("points"), F.count_distinct(counted).alias("distinct_count"), values
         )
 
-    def by_blocks(many: DataFrame) -> DataFrame:
-        nearby = having(points, many, key)
+    def by_blocks(nearby: DataFrame, many: DataFrame) -> DataFrame:
         tallies = nearby.groupBy(*key, "at", listed).agg(F.count("*").alias("points"))
         point_blocks, interval_blocks = _blocks(tallies, many, key)
         per_block = point_blocks.groupBy(*key, *_BLOCK, listed).agg(F.sum("points").alias("points"))
@@ -95,21 +101,27 @@ def describe_inside(
             .fillna(0, ["distinct_count"])
         )
 
-    return _by_crowding(intervals, key, joined, by_blocks)
+    return _by_crowding(points, intervals, key, from_pairs, by_blocks)
 
 
 def _by_crowding(
+    points: DataFrame,
     intervals: DataFrame,
     key: Sequence[str],
-    joined: Callable[[DataFrame], DataFrame],
-    by_blocks: Callable[[DataFrame], DataFrame],
+    from_pairs: Callable[[DataFrame], DataFrame],
+    by_blocks: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Give each key's intervals to the method that suits their number, and unite the answers."""
+    """Answer for each key by the method that suits its number of intervals, and unite the answers."""
+
+    def joined(few: DataFrame) -> DataFrame:
+        return from_pairs(lookup(points, few, key, "inner").where("at BETWEEN lo AND hi"))
+
     intervals = intervals.where("lo <= hi").dropna(subset=list(key))
     crowded = intervals.groupBy(*key).count().where(F.col("count") > MAX_JOINED_INTERVALS)
     if crowded.isEmpty():
         return joined(intervals)
-    return stack([joined(lacking(intervals, crowded, key)), by_blocks(having(intervals, crowded, key))])
+    nearby, many = having(points, crowded, key), having(intervals, crowded, key)
+    return stack([joined(lacking(intervals, crowded, key)), by_blocks(nearby, many)])
 
 
 def _blocks(points: DataFrame, intervals: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -122,6 +134,7 @@ def _blocks(points: DataFrame, intervals: DataFrame, key: Sequence[str]) -> tupl
     )
     is_point = F.expr("int(_side = 0)")
     ranks = accumulate(marks, key, ["at", "_side"], _rank=running_sum(is_point), _size=group_sum(is_point))
+    ranks, _ = checkpoint(ranks)
 
     point_ranks = ranks.where("_side = 0").drop("_side")
     point_blocks = (

@@ -77,9 +77,9 @@ def total_invoices(voucher_lines: DataFrame) -> DataFrame:
             F.sum(line_net()).alias("net"),
             F.sum(line_vat_hundredths()).alias("vat"),
         )
-        .withColumns(
-            {"net_total": as_total("net"), "vat_total": from_hundredths("vat"), "gross_total": gross_total("net", "vat")}
-        )
+        .withColumn("net_total", as_total("net"))
+        .withColumn("vat_total", from_hundredths("vat"))
+        .withColumn("gross_total", gross_total("net", "vat"))
         .drop("net", "vat")
     )
 

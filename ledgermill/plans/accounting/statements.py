@@ -64,18 +64,21 @@ def main_account_movements(chart: DataFrame, voucher_lines: DataFrame) -> DataFr
 
 
 def carry_forward(movements: DataFrame) -> DataFrame:
-    """Add each line's ``closing`` balance, and repeat the line in the firm's later periods without postings.
+    """Give each line a row in every period of its firm since its first posting, with its ``closing`` balance.
 
-    The windows hold one row per fiscal period of a line.
+    The window holds one row per fiscal period.
     """
-    over_periods = Window.partitionBy(*_LINE).orderBy("period_no")
-    balances = movements.withColumns(
-        {"closing": F.sum("movement").over(over_periods), "next_posted": F.lead("period_no").over(over_periods)}
-    ).withColumnRenamed("period_no", "posted")
+    opened = movements.groupBy(*_LINE).agg(F.min("period_no").alias("opened"))
+    later_periods = (
+        lookup(opened, movements.select(*FIRM, "period_no").distinct(), FIRM, "inner")
+        .where("period_no > opened")
+        .selectExpr(*_LINE, "period_no", "0 AS movement")
+    )
     return (
-        lookup(balances, movements.select(*FIRM, "period_no").distinct(), FIRM, "inner")
-        .where("period_no >= posted AND (next_posted IS NULL OR period_no < next_posted)")
-        .selectExpr(*_LINE, "period_no", "if(period_no = posted, movement, 0) AS movement", "closing")
+        stack([movements, later_periods])
+        .groupBy(*_LINE, "period_no")
+        .agg(F.sum("movement").alias("movement"))
+        .withColumn("closing", F.sum("movement").over(Window.partitionBy(*_LINE).orderBy("period_no")))
     )
 
 

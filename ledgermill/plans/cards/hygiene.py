@@ -90,7 +90,10 @@ def cluster_duplicates(cards: DataFrame) -> DataFrame:
         F.min("card_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     return cards.join(lookup(members, clusters, ["component"]), "card_id", "left").selectExpr(
-        "card_id", "tenant_id", "coalesce(cluster_id, card_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
+        "card_id",
+        "tenant_id",
+        "coalesce(cluster_id, card_id) AS cluster_id",
+        "coalesce(cluster_size, 1) AS cluster_size",
     )
 
 

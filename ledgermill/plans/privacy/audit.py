@@ -122,20 +122,14 @@ def subject_access_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_subjects(read_table(spark, data_dir, AUDIT_LOG))
 
 
-def with_time_window(requests: DataFrame) -> DataFrame:
-    """Add ``date_from`` and ``date_to`` as the interval ``lo``, ``hi``; a null bound is open."""
-    return requests.withColumns(
-        {"lo": or_else(epoch_micros("date_from"), EARLIEST), "hi": or_else(epoch_micros("date_to"), LATEST)}
-    )
-
-
 def assess_breaches(api_requests: DataFrame, audit_log: DataFrame) -> DataFrame:
     """What each compromised account touched in the reported time, and the duty to notify."""
     arguments = [f"privacy_args.{name}" for name in ("date_from", "date_to", "risk_level")]
     reports = commands(api_requests, "report_breach", F.col("subject_id").alias("user_id"), *arguments)
     account = ["tenant_id", "user_id"]
     entries = audit_log.select(*account, "subject_id", "data_category", epoch_micros("created_at").alias("at"))
-    windows = with_time_window(reports).select("request_id", *account, "lo", "hi")
+    start, end = or_else(epoch_micros("date_from"), EARLIEST), or_else(epoch_micros("date_to"), LATEST)
+    windows = reports.select("request_id", *account, start.alias("lo"), end.alias("hi"))
     exposure = describe_inside(entries, windows, account, "request_id", counted="subject_id", listed="data_category")
     return reports.join(exposure, "request_id", "left").select(
         "request_id",

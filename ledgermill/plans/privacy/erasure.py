@@ -59,10 +59,10 @@ def _describe(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr("*", *origin, f"struct({shown}) AS shown")
 
 
-def _tally(masked: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the number of masked ``records`` and the sorted names of their ``tables``."""
+def _tally(counts: DataFrame, key: str) -> DataFrame:
+    """From a ``count`` per table, the number of masked ``records`` per ``key`` and the names of their ``tables``."""
     names = (F.when(F.bool_or(F.col("source_table") == table), table) for table in sorted(MASKS))
-    return masked.groupBy(key).agg(F.count("*").alias("records"), F.array_compact(F.array(*names)).alias("tables"))
+    return counts.groupBy(key).agg(F.sum("count").alias("records"), F.array_compact(F.array(*names)).alias("tables"))
 
 
 def erasure_requests(api_requests: DataFrame) -> DataFrame:
@@ -98,7 +98,8 @@ def credit_erasures(decided: DataFrame, orders: DataFrame, tables: Mapping[str,
         rows.where(_can_be_masked(table)).select(*SUBJECT, F.lit(table).alias("source_table"))
         for table, rows in tables.items()
     )
-    credited = _tally(lookup(exposed, orders, [*SUBJECT, "source_table"], "inner"), "request_id")
+    key = [*SUBJECT, "source_table"]
+    credited = _tally(exposed.groupBy(*key).count().join(orders, key), "request_id")
     return decided.join(credited, "request_id", "left").fillna(0, ["records"])
 
 
@@ -171,7 +172,7 @@ def retention_sweep(
             _describe(rows, table).selectExpr(*columns, "shown.contact AS phone") for table, rows in written.items()
         )
         entries = audit_entries(
-            _tally(report.where("swept"), "tenant_id"),
+            _tally(report.where("swept").groupBy("tenant_id", "source_table").count(), "tenant_id"),
             "DATA_CLEANUP",
             "multiple",
             as_of,

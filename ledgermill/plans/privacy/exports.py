@@ -5,7 +5,7 @@ request ids: millions of requests don't make millions of files, and :func:`read_
 small folder per table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -15,10 +15,10 @@ from pyspark.sql.types import StructType
 
 from ledgermill.functions.clock import DEFAULT_AS_OF, epoch_micros
 from ledgermill.functions.json_values import json_object
-from ledgermill.functions.logic import all_present, first_match
-from ledgermill.operators.intervals import sum_inside
-from ledgermill.operators.keyed import having, lookup, stack
-from ledgermill.plans.privacy.audit import AUDIT_LOG, audit_entries, with_time_window
+from ledgermill.functions.logic import all_present, first_match, or_else
+from ledgermill.operators.intervals import EARLIEST, LATEST, join_inside, sum_inside
+from ledgermill.operators.keyed import lookup, stack
+from ledgermill.plans.privacy.audit import AUDIT_LOG, audit_entries
 from ledgermill.session import in_parallel
 from ledgermill.sources.files import FORMATS, read_text_files, write_text_files
 from ledgermill.sources.logs import commands
@@ -54,36 +54,40 @@ def decide_exports(api_requests: DataFrame) -> DataFrame:
     return requests.fillna({"export_format": "json", "include_audit": True})
 
 
+def _with_window(requests: DataFrame) -> DataFrame:
+    """Add the requested dates as an interval. Only a request without any bound reaches the undated rows."""
+    open_start = F.when(F.isnull("date_to"), EARLIEST).otherwise(EARLIEST + 1)
+    return requests.withColumns(
+        {"lo": F.coalesce(epoch_micros("date_from"), open_start), "hi": or_else(epoch_micros("date_to"), LATEST)}
+    )
+
+
+def _with_position(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("at", or_else(epoch_micros("created_at"), EARLIEST))
+
+
 def count_exports(decided: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows of each table every request covers, found without pairing requests with rows."""
-    served = decided.where("outcome = 'exported'")
-    counts = list(COUNT_COLUMNS.values())
-    dated_counts = [COUNT_COLUMNS[table] for table in DATED_TABLES]
-    at = epoch_micros("created_at").alias("at")
-    marks = {table: rows.select(*SUBJECT, at, F.lit(1).alias(COUNT_COLUMNS[table])) for table, rows in tables.items()}
-    in_all = (
-        having(stack(marks.values()), served, SUBJECT)
-        .groupBy(*SUBJECT)
-        .agg(F.struct(*(F.sum(name).alias(name) for name in counts)).alias("in_all"))
-    )
-    is_bounded = "(date_from IS NOT NULL OR date_to IS NOT NULL)"
-    windows = with_time_window(served.where(is_bounded)).select("request_id", *SUBJECT, "lo", "hi")
-    dated = stack(marks[table] for table in DATED_TABLES).where("at IS NOT NULL")
-    in_window = sum_inside(dated, windows, SUBJECT, "request_id", dated_counts)
-
-    covered = {name: f"in_all.{name}" for name in counts}
-    covered |= {name: f"if({is_bounded}, {name}, in_all.{name})" for name in dated_counts}
-    covered["audit_rows"] = "if(include_audit, in_all.audit_rows, 0)"
-    table_names = (F.when(F.col(COUNT_COLUMNS[table]) > 0, table) for table in sorted(COUNT_COLUMNS))
-    return (
+
+    def marks(names: Sequence[str]) -> DataFrame:
+        return stack(tables[name].select(*SUBJECT, "created_at", F.lit(1).alias(name)) for name in names)
+
+    served = _with_window(decided.where("outcome = 'exported'"))
+    undated = [name for name in tables if name not in DATED_TABLES]
+    in_all = marks(undated).groupBy(*SUBJECT).agg(*(F.sum(name).alias(name) for name in undated))
+    in_window = sum_inside(_with_position(marks(DATED_TABLES)), served, SUBJECT, "request_id", DATED_TABLES)
+    counted = (
         lookup(decided, in_all, SUBJECT)
         .join(in_window, "request_id", "left")
-        .selectExpr(
-            "request_id",
-            "outcome",
-            *(f"if(outcome = 'exported', coalesce({sql}, 0), 0) AS {name}" for name, sql in covered.items()),
-        )
-        .withColumns({"record_count": F.expr(" + ".join(counts)), "tables_exported": F.concat_ws(",", *table_names)})
+        .withColumn(AUDIT_LOG, F.when(F.col("include_audit"), F.col(AUDIT_LOG)))
+        .withColumns({name: F.expr(f"if(outcome = 'exported', coalesce({name}, 0), 0)") for name in tables})
+    )
+    return counted.select(
+        "request_id",
+        "outcome",
+        *(F.col(name).alias(COUNT_COLUMNS[name]) for name in tables),
+        F.expr(" + ".join(tables)).alias("record_count"),
+        F.concat_ws(",", *(F.when(F.col(name) > 0, name) for name in sorted(tables))).alias("tables_exported"),
     )
 
 
@@ -103,11 +107,12 @@ def exported_rows(served: DataFrame, rows: DataFrame, table: str) -> DataFrame:
     """Each served request's copy of its subject's rows in ``table``."""
     if table == AUDIT_LOG:
         served = served.where("include_audit")
-    requests = served.select("request_id", *SUBJECT, "export_format", "date_from", "date_to")
-    copies = rows.drop("request_id").join(requests, list(SUBJECT))
+    requests = _with_window(served).select("request_id", *SUBJECT, "export_format", "lo", "hi")
+    rows = rows.drop("request_id")
     if table in DATED_TABLES:
-        copies = copies.where("date_from IS NULL OR created_at >= date_from")
-        copies = copies.where("date_to IS NULL OR created_at <= date_to")
+        copies = join_inside(_with_position(rows), requests, SUBJECT)
+    else:
+        copies = rows.join(requests, list(SUBJECT))
     in_blocks = copies.withColumn("request_block", F.shiftright("request_id", BLOCK_BITS))
     return in_blocks.select("export_format", *_file_schema(table).names)
 

@@ -71,7 +71,6 @@ def decide_changes(changes: DataFrame, cards: DataFrame) -> DataFrame:
 def apply_changes(cards: DataFrame, decided: DataFrame, as_of: datetime) -> DataFrame:
     """The card table after the applied changes. A created card waits for the ERP to give it a key."""
     applied = decided.where("outcome = 'applied'")
-    remaining = lacking(cards, applied.where("operation = 'delete'"), ERP_KEY)
     written = applied.where("operation != 'delete'").selectExpr(
         *FIRM,
         "if(operation = 'create', NULL, erp_key) AS erp_key",
@@ -87,13 +86,14 @@ def apply_changes(cards: DataFrame, decided: DataFrame, as_of: datetime) -> Data
         "sync_status": F.lit("pending"),
         "created_at": moment(as_of),
     }
-    return upsert(
-        remaining,
+    merged = upsert(
+        cards,
         written.withColumns(when_new),
         ERP_KEY,
         insert_only=["period_no", *when_new],
         on_update={"updated_at": moment(as_of)},
     )
+    return lacking(merged, applied.where("operation = 'delete'"), ERP_KEY)
 
 
 def party_batch_apply(

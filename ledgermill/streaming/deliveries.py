@@ -61,7 +61,7 @@ def delivered_events(statuses: DataFrame) -> DataFrame:
 def _apply_reports(transaction: Transaction, batch: DataFrame) -> None:
     """Refresh the entries that the batch reports on, and those sent since, whose reports may have come first."""
     warehouse = transaction.warehouse
-    fresh = delivery_events(first_arrivals(warehouse, batch, "topic_events", REPORTS)).distinct()
+    fresh = first_arrivals(warehouse, delivery_events(batch).distinct(), "topic_events", REPORTS)
     added = transaction.append(REPORTS, fresh, "occurred_at")
     sent = sent_entries(warehouse.read("messages"), "channel").drop("phone", "reply")
     reports = transaction.read(REPORTS)

@@ -26,10 +26,10 @@ SESSION_CALLS = "erp_session_calls"
 def _merge_party_pages(as_of: datetime | None, transaction: Transaction, batch: DataFrame) -> None:
     """Write only the cards whose key the batch brings, not the whole table."""
     warehouse = transaction.warehouse
-    calls = service_calls(first_arrivals(warehouse, batch, "connector_calls", PARTY.reply_log), PARTY.services)
+    calls = first_arrivals(warehouse, service_calls(batch, PARTY.services), "connector_calls", PARTY.reply_log)
     records = transaction.cache(read_records(calls, PARTY))
     valid = valid_records(records, PARTY)
-    touched = having(warehouse.read(PARTY.table), valid, PARTY.key)
+    touched = transaction.cache(having(warehouse.read(PARTY.table), valid, PARTY.key))
     merged = merge_records(touched, valid, PARTY, as_of or datetime.now(UTC))
 
     def log_replies() -> None:
@@ -98,9 +98,9 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 
 def _extend_sessions(transaction: Transaction, batch: DataFrame) -> None:
     warehouse = transaction.warehouse
-    fresh = first_arrivals(warehouse, batch, "connector_calls", SESSION_CALLS)
-    calls = calls_of(fresh, "erp", "called_at", F.expr("service_name = 'login' AS is_login"))
-    spans = hourly_spans(transaction.append(SESSION_CALLS, calls, "called_at"))
+    calls = calls_of(batch, "erp", "called_at", F.expr("service_name = 'login' AS is_login"))
+    fresh = first_arrivals(warehouse, calls, "connector_calls", SESSION_CALLS)
+    spans = hourly_spans(transaction.append(SESSION_CALLS, fresh, "called_at"))
     if warehouse.has(SESSIONS):
         spans = stack([spans, having(warehouse.read(SESSIONS), spans, ["tenant_id"])])
     transaction.upsert(SESSIONS, merge_spans(spans), ["tenant_id"])

@@ -33,7 +33,7 @@ def check_events(events: DataFrame, tenants: DataFrame) -> DataFrame:
 
 def _store_events(transaction: Transaction, batch: DataFrame) -> None:
     warehouse = transaction.warehouse
-    fresh = first_arrivals(warehouse, batch, "topic_events", STORED_EVENTS, REJECTED_EVENTS).distinct()
+    fresh = first_arrivals(warehouse, batch.distinct(), "topic_events", STORED_EVENTS, REJECTED_EVENTS)
     checked = transaction.cache(check_events(fresh, warehouse.read("tenants")))
     stored, rejected = checked.where("outcome = 'stored'"), checked.where("outcome != 'stored'")
     transaction.write_all(append={STORED_EVENTS: stored, REJECTED_EVENTS: rejected}, time_column="occurred_at")
@@ -55,8 +55,8 @@ def event_topic_ingest(
 
 def _queue_deliveries(transaction: Transaction, batch: DataFrame) -> None:
     warehouse = transaction.warehouse
-    fresh = first_arrivals(warehouse, batch, "topic_events", WEBHOOK_OUTBOX)
-    transaction.append(WEBHOOK_OUTBOX, fan_out(fresh, warehouse.read("tenants")).distinct(), "occurred_at")
+    fresh = first_arrivals(warehouse, batch.drop("received_at").distinct(), "topic_events", WEBHOOK_OUTBOX)
+    transaction.append(WEBHOOK_OUTBOX, fan_out(fresh, warehouse.read("tenants")), "occurred_at")
 
 
 def webhook_fanout_stream(

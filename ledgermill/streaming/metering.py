@@ -36,7 +36,7 @@ def meter_readings(increments: DataFrame) -> DataFrame:
 
 def _advance_meters(transaction: Transaction, batch: DataFrame) -> None:
     warehouse = transaction.warehouse
-    fresh = usage_increments(first_arrivals(warehouse, batch, "topic_events", METERED_INCREMENTS))
+    fresh = first_arrivals(warehouse, usage_increments(batch), "topic_events", METERED_INCREMENTS)
     meters = meter_readings(transaction.append(METERED_INCREMENTS, fresh, "occurred_at"))
     if warehouse.has(METERS):
         meters = _add_up(stack([meters, having(warehouse.read(METERS), meters, METER_KEY)]))
@@ -113,7 +113,7 @@ def find_crossings(months: DataFrame, increments: DataFrame) -> DataFrame:
 
 def _advance_burn(transaction: Transaction, batch: DataFrame) -> None:
     warehouse = transaction.warehouse
-    fresh = usage_increments(first_arrivals(warehouse, batch, "topic_events", BURN_INCREMENTS))
+    fresh = first_arrivals(warehouse, usage_increments(batch), "topic_events", BURN_INCREMENTS)
     monthly = fresh.where(F.col("resource").isin(*MONTHLY_RESOURCES)).withColumn("month_start", month_of("occurred_at"))
     tenants = warehouse.read("tenants")
     increments = transaction.append(BURN_INCREMENTS, having(monthly, tenants, ["tenant_id"]), "occurred_at")

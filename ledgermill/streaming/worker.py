@@ -92,7 +92,7 @@ def run_worker(
 
 
 def first_arrivals(warehouse: Warehouse, batch: DataFrame, log: str, *taken: str) -> DataFrame:
-    """The rows of a batch of ``log`` whose id is in none of the ``taken`` tables yet.
+    """Those of a batch's distinct rows of ``log`` whose id is in none of the ``taken`` tables yet.
 
     A copy has the event time of its original, so only the part of those tables since the batch's oldest row is
     read: the cost follows how late events really are, not how long the stream has run.

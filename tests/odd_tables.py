@@ -22,7 +22,8 @@ CODES = ["C1", "C1", "C2", "c1", "C1 ", "İNŞ-1", "Ç", "😀", "￮", "", "x"
 PHONES = ["+905551112233", "0555 111 22 33", "5551112233", "900555111223", "00555111223", "+905551112233\n", "", "abc"]
 TAX_NUMBERS = ["1234567890", "123 456-7890", "VD:1234567890", "01234567891", "1234567890\n", "12", "", "١٢٣٤٥٦٧٨٩٠"]
 BROKEN_JSON = [None, "", "null", "[]", '"text"', "<html>", '{"code":"200","data":[{', '{"code":"200"} x', "{'a':1}"]
-GATEWAY_REPLIES = ["00 1", "00 2", "00 3", "00 4 x", "00", "00  1", "001", " 00 1", "06", "06", "30", "99", "", "00 1.5"]
+GATEWAY_REPLIES = ["00 1", "00 2", "00 3", "00 4 x", "00", "00  1", "001", "00 1.5"]
+GATEWAY_REPLIES += [" 00 1", "06", "06", "30", "99", ""]
 RESOURCES = ["sms", "sms", "whatsapp", "api_calls_this_month", "active_users", "SMS"]
 PURPOSES = ["marketing", "marketing", "marketing", "billing", "Marketing"]
 PARTY_KINDS = ["AL", "AL", "AL", "SAT", "ALSAT", "al"]

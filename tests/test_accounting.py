@@ -14,7 +14,8 @@ def test_statements_of_a_small_firm_over_two_periods(spark, landing):
     firm = {"tenant_id": "t", "firm_no": 1}
     chart = [(1, "Cash", "AKTIF", None), (2, "Till", None, 1), (3, "Capital", "PASIF", None)]
     chart += [(4, "Sales", "GELIR", None), (5, "Rent", "GIDER", 5)]
-    postings = [(1, 1, 100, 0), (1, 3, 0, 100), (1, 2, 30, 0), (1, 4, 0, 30), (2, 5, 12, 0), (2, 2, 0, 10), (2, 9, 0, 1)]
+    postings = [(1, 1, 100, 0), (1, 3, 0, 100), (1, 2, 30, 0), (1, 4, 0, 30)]
+    postings += [(2, 5, 12, 0), (2, 2, 0, 10), (2, 9, 0, 1)]
     accounts = [dict(zip(("erp_key", "title", "account_kind", "parent_key"), row)) for row in chart]
     lines = [dict(zip(("period_no", "account_key", "debit", "credit"), row)) for row in postings]
     land(
@@ -104,7 +105,8 @@ def test_every_sales_invoice_becomes_a_document_that_matches_the_tables(cluster_
         taxes = [cents(q * p * r / Decimal(100)) for q, p, r in factors] or [cents(invoice["vat_amount"])]
         assert amounts(root, "InvoiceLine/LineExtensionAmount") == nets
         assert amounts(root, "InvoiceLine/TaxTotal/TaxAmount") == taxes
-        assert amounts(root, "InvoiceLine/ID") + amounts(root, "LineCountNumeric") == [*range(1, len(nets) + 1), len(nets)]
+        assert amounts(root, "InvoiceLine/ID") == list(range(1, len(nets) + 1))
+        assert amounts(root, "LineCountNumeric") == [len(nets)]
         assert amounts(root, "TaxTotal/TaxAmount") == [sum(amounts(root, "TaxTotal/TaxSubtotal/TaxAmount"))]
         assert amounts(root, "LegalMonetaryTotal/PayableAmount") == [sum(nets) + sum(taxes)]
 

@@ -38,7 +38,8 @@ def test_the_command_line_runs_operations_over_a_foreign_csv_file(spark, tmp_pat
         {"type": "group_by", "columns": ["sales.region"], "aggregations": {"sales": "sum"}},
     ]
     schema = "status string, `sales.region` string, sales double"
-    cli.main(["process_csv", str(source), "--schema", schema, "--operations", json.dumps(operations), "--output", output])
+    options = ["--schema", schema, "--operations", json.dumps(operations), "--output", output]
+    cli.main(["process_csv", str(source), *options])
     assert rows_of(spark.read.parquet(output)) == [(None, None), ("Ege, İç", 3.5)]
 
 

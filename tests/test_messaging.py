@@ -20,7 +20,8 @@ def test_only_ready_messages_reach_the_outbox_and_empty_requests_are_kept(spark,
     outbox = read_table(spark, warehouse_dir, "message_outbox")
     assert_same_rows(outbox.select(report.columns), report.where("outcome = 'ready'"))
     empty = read_table(spark, warehouse_dir, "message_rejects").where("outcome = 'no_recipients'")
-    assert rows_of(empty, "message_id") == [(row["message_id"],) for row in odd_rows["messages"] if not row["recipients"]]
+    expected = [(row["message_id"],) for row in odd_rows["messages"] if not row["recipients"]]
+    assert rows_of(empty, "message_id") == expected
 
 
 def area_under_curve(labels, scores):

@@ -135,7 +135,8 @@ def brute_force():
 
 @pytest.fixture(scope="module")
 def points_and_spans(cluster_like, brute_force):
-    return frame(cluster_like, brute_force[0], "key at person category"), frame(cluster_like, brute_force[1], "id key lo hi")
+    points, spans, _ = brute_force
+    return frame(cluster_like, points, "key at person category"), frame(cluster_like, spans, "id key lo hi")
 
 
 def test_sums_inside(brute_force, points_and_spans):
@@ -147,6 +148,11 @@ def test_sums_inside(brute_force, points_and_spans):
     assert dict(rows_of(found)) == expected
 
 
+def test_points_join_exactly_the_intervals_around_them(brute_force, points_and_spans):
+    found = intervals.join_inside(*points_and_spans, ["key"])
+    assert rows_of(found, "at", "id") == sorted((point[1], span[0]) for point, span in brute_force[2])
+
+
 def test_best_interval_around_each_point(brute_force, points_and_spans):
     expected = {}
     for point, span in brute_force[2]:

@@ -102,7 +102,8 @@ def test_a_late_call_joins_two_sessions(spark, landing, warehouse_dir):
     def sessions_after(*minutes):
         call = {"tenant_id": "t", "connector": "erp", "service_name": "login"}
         calls = [call | {"call_id": minute, "called_at": START + timedelta(minutes=minute)} for minute in minutes]
-        return rows_of(streaming.erp_sessions_stream(spark, land(landing, connector_calls=calls), warehouse_dir), "calls")
+        land(landing, connector_calls=calls)
+        return rows_of(streaming.erp_sessions_stream(spark, landing, warehouse_dir), "calls")
 
     assert sessions_after(0, 60) == [(1,), (1,)]
     assert sessions_after(30) == [(3,)]

@@ -187,7 +187,8 @@ def test_invoice_requests_nest_their_lines_in_order_with_exact_amounts(cluster_l
         if line["voucher_type"] == "invoice" and None not in (line["firm_no"], line["voucher_key"]):
             order = (line["line_no"] is None, line["line_no"] or 0, line["line_id"])
             lines[line["tenant_id"], line["firm_no"], line["voucher_key"]][order] = line
-    detail = {"_key_scf_stokkart": "stock_key", "miktar": "quantity", "birimfiyat": "unit_price", "kdvorani": "vat_rate"}
+    detail = {"_key_scf_stokkart": "stock_key", "miktar": "quantity"}
+    detail |= {"birimfiyat": "unit_price", "kdvorani": "vat_rate"}
     header = {"firma_kodu": "firm_no", "faturafisnumarasi": "invoice_no", "_key_scf_carikart": "party_key"}
     header |= {"toplamtutar": "total_amount", "kdvtoplami": "vat_amount", "faturatipi": "invoice_kind"}
     expected = {}

@@ -87,8 +87,9 @@ def test_user_commands_and_webhook_patches_that_do_nothing_say_why(spark, odd_di
 
     tenants.user_directory_replay(spark, odd_dir, warehouse_dir)
     webhooks.webhook_updates(spark, odd_dir, warehouse_dir)
-    refusals = {"no_target", "no_email", "bad_role", "self_delete", "no_such_user", "already_created", "already_deleted"}
-    assert outcomes("user_command_outcomes") == {"applied", *refusals}
+    refusals = {"no_target", "no_email", "bad_role", "self_delete"}
+    mistimed = {"no_such_user", "already_created", "already_deleted"}
+    assert outcomes("user_command_outcomes") == {"applied", *refusals, *mistimed}
     refusals = {"empty_patch", "bad_retry_count", "bad_event_names", "unmatched"}
     assert outcomes("webhook_patch_outcomes") == {"applied", *refusals}
 
@@ -97,7 +98,8 @@ def test_usage_is_stored_in_the_tenants_and_never_added_twice(spark, odd_dir, od
     first = usage.usage_counter_update(spark, odd_dir, warehouse_dir)
     second = usage.usage_counter_update(spark, odd_dir, warehouse_dir)
     assert second.where("increments > 0").count() == 0
-    assert rows_of(second, "tenant_id", "resource", "stored_value") == rows_of(first, "tenant_id", "resource", "new_value")
+    counter = ("tenant_id", "resource")
+    assert rows_of(second, *counter, "stored_value") == rows_of(first, *counter, "new_value")
 
     rejects = read_table(spark, warehouse_dir, "usage_increment_rejects")
     assert set(rows_of(rejects, "reason")) == {("unreadable",), ("unknown_tenant",)}
