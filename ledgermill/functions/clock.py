@@ -1,6 +1,6 @@
 """Time arithmetic. All times are UTC without a zone, so results don't depend on the session's zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,10 +11,14 @@ from ledgermill.functions.logic import ColumnOrName, column
 DEFAULT_AS_OF = datetime(2024, 1, 31)
 
 
+def in_utc(when: datetime) -> datetime:
+    """``when`` in UTC without a zone. One that has no zone is taken to be in UTC already."""
+    return when.astimezone(UTC).replace(tzinfo=None) if when.tzinfo else when
+
+
 def moment(when: datetime) -> Column:
-    """A constant UTC time. A ``when`` that carries a zone is converted."""
-    utc = when.replace(tzinfo=None) - when.utcoffset() if when.tzinfo else when
-    return F.expr(f"TIMESTAMP_NTZ '{utc.isoformat()}'")
+    """A constant time."""
+    return F.expr(f"TIMESTAMP_NTZ '{in_utc(when).isoformat()}'")
 
 
 def plus_days(time: ColumnOrName, days: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.logic import ColumnOrName
+from ledgermill.functions.logic import ColumnOrName, record
 from ledgermill.functions.text import spells
 
 # Spark reprints a number that it reads as text (12345678.50 becomes 1.23456785E7). This finds the member
@@ -126,11 +126,6 @@ def set_members(text: ColumnOrName, changes: Column) -> Column:
     return F.to_json(F.coalesce(F.map_concat(kept, changes), changes))
 
 
-def record(**values: ColumnOrName) -> Column:
-    """A struct with the given field names."""
-    return F.named_struct(*(item for name, value in values.items() for item in (F.lit(name), value)))
-
-
 def json_object(**values: ColumnOrName) -> Column:
     """JSON text of an object with the given members, null ones left out."""
     return F.to_json(record(**values), {"ignoreNullFields": "true"})

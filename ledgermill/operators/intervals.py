@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ledgermill.functions.logic import or_else
 from ledgermill.operators.keyed import having, lacking, lookup, stack
 from ledgermill.operators.ordered import accumulate, group_sum, max_before, running_sum
-from ledgermill.session import checkpoint
 
 EARLIEST = -(2**63)
 LATEST = 2**63 - 1
@@ -134,7 +133,6 @@ def _blocks(points: DataFrame, intervals: DataFrame, key: Sequence[str]) -> tupl
     )
     is_point = F.expr("int(_side = 0)")
     ranks = accumulate(marks, key, ["at", "_side"], _rank=running_sum(is_point), _size=group_sum(is_point))
-    ranks, _ = checkpoint(ranks)
 
     point_ranks = ranks.where("_side = 0").drop("_side")
     point_blocks = (

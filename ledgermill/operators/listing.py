@@ -1,4 +1,4 @@
-"""List requests and operation lists that arrive as data, checked and turned into DataFrame calls."""
+"""Filters, isolation and paging, also for list requests and operation lists that arrive as data."""
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.clock import moment
 from ledgermill.functions.logic import ColumnOrName
-from ledgermill.operators.ordered import top_per_group
+from ledgermill.operators.ordered import accumulate, group_count, running_count, top_per_group
 
 DEFAULT_PAGE_SIZE = 100
 MAX_PAGE_SIZE = 1000
@@ -74,6 +74,16 @@ def within_dates(rows: DataFrame, time_column: str, start: date | None, end: dat
     return rows
 
 
+def paginate(rows: DataFrame, group: Sequence[str], order: Sequence[str], page_size: int) -> DataFrame:
+    """Cut every group's list into pages: adds ``page_offset``, ``row_no`` on the page and the list's ``total``."""
+    check_page(page_size)
+    numbered = accumulate(rows, group, order, _place=running_count(), total=group_count())
+    before = F.col("_place") - 1
+    return numbered.withColumns(
+        {"page_offset": before - before % page_size, "row_no": (before % page_size + 1).cast("int")}
+    ).drop("_place")
+
+
 def page_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], limit: int, offset: int = 0
 ) -> DataFrame:

@@ -1,12 +1,12 @@
 """Row numbers, running totals and top rows within groups that may be far too large for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.logic import ColumnOrName
+from ledgermill.functions.logic import ColumnOrName, record
 from ledgermill.session import checkpoint
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -66,37 +66,41 @@ def accumulate(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrNa
     gathered in the other slices. Only a slice's first and last group can go on in another, so there are at
     most two corrections per slice, however large the data; that bound is why they are broadcast.
 
-    Range boundaries come from a sample, so the slices are checkpointed to stay the same for both readers.
+    Range boundaries come from a sample, so the folded slices are checkpointed to stay the same for both readers.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    sliced, seen = checkpoint(ranged, last_slice=F.max("_slice"))
     within = Window.partitionBy("_slice", *group).orderBy(*order)
-    folded = sliced.withColumns(
-        {name: fold.aggregate(fold.value).over(within.rowsBetween(*fold.frame)) for name, fold in folds.items()}
+    own = {name: fold.aggregate(fold.value).over(within.rowsBetween(*fold.frame)) for name, fold in folds.items()}
+    totals = (fold.aggregate(fold.value).over(within.rowsBetween(*_WHOLE)).alias(name) for name, fold in folds.items())
+    folded, seen = checkpoint(
+        rows.repartitionByRange(*group, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumns(own | {"_totals": F.when(F.row_number().over(within) == 1, F.struct(*totals))}),
+        last_slice=F.max("_slice"),
     )
     if not seen["last_slice"]:
-        return folded.drop("_slice")
+        return folded.drop("_slice", "_totals")
+    folded = folded.withColumn("_group", F.struct(*group))
+    return (
+        folded.join(F.broadcast(_carried_over(folded, folds)), ["_slice", "_group"], "left")
+        .withColumns({name: _corrected(name, fold) for name, fold in folds.items()})
+        .drop("_slice", "_group", "_totals", "_carried")
+    )
 
-    run = F.struct("_slice", *group)
-    across = Window.partitionBy(F.struct(*group)).orderBy("_slice")
-    carried = [
-        fold.aggregate(name).over(across.rowsBetween(*(_WHOLE if fold.frame == _WHOLE else _BEFORE))).alias(name)
+
+def _carried_over(folded: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    """For the first and last group of each slice, what the group's other slices contribute to each fold."""
+    run = F.struct("_group", "_totals")
+    across = Window.partitionBy("_group").orderBy("_slice")
+    carried = (
+        fold.aggregate(f"_totals.{name}").over(across.rowsBetween(*(_WHOLE if fold.frame == _WHOLE else _BEFORE)))
         for name, fold in folds.items()
-    ]
-    corrections = (
-        sliced.groupBy("_slice", *group)
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-        .select(
-            run.alias("_run"),
-            F.struct(*carried).alias("_carried"),
-            F.count("*").over(across.rowsBetween(*_WHOLE)).alias("_slices"),
-        )
-        .where("_slices > 1")
     )
     return (
-        folded.join(F.broadcast(corrections), run == F.col("_run"), "left")
-        .withColumns({name: _corrected(name, fold) for name, fold in folds.items()})
-        .drop("_slice", "_run", "_carried", "_slices")
+        folded.where("_totals IS NOT NULL")
+        .groupBy("_slice")
+        .agg(F.array_distinct(F.array(F.min(run), F.max(run))).alias("_edges"))
+        .select("_slice", F.inline("_edges"))
+        .select("_slice", "_group", record(**dict(zip(folds, carried))).alias("_carried"))
     )
 
 

@@ -6,6 +6,7 @@ from ledgermill.plans.accounting.invoices import (
     invoice_reconciliation,
     invoice_totals,
     recent_invoices,
+    stock_movements,
     vat_by_month,
 )
 from ledgermill.plans.accounting.journal import account_rollup, account_tree, journal_balance
@@ -21,5 +22,6 @@ __all__ = [
     "invoice_totals",
     "journal_balance",
     "recent_invoices",
+    "stock_movements",
     "vat_by_month",
 ]

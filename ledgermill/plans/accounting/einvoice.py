@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.json_values import record
-from ledgermill.functions.logic import or_else
+from ledgermill.functions.logic import or_else, record
 from ledgermill.functions.money import as_total
 from ledgermill.functions.text import clean_tax_number, derived_uuid, without_tax_prefix
 from ledgermill.functions.xml_values import escaped, fill

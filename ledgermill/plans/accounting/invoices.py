@@ -1,13 +1,13 @@
-"""Invoice reports: newest invoices, line details, totals, VAT and reconciliation."""
+"""Invoice reports: newest invoices, line details, totals, VAT, stock movements and reconciliation."""
 
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.clock import month_of
-from ledgermill.functions.logic import all_present, first_match, or_else, translate_value
+from ledgermill.functions.logic import all_present, first_match, or_else, sum_where, translate_value
 from ledgermill.functions.money import as_total, from_hundredths, gross_total, percent_hundredths
 from ledgermill.operators.keyed import lookup
 from ledgermill.operators.ordered import top_per_group
@@ -114,6 +114,29 @@ def vat_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_vat(tables.read("voucher_lines"), tables.read("invoices"))
 
 
+def track_stock(voucher_lines: DataFrame, invoices: DataFrame, stock_cards: DataFrame) -> DataFrame:
+    """Quantities bought and sold per stock card and month. The running balance's window holds one row per month."""
+    item = [*FIRM, "stock_key"]
+    lines = invoice_lines(voucher_lines.where("stock_key IS NOT NULL"), "stock_key", "quantity")
+    kind = F.col("invoice_kind")
+    months = (
+        follow_key(lines, "voucher_key", invoices, "invoice_date", "invoice_kind", how="inner")
+        .groupBy(*item, month_of("invoice_date").alias("month_start"))
+        .agg(
+            as_total(sum_where(kind == "ALIS", "quantity")).alias("bought"),
+            as_total(sum_where(kind == "SATIS", "quantity")).alias("sold"),
+        )
+        .withColumn("balance", F.expr("sum(bought - sold)").over(Window.partitionBy(*item).orderBy("month_start")))
+    )
+    return follow_key(months, "stock_key", stock_cards, "card_code", "title")
+
+
+def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each stock card's invoiced purchases and sales by month, with the net quantity so far."""
+    read = Tables(spark, data_dir).read
+    return track_stock(read("voucher_lines"), read("invoices"), read("stock_cards"))
+
+
 def reconcile(invoices: DataFrame, voucher_lines: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Each header's declared totals less those of its lines, and whether both are within ``tolerance``."""
     verdict = first_match(

@@ -6,12 +6,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.json_values import record
-from ledgermill.functions.logic import first_match
+from ledgermill.functions.logic import first_match, record
 from ledgermill.functions.text import turkish_lower
 from ledgermill.operators.keyed import first_per_key, lookup, stack
-from ledgermill.operators.listing import DEFAULT_PAGE_SIZE, answer_list_request, check_page, visible_to, where_given
-from ledgermill.operators.ordered import accumulate, group_count, running_count
+from ledgermill.operators.listing import DEFAULT_PAGE_SIZE, answer_list_request, paginate, visible_to, where_given
 from ledgermill.sources.logs import commands
 from ledgermill.sources.schemas import FIRM
 from ledgermill.sources.warehouse import Tables, read_table
@@ -64,16 +62,6 @@ def tenant_scoped_extract(
     return stack(rows.select(F.lit(scope).alias("access_scope"), *columns) for scope, rows in scopes.items())
 
 
-def paginate(rows: DataFrame, group: Sequence[str], order: Sequence[str], page_size: int) -> DataFrame:
-    """Cut every group's list into pages: adds ``page_offset``, ``row_no`` on the page and the list's ``total``."""
-    check_page(page_size)
-    numbered = accumulate(rows, group, order, _place=running_count(), total=group_count())
-    before = F.col("_place") - 1
-    return numbered.withColumns(
-        {"page_offset": before - before % page_size, "row_no": (before % page_size + 1).cast("int")}
-    ).drop("_place")
-
-
 def list_party_cards(
     spark: SparkSession,
     data_dir: str,

@@ -14,7 +14,7 @@ from ledgermill.operators.ordered import number_after
 from ledgermill.session import in_parallel
 from ledgermill.sources.jdbc import Database
 from ledgermill.sources.schemas import SCHEMAS, id_column
-from ledgermill.sources.warehouse import Warehouse
+from ledgermill.sources.warehouse import Transaction, Warehouse
 
 SNAPSHOT_TABLES = ("tenants", "party_cards", "stock_cards", "invoices", "erp_codes", "consents", "audit_log")
 
@@ -23,27 +23,32 @@ class SchemaMismatch(ValueError):
     """A source table is missing, or its columns aren't the declared ones."""
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """The declared columns of ``rows``; refuses, naming every fault, if one is missing or of another type."""
+def check_columns(rows: DataFrame, table: str) -> None:
+    """Refuse ``rows``, naming every fault, if a declared column is missing or of another type."""
+
+    def plain(kind: str) -> str:
+        """Writers differ on whether they mark UTC times as zoned; both kinds read the same."""
+        return kind.replace("timestamp_ntz", "timestamp")
+
     found = dict(rows.dtypes)
     declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(SCHEMAS[table])}
     faults = [
         f"{name} is {found[name]} instead of {kind}" if name in found else f"{name} is missing"
         for name, kind in declared.items()
-        if found.get(name) != kind
+        if plain(found.get(name, "")) != plain(kind)
     ]
     if faults:
         raise SchemaMismatch(f"Table {table}: {'; '.join(faults)}.")
-    return rows.select(*declared)
 
 
 def _read_checked(warehouse: Warehouse, table: str, database: Database | None) -> DataFrame:
-    spark = warehouse.spark
+    spark, path = warehouse.spark, warehouse.landed_path(table)
     try:
-        rows = database.read(spark, table) if database else spark.read.parquet(warehouse.landed_path(table))
+        as_found = database.read(spark, table) if database else spark.read.parquet(path)
     except AnalysisException as error:
         raise SchemaMismatch(f"Table {table} is missing or can't be read.") from error
-    return conform(rows, table)
+    check_columns(as_found, table)
+    return as_found if database else spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def clustered(rows: DataFrame) -> DataFrame:
@@ -93,23 +98,21 @@ def assign_ids(rows: DataFrame, table: str) -> DataFrame:
     return stack([numbered, number_after(new, numbered, key, ["tenant_id", F.xxhash64(*rows.columns)])])
 
 
+def _compact(transaction: Transaction, table: str) -> DataFrame:
+    rows = transaction.read(table)
+    if table in SCHEMAS and id_column(table) != "tenant_id":
+        rows = assign_ids(rows, table)
+    written = transaction.compact(table, clustered(rows.hint("rebalance")))
+    return written.agg(F.lit(table).alias("source_table"), F.count("*").alias("row_count"))
+
+
 def compact_tables(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, tables: Sequence[str] = SNAPSHOT_TABLES
 ) -> DataFrame:
     """Rewrite tables as evenly sized files and number their new rows; the row count of each.
 
-    Run it after syncs and appends: it folds their many small parts into one, and reports that tell rows apart by
-    id then see the inserted rows too.
+    Run it after syncs, so that reports that tell rows apart by id see the inserted rows too, and now and then on
+    the tables that jobs and workers append to, to fold their many small parts into one.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    tidy = {}
-    for table in tables:
-        rows = warehouse.read(table)
-        if table in SCHEMAS and id_column(table) != "tenant_id":
-            rows = assign_ids(rows, table)
-        tidy[table] = clustered(rows.hint("rebalance"))
-    with warehouse.transaction() as transaction:
-        written = transaction.write_all(replace=tidy)
-    return stack(
-        rows.agg(F.lit(table).alias("source_table"), F.count("*").alias("row_count")) for table, rows in written.items()
-    )
+    with Warehouse(spark, data_dir, warehouse_dir).transaction() as transaction:
+        return stack(in_parallel(spark, (partial(_compact, transaction, table) for table in tables)))

@@ -34,9 +34,8 @@ def readable_reports(events: DataFrame) -> DataFrame:
     return events.select(*PROVIDER_KEY, *EVENT_ORDER, "status").dropna()
 
 
-def latest_statuses(topic_events: DataFrame) -> DataFrame:
+def latest_statuses(reports: DataFrame) -> DataFrame:
     """The ``status`` in the latest report on each provider id. Redelivered reports can't change it."""
-    reports = readable_reports(delivery_events(topic_events))
     return reports.groupBy(*PROVIDER_KEY).agg(F.max_by("status", F.struct(*EVENT_ORDER)).alias("status"))
 
 
@@ -44,7 +43,7 @@ def count_deliveries(messages: DataFrame, topic_events: DataFrame) -> DataFrame:
     """Sent, delivered, failed and unresolved recipients per tenant and day of sending."""
     sent = sent_entries(messages, day_of("created_at").alias("sent_on"))
     return (
-        lookup(sent, latest_statuses(topic_events), PROVIDER_KEY)
+        lookup(sent, latest_statuses(readable_reports(delivery_events(topic_events))), PROVIDER_KEY)
         .groupBy("tenant_id", "sent_on")
         .agg(
             F.count("*").alias("sent"),

@@ -22,6 +22,7 @@ from ledgermill.operators.keyed import lookup, stack
 from ledgermill.plans.messaging.delivery import DELIVERED, FAILED, PROVIDER_KEY, latest_statuses, sent_entries
 from ledgermill.session import checkpoint
 from ledgermill.sources.constants import constant_table
+from ledgermill.sources.events import delivery_events
 from ledgermill.sources.warehouse import Tables, Warehouse
 from ledgermill.vocabulary import CHANNELS
 
@@ -52,7 +53,8 @@ def label_sends(sends: DataFrame, topic_events: DataFrame) -> DataFrame:
     """Add ``did_fail`` from the latest report; null while the outcome is open."""
     status = F.col("status")
     label = F.when(status.isin(*FAILED), True).when(status == DELIVERED, False)
-    return lookup(sends, latest_statuses(topic_events), PROVIDER_KEY).withColumn("did_fail", label).drop("status")
+    latest = latest_statuses(delivery_events(topic_events))
+    return lookup(sends, latest, PROVIDER_KEY).withColumn("did_fail", label).drop("status")
 
 
 def _terms() -> list[Column]:

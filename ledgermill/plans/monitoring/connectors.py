@@ -10,10 +10,10 @@ from ledgermill.functions.tariffs import is_charged_call
 from ledgermill.operators.keyed import lookup
 from ledgermill.operators.ordered import accumulate, running_max
 from ledgermill.operators.percentiles import cumulative_histogram
-from ledgermill.plans.usage.billing import UNKNOWN_MODULE
 from ledgermill.sources.erp_replies import SUCCESS_CODE
 from ledgermill.sources.logs import CALL_ORDER, calls_of
 from ledgermill.sources.warehouse import read_table
+from ledgermill.vocabulary import UNKNOWN_MODULE
 
 SESSION_SECONDS = 3600
 LATENCY_BOUNDS_MS = (5, 10, 25, 50, 75, 100, 250, 500, 750, 1000, 2500, 5000, 7500, 10000)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.clock import epoch_micros, moment, month_of, plus_seconds
-from ledgermill.functions.json_values import keep_number_spelling, members, record, scalar_text, with_column_once
-from ledgermill.functions.logic import first_match, holds, or_else, translate_value
+from ledgermill.functions.json_values import keep_number_spelling, members, scalar_text, with_column_once
+from ledgermill.functions.logic import first_match, holds, or_else, record, translate_value
 from ledgermill.operators.intervals import EARLIEST, LATEST, describe_inside
 from ledgermill.sources.logs import commands
 from ledgermill.sources.warehouse import Tables, Warehouse, read_table

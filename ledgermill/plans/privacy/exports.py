@@ -144,7 +144,7 @@ def _list_files(spark: SparkSession, folder: str, form: str, table: str) -> Data
 def subject_export(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Serve all export requests as JSON, CSV or XML files; one row per exported record, read back from them.
+    """Serve new export requests as JSON, CSV or XML files; one row per exported record, read back from them.
 
     Refusals are in ``export_request_outcomes``, and every served request gets an audit row.
     """
@@ -158,12 +158,7 @@ def subject_export(
         entries = audit_entries(served, "DATA_EXPORT", "multiple", as_of, **details)
         writes = [partial(_write_table, transaction, served, table, folder) for table in MAIN_TEXTS]
         in_parallel(spark, [*writes, partial(transaction.append, AUDIT_LOG, entries)])
-    return stack(
-        _list_files(spark, folder, form, table)
-        for folder in warehouse.file_set(EXPORT_FILES)
-        for form in FORMATS
-        for table in MAIN_TEXTS
-    )
+    return stack(_list_files(spark, folder, form, table) for form in FORMATS for table in MAIN_TEXTS)
 
 
 def read_export(spark: SparkSession, warehouse_dir: str, request_id: int, table: str) -> DataFrame:

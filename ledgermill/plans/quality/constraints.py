@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.json_values import record
+from ledgermill.functions.logic import constant_map, record
 from ledgermill.operators.keyed import lacking, stack
 from ledgermill.sources.schemas import ERP_KEY, FIRM, id_column
 from ledgermill.sources.warehouse import Tables
@@ -56,7 +56,7 @@ def _origin(table: str) -> list[Column]:
 
 def repeated_values(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """The non-null values of ``columns`` that several rows of one firm share."""
-    values = F.create_map(*(item for name in columns for item in (F.lit(name), F.col(name).cast("string"))))
+    values = constant_map({name: F.col(name).cast("string") for name in columns})
     return (
         rows.select(*_origin(table), *FIRM, F.explode(values).alias("column_name", "repeated_value"))
         .where("repeated_value IS NOT NULL")
@@ -103,16 +103,9 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def values_outside(rows: DataFrame, table: str, domains: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per row and column that holds a non-null value outside the column's list."""
-    strays = (
-        item
-        for name, allowed in domains.items()
-        for item in (F.lit(name), F.when(~F.col(name).isin(*allowed), F.col(name)))
-    )
-    return rows.select(
-        F.lit(table).alias("source_table"),
-        "tenant_id",
-        F.explode(F.create_map(*strays)).alias("column_name", "bad_value"),
-    ).where("bad_value IS NOT NULL")
+    strays = {name: F.when(~F.col(name).isin(*allowed), F.col(name)) for name, allowed in domains.items()}
+    per_column = F.explode(constant_map(strays)).alias("column_name", "bad_value")
+    return rows.select(F.lit(table).alias("source_table"), "tenant_id", per_column).where("bad_value IS NOT NULL")
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """How the ERP's party cards differ from the stored ones, and what each conflict strategy makes of that."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.functions.clock import DEFAULT_AS_OF, moment
 from ledgermill.functions.logic import holds, translate_value
 from ledgermill.operators.keyed import first_per_key, having, lookup
 from ledgermill.operators.listing import require_known
-from ledgermill.operators.merge import compare_versions, differing_columns
+from ledgermill.operators.merge import compare_versions, differing_columns, update_where
 from ledgermill.plans.sync.entities import latest_versions
 from ledgermill.session import checkpoint
 from ledgermill.sources.erp_records import PARTY
@@ -66,22 +68,34 @@ def resolve_conflicts(conflicts: DataFrame, strategies: Sequence[str]) -> DataFr
     )
 
 
+def take_incoming(cards: DataFrame, conflicts: DataFrame, as_of: datetime) -> DataFrame:
+    """The card table with the ERP's values on every card in conflict."""
+    change = {name: F.col(f"incoming.{name}") for name in IDENTITY_COLUMNS} | {"updated_at": moment(as_of)}
+    offered = cards.join(conflicts.select("card_id", "incoming"), "card_id", "left")
+    return update_where(offered, F.isnotnull("incoming"), change).drop("incoming")
+
+
 def party_conflict_resolution(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
     strategies: Sequence[str] = tuple(RESOLUTIONS),
 ) -> DataFrame:
     """Settle differing party cards under each of ``strategies``.
 
-    Under ``manual_review`` both versions of every conflict are written to ``party_conflict_reviews``.
+    Under ``manual_review`` both versions of every conflict are written to ``party_conflict_reviews``. The cards
+    change only if ``last_write_wins`` is the one strategy asked for; several strategies are a comparison.
     """
     for strategy in strategies:
         require_known("conflict strategy", strategy, RESOLUTIONS)
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     incoming = incoming_parties(warehouse.read("connector_calls"), IDENTITY_COLUMNS)
-    conflicts = find_conflicts(warehouse.read("party_cards"), incoming)
-    if "manual_review" in strategies:
-        with warehouse.transaction() as transaction:
+    cards = warehouse.read("party_cards")
+    conflicts = find_conflicts(cards, incoming)
+    with warehouse.transaction() as transaction:
+        if "manual_review" in strategies:
             conflicts = transaction.replace(REVIEW_TABLE, conflicts)
+        elif list(strategies) == ["last_write_wins"]:
+            transaction.replace("party_cards", take_incoming(cards, conflicts, as_of))
     return resolve_conflicts(conflicts, strategies)

@@ -1,5 +1,6 @@
 """Incremental sync of party cards behind a high-water mark per firm."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,10 @@ from ledgermill.sources.schemas import FIRM
 from ledgermill.sources.warehouse import Warehouse
 
 MARKS = "party_sync_marks"
+# Marks are kept per firm, so here a record without one is rejected.
+FIRM_PARTY = replace(
+    PARTY, fields=tuple(replace(field, required=True) if field.column == "firm_no" else field for field in PARTY.fields)
+)
 
 
 def current_marks(warehouse: Warehouse) -> DataFrame:
@@ -49,9 +54,8 @@ def incremental_party_sync(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     with warehouse.transaction() as transaction:
-        records = transaction.cache(read_records(pending_calls(warehouse, PARTY), PARTY))
-        of_firms = valid_records(records, PARTY).where("firm_no IS NOT NULL")
-        selected = select_changed(of_firms, current_marks(warehouse))
+        records = transaction.cache(read_records(pending_calls(warehouse, PARTY), FIRM_PARTY))
+        selected = select_changed(valid_records(records, PARTY), current_marks(warehouse))
         write_sync(transaction, PARTY, records, selected.where("is_taken").drop("old_mark", "is_taken"), as_of)
         transaction.upsert(MARKS, advance_marks(selected), FIRM)
     return warehouse.read(MARKS)

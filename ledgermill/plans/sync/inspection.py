@@ -5,20 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.json_values import parse_value, with_column_once
-from ledgermill.functions.logic import first_match
+from ledgermill.functions.logic import first_match, sum_where
 from ledgermill.operators.keyed import last_per_key, stack
 from ledgermill.session import checkpoint, in_parallel
 from ledgermill.sources.constants import constant_table
 from ledgermill.sources.erp_records import CODE, MODULES, SMALL_WHOLE, Entity, typed_sql
-from ledgermill.sources.erp_replies import (
-    SUCCESS_CODE,
-    open_envelopes,
-    read_records,
-    rejected_records,
-    service_calls,
-    valid_records,
-)
+from ledgermill.sources.erp_replies import open_envelopes, read_records, rejected_records, service_calls, valid_records
 from ledgermill.sources.logs import CALL_ORDER
 from ledgermill.sources.warehouse import Warehouse, read_table
 
@@ -67,20 +59,25 @@ def sync_reject_report(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def count_fields(calls: DataFrame) -> DataFrame:
     """Per service and member name, how many records fill it and for how many tenants.
 
-    The row with a null ``field_name`` counts all the service's records.
+    Records come in few shapes, so they are counted per shape before the shapes are taken apart. The row with a
+    null ``field_name`` counts all the service's records.
     """
-    reply = parse_value("reply_body").try_cast("struct<code: string, data: array<map<string,string>>>")
-    return (
-        with_column_once(calls, "reply", reply)
-        .where(F.col("reply.code") == SUCCESS_CODE)
-        .selectExpr("service_name", "tenant_id", "explode(reply.data) AS entry")
-        .selectExpr(
+    shapes = (
+        open_envelopes(calls, "map<string,string>")
+        .selectExpr("service_name", "tenant_id", "explode(data) AS entry")
+        .groupBy(
             "service_name",
             "tenant_id",
-            "inline(array_append(coalesce(map_entries(entry), array()), struct(string(NULL) AS key, '' AS value)))",
+            F.expr("coalesce(map_keys(entry), array()) AS names"),
+            F.expr("map_keys(map_filter(entry, (name, value) -> value IS NOT NULL)) AS filled_names"),
         )
-        .groupBy("service_name", F.col("key").alias("field_name"), "tenant_id")
-        .agg(F.count("value").alias("filled"))
+        .count()
+    )
+    is_filled = F.expr("field_name IS NULL OR array_contains(filled_names, field_name)")
+    return (
+        shapes.selectExpr("*", "explode(array_union(names, array(NULL))) AS field_name")
+        .groupBy("service_name", "field_name", "tenant_id")
+        .agg(sum_where(is_filled, "count").alias("filled"))
         .groupBy("service_name", "field_name")
         .agg(F.sum("filled").alias("filled"), F.expr("count_if(filled > 0) AS tenants_using"))
     )
@@ -99,6 +96,7 @@ def erp_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     calls = service_calls(read_table(spark, data_dir, "connector_calls"), _services(*MODULES.values()))
     counts, _ = checkpoint(count_fields(calls))
+    # One row for each of the three services, hence the broadcast.
     per_service = counts.where("field_name IS NULL").selectExpr("service_name", "filled AS records")
     finding = first_match(
         {

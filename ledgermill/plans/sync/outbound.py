@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.json_values import json_object, record
-from ledgermill.functions.logic import or_else
+from ledgermill.functions.json_values import json_object
+from ledgermill.functions.logic import or_else, record
 from ledgermill.operators.keyed import having, lookup
 from ledgermill.plans.accounting.lines import LINE_ORDER, invoice_lines
 from ledgermill.plans.sync.card_changes import card_changes, rejection

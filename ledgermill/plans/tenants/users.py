@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.logic import all_present, first_match
 from ledgermill.operators.keyed import last_given, lookup
+from ledgermill.operators.listing import DEFAULT_PAGE_SIZE, paginate
 from ledgermill.sources.logs import REQUEST_ORDER, commands
 from ledgermill.sources.schemas import SUBJECT
-from ledgermill.sources.warehouse import Warehouse
+from ledgermill.sources.warehouse import Warehouse, read_table
 from ledgermill.vocabulary import USER_ROLES
 
 USER_COMMANDS = ("create_user", "update_user", "delete_user")
@@ -85,3 +86,10 @@ def user_directory_replay(spark: SparkSession, data_dir: str, warehouse_dir: str
         checked = transaction.cache(check_user_commands(warehouse.read("api_requests")))
         decided = transaction.replace(OUTCOMES, decide_user_commands(checked))
         return transaction.replace(USERS, fold_users(decided))
+
+
+def list_tenant_users(spark: SparkSession, data_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """All pages of every tenant's users that aren't deleted, oldest first, with the unpaged total."""
+    users = fold_users(decide_user_commands(check_user_commands(read_table(spark, data_dir, "api_requests"))))
+    current = users.where("deleted_at IS NULL").drop("deleted_at", "deleted_by")
+    return paginate(current, ["tenant_id"], ["created_at", "subject_id"], page_size)

@@ -14,8 +14,8 @@ from ledgermill.operators.ordered import accumulate, running_count, running_sum
 from ledgermill.plans.messaging.sending import with_sent_counts
 from ledgermill.sources.logs import CALL_ORDER, calls_of
 from ledgermill.sources.warehouse import Tables, read_table
+from ledgermill.vocabulary import UNKNOWN_MODULE
 
-UNKNOWN_MODULE = "UNKNOWN"
 WARNING_SHARE = Decimal("0.1")
 
 

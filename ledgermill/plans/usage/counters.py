@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.clock import DEFAULT_AS_OF, day_of
+from ledgermill.functions.clock import DEFAULT_AS_OF, day_of, in_utc
 from ledgermill.functions.json_values import numeric_members, set_members
 from ledgermill.functions.logic import all_present, first_match, or_else, sum_where, translate_value
 from ledgermill.operators.keyed import flag_matches
@@ -93,7 +93,7 @@ def usage_counter_update(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def last_full_day(as_of: datetime) -> date:
     """The latest day that is over at ``as_of``."""
-    return as_of.date() - timedelta(days=1)
+    return in_utc(as_of).date() - timedelta(days=1)
 
 
 def usage_by_period(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -42,7 +42,7 @@ FORMATS = {
     ),
     "xml": TextFormat(
         {"rootTag": "records", "rowTag": "record", "ignoreSurroundingSpaces": "false"},
-        unwritable=rf"\A\s+\z|{NOT_XML}",
+        unwritable=NOT_XML,
     ),
 }
 

@@ -90,10 +90,6 @@ class Tables:
         logged = self.read(log)
         return lacking(rows, logged, [id_column]) if id_column in logged.columns else rows
 
-    def file_set(self, name: str) -> list[str]:
-        """The committed folders that were handed out by :meth:`Transaction.add_files`."""
-        return self.manifest.file_sets.get(name, [])
-
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*(part.path for part in parts))
 
@@ -139,7 +135,7 @@ class Warehouse(Tables):
             raced = [name for name in transaction.tables if now.tables.get(name) != before.tables.get(name)]
             if raced:
                 raise CommitConflict(f"Another job changed {', '.join(raced)} meanwhile; run this one again.")
-            file_sets = {name: self.file_set(name) + [path] for name, path in transaction.file_sets.items()}
+            file_sets = {name: [*now.file_sets.get(name, []), path] for name, path in transaction.file_sets.items()}
             manifest = _overlay(now, now.version + 1, transaction.tables, file_sets)
             save_manifest(self._folder, manifest)
             self.manifest = manifest
@@ -180,6 +176,13 @@ class Transaction:
         self.tables[name] = Table(written.schema.toDDL(), [part])
         return written
 
+    def compact(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table by the same rows in a better layout, keeping the note of how recent they are."""
+        times = [part.newest for part in self._describe(name).parts]
+        part, written = self._write(name, rows)
+        self.tables[name] = Table(written.schema.toDDL(), [replace(part, newest=None if None in times else max(times))])
+        return written
+
     def append(self, name: str, rows: DataFrame, time_column: str | None = None) -> DataFrame:
         """Add ``rows`` to the table; a column that only one side has is null on the other.
 

@@ -7,15 +7,18 @@ and changes nothing.
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.keyed import lacking, stack
+from ledgermill.sources.manifest import CommitConflict
 from ledgermill.sources.schemas import SCHEMAS
 from ledgermill.sources.warehouse import Transaction, Warehouse
 
+CONFLICT_RETRIES = 3
 # Per streamed log: the columns without which a message isn't one of its rows, id and event time first.
 REQUIRED_COLUMNS = {
     "topic_events": ("event_id", "occurred_at", "received_at", "event_name"),
@@ -66,7 +69,7 @@ def run_worker(
     A worker is named after a table that it writes. That table exists afterwards, even if nothing has landed.
     """
 
-    def commit_batch(batch: DataFrame, _batch_id: int) -> None:
+    def attempt(batch: DataFrame) -> None:
         warehouse.refresh()
         with warehouse.transaction() as transaction:
             if options.kafka:
@@ -74,6 +77,13 @@ def run_worker(
                 transaction.append(f"{name}_undecodable", undecodable)
             apply_batch(transaction, batch)
 
+    def commit_batch(batch: DataFrame, _batch_id: int) -> None:
+        """If a batch job changed one of the tables meanwhile, apply the batch again on top of that change."""
+        for _ in range(CONFLICT_RETRIES):
+            with suppress(CommitConflict):
+                return attempt(batch)
+        return attempt(batch)
+
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     query = (
         _open_stream(warehouse, log, options)

@@ -9,6 +9,8 @@ INVOICE_KINDS = ("ALIS", "SATIS")
 SYNC_STATES = ("pending", "synced", "error")
 # The fiscal period that the ERP assumes when none is given.
 DEFAULT_PERIOD = 1
+# What reports call the module of an ERP call that names none.
+UNKNOWN_MODULE = "UNKNOWN"
 
 # The ERP's tables of stock groups, units, regions, sales reps and special codes, and its chart of accounts.
 GROUP_TABLE = "sis_stokgrubu"

@@ -32,11 +32,16 @@ def area_under_curve(labels, scores):
 
 def examples(folder):
     labelled = f"""
+        WITH reports AS (
+            SELECT tenant_id, body ->> 'provider_id' AS provider_id,
+                   last(body ->> 'status' ORDER BY occurred_at, event_id) AS status
+            FROM ({statement("distinct_events")})
+            WHERE event_name = 'delivery.report' AND json_type(body, 'provider_id') = 'VARCHAR' GROUP BY ALL)
         SELECT message_id, recipient_no, created_at,
                CASE WHEN status IN ('failed', 'expired') THEN true WHEN status = 'delivered' THEN false END AS did_fail,
                left(right(regexp_replace(phone, '[^0-9]', '', 'g'), 10), 3) AS prefix
         FROM ({statement("message_recipients")}) m
-        LEFT JOIN ({statement("latest_gateway_reports")}) r ON r.tenant_id = m.tenant_id AND r.provider_id = reply[4:]
+        LEFT JOIN reports r ON r.tenant_id = m.tenant_id AND r.provider_id = reply[4:]
         WHERE starts_with(reply, '00 ')"""
     return rows_of(run_sql(folder, labelled))
 
@@ -64,11 +69,12 @@ def test_odd_rows_all_get_a_risk_and_the_saved_model_gives_the_same(spark, odd_d
 
 
 def land_sends(folder, old_statuses, new_statuses):
-    """One message per status, each to one of two prefixes, with a report that gives the status."""
+    """One message per status, with a report that gives it. Failures mostly go to one prefix of the two."""
     rng, messages, reports = random.Random(9), [], []
     for n, status in enumerate([*old_statuses, *new_statuses]):
         sent_at = datetime(2024, 1, 1) if n < len(old_statuses) else SPLIT
-        recipient = {"phone": f"05{rng.choice([32, 44])}1234567", "reply": f"00 {n}"}
+        prefix = 544 if (status == "failed") == (rng.random() < 0.9) else 532
+        recipient = {"phone": f"0{prefix} 123 45 67", "reply": f"00 {n}"}
         message = {"message_id": n, "tenant_id": "t", "channel": "sms", "message_text": "hi", "created_at": sent_at}
         messages.append(message | {"recipients": [recipient]})
         report = {"event_id": n, "tenant_id": "t", "event_name": "delivery.report", "occurred_at": sent_at}
@@ -76,11 +82,19 @@ def land_sends(folder, old_statuses, new_statuses):
     return land(str(folder), messages=messages, topic_events=reports)
 
 
+def test_the_model_finds_a_planted_bad_prefix(spark, tmp_path):
+    statuses = ["failed", "delivered", "delivered"] * 100
+    scored = messaging.delivery_failure_model(spark, land_sends(tmp_path, statuses, statuses))
+    labels, risks = zip(*rows_of(scored, "did_fail", "failure_risk"))
+    assert area_under_curve(labels, risks) > 0.85
+    assert sum(risks) / len(risks) == pytest.approx(1 / 3, abs=0.05)
+
+
 def test_risks_do_not_depend_on_the_labels_of_the_scored_messages(spark, tmp_path):
     past = ["failed", "delivered", "delivered"] * 10
     one, other = (
         messaging.delivery_failure_model(spark, land_sends(tmp_path / status, past, [status] * 20)).drop("did_fail")
-        for status in ("failed", "delivered")
+        for status in ("expired", "delivered")
     )
     assert_same_rows(one, other)
 

@@ -86,6 +86,12 @@ def test_reading_since_a_time_opens_no_older_part(spark, warehouse):
     assert (recent.count(), len(recent.inputFiles())) == (2, 2)
     assert warehouse.read_since("log", "at", datetime(2024, 1, 4)).count() == 0
 
+    with warehouse.transaction() as transaction:
+        transaction.compact("log", transaction.read("log"))
+        transaction.append("log", spark.sql("SELECT TIMESTAMP_NTZ '2024-01-05' AS at"), "at")
+    assert len(warehouse.read_since("log", "at", datetime(2024, 1, 4)).inputFiles()) == 1
+    assert warehouse.read_since("log", "at", datetime(2024, 1, 3)).count() == 2
+
 
 def test_rows_cached_from_another_thread_are_reused_and_released(spark, warehouse, odd_dir):
     rows = read_table(spark, odd_dir, "connector_calls").select(F.from_json("reply_body", "code string"))

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ledgermill import Warehouse, read_table, streaming
 from ledgermill.sources import warehouse as warehouse_module
 from ledgermill.statements import statement
-from ledgermill.streaming.worker import StreamOptions, decode_messages
+from ledgermill.streaming.worker import StreamOptions, decode_messages, run_worker
 from tests.support import assert_matches_statement, assert_same_rows, contents, land, rows_of, run_ahead, run_sql
 
 LOGS = ("topic_events", "connector_calls")
@@ -78,6 +78,18 @@ def test_a_crash_on_either_side_of_a_commit_counts_each_event_once(
     assert rows_of(meters, "grain", "increments", "amount") == [("day", 2, 12), ("month", 2, 12)]
 
 
+def test_a_batch_that_loses_a_race_is_applied_on_top_of_the_winner(spark, landing, warehouse_dir):
+    def apply_batch(transaction, batch):
+        if not transaction.warehouse.has("ids"):
+            with Warehouse(spark, landing, warehouse_dir).transaction() as rival:
+                rival.append("ids", spark.sql("SELECT 99L AS event_id"))
+        transaction.append("ids", batch.select("event_id"))
+
+    warehouse = Warehouse(spark, land(landing, topic_events=[usage(1, 0, 5)]), warehouse_dir)
+    run_worker(warehouse, "ids", "topic_events", apply_batch, StreamOptions())
+    assert rows_of(warehouse.read("ids")) == [(1,), (99,)]
+
+
 def test_a_worker_started_before_anything_landed_has_an_empty_table(spark, tmp_path, warehouse_dir):
     (tmp_path / "topic_events.parquet").mkdir()
     assert streaming.usage_meter_stream(spark, str(tmp_path), warehouse_dir).count() == 0

@@ -121,6 +121,10 @@ def test_conflicts_go_to_review_with_both_versions(spark, landing, warehouse_dir
     review = read_table(spark, warehouse_dir, "party_conflict_reviews").first()
     assert (review.stored.title, review.incoming.title) == ("ours", "theirs")
 
+    for strategy, title in (("skip", "ours"), ("last_write_wins", "theirs")):
+        sync.party_conflict_resolution(spark, landing, warehouse_dir, strategies=[strategy])
+        assert rows_of(read_table(spark, warehouse_dir, "party_cards"), "title") == [(title,)]
+
 
 def test_every_card_change_gets_an_outcome(spark, landing, warehouse_dir):
     def change(request_id, operation, *cards):
