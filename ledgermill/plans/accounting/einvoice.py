@@ -113,12 +113,12 @@ def _opening_xml() -> Column:
     )
 
 
-def priced_lines(voucher_lines: DataFrame, stock_cards: DataFrame) -> DataFrame:
-    """Invoice lines numbered from 1, with their stock card's escaped name, and net and VAT rounded to two places."""
+def priced_lines(voucher_lines: DataFrame, headers: DataFrame, stock_cards: DataFrame) -> DataFrame:
+    """The headers' lines numbered from 1, with their stock card's escaped name, and net and VAT to two places."""
     lines = invoice_lines(voucher_lines, "line_no", "stock_key", "quantity", "unit_price", "vat_rate")
     items = stock_cards.withColumns({"item_code": escaped("card_code"), "item_name": escaped("title")})
     priced = (
-        follow_key(lines, "stock_key", items, "item_code", "item_name")
+        follow_key(having(lines, headers, VOUCHER), "stock_key", items, "item_code", "item_name")
         .fillna({"quantity": 0, "unit_price": 0, "vat_rate": 0, "item_name": "-"})
         .withColumns({"net": line_net().cast(_CENTS), "vat": (F.round(line_vat_hundredths()) / 100).cast(_CENTS)})
     )
@@ -222,6 +222,6 @@ def einvoice_export(
         warehouse.read("party_cards"),
         "struct(title, tax_number, tax_office, phone, email) AS customer",
     )
-    lines = priced_lines(having(warehouse.read("voucher_lines"), sales, VOUCHER), warehouse.read("stock_cards"))
+    lines = priced_lines(warehouse.read("voucher_lines"), sales, warehouse.read("stock_cards"))
     with warehouse.transaction() as transaction:
         return transaction.replace(DOCUMENTS, render_documents(headers, lines, lines_per_part))

@@ -73,8 +73,13 @@ def table_snapshot_load(
 
     The tables come from the landing folder, or from ``database`` if one is given. All are checked before any is
     written, and all are committed together.
+
+    A warehouse that jobs have worked in is refused. Their logs would claim changes, erasures among them, that the
+    new snapshot had undone.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    if not set(warehouse.manifest.tables) <= set(SCHEMAS):
+        raise ValueError(f"Jobs have already worked in {warehouse.root}; load the snapshot into a new warehouse.")
     reads = [partial(_read_checked, warehouse, require_known("table", table, SCHEMAS), database) for table in tables]
     sources = in_parallel(spark, reads)
     with warehouse.transaction() as transaction:

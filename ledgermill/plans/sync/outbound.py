@@ -63,10 +63,10 @@ def invoice_requests(invoices: DataFrame, voucher_lines: DataFrame) -> DataFrame
     get that far, cut down to the four numbers that are sent.
     """
     headers = invoices.withColumnRenamed("erp_key", "voucher_key")
-    wanted = having(voucher_lines, headers, VOUCHER)
+    lines = invoice_lines(voucher_lines, "line_no", "stock_key", "quantity", "unit_price", "vat_rate")
     detail = record(_key_scf_stokkart="stock_key", miktar="quantity", birimfiyat="unit_price", kdvorani="vat_rate")
     nested = (
-        invoice_lines(wanted, "line_no", "stock_key", "quantity", "unit_price", "vat_rate")
+        having(lines, headers, VOUCHER)
         .groupBy(*VOUCHER)
         .agg(F.sort_array(F.collect_list(F.struct(*map(F.expr, LINE_ORDER), detail.alias("detail")))).alias("lines"))
     )

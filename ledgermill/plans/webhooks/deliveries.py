@@ -13,6 +13,19 @@ from ledgermill.sources.warehouse import Tables, Warehouse, read_table
 DELIVERY = (*WEBHOOK, "event_id")
 TOPIC = ("tenant_id", "event_name")
 RETRY_QUEUE = "webhook_retry_queue"
+MAX_FILTERED_NAMES = 200
+
+
+def candidate_events(topic_events: DataFrame, tenants: DataFrame, *columns: str) -> DataFrame:
+    """The distinct events that a webhook might want: id, tenant, name, time and ``columns``.
+
+    Most of the topic is usage that nobody subscribes to. While the subscribed names are few, they filter the scan;
+    beyond that the join with the subscriptions does it alone.
+    """
+    names = listeners(tenants).select("event_name").dropna().distinct().take(MAX_FILTERED_NAMES + 1)
+    if len(names) <= MAX_FILTERED_NAMES:
+        topic_events = topic_events.where(F.col("event_name").isin([name for (name,) in names]))
+    return topic_events.select("event_id", *TOPIC, "occurred_at", *columns).distinct()
 
 
 def fan_out(events: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -88,12 +101,10 @@ def audit_deliveries(tenants: DataFrame, topic_events: DataFrame, connector_call
     Events and attempts are counted per event name before they meet the subscriptions, so the deliveries that
     were due are never listed.
     """
-    events = topic_events.select("event_id", *TOPIC, "occurred_at")
-    due = events.groupBy(*TOPIC).agg(F.count_distinct("event_id").alias("due"))
+    events = candidate_events(topic_events, tenants)
+    due = events.groupBy(*TOPIC).agg(F.count("*").alias("due"))
     tried = (
-        lookup(events, attempted_deliveries(connector_calls), ["tenant_id", "event_id"], "inner")
-        .select(*DELIVERY, "event_name", "occurred_at", "delivered_at")
-        .distinct()
+        lookup(attempted_deliveries(connector_calls), events, ["tenant_id", "event_id"], "inner")
         .groupBy(*WEBHOOK, "event_name")
         .agg(
             F.count("*").alias("tried"),

@@ -7,7 +7,7 @@ from ledgermill.functions.clock import day_of, plus_seconds
 from ledgermill.functions.json_values import is_object
 from ledgermill.functions.logic import first_match
 from ledgermill.operators.keyed import flag_matches, stack
-from ledgermill.plans.webhooks.deliveries import fan_out
+from ledgermill.plans.webhooks.deliveries import candidate_events, fan_out
 from ledgermill.sources.warehouse import Transaction, Warehouse
 from ledgermill.streaming.worker import StreamOptions, first_arrivals, run_worker
 from ledgermill.vocabulary import TOPIC_EVENTS
@@ -55,8 +55,9 @@ def event_topic_ingest(
 
 def _queue_deliveries(transaction: Transaction, batch: DataFrame) -> None:
     warehouse = transaction.warehouse
-    fresh = first_arrivals(warehouse, batch.drop("received_at").distinct(), "topic_events", WEBHOOK_OUTBOX)
-    transaction.append(WEBHOOK_OUTBOX, fan_out(fresh, warehouse.read("tenants")), "occurred_at")
+    tenants = warehouse.read("tenants")
+    fresh = first_arrivals(warehouse, candidate_events(batch, tenants, "payload"), "topic_events", WEBHOOK_OUTBOX)
+    transaction.append(WEBHOOK_OUTBOX, fan_out(fresh, tenants), "occurred_at")
 
 
 def webhook_fanout_stream(

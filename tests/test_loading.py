@@ -7,7 +7,7 @@ import pytest
 
 from ledgermill import cli, read_table
 from ledgermill.jobs import JOBS
-from ledgermill.plans import loading
+from ledgermill.plans import loading, privacy
 from ledgermill.plans.loading.snapshots import SNAPSHOT_TABLES, SchemaMismatch
 from ledgermill.streaming.worker import StreamOptions
 from tests.support import assert_same_rows, land, landed, rows_of
@@ -30,6 +30,12 @@ def test_a_snapshot_holds_every_row_and_survives_refused_loads(spark, odd_dir, l
         assert_same_rows(snapshot, landed(odd_dir, table))
 
 
+def test_a_snapshot_cannot_bring_erased_data_back(spark, odd_dir, warehouse_dir):
+    privacy.subject_erasure(spark, odd_dir, warehouse_dir)
+    with pytest.raises(ValueError, match="new warehouse"):
+        loading.table_snapshot_load(spark, odd_dir, warehouse_dir)
+
+
 def test_the_command_line_runs_operations_over_a_foreign_csv_file(spark, tmp_path):
     source, output = tmp_path / "sales.csv", str(tmp_path / "totals")
     source.write_text('status,sales.region,sales\nactive,"Ege, İç",1.5\nactive,"Ege, İç",2\nclosed,Ege,9\nactive,,\n')

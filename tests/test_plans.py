@@ -31,6 +31,7 @@ def test_no_plan_pairs_all_rows_gathers_them_in_one_task_or_calls_python(plans,
         ("usage_by_period", "EqualTo(event_name,usage.recorded)"),
         ("message_delivery_report", "GreaterThanOrEqual(created_at,2023-12-15"),
         ("cards_by_code", "EqualTo(command,get_cards)"),
+        ("webhook_delivery_audit", "In(event_name, "),
         ("erp_error_rates", "EqualTo(connector,erp)"),
     ],
 )

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from ledgermill import read_table
 from ledgermill.plans import tenants, usage, webhooks
-from tests.support import assert_same_rows, land, rows_of
+from tests.support import assert_matches_statement, assert_same_rows, land, rows_of
 
 
 def new_audit_rows(spark, warehouse_dir):
@@ -94,6 +94,11 @@ def test_user_commands_and_webhook_patches_that_do_nothing_say_why(spark, odd_di
     assert outcomes("webhook_patch_outcomes") == {"applied", *refusals}
 
 
+def test_the_delivery_audit_is_the_same_when_event_names_are_too_many_to_filter_by(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(webhooks.deliveries, "MAX_FILTERED_NAMES", 1)
+    assert_matches_statement(webhooks.webhook_delivery_audit(spark, odd_dir), "webhook_delivery_audit", odd_dir)
+
+
 def test_usage_is_stored_in_the_tenants_and_never_added_twice(spark, odd_dir, odd_rows, warehouse_dir):
     first = usage.usage_counter_update(spark, odd_dir, warehouse_dir)
     second = usage.usage_counter_update(spark, odd_dir, warehouse_dir)
