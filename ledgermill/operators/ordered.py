@@ -58,25 +58,25 @@ def group_count() -> Fold:
     return group_sum(F.lit(1))
 
 
+def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Cut the rows into equally large, numbered ranges of group and order. A hot group spans many of them."""
+    return rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+
+
 def accumulate(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], **folds: Fold) -> DataFrame:
     """Add one column per fold, computed over each ``group`` in ``order``.
 
-    A plain window gives a whole group to one task. Here the rows are cut into equal slices by range of group
-    and order, so a hot group spans many. Each slice is folded by itself and then corrected by what its group
-    gathered in the other slices. Only a slice's first and last group can go on in another, so there are at
-    most two corrections per slice, however large the data; that bound is why they are broadcast.
+    A plain window gives a whole group to one task. Here each slice is folded by itself and then corrected by what
+    its groups gathered in the other slices. Only a slice's first and last group can go on in another, so there are
+    at most two corrections per slice, however large the data; that bound is why they are broadcast.
 
     Range boundaries come from a sample, so the folded slices are checkpointed to stay the same for both readers.
     """
     within = Window.partitionBy("_slice", *group).orderBy(*order)
     own = {name: fold.aggregate(fold.value).over(within.rowsBetween(*fold.frame)) for name, fold in folds.items()}
     totals = (fold.aggregate(fold.value).over(within.rowsBetween(*_WHOLE)).alias(name) for name, fold in folds.items())
-    folded, seen = checkpoint(
-        rows.repartitionByRange(*group, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumns(own | {"_totals": F.when(F.row_number().over(within) == 1, F.struct(*totals))}),
-        last_slice=F.max("_slice"),
-    )
+    own["_totals"] = F.when(F.row_number().over(within) == 1, F.struct(*totals))
+    folded, seen = checkpoint(_sliced(rows, group, order).withColumns(own), last_slice=F.max("_slice"))
     if not seen["last_slice"]:
         return folded.drop("_slice", "_totals")
     folded = folded.withColumn("_group", F.struct(*group))
@@ -109,6 +109,34 @@ def _corrected(name: str, fold: Fold) -> Column:
     return F.coalesce(carried, own) if fold.frame == _WHOLE else fold.merge(carried, own)
 
 
+def join_texts(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], text: Column, separator: str
+) -> DataFrame:
+    """Per group, its rows' texts joined in ``order``, their ``count``, and the ``first`` and ``last`` place in order.
+
+    Rows are rendered, sorted and joined per slice, so the task that finishes a hot group only strings together one
+    ready piece per slice.
+    """
+    place = F.struct(*order)
+
+    def joined(sort_key: ColumnOrName, piece: ColumnOrName) -> Column:
+        in_order = F.sort_array(F.collect_list(record(sort_key=sort_key, piece=piece)))
+        return F.array_join(in_order["piece"], separator).alias("text")
+
+    return (
+        _sliced(rows, group, order)
+        .groupBy("_slice", *group)
+        .agg(joined(place, text), F.count("*").alias("count"), F.min(place).alias("first"), F.max(place).alias("last"))
+        .groupBy(*group)
+        .agg(
+            joined("_slice", "text"),
+            F.sum("count").alias("count"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
+    )
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their place as ``row_no``.
 

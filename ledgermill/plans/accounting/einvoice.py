@@ -7,15 +7,16 @@ from ledgermill.functions.logic import or_else, record
 from ledgermill.functions.money import as_total
 from ledgermill.functions.text import clean_tax_number, derived_uuid, without_tax_prefix
 from ledgermill.functions.xml_values import escaped, fill
-from ledgermill.operators.keyed import having, lookup
+from ledgermill.operators.keyed import lookup
 from ledgermill.operators.ordered import accumulate, running_count
 from ledgermill.plans.accounting.invoices import line_net, line_vat_hundredths
-from ledgermill.plans.accounting.lines import LINE_ORDER, follow_key, invoice_lines
-from ledgermill.sources.schemas import FIRM, VOUCHER
+from ledgermill.plans.accounting.lines import follow_key, invoice_lines, line_order
+from ledgermill.sources.schemas import FIRM
 from ledgermill.sources.warehouse import Warehouse
 
 DOCUMENTS = "einvoice_documents"
 LINES_PER_PART = 5000
+_IS_SALE = "invoice_kind = 'SATIS'"
 _CENTS = "decimal(28,2)"
 
 # The elements of a UBL 2.1 invoice in its Turkish customization, in the order that the standard fixes.
@@ -113,16 +114,22 @@ def _opening_xml() -> Column:
     )
 
 
-def priced_lines(voucher_lines: DataFrame, headers: DataFrame, stock_cards: DataFrame) -> DataFrame:
-    """The headers' lines numbered from 1, with their stock card's escaped name, and net and VAT to two places."""
-    lines = invoice_lines(voucher_lines, "line_no", "stock_key", "quantity", "unit_price", "vat_rate")
+def priced_lines(voucher_lines: DataFrame, invoices: DataFrame, stock_cards: DataFrame) -> DataFrame:
+    """Each sales invoice's lines numbered from 1, with their stock card's escaped name, net and VAT to two places.
+
+    Where invoices share a key the lines are the oldest one's, so that no line is billed twice.
+    """
+    values = ["line_no", "quantity", "unit_price", "vat_rate"]
+    lines = invoice_lines(voucher_lines, "stock_key", *values)
+    sold = follow_key(lines, "voucher_key", invoices, "invoice_id", "invoice_kind", how="inner").where(_IS_SALE)
     items = stock_cards.withColumns({"item_code": escaped("card_code"), "item_name": escaped("title")})
     priced = (
-        follow_key(having(lines, headers, VOUCHER), "stock_key", items, "item_code", "item_name")
+        follow_key(sold, "stock_key", items, "item_code", "item_name")
+        .select("invoice_id", "line_id", "item_code", "item_name", *values)
         .fillna({"quantity": 0, "unit_price": 0, "vat_rate": 0, "item_name": "-"})
         .withColumns({"net": line_net().cast(_CENTS), "vat": (F.round(line_vat_hundredths()) / 100).cast(_CENTS)})
     )
-    return accumulate(priced, VOUCHER, [*map(F.expr, LINE_ORDER)], place=running_count())
+    return accumulate(priced, ["invoice_id"], line_order(), place=running_count())
 
 
 def _declared_line() -> Column:
@@ -145,9 +152,9 @@ def _with_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
     sums = [F.sum(name).cast(_CENTS).alias(name) for name in ("net", "vat")]
     taxes = F.sort_array(F.collect_list(F.struct(*_TAX_FIELDS)))
     totals = (
-        lines.groupBy(*VOUCHER, "vat_rate")
+        lines.groupBy("invoice_id", "vat_rate")
         .agg(F.count("*").alias("lines"), *sums)
-        .groupBy(*VOUCHER)
+        .groupBy("invoice_id")
         .agg(F.sum("lines").alias("line_count"), *sums, taxes.alias("taxes"))
     )
     without_lines = {
@@ -157,7 +164,7 @@ def _with_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
         "taxes": F.array(F.struct(*(f"declared.{name}" for name in _TAX_FIELDS))),
     }
     return (
-        lookup(headers, totals, VOUCHER)
+        headers.join(totals, "invoice_id", "left")
         .withColumn("declared", F.when(F.isnull("line_count"), _declared_line()))
         .withColumns({name: F.coalesce(name, fallback) for name, fallback in without_lines.items()})
         .withColumn("payable", F.expr("net + vat"))
@@ -169,7 +176,7 @@ def render_documents(headers: DataFrame, lines: DataFrame, lines_per_part: int =
 
     The text is ten times the size of its values, so it is made only after the last shuffle.
     """
-    parts = lines.groupBy(*VOUCHER, F.ceil(F.col("place") / lines_per_part).alias("part_no")).agg(
+    parts = lines.groupBy("invoice_id", F.ceil(F.col("place") / lines_per_part).alias("part_no")).agg(
         F.sort_array(F.collect_list(F.struct(*_LINE_FIELDS))).alias("lines")
     )
     per_part = (
@@ -183,7 +190,7 @@ def render_documents(headers: DataFrame, lines: DataFrame, lines_per_part: int =
     }
     opening, closing = F.when(F.expr("part_no = 1"), _opening_xml()), F.when(F.expr("part_no = part_count"), _CLOSING)
     return (
-        lookup(per_part, parts, [*VOUCHER, "part_no"])
+        per_part.join(parts, ["invoice_id", "part_no"], "left")
         .withColumns(listed)
         .select(
             "invoice_id",
@@ -212,16 +219,16 @@ def einvoice_export(
     takes several rows, whose texts in order of ``part_no`` are the document.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    sales = warehouse.read("invoices").where("invoice_kind = 'SATIS'").withColumnRenamed("erp_key", "voucher_key")
+    invoices = warehouse.read("invoices")
     suppliers = warehouse.read("tenants").selectExpr(
         "tenant_id", "struct(company_name AS title, tax_number, string(NULL) AS tax_office, phone, email) AS supplier"
     )
     headers = follow_key(
-        lookup(sales, suppliers, ["tenant_id"]),
+        lookup(invoices.where(_IS_SALE), suppliers, ["tenant_id"]),
         "party_key",
         warehouse.read("party_cards"),
         "struct(title, tax_number, tax_office, phone, email) AS customer",
     )
-    lines = priced_lines(warehouse.read("voucher_lines"), sales, warehouse.read("stock_cards"))
+    lines = priced_lines(warehouse.read("voucher_lines"), invoices, warehouse.read("stock_cards"))
     with warehouse.transaction() as transaction:
         return transaction.replace(DOCUMENTS, render_documents(headers, lines, lines_per_part))

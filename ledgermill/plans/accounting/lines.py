@@ -1,12 +1,15 @@
 """Readers for invoice and journal lines, which may have landed twice, and for the rows they point to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgermill.operators.keyed import first_per_key, lookup
 from ledgermill.sources.schemas import ERP_KEY, FIRM, VOUCHER
 
-# Lines without a number come last.
-LINE_ORDER = ("line_no IS NULL", "line_no", "line_id")
+
+def line_order() -> list[Column]:
+    """The order of an invoice's lines: by number, those without one last, then by id."""
+    return [F.isnull("line_no"), F.col("line_no"), F.col("line_id")]
 
 
 def invoice_lines(voucher_lines: DataFrame, *columns: str) -> DataFrame:

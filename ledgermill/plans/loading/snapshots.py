@@ -51,11 +51,6 @@ def _read_checked(warehouse: Warehouse, table: str, database: Database | None) -
     return as_found if database else spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def clustered(rows: DataFrame) -> DataFrame:
-    """Sort each file by tenant, which takes no shuffle and lets a read for one tenant skip nearly all pages."""
-    return rows.sortWithinPartitions("tenant_id") if "tenant_id" in rows.columns else rows
-
-
 def _inventory(rows: DataFrame, table: str) -> DataFrame:
     row_id = "bigint(NULL)" if id_column(table) == "tenant_id" else id_column(table)
     created_at = "created_at" if "created_at" in rows.columns else "cast(NULL AS timestamp_ntz)"
@@ -82,8 +77,10 @@ def table_snapshot_load(
         raise ValueError(f"Jobs have already worked in {warehouse.root}; load the snapshot into a new warehouse.")
     reads = [partial(_read_checked, warehouse, require_known("table", table, SCHEMAS), database) for table in tables]
     sources = in_parallel(spark, reads)
+    # Sorting each file takes no shuffle, and lets a read for one tenant skip nearly all of its pages.
+    snapshot = {table: rows.sortWithinPartitions("tenant_id") for table, rows in zip(tables, sources)}
     with warehouse.transaction() as transaction:
-        written = transaction.write_all(replace={table: clustered(rows) for table, rows in zip(tables, sources)})
+        written = transaction.write_all(replace=snapshot)
     return (
         stack(_inventory(rows, table) for table, rows in written.items())
         .groupBy("source_table", "tenant_id")
@@ -104,10 +101,14 @@ def assign_ids(rows: DataFrame, table: str) -> DataFrame:
 
 
 def _compact(transaction: Transaction, table: str) -> DataFrame:
+    """A declared table is laid out in ranges of tenants, a large one spanning many files, so reads can skip files."""
     rows = transaction.read(table)
-    if table in SCHEMAS and id_column(table) != "tenant_id":
-        rows = assign_ids(rows, table)
-    written = transaction.compact(table, clustered(rows.hint("rebalance")))
+    if table in SCHEMAS:
+        numbered = rows if id_column(table) == "tenant_id" else assign_ids(rows, table)
+        rows = numbered.orderBy("tenant_id", id_column(table))
+    else:
+        rows = rows.hint("rebalance")
+    written = transaction.compact(table, rows)
     return written.agg(F.lit(table).alias("source_table"), F.count("*").alias("row_count"))
 
 

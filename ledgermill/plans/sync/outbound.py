@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgermill.functions.json_values import json_object
 from ledgermill.functions.logic import or_else, record
 from ledgermill.operators.keyed import having, lookup
-from ledgermill.plans.accounting.lines import LINE_ORDER, invoice_lines
+from ledgermill.operators.ordered import join_texts
+from ledgermill.plans.accounting.lines import invoice_lines, line_order
 from ledgermill.plans.sync.card_changes import card_changes, rejection
 from ledgermill.sources.schemas import FIRM, VOUCHER
 from ledgermill.sources.warehouse import Warehouse
@@ -16,6 +17,14 @@ PARTY_OUTBOX = "party_request_outbox"
 PARTY_QUARANTINE = "party_request_rejects"
 INVOICE_OUTBOX = "invoice_request_outbox"
 
+# The ERP's names for the columns of an invoice line.
+LINE_MEMBERS = {
+    "_key_scf_stokkart": "stock_key",
+    "miktar": "quantity",
+    "birimfiyat": "unit_price",
+    "kdvorani": "vat_rate",
+}
+
 
 def party_requests(cards: DataFrame) -> DataFrame:
     """The body that adds each new card to the ERP; null members are left out."""
@@ -57,20 +66,11 @@ def outbound_party_requests(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 
 def invoice_requests(invoices: DataFrame, voucher_lines: DataFrame) -> DataFrame:
-    """The body that adds each invoice to the ERP, with its lines nested in order.
-
-    The ERP takes an invoice in one piece, so its lines must meet in one row. Only the lines of these invoices
-    get that far, cut down to the four numbers that are sent.
-    """
+    """The body that adds each invoice to the ERP, which takes it in one piece, with its lines nested in order."""
     headers = invoices.withColumnRenamed("erp_key", "voucher_key")
-    lines = invoice_lines(voucher_lines, "line_no", "stock_key", "quantity", "unit_price", "vat_rate")
-    detail = record(_key_scf_stokkart="stock_key", miktar="quantity", birimfiyat="unit_price", kdvorani="vat_rate")
-    nested = (
-        having(lines, headers, VOUCHER)
-        .groupBy(*VOUCHER)
-        .agg(F.sort_array(F.collect_list(F.struct(*map(F.expr, LINE_ORDER), detail.alias("detail")))).alias("lines"))
-    )
-    body = record(
+    lines = invoice_lines(voucher_lines, "line_no", *LINE_MEMBERS.values())
+    nested = join_texts(having(lines, headers, VOUCHER), VOUCHER, line_order(), json_object(**LINE_MEMBERS), ",")
+    header = json_object(
         firma_kodu="firm_no",
         donem_kodu=or_else("period_no", DEFAULT_PERIOD),
         faturafisnumarasi="invoice_no",
@@ -79,16 +79,17 @@ def invoice_requests(invoices: DataFrame, voucher_lines: DataFrame) -> DataFrame
         toplamtutar="total_amount",
         kdvtoplami="vat_amount",
         faturatipi="invoice_kind",
-        detaylar=F.coalesce("lines.detail", F.array()),
     )
+    header_members = F.regexp_replace(header, r"\A\{|\}\z", "")
+    body = F.format_string('{"scf_faturafisi_ekle":{%s,"detaylar":[%s]}}', header_members, or_else("text", ""))
     return lookup(headers, nested, VOUCHER).select(
         "invoice_id",
         *FIRM,
         "invoice_no",
-        F.expr("bigint(coalesce(array_size(lines), 0)) AS line_count"),
-        F.expr("try_element_at(lines, 1).line_id AS first_line_id"),
-        F.expr("try_element_at(lines, -1).line_id AS last_line_id"),
-        json_object(scf_faturafisi_ekle=body).alias("request_body"),
+        or_else("count", 0).alias("line_count"),
+        F.col("first.line_id").alias("first_line_id"),
+        F.col("last.line_id").alias("last_line_id"),
+        body.alias("request_body"),
     )
 
 

@@ -4,8 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from ledgermill.sources.schemas import id_column
+from ledgermill.sources.schemas import SCHEMAS, id_column
 
 
 def uuid_ranges(column: str, count: int) -> list[str]:
@@ -17,6 +19,18 @@ def uuid_ranges(column: str, count: int) -> list[str]:
     return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
 
 
+def decode_nested(rows: DataFrame, table: str) -> DataFrame:
+    """A database keeps lists and nested values as JSON text; give those columns their declared types."""
+    found = dict(rows.dtypes)
+    return rows.withColumns(
+        {
+            column.name: F.from_json(column.name, column.dataType, {"mode": "FAILFAST"})
+            for column in StructType.fromDDL(SCHEMAS[table])
+            if isinstance(column.dataType, ArrayType | StructType) and found.get(column.name) == "string"
+        }
+    )
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC database that holds the declared tables. Its JDBC jar must be on Spark's class path."""
@@ -27,6 +41,9 @@ class Database:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a table over ``connections`` ranges of its id column."""
+        return decode_nested(self._read_in_ranges(spark, table), table)
+
+    def _read_in_ranges(self, spark: SparkSession, table: str) -> DataFrame:
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         key = id_column(table)
         if key == "tenant_id":

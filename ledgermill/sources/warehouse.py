@@ -8,7 +8,6 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -19,15 +18,7 @@ from pyspark.sql.types import StructType
 from ledgermill.functions.clock import moment
 from ledgermill.operators.keyed import lacking, lookup, stack
 from ledgermill.session import in_parallel, new_folder, observe, prepare
-from ledgermill.sources.manifest import (
-    CommitConflict,
-    Folder,
-    Manifest,
-    Part,
-    Table,
-    load_manifest,
-    save_manifest,
-)
+from ledgermill.sources.manifest import CommitConflict, Folder, Manifest, Part, Table, load_manifest, save_manifest
 from ledgermill.sources.schemas import SCHEMAS
 
 # An upsert writes only its own rows until this many have piled up; the next one rewrites the table.
@@ -179,8 +170,9 @@ class Transaction:
     def compact(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by the same rows in a better layout, keeping the note of how recent they are."""
         times = [part.newest for part in self._describe(name).parts]
+        newest = None if None in times else max(times)
         part, written = self._write(name, rows)
-        self.tables[name] = Table(written.schema.toDDL(), [replace(part, newest=None if None in times else max(times))])
+        self.tables[name] = Table(written.schema.toDDL(), [Part(part.path, newest=newest)])
         return written
 
     def append(self, name: str, rows: DataFrame, time_column: str | None = None) -> DataFrame:
@@ -200,7 +192,7 @@ class Transaction:
         part, written = self._write(name, rows)
         pending = sum(earlier.is_upsert for earlier in stored.parts)
         if pending < MAX_PENDING_UPSERTS and stored.key in ([], list(key)):
-            self._extend(name, replace(part, is_upsert=True), written, key)
+            self._extend(name, Part(part.path, is_upsert=True), written, key)
         else:
             current = self.read(name)
             self.replace(name, stack([lacking(current, written, key), written]))

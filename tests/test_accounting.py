@@ -1,4 +1,4 @@
-"""Financial statements and electronic invoices."""
+"""Reconciliation, financial statements and electronic invoices."""
 
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -10,6 +10,18 @@ from ledgermill.plans import accounting
 from tests.support import land, rows_of, run_sql
 
 
+def test_a_header_matches_up_to_a_hundredth_inclusive(spark, landing):
+    firm = {"tenant_id": "t", "firm_no": 1}
+    line = {"line_id": 1, "voucher_type": "invoice", "voucher_key": 1, "quantity": 2, "unit_price": 50, "vat_rate": 20}
+    declared = [("120.01", "19.99"), ("120.0101", "20"), ("120", "19.9899")]
+    headers = [
+        firm | {"invoice_id": n, "erp_key": 1, "total_amount": Decimal(total), "vat_amount": Decimal(vat)}
+        for n, (total, vat) in enumerate(declared)
+    ]
+    checked = accounting.invoice_reconciliation(spark, land(landing, invoices=headers, voucher_lines=[firm | line]))
+    assert rows_of(checked, "invoice_id", "verdict") == [(0, "matched"), (1, "mismatch"), (2, "mismatch")]
+
+
 def test_statements_of_a_small_firm_over_two_periods(spark, landing):
     firm = {"tenant_id": "t", "firm_no": 1}
     chart = [(1, "Cash", "AKTIF", None), (2, "Till", None, 1), (3, "Capital", "PASIF", None)]
@@ -99,6 +111,7 @@ def test_every_sales_invoice_becomes_a_document_that_matches_the_tables(cluster_
             (line["line_no"] is None, line["line_no"] or 0, line["line_id"]): line
             for line in in_firm("voucher_lines", invoice, "voucher_key", invoice["erp_key"])
             if line["voucher_type"] == "invoice"
+            and invoice is in_firm("invoices", invoice, "erp_key", invoice["erp_key"])[0]
         }
         factors = [[lines[key][name] or 0 for name in ("quantity", "unit_price", "vat_rate")] for key in sorted(lines)]
         nets = [cents(q * p) for q, p, _ in factors] or [cents(invoice["total_amount"] - invoice["vat_amount"])]

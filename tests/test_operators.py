@@ -66,6 +66,16 @@ def test_accumulating_spreads_one_group_with_equal_times_over_tasks(touchy_about
     assert max(sizes) < 6_000
 
 
+def test_texts_are_joined_in_order_across_slices(skewed):
+    ids = defaultdict(list)
+    for key, _, row_id in rows_of(skewed, "key", "at", "id"):
+        ids[key].append(row_id)
+    joined = ordered.join_texts(skewed, ["key"], ["at", "id"], F.expr("string(id)"), ",")
+    assert rows_of(joined.selectExpr("key", "text", "count", "first.id AS first", "last.id AS last")) == [
+        (key, ",".join(map(str, members)), len(members), members[0], members[-1]) for key, members in ids.items()
+    ]
+
+
 @pytest.mark.parametrize("limit", [3, 1001])
 def test_top_rows_per_group_for_short_and_long_lists(cluster_like, limit):
     rows = cluster_like.range(4000).selectExpr("id", "id % 2 AS key")

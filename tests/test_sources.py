@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgermill import Warehouse, read_table, session
 from ledgermill.sources import warehouse as warehouse_module
 from ledgermill.sources.files import FORMATS, read_text_files, write_text_files
-from ledgermill.sources.jdbc import uuid_ranges
+from ledgermill.sources.jdbc import decode_nested, uuid_ranges
 from ledgermill.sources.manifest import CommitConflict
 from tests.support import assert_same_rows, land, plan_of, rows_of
 
@@ -148,3 +148,9 @@ def test_uuid_ranges_take_every_row_once(count):
         sizes = [connection.table("ids").filter(condition).shape[0] for condition in uuid_ranges("id", count)]
     assert sum(sizes) == 7001
     assert min(sizes) > 5000 / count
+
+
+def test_nested_columns_kept_as_json_get_their_declared_types(spark, odd_dir):
+    tenants = read_table(spark, odd_dir, "tenants")
+    flat = tenants.withColumns({name: F.to_json(name) for name in ("features", "webhooks")})
+    assert_same_rows(decode_nested(flat, "tenants"), tenants)
