@@ -14,29 +14,30 @@ from ledgermill.sources.schemas import FIRM
 from ledgermill.sources.warehouse import Tables
 from ledgermill.vocabulary import DEFAULT_PERIOD
 
-# The ERP's account kinds and the sections they are reported in.
-SECTIONS = {"AKTIF": "assets", "PASIF": "liabilities_and_equity", "GELIR": "revenue", "GIDER": "expenses"}
+FUNDING = "liabilities_and_equity"
 UNCLASSIFIED = "unclassified"
+# The ERP's account kinds and the sections they are reported in.
+SECTIONS = {"AKTIF": "assets", "PASIF": FUNDING, "GELIR": "revenue", "GIDER": "expenses"}
 
 _LINE = (*FIRM, "section", "account_key")
 _ON_INCOME_STATEMENT = "section IN ('revenue', 'expenses')"
 
-# Statement, section and title of each summary line, and its amount. Balances are debit less credit.
-_SUMMARY_LINES = (
-    ("income_statement", "revenue", "Total revenue", "if(section = 'revenue', -movement, 0)"),
-    ("income_statement", "expenses", "Total expenses", "if(section = 'expenses', movement, 0)"),
-    ("income_statement", "result", "Net income", f"if({_ON_INCOME_STATEMENT}, -movement, 0)"),
-    ("balance_sheet", "assets", "Total assets", "if(section = 'assets', closing, 0)"),
-    (
-        "balance_sheet",
-        "liabilities_and_equity",
-        "Total liabilities and equity",
-        "if(section = 'liabilities_and_equity', -closing, 0)",
+# Per statement, the section and title of each summary line, and what an account line adds to it. Movements and
+# closing balances are debit less credit. Earnings that haven't been closed into an account yet are part of equity.
+_SUMMARY_LINES = {
+    "income_statement": (
+        ("revenue", "Total revenue", "if(section = 'revenue', -movement, 0)"),
+        ("expenses", "Total expenses", "if(section = 'expenses', movement, 0)"),
+        ("result", "Net income", f"if({_ON_INCOME_STATEMENT}, -movement, 0)"),
+    ),
+    "balance_sheet": (
+        ("assets", "Total assets", "if(section = 'assets', closing, 0)"),
+        (FUNDING, "Accumulated earnings", f"if({_ON_INCOME_STATEMENT}, -closing, 0)"),
+        (FUNDING, "Total liabilities and equity", f"if(section = '{FUNDING}' OR {_ON_INCOME_STATEMENT}, -closing, 0)"),
+        (UNCLASSIFIED, "Total unclassified", f"if(section = '{UNCLASSIFIED}', closing, 0)"),
+        ("check", "Unbalanced postings", "closing"),
     ),
-    ("balance_sheet", "result", "Accumulated earnings", f"if({_ON_INCOME_STATEMENT}, -closing, 0)"),
-    ("balance_sheet", UNCLASSIFIED, "Total unclassified", f"if(section = '{UNCLASSIFIED}', closing, 0)"),
-    ("balance_sheet", "check", "Unbalanced postings", "closing"),
-)
+}
 
 
 def main_account_movements(chart: DataFrame, voucher_lines: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def build_statements(erp_codes: DataFrame, voucher_lines: DataFrame) -> DataFram
     balances = carry_forward(movements)
 
     names = chart.selectExpr(*FIRM, "node AS account_key", "code AS account_code", "title")
-    sign = "if(section IN ('revenue', 'liabilities_and_equity'), -1, 1)"
+    sign = f"if(section IN ('revenue', '{FUNDING}'), -1, 1)"
     account_lines = lookup(balances, names, [*FIRM, "account_key"]).selectExpr(
         *FIRM,
         "period_no",
@@ -103,7 +104,8 @@ def build_statements(erp_codes: DataFrame, voucher_lines: DataFrame) -> DataFram
     )
     totals = ", ".join(
         f"struct('{statement}' AS statement, '{section}' AS section, '{title}' AS title, sum({amount}) AS amount)"
-        for statement, section, title, amount in _SUMMARY_LINES
+        for statement, lines in _SUMMARY_LINES.items()
+        for section, title, amount in lines
     )
     total_lines = (
         balances.groupBy(*FIRM, "period_no")
@@ -118,7 +120,7 @@ def financial_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The income statement covers the period and the balance sheet everything up to its end; amounts are positive
     on their usual side. Nothing posted is hidden: assets plus unclassified always equal liabilities and equity
-    plus accumulated earnings plus unbalanced postings. Lines without a period belong to the first.
+    plus unbalanced postings. Lines without a period belong to the first.
     """
     tables = Tables(spark, data_dir)
     return build_statements(tables.read("erp_codes"), tables.read("voucher_lines"))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.logic import first_match, record
@@ -68,11 +68,14 @@ def list_party_cards(
     firm_no: int | None = 1,
     card_kind: str | None = "AL",
     is_active: bool | None = True,
+    search: str | None = None,
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """All pages of every tenant's synced party cards, ordered by code. A filter of None is left out."""
     cards = read_table(spark, data_dir, "party_cards")
     listed = where_given(cards, sync_status="synced", firm_no=firm_no, card_kind=card_kind, is_active=is_active)
+    if search is not None:
+        listed = search_cards(listed, [search])
     shown = ["erp_key", "card_code", "title", "tax_number", "tax_office", "last_sync_at"]
     pages = paginate(listed.select("card_id", "tenant_id", *shown), ["tenant_id"], ["card_code", "card_id"], page_size)
     return pages.select("card_id", "tenant_id", "page_offset", "row_no", "total", *shown)
@@ -91,7 +94,7 @@ def search_cards(cards: DataFrame, terms: Sequence[str]) -> DataFrame:
     Terms are literal. The cards are read and lower-cased once, however many terms there are.
     """
 
-    def hit(term: str):
+    def hit(term: str) -> Column:
         needle = turkish_lower(F.lit(term))
         in_title, in_code = F.contains("_title", needle), F.contains("_code", needle)
         place = first_match({"both": in_title & in_code, "title": in_title, "code": in_code})

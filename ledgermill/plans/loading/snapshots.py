@@ -12,6 +12,7 @@ from ledgermill.operators.keyed import stack
 from ledgermill.operators.listing import require_known
 from ledgermill.operators.ordered import number_after
 from ledgermill.session import in_parallel
+from ledgermill.sources.constants import constant_table
 from ledgermill.sources.jdbc import Database
 from ledgermill.sources.schemas import SCHEMAS, id_column
 from ledgermill.sources.warehouse import Transaction, Warehouse
@@ -122,3 +123,9 @@ def compact_tables(
     """
     with Warehouse(spark, data_dir, warehouse_dir).transaction() as transaction:
         return stack(in_parallel(spark, (partial(_compact, transaction, table) for table in tables)))
+
+
+def unused_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the folders that the warehouse ``data_dir`` no longer uses, to be removed while no job is running."""
+    paths = Warehouse(spark, data_dir, data_dir).unused_folders()
+    return constant_table(spark, ({"path": path} for path in paths), "path: string")

@@ -10,7 +10,7 @@ from ledgermill.plans.privacy.consents import (
     marketing_consent_check,
 )
 from ledgermill.plans.privacy.erasure import erasure_outcomes, retention_sweep, subject_erasure
-from ledgermill.plans.privacy.exports import export_manifest, subject_export
+from ledgermill.plans.privacy.exports import export_manifest, read_export, subject_export
 
 __all__ = [
     "audit_field_changes",
@@ -24,6 +24,7 @@ __all__ = [
     "erasure_outcomes",
     "export_manifest",
     "marketing_consent_check",
+    "read_export",
     "retention_sweep",
     "subject_access_approx",
     "subject_erasure",

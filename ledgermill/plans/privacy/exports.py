@@ -18,8 +18,10 @@ from ledgermill.functions.json_values import json_object
 from ledgermill.functions.logic import all_present, first_match, or_else
 from ledgermill.operators.intervals import EARLIEST, LATEST, join_inside, sum_inside
 from ledgermill.operators.keyed import lookup, stack
+from ledgermill.operators.listing import require_known
 from ledgermill.plans.privacy.audit import AUDIT_LOG, audit_entries
 from ledgermill.session import in_parallel
+from ledgermill.sources.constants import constant_table
 from ledgermill.sources.files import FORMATS, read_text_files, write_text_files
 from ledgermill.sources.logs import commands
 from ledgermill.sources.manifest import Folder
@@ -161,14 +163,15 @@ def subject_export(
     return stack(_list_files(spark, folder, form, table) for form in FORMATS for table in MAIN_TEXTS)
 
 
-def read_export(spark: SparkSession, warehouse_dir: str, request_id: int, table: str) -> DataFrame:
-    """The rows of one table that were exported for one request."""
-    request = Tables(spark, warehouse_dir).read(OUTCOMES).where(F.col("request_id") == request_id).first()
+def read_export(spark: SparkSession, data_dir: str, request_id: int, table: str) -> DataFrame:
+    """Fetch what one request exported from one table, and nobody else's rows, from the warehouse ``data_dir``."""
+    require_known("exported table", table, MAIN_TEXTS)
+    request = Tables(spark, data_dir).read(OUTCOMES).where(F.col("request_id") == request_id).first()
     if request is None or request.outcome != "exported":
         raise LookupError(f"Request {request_id} wasn't served.")
     schema, form = _file_schema(table), request.export_format
     folder, block = f"{request.export_folder}/{form}/{table}", f"request_block={request_id >> BLOCK_BITS}"
     if not Folder(spark, folder).has(block):
-        return spark.createDataFrame([], schema).drop("request_block")
+        return constant_table(spark, [], schema.toDDL()).drop("request_block")
     rows = read_text_files(spark, f"{folder}/{block}", form, schema, basePath=folder)
     return rows.where(F.col("request_id") == request_id).drop("request_block")

@@ -44,23 +44,27 @@ def merge_records(stored: DataFrame, valid: DataFrame, entity: Entity, as_of: da
 
     A record overwrites a stored row even if that is newer, but never a newer record that an earlier sync put
     there. The outcome therefore doesn't depend on how the calls are divided between runs or batches. A row
-    keeps the period in which it was first stored.
+    keeps the period in which it was first stored. One that gets real values again is no longer marked anonymized,
+    so that the next sweep or erasure sees it.
     """
-    incoming, on_update = latest_versions(valid, entity), {}
-    if "sync_status" in stored.columns:
-        incoming = incoming.withColumns(
-            {"sync_status": F.lit("synced"), "sync_error": F.expr("string(NULL)"), "last_sync_at": moment(as_of)}
-        ).withColumn("created_at", moment(as_of))
-        on_update = {"updated_at": moment(as_of)}
+    now = moment(as_of)
+    stamps = {
+        "sync_status": F.lit("synced"),
+        "sync_error": F.expr("string(NULL)"),
+        "is_anonymized": F.lit(False),
+        "last_sync_at": now,
+        "created_at": now,
+    }
+    columns = stored.columns
     order = _version_order(entity)
-    offered = ", ".join(f"incoming.{name}" for name in order)
+    offered = F.struct(*(f"incoming.{name}" for name in order))
     return upsert(
         with_defaults(stored, source_call_id=F.expr("bigint(NULL)"), source_record_no=F.expr("int(NULL)")),
-        incoming,
+        latest_versions(valid, entity).withColumns({name: value for name, value in stamps.items() if name in columns}),
         entity.key,
         insert_only=["period_no", "created_at"],
-        on_update=on_update,
-        only_if=F.expr(f"source_call_id IS NULL OR struct({offered}) > struct({', '.join(order)})"),
+        on_update={"updated_at": now} if "updated_at" in columns else {},
+        only_if=F.isnull("source_call_id") | (offered > F.struct(*order)),
     )
 
 

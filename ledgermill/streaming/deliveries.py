@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.json_values import json_object
 from ledgermill.functions.logic import all_present, first_match
-from ledgermill.operators.keyed import flag_matches, having, lacking, lookup
+from ledgermill.operators.keyed import flag_matches, having, lacking, lookup, stack
+from ledgermill.operators.merge import update_where
 from ledgermill.plans.messaging.delivery import DELIVERED, PROVIDER_KEY, readable_reports, sent_entries
 from ledgermill.sources.events import EVENT_ORDER, delivery_events
 from ledgermill.sources.warehouse import Transaction, Warehouse
@@ -18,26 +19,45 @@ ANNOUNCEMENTS = "delivered_events"
 RECIPIENT = ("message_id", "recipient_no")
 
 
-def current_statuses(sent: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each sent entry with the status of its latest report, its number of reports and when it first arrived."""
+def not_yet_reported(messages: DataFrame) -> DataFrame:
+    """The status row with which each sent entry starts."""
+    never = "cast(NULL AS timestamp_ntz)"
+    return sent_entries(messages, "channel").selectExpr(
+        *RECIPIENT,
+        *PROVIDER_KEY,
+        "'sent' AS delivery_status",
+        f"{never} AS status_at",
+        "0L AS reports",
+        "channel",
+        "bigint(NULL) AS status_event_id",
+        f"{never} AS delivered_at",
+    )
+
+
+def add_reports(statuses: DataFrame, reports: DataFrame, how: str) -> DataFrame:
+    """Fold reports into the status rows; with ``how`` "inner", only the rows that get one are returned.
+
+    ``is_news`` marks the entries that are called delivered for the first time.
+    """
     per_provider_id = (
         readable_reports(reports)
         .groupBy(*PROVIDER_KEY)
         .agg(
             F.max(F.struct(*EVENT_ORDER, "status")).alias("latest"),
-            F.count("*").alias("reports"),
-            F.min(F.when(F.col("status") == DELIVERED, F.col("occurred_at"))).alias("delivered_at"),
+            F.count("*").alias("added"),
+            F.min(F.when(F.col("status") == DELIVERED, F.col("occurred_at"))).alias("arrival"),
         )
     )
-    return lookup(sent, per_provider_id, PROVIDER_KEY).selectExpr(
-        *RECIPIENT,
-        *PROVIDER_KEY,
-        "coalesce(latest.status, 'sent') AS delivery_status",
-        "latest.occurred_at AS status_at",
-        "coalesce(reports, 0) AS reports",
-        "channel",
-        "delivered_at",
-    )
+    is_later = F.expr("(latest.occurred_at, latest.event_id) > (status_at, status_event_id)")
+    latest = {"delivery_status": "status", "status_at": "occurred_at", "status_event_id": "event_id"}
+    totals = {
+        "reports": F.expr("reports + coalesce(added, 0)"),
+        "delivered_at": F.least("delivered_at", "arrival"),
+        "is_news": F.expr("delivered_at IS NULL AND arrival IS NOT NULL"),
+    }
+    reported = lookup(statuses, per_provider_id, PROVIDER_KEY, how).withColumns(totals)
+    change = {name: F.col("latest")[field] for name, field in latest.items()}
+    return update_where(reported, is_later, change).drop("latest", "added", "arrival")
 
 
 def unusable_reports(reports: DataFrame, sent: DataFrame) -> DataFrame:
@@ -48,8 +68,8 @@ def unusable_reports(reports: DataFrame, sent: DataFrame) -> DataFrame:
 
 
 def delivered_events(statuses: DataFrame) -> DataFrame:
-    """An sms.delivered or whatsapp.delivered event for each entry that any report called delivered."""
-    return statuses.where("delivered_at IS NOT NULL").select(
+    """An sms.delivered or whatsapp.delivered event for each entry that has just been called delivered."""
+    return statuses.where("is_news").select(
         *RECIPIENT,
         "tenant_id",
         F.expr("concat(channel, '.delivered') AS event_name"),
@@ -59,23 +79,19 @@ def delivered_events(statuses: DataFrame) -> DataFrame:
 
 
 def _apply_reports(transaction: Transaction, batch: DataFrame) -> None:
-    """Refresh the entries that the batch reports on, and those sent since, whose reports may have come first."""
+    """Tracked entries take the batch's reports. Newly sent ones take all reports, since theirs may have come first."""
     warehouse = transaction.warehouse
     fresh = first_arrivals(warehouse, delivery_events(batch).distinct(), "topic_events", REPORTS)
     added = transaction.append(REPORTS, fresh, "occurred_at")
-    sent = sent_entries(warehouse.read("messages"), "channel").drop("phone", "reply")
-    reports = transaction.read(REPORTS)
+    new, history, changes = not_yet_reported(warehouse.read("messages")), transaction.read(REPORTS), []
     if warehouse.has(STATUSES):
-        sent = flag_matches(sent, added, PROVIDER_KEY, "_reported")
-        sent = flag_matches(sent, warehouse.read(STATUSES), RECIPIENT, "_tracked")
-        sent = transaction.cache(sent.where("_reported OR NOT _tracked"))
-        reports = having(reports, sent, PROVIDER_KEY)
-
-    statuses = transaction.upsert(STATUSES, current_statuses(sent, reports), RECIPIENT)
-    events = delivered_events(statuses)
-    if warehouse.has(ANNOUNCEMENTS):
-        events = lacking(events, warehouse.read(ANNOUNCEMENTS), RECIPIENT)
-    transaction.write_all(append={ANNOUNCEMENTS: events, SET_ASIDE: unusable_reports(added, statuses)})
+        tracked = warehouse.read(STATUSES)
+        changes.append(add_reports(tracked, added, "inner"))
+        new = transaction.cache(lacking(new, tracked, ["message_id"]))
+        history = having(history, new, PROVIDER_KEY)
+    changed = transaction.upsert(STATUSES, stack([*changes, add_reports(new, history, "left")]), RECIPIENT)
+    outputs = {ANNOUNCEMENTS: delivered_events(changed), SET_ASIDE: unusable_reports(added, changed)}
+    transaction.write_all(append=outputs)
 
 
 def delivery_status_stream(
@@ -84,4 +100,4 @@ def delivery_status_stream(
     """Keep the delivery state of every sent message current from late and repeated gateway reports."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     run_worker(warehouse, STATUSES, "topic_events", _apply_reports, options)
-    return warehouse.read(STATUSES).drop("channel", "delivered_at")
+    return warehouse.read(STATUSES).select(*RECIPIENT, *PROVIDER_KEY, "delivery_status", "status_at", "reports")

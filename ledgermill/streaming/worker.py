@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.keyed import lacking, stack
+from ledgermill.sources.constants import constant_table
 from ledgermill.sources.manifest import CommitConflict
 from ledgermill.sources.schemas import SCHEMAS
 from ledgermill.sources.warehouse import Transaction, Warehouse
@@ -54,7 +55,9 @@ def _open_stream(warehouse: Warehouse, log: str, options: StreamOptions) -> Data
         return reader.format("kafka").options(**options.kafka).load()
     # The file source takes a folder or a pattern, and only a pattern can also match a single file.
     pattern = warehouse.landed_path("{" + log + "}")
-    return reader.schema(SCHEMAS[log]).option("maxFilesPerTrigger", options.files_per_batch).parquet(pattern)
+    # By default Spark would ignore a file that is moved in more than a week after it was written.
+    reader = reader.options(maxFilesPerTrigger=options.files_per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[log]).parquet(pattern)
 
 
 def run_worker(
@@ -98,7 +101,7 @@ def run_worker(
         query.stop()
     if not warehouse.has(name):
         with warehouse.transaction() as transaction:
-            apply_batch(transaction, warehouse.spark.createDataFrame([], SCHEMAS[log]))
+            apply_batch(transaction, constant_table(warehouse.spark, [], SCHEMAS[log]))
 
 
 def first_arrivals(warehouse: Warehouse, batch: DataFrame, log: str, *taken: str) -> DataFrame:

@@ -38,13 +38,16 @@ def test_statements_of_a_small_firm_over_two_periods(spark, landing):
     found = defaultdict(dict)
     for row in accounting.financial_statements(spark, landing).where("amount != 0").collect():
         found[row.period_no, row.statement][row.title] = row.amount
-    funding = {"Capital": 100, "Total liabilities and equity": 100}
-    unexplained = {None: -1, "Total unclassified": -1, "Unbalanced postings": 1}
+
+    def balance_sheet(cash, earnings):
+        funding = {"Capital": 100, "Accumulated earnings": earnings, "Total liabilities and equity": 100 + earnings}
+        return {"Cash": cash, "Total assets": cash, **funding}
+
     assert found == {
         (1, "income_statement"): {"Sales": 30, "Total revenue": 30, "Net income": 30},
-        (1, "balance_sheet"): {"Cash": 130, "Total assets": 130, **funding, "Accumulated earnings": 30},
+        (1, "balance_sheet"): balance_sheet(130, 30),
         (2, "income_statement"): {"Rent": 12, "Total expenses": 12, "Net income": -12},
-        (2, "balance_sheet"): {"Cash": 120, "Total assets": 120, **funding, "Accumulated earnings": 18, **unexplained},
+        (2, "balance_sheet"): balance_sheet(120, 18) | {None: -1, "Total unclassified": -1, "Unbalanced postings": 1},
     }
 
 
@@ -64,11 +67,12 @@ def test_statements_add_up_and_account_for_every_posting(request, cluster_like,
     expected = {row[:3]: row[3] for row in rows_of(run_sql(folder, imbalance))}
     assert {period: lines["Unbalanced postings"] for period, lines in totals.items()} == expected
     for period, lines in totals.items():
-        for section in ("assets", "liabilities_and_equity", "revenue", "expenses", "unclassified"):
-            assert lines[f"Total {section.replace('_', ' ')}"] == sections[period, section]
+        for section in ("assets", "revenue", "expenses", "unclassified"):
+            assert lines[f"Total {section}"] == sections[period, section]
         assert lines["Net income"] == lines["Total revenue"] - lines["Total expenses"]
-        funded = lines["Total liabilities and equity"] + lines["Accumulated earnings"] + lines["Unbalanced postings"]
-        assert lines["Total assets"] + lines["Total unclassified"] == funded
+        funding = lines["Total liabilities and equity"]
+        assert funding == sections[period, "liabilities_and_equity"] + lines["Accumulated earnings"]
+        assert lines["Total assets"] + lines["Total unclassified"] == funding + lines["Unbalanced postings"]
 
 
 def documents(result):

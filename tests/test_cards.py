@@ -30,6 +30,8 @@ def test_either_turkish_case_of_a_term_finds_the_same_cards(spark, few_cards):
     hits = [(0, "title"), (3, "both"), (4, "title")]
     expected = [(term, *hit) for term in ("IŞIK", "ışık") for hit in hits]
     assert rows_of(found, "search_term", "card_id", "matched_in") == expected
+    listed = cards.list_party_cards(spark, few_cards, firm_no=None, card_kind=None, search="IŞIK")
+    assert rows_of(listed, "card_id", "total") == [(0, 2), (3, 2), (4, 1)]
 
 
 def test_a_named_tenant_sees_only_its_own_cards(spark, few_cards):

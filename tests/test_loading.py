@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -30,6 +31,14 @@ def test_a_snapshot_holds_every_row_and_survives_refused_loads(spark, odd_dir, l
         assert_same_rows(snapshot, landed(odd_dir, table))
 
 
+def test_only_the_previous_snapshot_is_listed_as_unused(spark, odd_dir, warehouse_dir):
+    loading.table_snapshot_load(spark, odd_dir, warehouse_dir, ["tenants"])
+    (previous_file,) = read_table(spark, warehouse_dir, "tenants").inputFiles()
+    loading.table_snapshot_load(spark, odd_dir, warehouse_dir, ["tenants"])
+    listed = [Path(path).name for (path,) in rows_of(loading.unused_folders(spark, warehouse_dir))]
+    assert listed == [Path(previous_file).parent.name]
+
+
 def test_a_snapshot_cannot_bring_erased_data_back(spark, odd_dir, warehouse_dir):
     privacy.subject_erasure(spark, odd_dir, warehouse_dir)
     with pytest.raises(ValueError, match="new warehouse"):

@@ -13,7 +13,7 @@ from ledgermill import read_table
 from ledgermill.functions.clock import DEFAULT_AS_OF
 from ledgermill.plans import privacy
 from ledgermill.plans.privacy.exports import read_export
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, land, rows_of, run_sql
 
 
 def new_audit_rows(spark, warehouse_dir, event_type):
@@ -120,6 +120,13 @@ def test_served_requests_are_audited_and_refused_ones_cannot_be_fetched(spark, e
         read_export(spark, folder, outcomes.where("outcome = 'forbidden'").first().request_id, "consents")
 
 
+def test_an_export_of_a_subject_without_rows_is_empty(spark, landing, warehouse_dir):
+    request = {"request_id": 1, "command": "export_data", "tenant_id": "t", "user_id": "ada", "subject_id": "ada"}
+    land(landing, api_requests=[request], party_cards=[], messages=[], consents=[], audit_log=[])
+    assert privacy.subject_export(spark, landing, warehouse_dir).count() == 0
+    assert rows_of(read_export(spark, warehouse_dir, 1, "messages"), "recipients") == []
+
+
 @pytest.mark.parametrize("tables", ["large_dir", "odd_dir"])
 def test_subject_estimates_stay_close_to_the_exact_counts(request, spark, tables):
     folder = request.getfixturevalue(tables)

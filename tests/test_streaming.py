@@ -1,7 +1,11 @@
 """The workers under late and repeated rows, small batches, crashes and restarts."""
 
 import json
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -9,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgermill import Warehouse, read_table, streaming
 from ledgermill.sources import warehouse as warehouse_module
+from ledgermill.sources.warehouse import Tables
 from ledgermill.statements import statement
 from ledgermill.streaming.worker import StreamOptions, decode_messages, run_worker
 from tests.support import assert_matches_statement, assert_same_rows, contents, land, rows_of, run_ahead, run_sql
@@ -90,6 +95,29 @@ def test_a_batch_that_loses_a_race_is_applied_on_top_of_the_winner(spark, landin
     assert rows_of(warehouse.read("ids")) == [(1,), (99,)]
 
 
+def test_a_running_worker_picks_up_even_a_file_that_was_written_long_ago(spark, tmp_path, landing, warehouse_dir):
+    def wait_for_version(version):
+        deadline = time.monotonic() + 120
+        while Tables(spark, warehouse_dir).manifest.version < version:
+            assert time.monotonic() < deadline and not worker.done()
+            time.sleep(0.2)
+
+    land(landing, topic_events=[usage(1, 0, 5)])
+    (old_file,) = Path(land(str(tmp_path / "attic"), topic_events=[usage(2, 0, 7)])).glob("*/*.parquet")
+    os.utime(old_file, (START.timestamp(), START.timestamp()))
+    with ThreadPoolExecutor() as pool:
+        worker = pool.submit(streaming.usage_meter_stream, spark, landing, warehouse_dir, StreamOptions("1 second"))
+        try:
+            wait_for_version(1)
+            old_file.rename(Path(landing) / "topic_events.parquet" / old_file.name)
+            wait_for_version(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(worker.result(), "amount") == [(12,), (12,)]
+
+
 def test_a_worker_started_before_anything_landed_has_an_empty_table(spark, tmp_path, warehouse_dir):
     (tmp_path / "topic_events.parquet").mkdir()
     assert streaming.usage_meter_stream(spark, str(tmp_path), warehouse_dir).count() == 0
