@@ -22,8 +22,8 @@ def moment(when: datetime) -> Column:
 
 
 def plus_days(time: ColumnOrName, days: ColumnOrName) -> Column:
-    """``time`` moved by a number of 24-hour days."""
-    return column(time) + F.make_dt_interval(days)
+    """``time`` moved by a number of 24-hour days; null if that leaves the calendar."""
+    return F.try_add(time, F.try_multiply(F.expr("INTERVAL 24 HOURS"), days))
 
 
 def plus_seconds(time: ColumnOrName, seconds: Column | int) -> Column:

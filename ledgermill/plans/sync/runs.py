@@ -53,6 +53,7 @@ def run_errors(replies: DataFrame, rejects: Sequence[DataFrame]) -> DataFrame:
 
 
 def _as_failed(calls: DataFrame, message: str) -> DataFrame:
+    """The calls in the shape of the reply log, as if each had got an error with ``message``."""
     return calls.drop("reply_body").withColumns(
         {"is_good": F.lit(False), "reply_message": F.lit(message)}
         | dict.fromkeys(["record_count", "rejected_count"], F.lit(0))
@@ -85,7 +86,8 @@ def erp_sync_runs(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     requested = [entity for name, entity in MODULES.items() if name in modules]
     if not requested:
-        return run_statistics(_as_failed(pending_calls(warehouse, PARTY), "").limit(0))
+        no_replies = _as_failed(pending_calls(warehouse, PARTY).limit(0), "")
+        return run_statistics(no_replies)
 
     replies = in_parallel(spark, (partial(_run_module, warehouse, entity, as_of) for entity in requested))
     synced = [entity for entity in MODULES.values() if warehouse.has(entity.reply_log)]

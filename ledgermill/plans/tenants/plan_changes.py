@@ -134,7 +134,7 @@ def decide_extensions(requests: DataFrame, tenants: DataFrame, as_of: datetime)
         },
         "limit_reached",
     )
-    days_so_far = F.expr("aggregate(_so_far.days, 0, (total, days) -> total + days)")
+    days_so_far = F.expr("aggregate(_so_far.days, 0L, (total, days) -> total + days)")
     new_end = plus_days(or_else("_end", moment(as_of)), days_so_far)
     return (
         lookup(requests, trials, ["tenant_id"])

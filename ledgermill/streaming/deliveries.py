@@ -48,6 +48,7 @@ def add_reports(statuses: DataFrame, reports: DataFrame, how: str) -> DataFrame:
             F.min(F.when(F.col("status") == DELIVERED, F.col("occurred_at"))).alias("arrival"),
         )
     )
+    # Inside a struct nulls sort first, so any report is later than none.
     is_later = F.expr("(latest.occurred_at, latest.event_id) > (status_at, status_event_id)")
     latest = {"delivery_status": "status", "status_at": "occurred_at", "status_event_id": "event_id"}
     totals = {

@@ -65,6 +65,13 @@ def test_the_limit_on_trial_extensions_holds_across_runs(spark, landing, warehou
     assert rows_of(new_audit_rows(spark, warehouse_dir), "event_type") == [("TRIAL_EXTENDED",)] * 2
 
 
+def test_an_absurd_extension_does_not_stop_the_job(spark, landing):
+    requests = [command(n, "extend_trial", extra_days=2**31 - 1) for n in (1, 2)]
+    land(landing, tenants=[{"tenant_id": "t", "is_trial": True}], api_requests=requests, audit_log=[])
+    report = tenants.trial_extensions(spark, landing)
+    assert rows_of(report, "extension_count", "trial_ends_at") == [(1, None), (2, None)]
+
+
 def test_offboarding_leaves_the_other_tenants_rows_as_they_were(spark, sample_dir, warehouse_dir):
     removed = tenants.tenant_offboarding(spark, sample_dir, warehouse_dir).where("rows_after = 0")
     assert removed.count() > 0
