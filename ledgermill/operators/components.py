@@ -6,38 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.keyed import lookup
-from ledgermill.session import checkpoint_pass
+from ledgermill.session import materialize
+
+# Groups of duplicates are mostly stars, which two passes in the order of the ids finish.
+_PASSES_BY_ID = 2
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the vertices that ``links`` (bigint columns ``a`` and ``b``) joins to some other vertex.
 
-    Gives ``vertex`` and ``component``, which is one of the component's vertices. In each pass every vertex
-    merges into the member of its neighbourhood with the least hash, which removes a constant share of the
-    vertices whatever the graph's shape. A hub's neighbours are reduced by a partial aggregate, never listed.
+    Gives ``vertex`` and ``component``, the smallest vertex that it reaches. In each pass every vertex merges into
+    the first member of its neighbourhood. Random orders remove a constant share of the vertices whatever the
+    graph's shape. A hub's neighbours are reduced by a partial aggregate, never listed.
     """
-    labels = links.selectExpr("a AS vertex", "a AS component").limit(0)
     merges = []
     for pass_no in count(1):
         simple = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links, seen = checkpoint_pass(simple, pass_no, links=F.count("*"))
-        if not seen["links"]:
+        links, seen = materialize(simple, "links", links=F.count("*"))
+        if not seen.get("links"):
             break
-        leaders = _choose_leaders(links, seed=pass_no)
+        leaders = _choose_leaders(links, pass_no)
         merges.append(leaders)
         for end in ("a", "b"):
             links = lookup(links.withColumnRenamed(end, "vertex"), leaders, ["vertex"], "inner")
             links = links.drop("vertex").withColumnRenamed("leader", end)
+    if not merges:
+        return links.selectExpr("a AS vertex", "a AS component").limit(0)
 
-    for leaders in reversed(merges):
+    labels = merges[-1].withColumnRenamed("leader", "component")
+    for leaders in reversed(merges[:-1]):
         labels = lookup(leaders, labels.withColumnRenamed("vertex", "leader"), ["leader"]).selectExpr(
             "vertex", "coalesce(component, leader) AS component"
         )
-    return labels
+    if len(merges) <= _PASSES_BY_ID:
+        return labels
+    smallest = labels.groupBy("component").agg(F.min("vertex").alias("smallest"))
+    return lookup(labels, smallest, ["component"]).selectExpr("vertex", "smallest AS component")
+
 
+def _choose_leaders(links: DataFrame, pass_no: int) -> DataFrame:
+    def rank(vertex: str) -> str:
+        return vertex if pass_no <= _PASSES_BY_ID else f"xxhash64({pass_no}, {vertex})"
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    offers = links.selectExpr(
-        "explode(array(a, b)) AS vertex", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader"
-    )
-    return offers.groupBy("vertex").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+    offers = links.selectExpr("explode(array(a, b)) AS vertex", f"if({rank('a')} < {rank('b')}, a, b) AS leader")
+    return offers.groupBy("vertex").agg(F.expr(f"min_by(leader, {rank('leader')}) AS leader"))

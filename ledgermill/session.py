@@ -1,9 +1,14 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +35,10 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. Leave ``master`` out under ``spark-submit``."""
@@ -56,7 +65,7 @@ def _activate(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder, reachable by every executor, that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that goes with the process.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -65,6 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="ledgermill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -88,15 +98,41 @@ def checkpoint_pass(rows: DataFrame, pass_no: int, **measures: Column) -> tuple[
     A checkpoint inherits its plan's size estimate, which each self-join squares until planning itself stalls.
     Every fourth pass is therefore written as a table, which has a real size.
     """
-    if pass_no % 4:
-        return checkpoint(rows, **measures)
+    return checkpoint(rows, **measures) if pass_no % 4 else materialize(rows, "pass", **measures)
+
+
+def materialize(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Write ``rows`` as a table in the shared folder and compute the aggregate ``measures`` on the way.
+
+    Unlike a checkpoint, the table is read column by column, and the shuffle files behind it are freed at once.
+    """
     spark = rows.sparkSession
-    path = new_folder(spark, "pass")
+    path = new_folder(spark, label)
     rows, results = observe(rows, measures)
-    rows.write.parquet(path)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), results()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have actions drop their shuffle files when they end, unless the session's owner has decided on that."""
+    with _cleanup_lock:
+        ours = spark in _cleanup_users or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if ours:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if ours:
+            with _cleanup_lock:
+                _cleanup_users[spark] -= 1
+                if not _cleanup_users[spark]:
+                    del _cleanup_users[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def observe(
     rows: DataFrame, measures: Mapping[str, Column]
 ) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
