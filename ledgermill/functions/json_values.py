@@ -1,5 +1,6 @@
 """Strict reading of JSON text that may be cut short, mistyped or not JSON at all."""
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +10,15 @@ from ledgermill.functions.logic import ColumnOrName, record
 from ledgermill.functions.text import spells
 
 # Spark reprints a number that it reads as text (12345678.50 becomes 1.23456785E7). This finds the member
-# values for which that matters. It can't match inside a string: a quote that follows none of \ : , { [ or
-# white space is a closing one.
+# values for which that matters. Each match goes on where the last ended and steps over whole strings, so it can't
+# fall inside one.
 _REPRINTED_NUMBER = (
-    r":\s*+(?=-?\d++[.eE]|-0|-?\d{19})"
-    r'(?<=[^\\:,{\[\s]"\s{0,16}:\s{0,16})'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+    r'(?s)\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+(?:-?\d++[.eE]|-0|-?\d{19})))*+:)'
+    r"[ \t\r\n]*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 )
+# Spark's parsers stop after the first value. A text is therefore parsed as the first entry of a list whose second
+# must be this marker, which no text can know.
+_MARKER = f"m{uuid.uuid4().hex}"
 # Strings without escapes, and integers that surely fit.
 _PLAIN_VALUES = {"STRING": r'"([^"\\\x00-\x1F]*+)"', "BIGINT": r"(-?(?:0|[1-9]\d{0,17}))"}
 _STANDARD_JSON = {
@@ -27,7 +30,7 @@ _STANDARD_JSON = {
 
 def keep_number_spelling(text: ColumnOrName) -> Column:
     """Quote the numeric members of ``text`` that a parser would reprint, so that they are read verbatim."""
-    return F.regexp_replace(text, _REPRINTED_NUMBER, ':"$1"')
+    return F.regexp_replace(text, _REPRINTED_NUMBER, '$1"$2"')
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -41,15 +44,12 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def parse_value(text: ColumnOrName) -> Column:
-    """``text`` as a variant; null unless all of it is one JSON value.
-
-    Spark's parsers stop after the first value, so the text is followed by a marker that must be reached.
-    """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    """``text`` as a variant; null unless all of it is one JSON value."""
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
 
     def only_value(items: Column) -> Column:
-        first, marker, extra = (F.try_variant_get(items, f"$[{place}]", "variant") for place in range(3))
-        return F.when(F.isnotnull(marker) & F.isnull(extra), first)
+        is_whole = F.try_variant_get(items, "$[1]", "string") == _MARKER
+        return F.when(is_whole, F.try_variant_get(items, "$[0]", "variant"))
 
     return _let(framed, only_value)
 
@@ -61,13 +61,13 @@ def with_object(rows: DataFrame, name: str, text: ColumnOrName, fields: str) ->
     declared is null by itself. ``from_json`` reads the texts that fit; the slower variant parser, which can
     step over a misfit, sees only the others.
     """
-    frame = f"body: struct<{fields}>, complete: boolean"
-    framed = F.concat(F.lit('{"body":'), keep_number_spelling(text), F.lit(',"complete":true}'))
+    frame = f"{_MARKER}: array<struct<{fields}, {_MARKER}: boolean>>"
+    framed = F.concat(F.lit(f'{{"{_MARKER}":['), keep_number_spelling(text), F.lit(f',{{"{_MARKER}":true}}]}}'))
     rows = with_column_once(rows, "_read", F.from_json(framed, f"struct<{frame}, unfit: string>", _STANDARD_JSON))
     reread = f"try_cast(try_parse_json(_read.unfit) AS struct<{frame}>)"
-    body = f"""CASE WHEN _read.unfit IS NULL THEN if(_read.complete, _read.body, NULL)
-                    WHEN {reread}.complete THEN {reread}.body END"""
-    return with_column_once(rows, name, F.expr(body)).drop("_read")
+    rows = with_column_once(rows, "_items", F.expr(f"if(_read.unfit IS NULL, _read.{_MARKER}, {reread}.{_MARKER})"))
+    body = F.when(F.get("_items", 1)[_MARKER], F.get("_items", 0).dropFields(_MARKER))
+    return rows.withColumn(name, body).drop("_read", "_items")
 
 
 def with_scalars(rows: DataFrame, text: str, kinds: Mapping[str, str]) -> DataFrame:

@@ -119,6 +119,21 @@ def test_objects_keep_number_spellings_and_step_over_misfits(spark):
             assert [entry and entry.v for entry in reply.data or []] == values, source
 
 
+def test_numbers_keep_their_spelling_after_any_spacing_and_member_name(spark):
+    names = ["a ", "b:", "c\\", '"', ", {[", "x" * 100_000]
+    texts = [f'{{{json.dumps(name)}{gap}:{gap}1.50, "s": ":2.0"}}' for name in names for gap in ("", " \n" * 40)]
+    kept = evaluate(spark, json_values.keep_number_spelling, texts)
+    assert [list(json.loads(source).values()) for source in kept] == [["1.50", ":2.0"]] * len(texts)
+
+
+def test_nothing_may_follow_an_object(spark):
+    tails = [',"msg":"x"', ',"complete":true}', ",0]", ",{}", "]", '],"x":[1', ",{}]}", " \n"]
+    texts = frame(spark, ['{"code":"200"}' + tail for tail in tails])
+    rows = json_values.with_object(texts, "reply", "text", "code: string")
+    found = rows.select("reply.code", json_values.is_object("text")).collect()
+    assert found == [(None, False)] * 7 + [("200", True)]
+
+
 def test_setting_members_keeps_the_others(spark):
     def set_b(source):
         return json_values.set_members(source, json_values.members(F.lit('{"b":2}')))
