@@ -10,11 +10,11 @@ from ledgermill.functions.logic import ColumnOrName
 
 # Characters that XML 1.0 has no spelling for, not even an escaped one.
 NOT_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
-_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;", "\n": "&#10;"}
 
 
 def escaped(text: ColumnOrName) -> Column:
-    """``text`` as the content of an element, with a space for each character that XML can't hold."""
+    """``text`` as the content of an element, on one line, with a space for each character that XML can't hold."""
     result = F.regexp_replace(text, NOT_XML, " ")
     for character, entity in _ESCAPES.items():
         result = F.replace(result, F.lit(character), F.lit(entity))

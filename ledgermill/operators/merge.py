@@ -24,7 +24,7 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, object
     )
 
 
-def upsert(
+def upsert_changes(
     stored: DataFrame,
     incoming: DataFrame,
     key: Sequence[str],
@@ -33,25 +33,20 @@ def upsert(
     on_update: Mapping[str, Column] | None = None,
     only_if: Column | None = None,
 ) -> DataFrame:
-    """Merge ``incoming``, which has one row per complete key, into ``stored``.
+    """The rows that change when ``incoming``, which has one row per complete key, is merged into ``stored``.
 
     Every stored row with an incoming key takes the incoming values, nulls included, except the
     ``insert_only`` columns, and also takes ``on_update``. ``only_if`` narrows this; it sees the stored columns
     by name and the others as ``incoming.<name>``. Incoming rows that match nothing are inserted, which
-    includes all with a null in the key. ``merge_action`` says what last happened to each row: update, insert,
-    or keep if nothing ever did.
-
-    It is a left join plus an anti join, because Spark can't split a hot key in a full outer join.
+    includes all with a null in the key. ``merge_action`` is update or insert.
     """
     values = [name for name in incoming.columns if name not in key and name not in insert_only]
     offers = incoming.where(all_present(*key)).select(*key, F.struct(*values).alias("incoming"))
-    applies = F.isnotnull("incoming") if only_if is None else F.isnotnull("incoming") & only_if
     changes = {name: F.col(f"incoming.{name}") for name in values} | dict(on_update or {})
 
-    stored = with_defaults(stored, merge_action=F.lit("keep"))
-    updated = update_where(lookup(stored, offers, key), applies, changes | {"merge_action": "update"})
-    inserted = lacking(incoming, stored, key).withColumn("merge_action", F.lit("insert"))
-    return stack([updated.select(stored.columns), inserted])
+    updated = lookup(stored, offers, key, "inner").where(F.lit(True) if only_if is None else only_if)
+    updated = updated.withColumns(changes).select(*stored.columns, F.lit("update").alias("merge_action"))
+    return stack([updated, lacking(incoming, stored, key).withColumn("merge_action", F.lit("insert"))])
 
 
 def differing_columns(old: str, new: str, names: Sequence[str]) -> Column:

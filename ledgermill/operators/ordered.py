@@ -150,8 +150,24 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnO
     return numbered.where(F.col("row_no") <= limit).withColumn("row_no", F.col("row_no").cast("int"))
 
 
+def _last_id(stored: DataFrame, id_column: str) -> int:
+    return stored.agg(F.max(id_column)).first()[0] or 0
+
+
 def number_after(rows: DataFrame, stored: DataFrame, id_column: str, order: Sequence[ColumnOrName]) -> DataFrame:
     """Give ``rows`` consecutive ids in ``order``, going on from the greatest in ``stored``."""
-    last_id = stored.agg(F.max(id_column)).first()[0] or 0
     numbered = accumulate(rows, [], order, _place=running_count())
-    return numbered.withColumn(id_column, F.col("_place") + last_id).drop("_place")
+    return numbered.withColumn(id_column, F.col("_place") + _last_id(stored, id_column)).drop("_place")
+
+
+def with_new_ids(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+    """Give the ``rows`` without an id unique ones above the greatest in ``stored``, with gaps but without a shuffle.
+
+    The partitions take turns: of n partitions, each has every n-th id. A checkpoint fixes the rows' places first.
+    """
+    placed = rows.withColumns({"_place": F.monotonically_increasing_id(), "_slice": F.spark_partition_id()})
+    placed, seen = checkpoint(placed, last_slice=F.max("_slice"))
+    row_in_slice = F.expr("_place - shiftleft(bigint(_slice), 33)")
+    new_id = row_in_slice * ((seen.get("last_slice") or 0) + 1) + F.col("_slice") + _last_id(stored, id_column) + 1
+    known = [id_column] if id_column in rows.columns else []
+    return placed.withColumn(id_column, F.coalesce(*known, new_id)).drop("_place", "_slice")

@@ -10,7 +10,7 @@ from ledgermill.plans.accounting.invoices import (
     vat_by_month,
 )
 from ledgermill.plans.accounting.journal import account_rollup, account_tree, journal_balance
-from ledgermill.plans.accounting.statements import financial_statements
+from ledgermill.plans.accounting.statements import financial_statements, monthly_financial_statements
 
 __all__ = [
     "account_rollup",
@@ -21,6 +21,7 @@ __all__ = [
     "invoice_reconciliation",
     "invoice_totals",
     "journal_balance",
+    "monthly_financial_statements",
     "recent_invoices",
     "stock_movements",
     "vat_by_month",

@@ -3,24 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.logic import or_else, record
+from ledgermill.functions.logic import first_match, or_else, record
 from ledgermill.functions.money import as_total
-from ledgermill.functions.text import clean_tax_number, derived_uuid, without_tax_prefix
+from ledgermill.functions.text import clean_tax_number, derived_uuid, spells, without_tax_prefix
 from ledgermill.functions.xml_values import escaped, fill
-from ledgermill.operators.keyed import lookup
+from ledgermill.operators.keyed import first_per_key, lookup, stack
 from ledgermill.operators.ordered import accumulate, running_count
 from ledgermill.plans.accounting.invoices import line_net, line_vat_hundredths
 from ledgermill.plans.accounting.lines import follow_key, invoice_lines, line_order
 from ledgermill.sources.schemas import FIRM
-from ledgermill.sources.warehouse import Warehouse
+from ledgermill.sources.warehouse import Tables, Warehouse
 
 DOCUMENTS = "einvoice_documents"
+HELD = "einvoice_held"
+XML_FILES = "einvoice_xml"
+# Lines are sorted and rendered in parts of this size, so that several tasks share a huge invoice.
 LINES_PER_PART = 5000
 _IS_SALE = "invoice_kind = 'SATIS'"
 _CENTS = "decimal(28,2)"
 
 # The elements of a UBL 2.1 invoice in its Turkish customization, in the order that the standard fixes.
 # 0015 is the tax type code of VAT, and C62 the unit code for pieces.
+_PIECES = "C62"
 _UBL = "urn:oasis:names:specification:ubl:schema:xsd"
 _OPENING = (
     '<?xml version="1.0" encoding="UTF-8"?>'
@@ -51,6 +55,7 @@ _PARTY = """
     <cac:Party>
         {identity}
         <cac:PartyName><cbc:Name>{title}</cbc:Name></cac:PartyName>
+        {address}
         {tax_office}
         <cac:Contact>{phone}{email}</cac:Contact>
     </cac:Party>"""
@@ -61,6 +66,19 @@ _PARTY_TEXTS = {
     "phone": "<cbc:Telephone>{text}</cbc:Telephone>",
     "email": "<cbc:ElectronicMail>{text}</cbc:ElectronicMail>",
 }
+_ADDRESS = """
+    <cac:PostalAddress>
+        {street}{building_no}
+        <cbc:CitySubdivisionName>{district}</cbc:CitySubdivisionName>
+        <cbc:CityName>{city}</cbc:CityName>
+        {postal_code}
+        <cac:Country><cbc:IdentificationCode>{country_code}</cbc:IdentificationCode></cac:Country>
+    </cac:PostalAddress>"""
+_OPTIONAL_ADDRESS_TEXTS = {
+    "street": "<cbc:StreetName>{text}</cbc:StreetName>",
+    "building_no": "<cbc:BuildingNumber>{text}</cbc:BuildingNumber>",
+    "postal_code": "<cbc:PostalZone>{text}</cbc:PostalZone>",
+}
 _SUBTOTAL = """
     <cac:TaxSubtotal>
         <cbc:TaxableAmount currencyID="TRY">{net}</cbc:TaxableAmount>
@@ -73,7 +91,7 @@ _SUBTOTAL = """
 _LINE = """
     <cac:InvoiceLine>
         <cbc:ID>{place}</cbc:ID>
-        <cbc:InvoicedQuantity unitCode="C62">{quantity}</cbc:InvoicedQuantity>
+        <cbc:InvoicedQuantity unitCode="{unit_code}">{quantity}</cbc:InvoicedQuantity>
         <cbc:LineExtensionAmount currencyID="TRY">{net}</cbc:LineExtensionAmount>
         <cac:TaxTotal><cbc:TaxAmount currencyID="TRY">{vat}</cbc:TaxAmount>{subtotal}</cac:TaxTotal>
         <cac:Item><cbc:Name>{item_name}</cbc:Name>{item_id}</cac:Item>
@@ -83,7 +101,7 @@ _ITEM_ID = "<cac:SellersItemIdentification><cbc:ID>{code}</cbc:ID></cac:SellersI
 _CLOSING = "</Invoice>"
 
 _TAX_FIELDS = ("vat_rate", "net", "vat")
-_LINE_FIELDS = ("place", *_TAX_FIELDS, "quantity", "unit_price", "item_name", "item_code")
+_LINE_FIELDS = ("place", *_TAX_FIELDS, "quantity", "unit_code", "unit_price", "item_name", "item_code")
 
 
 def _party_xml(role: str) -> Column:
@@ -91,7 +109,16 @@ def _party_xml(role: str) -> Column:
     number = clean_tax_number(without_tax_prefix(f"{role}.tax_number"))
     scheme = F.when(F.length(number) == 11, "TCKN").otherwise("VKN")
     texts = {name: fill(template, text=escaped(f"{role}.{name}")) for name, template in _PARTY_TEXTS.items()}
-    return fill(_PARTY, identity=fill(_IDENTITY, scheme=scheme, number=number), **texts)
+    identity = fill(_IDENTITY, scheme=scheme, number=number)
+    return fill(_PARTY, identity=identity, address=or_else(f"{role}_address", ""), **texts)
+
+
+def _addresses(postal_addresses: DataFrame, owner_kind: str, key: list[str], name: str) -> DataFrame:
+    """Each owner's oldest address as XML."""
+    texts = {field: fill(template, text=escaped(field)) for field, template in _OPTIONAL_ADDRESS_TEXTS.items()}
+    address = fill(_ADDRESS, **texts, **{field: escaped(field) for field in ("district", "city", "country_code")})
+    owned = postal_addresses.where(F.col("owner_kind") == owner_kind)
+    return first_per_key(owned, key, ["address_id"]).select(*key, address.alias(name))
 
 
 def _subtotal_xml(taxed: Column) -> Column:
@@ -107,33 +134,40 @@ def _opening_xml() -> Column:
     return fill(
         _OPENING,
         number=escaped("invoice_no"),
-        uuid=derived_uuid("tenant_id", "invoice_id"),
+        uuid=derived_uuid("tenant_id", F.coalesce("invoice_id", F.raise_error("An invoice has no id."))),
         lines=F.expr("greatest(line_count, 1)"),
         supplier=_party_xml("supplier"),
         customer=_party_xml("customer"),
     )
 
 
-def priced_lines(voucher_lines: DataFrame, invoices: DataFrame, stock_cards: DataFrame) -> DataFrame:
-    """Each sales invoice's lines numbered from 1, with their stock card's escaped name, net and VAT to two places.
+def describe_items(stock_cards: DataFrame, unit_codes: DataFrame) -> DataFrame:
+    """The stock cards with their escaped code and name, and the oldest well-formed standard code of their unit."""
+    key = [*FIRM, "unit_key"]
+    units = first_per_key(unit_codes.where(spells("unit_code", "[A-Z0-9]+")), key, ["mapping_id"])
+    items = lookup(stock_cards, units, key).select(*stock_cards.columns, "unit_code")
+    return items.withColumns({"item_code": escaped("card_code"), "item_name": escaped("title")})
+
+
+def priced_lines(voucher_lines: DataFrame, invoices: DataFrame, items: DataFrame) -> DataFrame:
+    """Each sales invoice's lines numbered from 1, with their item's name and unit, net and VAT to two places.
 
     Where invoices share a key the lines are the oldest one's, so that no line is billed twice.
     """
     values = ["line_no", "quantity", "unit_price", "vat_rate"]
     lines = invoice_lines(voucher_lines, "stock_key", *values)
     sold = follow_key(lines, "voucher_key", invoices, "invoice_id", "invoice_kind", how="inner").where(_IS_SALE)
-    items = stock_cards.withColumns({"item_code": escaped("card_code"), "item_name": escaped("title")})
     priced = (
-        follow_key(sold, "stock_key", items, "item_code", "item_name")
-        .select("invoice_id", "line_id", "item_code", "item_name", *values)
-        .fillna({"quantity": 0, "unit_price": 0, "vat_rate": 0, "item_name": "-"})
+        follow_key(sold, "stock_key", items, "item_code", "item_name", "unit_code")
+        .select("invoice_id", "line_id", "item_code", "item_name", "unit_code", *values)
+        .fillna({"quantity": 0, "unit_price": 0, "vat_rate": 0, "item_name": "-", "unit_code": _PIECES})
         .withColumns({"net": line_net().cast(_CENTS), "vat": (F.round(line_vat_hundredths()) / 100).cast(_CENTS)})
     )
     return accumulate(priced, ["invoice_id"], line_order(), place=running_count())
 
 
 def _declared_line() -> Column:
-    """The one line with which an invoice that has none is billed: its declared amounts."""
+    """The one line with which an invoice that has none is drafted for review: its declared amounts."""
     net, vat = F.expr("total_amount - vat_amount").cast(_CENTS), F.col("vat_amount").cast(_CENTS)
     return record(
         place=F.lit(1),
@@ -141,6 +175,7 @@ def _declared_line() -> Column:
         net=net,
         vat=vat,
         quantity=F.lit(1),
+        unit_code=F.lit(_PIECES),
         unit_price=net,
         item_name=escaped("invoice_no"),
         item_code=F.lit(None),
@@ -171,7 +206,18 @@ def _with_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def render_documents(headers: DataFrame, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
+def _hold_reason() -> Column:
+    return first_match(
+        {
+            "unknown_supplier": F.isnull("supplier"),
+            "unknown_customer": F.isnull("customer"),
+            "no_lines": F.col("line_count") == 0,
+            "totals_differ": F.expr("abs(payable - total_amount) > 0.01 * line_count"),
+        }
+    )
+
+
+def render_parts(headers: DataFrame, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
     """The XML of ``headers``, which carry a ``supplier`` and a ``customer``, in parts of a bounded number of lines.
 
     The text is ten times the size of its values, so it is made only after the last shuffle.
@@ -200,8 +246,7 @@ def render_documents(headers: DataFrame, lines: DataFrame, lines_per_part: int =
             as_total("net").alias("net_total"),
             as_total("vat").alias("vat_total"),
             as_total("payable").alias("payable_amount"),
-            F.expr("abs(payable - total_amount) <= 0.01 * greatest(line_count, 1) AS matches_header"),
-            F.expr("supplier IS NOT NULL AND customer IS NOT NULL AS parties_known"),
+            _hold_reason().alias("hold_reason"),
             "part_no",
             "part_count",
             F.concat_ws("", opening, "body", closing).alias("document"),
@@ -209,26 +254,45 @@ def render_documents(headers: DataFrame, lines: DataFrame, lines_per_part: int =
     )
 
 
-def einvoice_export(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, lines_per_part: int = LINES_PER_PART
-) -> DataFrame:
-    """Write every sales invoice, with supplier, customer, lines and totals, to ``einvoice_documents``.
+def join_parts(parts: DataFrame) -> DataFrame:
+    """One row and one whole ``document`` per invoice. Only invoices of several parts are shuffled."""
+    described = parts.drop("part_no", "part_count", "document").columns
+    in_order = F.sort_array(F.collect_list(F.struct("part_no", "document")))
+    joined = parts.where("part_count > 1").groupBy(*described).agg(F.array_join(in_order["document"], ""))
+    return stack([parts.where("part_count = 1").select(*described, "document"), joined.toDF(*described, "document")])
 
-    Totals are the sums of the rounded lines, so every document adds up. ``matches_header`` and ``parties_known``
-    show which documents need a look before they are sent. An invoice of more than ``lines_per_part`` lines
-    takes several rows, whose texts in order of ``part_no`` are the document.
-    """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    invoices = warehouse.read("invoices")
-    suppliers = warehouse.read("tenants").selectExpr(
+
+def sales_with_parties(tables: Tables) -> DataFrame:
+    """The sales invoices with their ``supplier`` and ``customer`` and the addresses of both, where known."""
+    suppliers = tables.read("tenants").selectExpr(
         "tenant_id", "struct(company_name AS title, tax_number, string(NULL) AS tax_office, phone, email) AS supplier"
     )
+    addresses, party = tables.read_optional("postal_addresses"), [*FIRM, "party_key"]
+    suppliers = suppliers.join(_addresses(addresses, "tenant", ["tenant_id"], "supplier_address"), "tenant_id", "left")
     headers = follow_key(
-        lookup(invoices.where(_IS_SALE), suppliers, ["tenant_id"]),
+        lookup(tables.read("invoices").where(_IS_SALE), suppliers, ["tenant_id"]),
         "party_key",
-        warehouse.read("party_cards"),
+        tables.read("party_cards"),
         "struct(title, tax_number, tax_office, phone, email) AS customer",
     )
-    lines = priced_lines(warehouse.read("voucher_lines"), invoices, warehouse.read("stock_cards"))
+    return lookup(headers, _addresses(addresses, "party", party, "customer_address"), party)
+
+
+def einvoice_export(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, lines_per_part: int = LINES_PER_PART
+) -> DataFrame:
+    """Write every sales invoice, with supplier, customer, lines and totals, as one XML document; one row each.
+
+    Totals are the sums of the rounded lines, so every document adds up. Those that can be sent go to
+    ``einvoice_documents`` and, one per line, to the text files ``einvoice_xml``. One whose supplier or customer is
+    unknown, that has no lines, or whose lines miss the declared total goes to ``einvoice_held`` with a ``hold_reason``.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    items = describe_items(warehouse.read("stock_cards"), warehouse.read_optional("unit_codes"))
+    lines = priced_lines(warehouse.read("voucher_lines"), warehouse.read("invoices"), items)
     with warehouse.transaction() as transaction:
-        return transaction.replace(DOCUMENTS, render_documents(headers, lines, lines_per_part))
+        documents = join_parts(transaction.cache(render_parts(sales_with_parties(warehouse), lines, lines_per_part)))
+        ready, held = documents.where("hold_reason IS NULL"), documents.where("hold_reason IS NOT NULL")
+        written = transaction.write_all(replace={DOCUMENTS: ready, HELD: held})
+        written[DOCUMENTS].select("document").write.text(transaction.add_files(XML_FILES))
+    return stack(written.values())

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from ledgermill.functions.logic import translate_value
 from ledgermill.functions.money import as_total
 from ledgermill.operators.hierarchy import trace_roots
-from ledgermill.operators.keyed import lookup, stack
+from ledgermill.operators.keyed import first_per_key, lookup, stack
 from ledgermill.plans.accounting.journal import chart_of_accounts
 from ledgermill.plans.accounting.lines import journal_lines
 from ledgermill.session import checkpoint
-from ledgermill.sources.schemas import FIRM
+from ledgermill.sources.schemas import FIRM, VOUCHER
 from ledgermill.sources.warehouse import Tables
 from ledgermill.vocabulary import DEFAULT_PERIOD
 
@@ -40,7 +40,7 @@ _SUMMARY_LINES = {
 }
 
 
-def main_account_movements(chart: DataFrame, voucher_lines: DataFrame) -> DataFrame:
+def main_account_movements(chart: DataFrame, postings: DataFrame) -> DataFrame:
     """Debit less credit per firm, period, section and main account, the root above the account posted to.
 
     An account is in the section of its own kind, or else of its root's. One with a broken chain is its own main
@@ -51,13 +51,9 @@ def main_account_movements(chart: DataFrame, voucher_lines: DataFrame) -> DataFr
     placed = lookup(traced, root_kinds, [*FIRM, "root"]).selectExpr(
         *FIRM, "node", "coalesce(root, node) AS account_key", "coalesce(account_kind, root_kind) AS kind"
     )
-    postings = (
-        journal_lines(voucher_lines, f"coalesce(period_no, {DEFAULT_PERIOD}) AS period_no", "account_key AS node")
-        .groupBy(*FIRM, "period_no", "node")
-        .agg(F.expr("sum(debit - credit) AS movement"))
-    )
+    per_account = postings.groupBy(*FIRM, "period_no", "node").agg(F.expr("sum(debit - credit) AS movement"))
     return (
-        lookup(postings, placed, [*FIRM, "node"])
+        lookup(per_account, placed, [*FIRM, "node"])
         .withColumn("section", translate_value("kind", SECTIONS, UNCLASSIFIED))
         .groupBy(*_LINE, "period_no")
         .agg(F.sum("movement").alias("movement"))
@@ -67,7 +63,7 @@ def main_account_movements(chart: DataFrame, voucher_lines: DataFrame) -> DataFr
 def carry_forward(movements: DataFrame) -> DataFrame:
     """Give each line a row in every period of its firm since its first posting, with its ``closing`` balance.
 
-    The window holds one row per fiscal period.
+    The window holds one row per period.
     """
     opened = movements.groupBy(*_LINE).agg(F.min("period_no").alias("opened"))
     later_periods = (
@@ -83,10 +79,13 @@ def carry_forward(movements: DataFrame) -> DataFrame:
     )
 
 
-def build_statements(erp_codes: DataFrame, voucher_lines: DataFrame) -> DataFrame:
-    """Both statements for every firm and period with postings: a line per main account, then the totals."""
+def build_statements(erp_codes: DataFrame, postings: DataFrame) -> DataFrame:
+    """Both statements for every firm and period with postings: a line per main account, then the totals.
+
+    A posting has a firm, a ``period_no`` of any ordered type, its account as ``node``, and ``debit`` and ``credit``.
+    """
     chart, _ = checkpoint(chart_of_accounts(erp_codes, "code", "title", "account_kind"))
-    movements, _ = checkpoint(main_account_movements(chart, voucher_lines))
+    movements, _ = checkpoint(main_account_movements(chart, postings))
     balances = carry_forward(movements)
 
     names = chart.selectExpr(*FIRM, "node AS account_key", "code AS account_code", "title")
@@ -123,4 +122,37 @@ def financial_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     plus unbalanced postings. Lines without a period belong to the first.
     """
     tables = Tables(spark, data_dir)
-    return build_statements(tables.read("erp_codes"), tables.read("voucher_lines"))
+    columns = [f"coalesce(period_no, {DEFAULT_PERIOD}) AS period_no", "account_key AS node"]
+    return build_statements(tables.read("erp_codes"), journal_lines(tables.read("voucher_lines"), *columns))
+
+
+def monthly_postings(journal_entries: DataFrame, voucher_lines: DataFrame) -> DataFrame:
+    """Opening balances, then the lines in the month of their oldest header, then the lines without a header."""
+
+    def period(stage: str, month: str = "date(NULL)") -> str:
+        return f"named_struct('stage', {stage}, 'month', {month}) AS period_no"
+
+    amounts = ["coalesce(debit, 0) AS debit", "coalesce(credit, 0) AS credit"]
+    opening = journal_entries.where("is_opening AND firm_no IS NOT NULL").withColumnRenamed("account_key", "node")
+    headers = journal_entries.where("NOT is_opening").select(*VOUCHER, "entry_id", "entry_date")
+    lines = journal_lines(voucher_lines, "voucher_key", "account_key AS node")
+    dated = lookup(lines, first_per_key(headers, VOUCHER, ["entry_id"]), VOUCHER)
+    in_month = period("if(entry_date IS NULL, 3, 2)", "trunc(entry_date, 'month')")
+    periods = ((opening, period("1")), (dated, in_month))
+    return stack(rows.selectExpr(*FIRM, when, "node", *amounts) for rows, when in periods)
+
+
+def monthly_financial_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Produce both statements for every firm and calendar month with postings, starting from its opening balances.
+
+    The lines are those of ``financial_statements``. ``stage`` is opening, month, or undated: journal lines without a
+    header come last, so that the final balance sheet holds everything.
+    """
+    tables = Tables(spark, data_dir)
+    postings = monthly_postings(tables.read("journal_entries"), tables.read("voucher_lines"))
+    return build_statements(tables.read("erp_codes"), postings).selectExpr(
+        *FIRM,
+        "elt(period_no.stage, 'opening', 'month', 'undated') AS stage",
+        "period_no.month",
+        "* EXCEPT (tenant_id, firm_no, period_no)",
+    )

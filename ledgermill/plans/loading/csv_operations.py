@@ -5,14 +5,15 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ledgermill.functions.money import as_total
 from ledgermill.operators.listing import apply_operations
-from ledgermill.sources.files import read_text_files, write_text_files
+from ledgermill.sources.files import FORMATS, decode, stored_schema, write_text_files
 from ledgermill.sources.schemas import SCHEMAS
 from ledgermill.sources.warehouse import Warehouse
 
+# RFC 4180 with a header line that must name the declared columns. A malformed row stops the job.
+PLAIN_CSV = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}
 SYNCED_SALES_BY_PERIOD = (
     {"type": "filter", "condition": {"column": "invoice_kind", "value": "SATIS"}},
     {"type": "filter", "condition": {"column": "sync_status", "value": "synced"}},
@@ -33,12 +34,12 @@ def process_csv(
 ) -> DataFrame:
     """Apply an operation list, or its JSON text, to the CSV files with a header line at ``data_dir``.
 
-    ``schema`` is a declared table's name or a list of columns and types. ``csv_options`` are Spark's, for files
-    that were written elsewhere. Set ``multiLine`` to false if no field holds a line break; a single huge file is
-    then read by many tasks.
+    ``schema`` is a declared table's name or a list of columns and types. Values are taken as they stand, lines may
+    end in LF or CRLF, and even a single file is read by many tasks. ``csv_options`` are Spark's. Set ``multiLine`` to
+    true if fields hold line breaks; each file is then read by one task.
     """
-    columns = StructType.fromDDL(SCHEMAS.get(schema, schema))
-    rows = read_text_files(spark, data_dir, "csv", columns, **{"enforceSchema": "false", **(csv_options or {})})
+    reader = spark.read.schema(SCHEMAS.get(schema, schema)).options(**PLAIN_CSV).options(**csv_options or {})
+    rows = reader.csv(data_dir)
     return apply_operations(rows, json.loads(operations) if isinstance(operations, str) else operations)
 
 
@@ -49,5 +50,7 @@ def csv_operations_job(spark: SparkSession, data_dir: str, warehouse_dir: str |
     with warehouse.transaction() as transaction:
         path = transaction.add_files("invoices_csv")
         write_text_files(invoices, path, "csv")
-    totals = process_csv(spark, path, invoices.schema.toDDL(), SYNCED_SALES_BY_PERIOD)
-    return totals.withColumn("total_amount_sum", as_total("total_amount_sum"))
+    columns = stored_schema(invoices.schema, "csv").toDDL()
+    totals = process_csv(spark, path, columns, SYNCED_SALES_BY_PERIOD, FORMATS["csv"].options)
+    # Different texts stay different in the export, so only the groups' keys need decoding.
+    return decode(totals, "csv", totals.schema).withColumn("total_amount_sum", as_total("total_amount_sum"))

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from ledgermill.operators.keyed import stack
 from ledgermill.operators.listing import require_known
-from ledgermill.operators.ordered import number_after
 from ledgermill.session import in_parallel
 from ledgermill.sources.constants import constant_table
 from ledgermill.sources.jdbc import Database
@@ -94,21 +93,13 @@ def table_snapshot_load(
     )
 
 
-def assign_ids(rows: DataFrame, table: str) -> DataFrame:
-    """Give the rows that jobs inserted without an id consecutive ones after the greatest in use."""
-    key = id_column(table)
-    numbered, new = rows.where(F.isnotnull(key)), rows.where(F.isnull(key))
-    return stack([numbered, number_after(new, numbered, key, ["tenant_id", F.xxhash64(*rows.columns)])])
-
-
 def _compact(transaction: Transaction, table: str) -> DataFrame:
-    """A declared table is laid out in ranges of tenants, a large one spanning many files, so reads can skip files."""
-    rows = transaction.read(table)
+    """Lay a declared table out in ranges of tenants and a log in ranges of time, so that reads can skip files."""
+    rows, time_column = transaction.read(table), transaction.warehouse.describe(table).time_column
     if table in SCHEMAS:
-        numbered = rows if id_column(table) == "tenant_id" else assign_ids(rows, table)
-        rows = numbered.orderBy("tenant_id", id_column(table))
+        rows = rows.orderBy("tenant_id", id_column(table))
     else:
-        rows = rows.hint("rebalance")
+        rows = rows.orderBy(time_column, rows.columns[0]) if time_column else rows.hint("rebalance")
     written = transaction.compact(table, rows)
     return written.agg(F.lit(table).alias("source_table"), F.count("*").alias("row_count"))
 
@@ -116,10 +107,9 @@ def _compact(transaction: Transaction, table: str) -> DataFrame:
 def compact_tables(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, tables: Sequence[str] = SNAPSHOT_TABLES
 ) -> DataFrame:
-    """Rewrite tables as evenly sized files and number their new rows; the row count of each.
+    """Rewrite tables as evenly sized files; the row count of each.
 
-    Run it after syncs, so that reports that tell rows apart by id see the inserted rows too, and now and then on
-    the tables that jobs and workers append to, to fold their many small parts into one.
+    Run it now and then on the tables that jobs and workers add to, to fold their many small parts into one.
     """
     with Warehouse(spark, data_dir, warehouse_dir).transaction() as transaction:
         return stack(in_parallel(spark, (partial(_compact, transaction, table) for table in tables)))

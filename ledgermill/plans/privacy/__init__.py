@@ -11,6 +11,7 @@ from ledgermill.plans.privacy.consents import (
 )
 from ledgermill.plans.privacy.erasure import erasure_outcomes, retention_sweep, subject_erasure
 from ledgermill.plans.privacy.exports import export_manifest, read_export, subject_export
+from ledgermill.plans.privacy.user_data import read_user_export, user_erasure, user_export
 
 __all__ = [
     "audit_field_changes",
@@ -25,8 +26,11 @@ __all__ = [
     "export_manifest",
     "marketing_consent_check",
     "read_export",
+    "read_user_export",
     "retention_sweep",
     "subject_access_approx",
     "subject_erasure",
     "subject_export",
+    "user_erasure",
+    "user_export",
 ]

@@ -24,7 +24,7 @@ NOTIFICATION_SECONDS = 72 * 3600
 SKETCH_BITS = 14
 EVERYTHING = "all"
 
-_CONTEXT_COLUMNS = ("request_id", "tenant_id", "user_id", "subject_id")
+_CONTEXT_COLUMNS = ("request_id", "admin_request_id", "tenant_id", "user_id", "subject_id")
 
 
 def audit_entries(actions: DataFrame, event_type: str, table_name: str, as_of: datetime, **details) -> DataFrame:
@@ -58,14 +58,17 @@ def card_access_entries(api_requests: DataFrame) -> DataFrame:
 
 
 def audit_trail_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Log every bulk read or change of cards, once, and return the whole trail. Stored files aren't touched."""
+    """Log every bulk read or change of cards, once, and return the whole trail. Stored files aren't touched.
+
+    The entries of this job are stored with ids, but shown without.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     entries = warehouse.unseen(card_access_entries(warehouse.read("api_requests")), AUDIT_LOG, "request_id")
     with warehouse.transaction() as transaction:
         transaction.append(AUDIT_LOG, entries)
-    who = ["audit_id", "request_id", "tenant_id", "user_id"]
+    who = ["if(record_count IS NULL, audit_id, NULL) AS audit_id", "request_id", "tenant_id", "user_id"]
     what = ["event_type", "table_name", "data_category", "legal_basis", "purpose", "record_count", "created_at"]
-    return warehouse.read(AUDIT_LOG).select(*who, *what)
+    return warehouse.read(AUDIT_LOG).selectExpr(*who, *what)
 
 
 def _scalar_members(text: str) -> Column:

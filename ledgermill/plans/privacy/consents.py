@@ -146,12 +146,9 @@ def consent_withdrawal(
 def number_consents(consents: DataFrame, as_of: datetime) -> DataFrame:
     """Each subject's consents, newest first, with their state and the subject's totals."""
     described = consents.select(
-        "consent_id",
-        *CONSENT_KEY,
-        "created_at",
-        is_active(as_of).alias("is_active"),
-        F.array_join(string_list("data_categories"), ",").alias("categories"),
+        "consent_id", *CONSENT_KEY, "created_at", is_active(as_of).alias("is_active"), "data_categories"
     )
+    categories = F.array_join(string_list("data_categories"), ",").alias("categories")
     return accumulate(
         described,
         SUBJECT,
@@ -160,7 +157,7 @@ def number_consents(consents: DataFrame, as_of: datetime) -> DataFrame:
         total_consents=group_count(),
         active_consents=group_sum(F.expr("int(is_active)")),
     ).select(
-        "consent_id", *SUBJECT, "history_no", "purpose", "is_active", "categories", "total_consents", "active_consents"
+        "consent_id", *SUBJECT, "history_no", "purpose", "is_active", categories, "total_consents", "active_consents"
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.clock import DEFAULT_AS_OF, moment
 from ledgermill.functions.json_values import json_object
 from ledgermill.functions.logic import all_present, fails, first_match, holds
-from ledgermill.operators.keyed import first_per_key, flag_matches, lookup, stack
+from ledgermill.operators.keyed import first_per_key, flag_matches, having, lookup, stack
 from ledgermill.operators.merge import update_where, with_defaults
 from ledgermill.plans.privacy.audit import AUDIT_LOG, audit_entries
 from ledgermill.sources.logs import REQUEST_ORDER, commands
@@ -43,6 +43,11 @@ def _can_be_masked(table: str) -> Column:
     return fails("is_anonymized") if table in FLAGGED_TABLES else F.lit(True)
 
 
+def _is_exposed(table: str) -> Column:
+    """Whether a row with an ``erasure_request_id`` holds real values, as a card does again once it is overwritten."""
+    return _can_be_masked(table) if table in FLAGGED_TABLES else F.isnull("erasure_request_id")
+
+
 def anonymize(rows: DataFrame, table: str, condition: Column, actor: Column, as_of: datetime) -> DataFrame:
     """Mask the personal columns of the rows that meet ``condition``, and note when and by whom."""
     changes = {name: F.expr(sql) for name, sql in MASKS[table].items()}
@@ -65,10 +70,10 @@ def _tally(counts: DataFrame, key: str) -> DataFrame:
     return counts.groupBy(key).agg(F.sum("count").alias("records"), F.array_compact(F.array(*names)).alias("tables"))
 
 
-def erasure_requests(api_requests: DataFrame) -> DataFrame:
-    """The distinct requests to erase a subject's data."""
+def erasure_requests(requests: DataFrame) -> DataFrame:
+    """The distinct requests of a log to erase a subject's data."""
     arguments = ["privacy_args.confirmed", "privacy_args.table_names"]
-    return commands(api_requests, "erase_data", "user_id", "subject_id", *arguments)
+    return commands(requests, "erase_data", "user_id", "subject_id", *arguments)
 
 
 def decide_erasures(requests: DataFrame, party_cards: DataFrame, as_of: datetime) -> DataFrame:
@@ -115,9 +120,8 @@ def erasure_outcomes(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
 
 def erase(rows: DataFrame, table: str, orders: DataFrame, as_of: datetime) -> DataFrame:
     """Carry out the ``orders`` for one table; ``erasure_request_id`` names the request that masked a row."""
-    rows = with_defaults(rows, erasure_request_id=F.expr("bigint(NULL)"))
     ordered = lookup(rows, orders.where(F.col("source_table") == table), SUBJECT).select(
-        *rows.columns, F.when(_can_be_masked(table), F.col("request_id")).alias("request_id"), "user_id"
+        *rows.columns, F.when(_is_exposed(table), F.col("request_id")).alias("request_id"), "user_id"
     )
     return (
         anonymize(ordered, table, F.isnotnull("request_id"), F.col("user_id"), as_of)
@@ -126,19 +130,39 @@ def erase(rows: DataFrame, table: str, orders: DataFrame, as_of: datetime) -> Da
     )
 
 
+def _read_erasable(tables: Tables, table: str) -> DataFrame:
+    return with_defaults(tables.read(table), erasure_request_id=F.expr("bigint(NULL)"))
+
+
+def _tables_due(tables: Mapping[str, DataFrame], orders: DataFrame) -> list[str]:
+    """The tables in which the ``orders`` find something to mask."""
+    exposed = stack(
+        rows.where(_is_exposed(table)).select(*SUBJECT, F.lit(table).alias("source_table"))
+        for table, rows in tables.items()
+    )
+    due = having(exposed, orders, [*SUBJECT, "source_table"]).select("source_table").distinct()
+    return [row.source_table for row in due.collect()]
+
+
 def subject_erasure(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Anonymize the subjects of all granted requests; one row per card, message and consent afterwards.
 
-    The three tables, the audit rows and ``erasure_request_outcomes`` are committed together.
+    A request is decided and audited once, but stays in force: rows that a sync or a change has filled with real values
+    since are masked again, unless a legal hold has arisen. Only tables with something to mask are rewritten. They are
+    committed together with the audit rows and ``erasure_request_outcomes``.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    tables = {table: warehouse.read(table) for table in MASKS}
+    tables = {table: _read_erasable(warehouse, table) for table in MASKS}
     pending = warehouse.unseen(erasure_requests(warehouse.read("api_requests")), OUTCOMES, "request_id")
     with warehouse.transaction() as transaction:
         decided = transaction.append(OUTCOMES, decide_erasures(pending, tables["party_cards"], as_of))
-        orders = transaction.cache(erasure_orders(decided))
+        in_force = [decided]
+        if warehouse.has(OUTCOMES):
+            granted = warehouse.read(OUTCOMES).where("outcome = 'granted'")
+            in_force.append(decide_erasures(granted, tables["party_cards"], as_of))
+        orders = transaction.cache(erasure_orders(stack(in_force)))
         entries = audit_entries(
             credit_erasures(decided.where("outcome = 'granted'"), orders, tables),
             "DATA_ANONYMIZED",
@@ -147,10 +171,14 @@ def subject_erasure(
             purpose="data_erasure",
             new_values=json_object(anonymized_tables=F.coalesce("tables", F.array()), anonymized_records="records"),
         )
-        erased = {table: erase(rows, table, orders, as_of) for table, rows in tables.items()}
-        written = transaction.write_all(replace=erased, append={AUDIT_LOG: entries})
-    report = ["source_table", "record_id", "tenant_id", "erasure_request_id IS NOT NULL AS masked", "shown.*"]
-    return stack(_describe(written[table], table).selectExpr(*report) for table in tables)
+        erased = {table: erase(tables[table], table, orders, as_of) for table in _tables_due(tables, orders)}
+        transaction.write_all(replace=erased, append={AUDIT_LOG: entries})
+    return stack(
+        _describe(_read_erasable(warehouse, table), table)
+        .withColumn("masked", F.isnotnull("erasure_request_id") & ~_is_exposed(table))
+        .select("source_table", "record_id", "tenant_id", "masked", "shown.*")
+        for table in MASKS
+    )
 
 
 def sweep(rows: DataFrame, table: str, as_of: datetime) -> DataFrame:

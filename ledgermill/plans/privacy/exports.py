@@ -1,9 +1,4 @@
-"""Exports of everything held on data subjects.
-
-Files lie under ``<folder>/<format>/<table>/request_block=<n>/``, sorted by request. A block is a range of
-request ids: millions of requests don't make millions of files, and :func:`read_export` still opens only one
-small folder per table.
-"""
+"""Exports of everything held on data subjects."""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -11,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgermill.functions.clock import DEFAULT_AS_OF, epoch_micros
 from ledgermill.functions.json_values import json_object
@@ -20,29 +14,26 @@ from ledgermill.operators.intervals import EARLIEST, LATEST, join_inside, sum_in
 from ledgermill.operators.keyed import lookup, stack
 from ledgermill.operators.listing import require_known
 from ledgermill.plans.privacy.audit import AUDIT_LOG, audit_entries
+from ledgermill.plans.privacy.export_files import ExportFiles
 from ledgermill.session import in_parallel
-from ledgermill.sources.constants import constant_table
-from ledgermill.sources.files import FORMATS, read_text_files, write_text_files
+from ledgermill.sources.files import FORMATS
 from ledgermill.sources.logs import commands
-from ledgermill.sources.manifest import Folder
 from ledgermill.sources.schemas import SCHEMAS, SUBJECT, id_column
-from ledgermill.sources.warehouse import Tables, Transaction, Warehouse
+from ledgermill.sources.warehouse import Tables, Warehouse
 
 OUTCOMES = "export_request_outcomes"
 EXPORT_FILES = "subject_exports"
 EXPORT_ALL_PERMISSION = "kvkk:export_all"
-# A block holds 2^17 consecutive request ids, of which a few in a hundred are exports.
-BLOCK_BITS = 17
 
 # Per exported table: the column that best describes a row, and the manifest's column for its row count.
 MAIN_TEXTS = {"party_cards": "title", "messages": "message_text", "consents": "consent_text", AUDIT_LOG: "event_type"}
 COUNT_COLUMNS = dict(zip(MAIN_TEXTS, ("party_rows", "message_rows", "consent_rows", "audit_rows")))
 # A request's dates bound only these.
 DATED_TABLES = ("party_cards", "messages")
-WITHHELD_COLUMNS = ("deleted_at", "deleted_by", "anonymized_at", "anonymized_by")
+FILES = {table: ExportFiles(table, SCHEMAS[table]) for table in MAIN_TEXTS}
 
 
-def decide_exports(api_requests: DataFrame) -> DataFrame:
+def decide_exports(log: DataFrame) -> DataFrame:
     """Export requests with their ``outcome``: people may export their own data, and the permitted anyone's."""
     arguments = [f"privacy_args.{name}" for name in ("export_format", "include_audit", "date_from", "date_to")]
     outcome = first_match(
@@ -52,7 +43,7 @@ def decide_exports(api_requests: DataFrame) -> DataFrame:
         },
         "forbidden",
     )
-    requests = commands(api_requests, "export_data", "user_id", "subject_id", *arguments, outcome.alias("outcome"))
+    requests = commands(log, "export_data", "user_id", "subject_id", *arguments, outcome.alias("outcome"))
     return requests.fillna({"export_format": "json", "include_audit": True})
 
 
@@ -99,12 +90,6 @@ def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_exports(decide_exports(source.read("api_requests")), {name: source.read(name) for name in MAIN_TEXTS})
 
 
-def _file_schema(table: str) -> StructType:
-    """The request, the table's declared columns less the withheld ones, and the block."""
-    columns = StructType.fromDDL(f"request_id bigint, {SCHEMAS[table]}, request_block bigint")
-    return StructType([column for column in columns if column.name not in WITHHELD_COLUMNS])
-
-
 def exported_rows(served: DataFrame, rows: DataFrame, table: str) -> DataFrame:
     """Each served request's copy of its subject's rows in ``table``."""
     if table == AUDIT_LOG:
@@ -112,66 +97,45 @@ def exported_rows(served: DataFrame, rows: DataFrame, table: str) -> DataFrame:
     requests = _with_window(served).select("request_id", *SUBJECT, "export_format", "lo", "hi")
     rows = rows.drop("request_id")
     if table in DATED_TABLES:
-        copies = join_inside(_with_position(rows), requests, SUBJECT)
-    else:
-        copies = rows.join(requests, list(SUBJECT))
-    in_blocks = copies.withColumn("request_block", F.shiftright("request_id", BLOCK_BITS))
-    return in_blocks.select("export_format", *_file_schema(table).names)
-
+        return join_inside(_with_position(rows), requests, SUBJECT)
+    return rows.join(requests, list(SUBJECT))
 
-def _write_table(transaction: Transaction, served: DataFrame, table: str, folder: str) -> None:
-    """Write one table's part of the exports. Rebalancing gathers each block, but splits one that is too large."""
-    copies = exported_rows(served, transaction.warehouse.read(table), table).hint("rebalance", "request_block")
-    copies = transaction.cache(copies.sortWithinPartitions("request_block", "request_id", id_column(table)))
 
-    def write(form: str) -> None:
-        rows = copies.where(F.col("export_format") == form).drop("export_format")
-        write_text_files(rows, f"{folder}/{form}/{table}", form, partition_by=["request_block"])
+def export_entries(served: DataFrame, table_name: str, as_of: datetime) -> DataFrame:
+    """The audit row of each served request."""
+    details = {"purpose": "data_portability", "new_values": json_object(export_format="export_format")}
+    return audit_entries(served, "DATA_EXPORT", table_name, as_of, **details)
 
-    in_parallel(served.sparkSession, (partial(write, form) for form in FORMATS))
 
-
-def _list_files(spark: SparkSession, folder: str, form: str, table: str) -> DataFrame:
-    return read_text_files(spark, f"{folder}/{form}/{table}", form, _file_schema(table)).selectExpr(
-        "request_id",
-        f"'{table}' AS source_table",
-        f"{id_column(table)} AS record_id",
-        *SUBJECT,
-        f"'{form}' AS export_format",
-        f"{MAIN_TEXTS[table]} AS main_text",
-        "created_at",
-    )
+def _list_files(spark: SparkSession, folders: list[str], table: str) -> DataFrame:
+    origin = [f"'{table}' AS source_table", f"{id_column(table)} AS record_id"]
+    shown = ["export_format", f"{MAIN_TEXTS[table]} AS main_text", "created_at"]
+    return FILES[table].read_all(spark, folders).selectExpr("request_id", *origin, *SUBJECT, *shown)
 
 
 def subject_export(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Serve new export requests as JSON, CSV or XML files; one row per exported record, read back from them.
+    """Serve new export requests as JSON, CSV or XML files; one row per record exported so far, read back from them.
 
     Refusals are in ``export_request_outcomes``, and every served request gets an audit row.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     pending = warehouse.unseen(decide_exports(warehouse.read("api_requests")), OUTCOMES, "request_id")
-    with warehouse.transaction() as transaction:
-        folder = transaction.add_files(EXPORT_FILES)
-        decided = transaction.append(OUTCOMES, pending.withColumn("export_folder", F.lit(folder)))
-        served = decided.where("outcome = 'exported'")
-        details = {"purpose": "data_portability", "new_values": json_object(export_format="export_format")}
-        entries = audit_entries(served, "DATA_EXPORT", "multiple", as_of, **details)
-        writes = [partial(_write_table, transaction, served, table, folder) for table in MAIN_TEXTS]
-        in_parallel(spark, [*writes, partial(transaction.append, AUDIT_LOG, entries)])
-    return stack(_list_files(spark, folder, form, table) for form in FORMATS for table in MAIN_TEXTS)
+    if not warehouse.is_idle(pending, OUTCOMES):
+        with warehouse.transaction() as transaction:
+            folder = transaction.add_files(EXPORT_FILES)
+            decided = transaction.append(OUTCOMES, pending.withColumn("export_folder", F.lit(folder)))
+            served = decided.where("outcome = 'exported'")
+            writes = [partial(transaction.append, AUDIT_LOG, export_entries(served, "multiple", as_of))]
+            for table, files in FILES.items():
+                copies = exported_rows(served, warehouse.read(table), table)
+                writes.append(partial(files.write, transaction, copies, folder))
+            in_parallel(spark, writes)
+    return stack(_list_files(spark, warehouse.manifest.file_sets[EXPORT_FILES], table) for table in FILES)
 
 
 def read_export(spark: SparkSession, data_dir: str, request_id: int, table: str) -> DataFrame:
     """Fetch what one request exported from one table, and nobody else's rows, from the warehouse ``data_dir``."""
-    require_known("exported table", table, MAIN_TEXTS)
     request = Tables(spark, data_dir).read(OUTCOMES).where(F.col("request_id") == request_id).first()
-    if request is None or request.outcome != "exported":
-        raise LookupError(f"Request {request_id} wasn't served.")
-    schema, form = _file_schema(table), request.export_format
-    folder, block = f"{request.export_folder}/{form}/{table}", f"request_block={request_id >> BLOCK_BITS}"
-    if not Folder(spark, folder).has(block):
-        return constant_table(spark, [], schema.toDDL()).drop("request_block")
-    rows = read_text_files(spark, f"{folder}/{block}", form, schema, basePath=folder)
-    return rows.where(F.col("request_id") == request_id).drop("request_block")
+    return FILES[require_known("exported table", table, FILES)].read_request(spark, request)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.clock import DEFAULT_AS_OF, moment
 from ledgermill.functions.logic import fails, first_match
-from ledgermill.operators.keyed import flag_matches, lacking, last_per_key, lookup, resolve_codes
-from ledgermill.operators.merge import upsert
+from ledgermill.operators.keyed import flag_matches, having, last_per_key, lookup, resolve_codes
+from ledgermill.operators.merge import upsert_changes
+from ledgermill.plans.sync.merging import with_actions, write_changes
 from ledgermill.sources.logs import REQUEST_ORDER, commands
 from ledgermill.sources.schemas import ERP_KEY, FIRM
 from ledgermill.sources.warehouse import Warehouse
@@ -18,6 +19,7 @@ OPERATIONS = ("create", "update", "delete")
 MAX_CODE_LENGTH = 50
 MAX_TITLE_LENGTH = 250
 OUTCOMES = "card_change_outcomes"
+ACTIONS = "card_change_actions"
 
 
 def card_changes(api_requests: DataFrame) -> DataFrame:
@@ -68,9 +70,11 @@ def decide_changes(changes: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(cards: DataFrame, decided: DataFrame, as_of: datetime) -> DataFrame:
-    """The card table after the applied changes. A created card waits for the ERP to give it a key."""
-    applied = decided.where("outcome = 'applied'")
+def changed_cards(cards: DataFrame, applied: DataFrame, as_of: datetime) -> DataFrame:
+    """The cards that the ``applied`` changes update or create. A created card waits for the ERP to give it a key.
+
+    An updated one holds real values, so it is no longer marked anonymized.
+    """
     written = applied.where("operation != 'delete'").selectExpr(
         *FIRM,
         "if(operation = 'create', NULL, erp_key) AS erp_key",
@@ -79,21 +83,16 @@ def apply_changes(cards: DataFrame, decided: DataFrame, as_of: datetime) -> Data
         "title",
         "card_kind",
         "tax_number",
+        "false AS is_anonymized",
     )
-    when_new = {
-        "is_active": F.lit(True),
-        "is_anonymized": F.lit(False),
-        "sync_status": F.lit("pending"),
-        "created_at": moment(as_of),
-    }
-    merged = upsert(
+    when_new = {"is_active": F.lit(True), "sync_status": F.lit("pending"), "created_at": moment(as_of)}
+    return upsert_changes(
         cards,
         written.withColumns(when_new),
         ERP_KEY,
         insert_only=["period_no", *when_new],
         on_update={"updated_at": moment(as_of)},
     )
-    return lacking(merged, applied.where("operation = 'delete'"), ERP_KEY)
 
 
 def party_batch_apply(
@@ -106,10 +105,12 @@ def party_batch_apply(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     cards = warehouse.read("party_cards")
     changes = warehouse.unseen(card_changes(warehouse.read("api_requests")), OUTCOMES, "request_id")
-    with warehouse.transaction() as transaction:
-        decided = transaction.append(OUTCOMES, decide_changes(changes, cards))
-        cards = transaction.replace("party_cards", apply_changes(cards, decided, as_of))
-    return cards.select(
+    if not warehouse.is_idle(changes, OUTCOMES):
+        with warehouse.transaction() as transaction:
+            applied = transaction.append(OUTCOMES, decide_changes(changes, cards)).where("outcome = 'applied'")
+            deleted = having(cards, applied.where("operation = 'delete'"), ERP_KEY)
+            write_changes(transaction, "party_cards", changed_cards(cards, applied, as_of), ACTIONS, deleted)
+    return with_actions(warehouse, "party_cards", ACTIONS).select(
         "card_id", *FIRM, "period_no", "erp_key", "card_code", "title", "card_kind", "tax_number", "merge_action"
     )
 

@@ -69,8 +69,9 @@ def resolve_conflicts(conflicts: DataFrame, strategies: Sequence[str]) -> DataFr
 
 
 def take_incoming(cards: DataFrame, conflicts: DataFrame, as_of: datetime) -> DataFrame:
-    """The card table with the ERP's values on every card in conflict."""
-    change = {name: F.col(f"incoming.{name}") for name in IDENTITY_COLUMNS} | {"updated_at": moment(as_of)}
+    """The card table with the ERP's values on every card in conflict, which is then no longer marked anonymized."""
+    change = {name: F.col(f"incoming.{name}") for name in IDENTITY_COLUMNS}
+    change |= {"updated_at": moment(as_of), "is_anonymized": False}
     offered = cards.join(conflicts.select("card_id", "incoming"), "card_id", "left")
     return update_where(offered, F.isnotnull("incoming"), change).drop("incoming")
 

@@ -1,19 +1,22 @@
 """Sync of cards, invoices and code tables from landed replies: parse, check, keep the latest, upsert.
 
-Every sync commits three tables together: the merged table, its quarantine, and the log of the replies it has
-used. The log is what makes a second run over the same calls change nothing.
+Every sync commits together the rows that it changes, its quarantine, and the log of the replies it has used. A second
+run over the same calls finds them in that log, writes nothing, and reports what the first did.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.clock import DEFAULT_AS_OF, moment
 from ledgermill.functions.logic import all_present
-from ledgermill.operators.keyed import last_per_key
-from ledgermill.operators.merge import upsert, with_defaults
+from ledgermill.operators.keyed import lacking, last_per_key
+from ledgermill.operators.merge import upsert_changes, with_defaults
 from ledgermill.plans.sync.ledger import latest_runs
+from ledgermill.plans.sync.merging import with_actions, write_changes
+from ledgermill.session import in_parallel
 from ledgermill.sources.erp_records import CODE, INVOICE, PARTY, STOCK, Entity
 from ledgermill.sources.erp_replies import (
     read_records,
@@ -40,12 +43,12 @@ def latest_versions(valid: DataFrame, entity: Entity) -> DataFrame:
 
 
 def merge_records(stored: DataFrame, valid: DataFrame, entity: Entity, as_of: datetime) -> DataFrame:
-    """The stored table after the upsert of ``valid`` records.
+    """The rows that the upsert of ``valid`` records updates in the ``stored`` table or inserts into it.
 
     A record overwrites a stored row even if that is newer, but never a newer record that an earlier sync put
-    there. The outcome therefore doesn't depend on how the calls are divided between runs or batches. A row
-    keeps the period in which it was first stored. One that gets real values again is no longer marked anonymized,
-    so that the next sweep or erasure sees it.
+    there, and one that is stored already is skipped. The outcome therefore doesn't depend on how the calls are divided
+    between runs, batches or jobs. A row keeps the period in which it was first stored. One that gets real values
+    again is no longer marked anonymized, so that the next sweep or erasure sees it.
     """
     now = moment(as_of)
     stamps = {
@@ -58,7 +61,9 @@ def merge_records(stored: DataFrame, valid: DataFrame, entity: Entity, as_of: da
     columns = stored.columns
     order = _version_order(entity)
     offered = F.struct(*(f"incoming.{name}" for name in order))
-    return upsert(
+    if "source_call_id" in columns:
+        valid = lacking(valid, stored.where(~all_present(*entity.key)), ["source_call_id", "source_record_no"])
+    return upsert_changes(
         with_defaults(stored, source_call_id=F.expr("bigint(NULL)"), source_record_no=F.expr("int(NULL)")),
         latest_versions(valid, entity).withColumns({name: value for name, value in stamps.items() if name in columns}),
         entity.key,
@@ -69,27 +74,46 @@ def merge_records(stored: DataFrame, valid: DataFrame, entity: Entity, as_of: da
 
 
 def pending_calls(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """The entity's landed calls that no sync has used yet."""
+    """The entity's landed calls that aren't in its reply log yet, copies included."""
     calls = service_calls(warehouse.read("connector_calls"), entity.services)
     return warehouse.unseen(calls, entity.reply_log, "call_id")
 
 
 def write_sync(
-    transaction: Transaction, entity: Entity, records: DataFrame, accepted: DataFrame, as_of: datetime
-) -> dict[str, DataFrame]:
-    """Write the table merged with the ``accepted`` records, and the rejects and replies of all ``records``."""
-    merged = merge_records(transaction.warehouse.read(entity.table), accepted, entity, as_of)
-    return transaction.write_all(
-        replace={entity.table: merged},
-        append={entity.quarantine: rejected_records(records), entity.reply_log: reply_summaries(records)},
-    )
+    transaction: Transaction,
+    entity: Entity,
+    records: DataFrame,
+    accepted: DataFrame,
+    as_of: datetime,
+    running_log: str | None = None,
+) -> DataFrame:
+    """Merge the ``accepted`` records, write the rejects and replies of all ``records``, and return those replies.
+
+    What the merge did replaces the entity's action log, or is added to ``running_log``.
+    """
+    changes = merge_records(transaction.read(entity.table), accepted, entity, as_of)
+    actions = {"action_log": running_log or entity.action_log, "keep_earlier_actions": running_log is not None}
+    writes = [
+        partial(transaction.append, entity.reply_log, reply_summaries(records), "called_at"),
+        partial(transaction.append, entity.quarantine, rejected_records(records)),
+        partial(write_changes, transaction, entity.table, changes, **actions),
+    ]
+    return in_parallel(records.sparkSession, writes)[0]
+
 
+def sync_entity(warehouse: Warehouse, entity: Entity, as_of: datetime, status_table: str | None = None) -> DataFrame:
+    """Sync the entity's pending calls and return the table with the actions of the latest run that had any.
 
-def sync_entity(warehouse: Warehouse, entity: Entity, as_of: datetime) -> DataFrame:
-    """Sync the entity's pending calls and return the merged table."""
-    with warehouse.transaction() as transaction:
-        records = transaction.cache(read_records(pending_calls(warehouse, entity), entity))
-        return write_sync(transaction, entity, records, valid_records(records, entity), as_of)[entity.table]
+    A ``status_table`` gets the outcome of the latest run of each tenant and service.
+    """
+    calls = pending_calls(warehouse, entity)
+    if not warehouse.is_idle(calls, entity.reply_log):
+        with warehouse.transaction() as transaction:
+            records = transaction.cache(read_records(calls, entity))
+            write_sync(transaction, entity, records, valid_records(records, entity), as_of)
+            if status_table:
+                transaction.replace(status_table, latest_runs(transaction.read(entity.reply_log)))
+    return with_actions(warehouse, entity.table, entity.action_log)
 
 
 def _sync_report(merged: DataFrame, entity: Entity) -> DataFrame:
@@ -127,11 +151,6 @@ def master_data_sync(
     A failed reply or a bad record costs only its own rows. ``code_table_status`` tells for each tenant and
     code table whether its latest run succeeded.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    with warehouse.transaction() as transaction:
-        records = transaction.cache(read_records(pending_calls(warehouse, CODE), CODE))
-        written = write_sync(transaction, CODE, records, valid_records(records, CODE), as_of)
-        transaction.replace("code_table_status", latest_runs(transaction.read(CODE.reply_log)))
-    return written[CODE.table].select(
+    return sync_entity(Warehouse(spark, data_dir, warehouse_dir), CODE, as_of, "code_table_status").select(
         "code_id", "tenant_id", "firm_no", "code_table", "erp_key", "code", "title", "is_active", "merge_action"
     )

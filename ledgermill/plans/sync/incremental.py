@@ -15,9 +15,12 @@ from ledgermill.sources.schemas import FIRM
 from ledgermill.sources.warehouse import Warehouse
 
 MARKS = "party_sync_marks"
-# Marks are kept per firm, so here a record without one is rejected.
+# Marks are kept per firm, so here a record without one is rejected. The logs are this job's own, since the full sync
+# must still get the records that it skips.
 FIRM_PARTY = replace(
-    PARTY, fields=tuple(replace(field, required=True) if field.column == "firm_no" else field for field in PARTY.fields)
+    PARTY,
+    fields=tuple(replace(field, required=True) if field.column == "firm_no" else field for field in PARTY.fields),
+    log_prefix="incremental_",
 )
 
 
@@ -53,9 +56,12 @@ def incremental_party_sync(
     Cards and marks are committed together, so a mark never passes a card that wasn't written.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    calls = pending_calls(warehouse, FIRM_PARTY)
+    if warehouse.is_idle(calls, FIRM_PARTY.reply_log):
+        return warehouse.read(MARKS)
     with warehouse.transaction() as transaction:
-        records = transaction.cache(read_records(pending_calls(warehouse, PARTY), FIRM_PARTY))
+        records = transaction.cache(read_records(calls, FIRM_PARTY))
         selected = select_changed(valid_records(records, PARTY), current_marks(warehouse))
-        write_sync(transaction, PARTY, records, selected.where("is_taken").drop("old_mark", "is_taken"), as_of)
+        write_sync(transaction, FIRM_PARTY, records, selected.where("is_taken").drop("old_mark", "is_taken"), as_of)
         transaction.upsert(MARKS, advance_marks(selected), FIRM)
     return warehouse.read(MARKS)

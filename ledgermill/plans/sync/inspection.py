@@ -10,7 +10,14 @@ from ledgermill.operators.keyed import last_per_key, stack
 from ledgermill.session import checkpoint, in_parallel
 from ledgermill.sources.constants import constant_table
 from ledgermill.sources.erp_records import CODE, MODULES, SMALL_WHOLE, Entity, typed_sql
-from ledgermill.sources.erp_replies import open_envelopes, read_records, rejected_records, service_calls, valid_records
+from ledgermill.sources.erp_replies import (
+    open_envelopes,
+    read_records,
+    rejected_records,
+    reply_outcomes,
+    service_calls,
+    valid_records,
+)
 from ledgermill.sources.logs import CALL_ORDER
 from ledgermill.sources.warehouse import Warehouse, read_table
 
@@ -28,7 +35,7 @@ def _services(*entities: Entity) -> list[str]:
 def erp_reply_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per landed list reply: its code and message, whether it is good, and its number of records."""
     calls = service_calls(read_table(spark, data_dir, "connector_calls"), _services(*MODULES.values(), CODE))
-    return open_envelopes(calls).select(
+    return reply_outcomes(calls).select(
         "call_id", "tenant_id", "service_name", "reply_code", "reply_message", "is_good", "record_count"
     )
 
@@ -63,7 +70,7 @@ def count_fields(calls: DataFrame) -> DataFrame:
     null ``field_name`` counts all the service's records.
     """
     shapes = (
-        open_envelopes(calls, "map<string,string>")
+        open_envelopes(calls.distinct(), "map<string,string>")
         .selectExpr("service_name", "tenant_id", "explode(data) AS entry")
         .groupBy(
             "service_name",

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.operators.keyed import having, lookup
+from ledgermill.operators.keyed import having, lookup, stack
 from ledgermill.session import checkpoint
-from ledgermill.sources.erp_replies import listed_table, open_envelopes, run_pages
+from ledgermill.sources.erp_replies import listed_table, reply_outcomes, run_pages
 from ledgermill.sources.warehouse import Transaction, Warehouse, read_table
 
 RUN = ("tenant_id", "run_id", "service_name")
 LEDGER = "sync_ledger"
+LEDGER_KEY = ("tenant_id", "table_name")
 LEDGER_REPLIES = "sync_ledger_replies"
 MAX_RECORDS_PER_RUN = 5000
 
@@ -56,32 +57,58 @@ def latest_runs(replies: DataFrame) -> DataFrame:
     )
 
 
+def _advance_ledger(ledger: DataFrame, logged: DataFrame, added: DataFrame) -> DataFrame:
+    """The ledger rows that the ``added`` replies change. Of the ``logged`` ones only their own runs' are needed."""
+    first_run = added.agg(F.min("run_id")).first()[0]
+    earlier = having(logged.where(F.col("run_id") >= first_run), added, RUN)
+    touched = latest_runs(stack([earlier, added]))
+    stored = having(ledger, added.withColumn("table_name", listed_table()), LEDGER_KEY)
+    counted_twice = earlier.groupBy("tenant_id", listed_table().alias("table_name")).agg(
+        F.expr("-count(DISTINCT run_id) AS runs")
+    )
+    latest = F.max_by(F.struct(*ledger.drop(*LEDGER_KEY, "runs").columns), F.struct("last_sync_at", "run_id", "is_new"))
+    return (
+        stack([touched.withColumn("is_new", F.lit(True)), stored, counted_twice])
+        .groupBy(*LEDGER_KEY)
+        .agg(F.sum("runs").alias("runs"), latest.alias("latest"))
+        .select(*LEDGER_KEY, "runs", "latest.*")
+    )
+
+
 def update_ledger(transaction: Transaction, replies: DataFrame) -> None:
     """Log ``replies`` that the ledger hasn't seen, and upsert the rows of the tenants and tables they touch.
 
-    The rows are derived from all logged replies, so a late page completes its run and an older run never
-    replaces a newer one.
+    A late page completes its run, and an older run never replaces a newer one.
     """
+    warehouse = transaction.warehouse
     entries = replies.where("run_id IS NOT NULL").select(
         "call_id", *RUN, "page_offset", "called_at", "is_good", "reply_message", "record_count"
     )
-    added = transaction.append(LEDGER_REPLIES, entries)
-    touched = having(transaction.read(LEDGER_REPLIES), added, ["tenant_id", "service_name"])
-    transaction.upsert(LEDGER, latest_runs(touched), ["tenant_id", "table_name"])
+    added = transaction.append(LEDGER_REPLIES, entries, "called_at")
+    if warehouse.has(LEDGER):
+        changed = _advance_ledger(warehouse.read(LEDGER), warehouse.read(LEDGER_REPLIES), added)
+    else:
+        changed = latest_runs(added)
+    transaction.upsert(LEDGER, changed, LEDGER_KEY)
 
 
 def sync_ledger_update(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bring the sync ledger up to date with the landed list calls, and return it."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    calls = warehouse.unseen(run_pages(warehouse.read("connector_calls")), LEDGER_REPLIES, "call_id")
+    calls = run_pages(warehouse.read("connector_calls"))
+    if warehouse.has(LEDGER_REPLIES):
+        first_pending = warehouse.unseen(calls, LEDGER_REPLIES, "call_id").agg(F.min("call_id")).first()[0]
+        if first_pending is None:
+            return warehouse.read(LEDGER)
+        calls = calls.where(F.col("call_id") >= first_pending)
     with warehouse.transaction() as transaction:
-        update_ledger(transaction, open_envelopes(calls))
+        update_ledger(transaction, warehouse.unseen(reply_outcomes(calls), LEDGER_REPLIES, "call_id"))
     return warehouse.read(LEDGER)
 
 
 def sync_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ERP table and day: sync runs, the share without a failed page, records and mean duration."""
-    runs = summarize_runs(open_envelopes(run_pages(read_table(spark, data_dir, "connector_calls"))))
+    runs = summarize_runs(reply_outcomes(run_pages(read_table(spark, data_dir, "connector_calls"))))
     return runs.groupBy(listed_table().alias("table_name"), F.expr("date(started_at) AS run_date")).agg(
         F.count("*").alias("runs"),
         F.expr("count_if(failed_pages = 0) AS successful_runs"),
@@ -132,8 +159,8 @@ def check_pages(replies: DataFrame, record_cap: int = MAX_RECORDS_PER_RUN) -> Da
 def page_completeness(spark: SparkSession, data_dir: str, record_cap: int = MAX_RECORDS_PER_RUN) -> DataFrame:
     """Check multi-page listings for missing pages, overlaps and pages past the record cap."""
     calls = read_table(spark, data_dir, "connector_calls").where("page_offset >= 0 AND page_limit > 0")
-    replies = open_envelopes(run_pages(calls)).selectExpr(
-        *RUN, "page_offset", "page_limit", "is_good", "record_count", "data._key AS record_keys"
+    replies = reply_outcomes(run_pages(calls), "data._key AS record_keys").select(
+        *RUN, "page_offset", "page_limit", "is_good", "record_count", "record_keys"
     )
     parsed, _ = checkpoint(replies)
     return check_pages(parsed, record_cap)

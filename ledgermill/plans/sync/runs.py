@@ -54,7 +54,7 @@ def run_errors(replies: DataFrame, rejects: Sequence[DataFrame]) -> DataFrame:
 
 def _as_failed(calls: DataFrame, message: str) -> DataFrame:
     """The calls in the shape of the reply log, as if each had got an error with ``message``."""
-    return calls.drop("reply_body").withColumns(
+    return calls.drop("reply_body").distinct().withColumns(
         {"is_good": F.lit(False), "reply_message": F.lit(message)}
         | dict.fromkeys(["record_count", "rejected_count"], F.lit(0))
     )

@@ -5,6 +5,7 @@ Both are committed together, so a repeated run finds nothing left to do.
 """
 
 import json
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from ledgermill.sources.warehouse import Warehouse
 
 REGISTRATIONS = "tenant_registration_outcomes"
 UPDATES = "tenant_update_outcomes"
+OFFBOARDING_REPORT = "tenant_offboarding_report"
 
 PROFILE_COLUMNS = ("company_name", "phone", "tax_number")
 COMPANY_NAME_LENGTHS = (2, 100)
@@ -156,16 +158,7 @@ def tenant_updates(
     return profiles.join(counts, "tenant_id", "left").fillna(0)
 
 
-def tenant_offboarding(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Delete tenants with their cards and invoices, in one commit; each tenant's rows per table before and after."""
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    before = {table: warehouse.read(table) for table in ("tenants", *OWNED_TABLES)}
-    requests = warehouse.read("api_requests").where("command = 'delete_tenant'")
-    with warehouse.transaction() as transaction:
-        leaving = transaction.cache(having(before["tenants"].select("tenant_id"), requests, ["tenant_id"]))
-        after = transaction.write_all(
-            replace={table: lacking(rows, leaving, ["tenant_id"]) for table, rows in before.items()}
-        )
+def _count_rows(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
     seen = stack(
         rows.select(F.lit(table).alias("source_table"), "tenant_id", F.lit(tables is after).alias("is_after"))
         for tables in (before, after)
@@ -174,3 +167,22 @@ def tenant_offboarding(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return seen.groupBy("source_table", "tenant_id").agg(
         F.expr("count_if(NOT is_after) AS rows_before"), F.expr("count_if(is_after) AS rows_after")
     )
+
+
+def tenant_offboarding(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Delete tenants with their cards and invoices, in one commit; each tenant's rows per table before and after.
+
+    A run that finds nobody left to delete writes nothing and repeats the last report.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    before = {table: warehouse.read(table) for table in ("tenants", *OWNED_TABLES)}
+    requests = warehouse.read("api_requests").where("command = 'delete_tenant'")
+    leaving = having(before["tenants"].select("tenant_id"), requests, ["tenant_id"])
+    if not warehouse.is_idle(leaving, OFFBOARDING_REPORT):
+        with warehouse.transaction() as transaction:
+            leaving = transaction.cache(leaving)
+            after = transaction.write_all(
+                replace={table: lacking(rows, leaving, ["tenant_id"]) for table, rows in before.items()}
+            )
+            transaction.replace(OFFBOARDING_REPORT, _count_rows(before, after))
+    return warehouse.read(OFFBOARDING_REPORT)

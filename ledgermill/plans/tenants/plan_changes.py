@@ -114,8 +114,11 @@ def decide_extensions(requests: DataFrame, tenants: DataFrame, as_of: datetime)
     Only a tenant's first few requests can be granted, so only those are listed per tenant.
     """
     entry = F.struct(F.struct(*REQUEST_ORDER).alias("position"), or_else("extra_days", TRIAL_DAYS).alias("days"))
+    left = f"{MAX_TRIAL_EXTENSIONS} - coalesce(trial_extended_count, 0L) AS _left"
+    numbered = top_per_group(requests, ["tenant_id"], REQUEST_ORDER, _most_extensions_left(tenants))
     earliest = (
-        top_per_group(requests, ["tenant_id"], REQUEST_ORDER, _most_extensions_left(tenants))
+        lookup(numbered, tenants.selectExpr("tenant_id", left), ["tenant_id"], "inner")
+        .where("row_no <= greatest(_left, 1)")
         .groupBy("tenant_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("_earliest"))
     )

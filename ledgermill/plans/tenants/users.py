@@ -1,19 +1,28 @@
 """Each tenant's user directory, rebuilt from the command log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.logic import all_present, first_match
-from ledgermill.operators.keyed import last_given, lookup
+from ledgermill.functions.text import turkish_lower
+from ledgermill.operators.keyed import first_per_key, last_given, lookup
 from ledgermill.operators.listing import DEFAULT_PAGE_SIZE, paginate
+from ledgermill.operators.merge import update_where
 from ledgermill.sources.logs import REQUEST_ORDER, commands
 from ledgermill.sources.schemas import SUBJECT
-from ledgermill.sources.warehouse import Warehouse, read_table
+from ledgermill.sources.warehouse import Tables, Warehouse
 from ledgermill.vocabulary import USER_ROLES
 
 USER_COMMANDS = ("create_user", "update_user", "delete_user")
 USERS = "users"
 OUTCOMES = "user_command_outcomes"
+ERASURES = "user_erasures"
+# A user's personal columns and what takes their place.
+USER_MASKS = {"email": "anonymized@example.com", "full_name": "anonymized"}
+ERASURE_COLUMNS = ("is_anonymized", "anonymized_at", "anonymized_by")
+DEFAULT_USER_TERMS = ("İLV", "IRZ", "@EKİP.", "%")
 
 
 def check_user_commands(api_requests: DataFrame) -> DataFrame:
@@ -76,20 +85,66 @@ def fold_users(decided: DataFrame) -> DataFrame:
     )
 
 
+def replay_users(api_requests: DataFrame) -> DataFrame:
+    """The users that the commands leave, deleted ones included, before any erasure."""
+    return fold_users(decide_user_commands(check_user_commands(api_requests)))
+
+
+def mask_users(users: DataFrame, erasures: DataFrame) -> DataFrame:
+    """Mask the users that ``erasures`` cover, and note when and by whom the first of them did so."""
+    order = [*REQUEST_ORDER, F.col("source_log") != "api_requests"]
+    first = first_per_key(erasures, SUBJECT, order).selectExpr(*SUBJECT, "anonymized_at", "user_id AS anonymized_by")
+    marked = users.join(first, list(SUBJECT), "left").withColumn("is_anonymized", F.isnotnull("anonymized_at"))
+    return update_where(marked, F.col("is_anonymized"), USER_MASKS).select(*users.columns, *ERASURE_COLUMNS)
+
+
+def _honour_erasures(tables: Tables, users: DataFrame) -> DataFrame:
+    return mask_users(users, tables.read(ERASURES)) if tables.has(ERASURES) else users
+
+
+def current_users(tables: Tables) -> DataFrame:
+    """The users that the commands leave, deleted ones included, with those that have been erased masked."""
+    return _honour_erasures(tables, replay_users(tables.read("api_requests"))).drop(*ERASURE_COLUMNS)
+
+
 def user_directory_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replay all user commands into the ``users`` table, deleted users included.
+    """Replay all user commands into the ``users`` table, deleted users included. Erased users stay masked.
 
-    ``user_command_outcomes`` gives the reason for every command that wasn't applied.
+    ``user_command_outcomes`` gives the reason for every command that wasn't applied, without names or addresses.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     with warehouse.transaction() as transaction:
         checked = transaction.cache(check_user_commands(warehouse.read("api_requests")))
-        decided = transaction.replace(OUTCOMES, decide_user_commands(checked))
-        return transaction.replace(USERS, fold_users(decided))
+        decided = transaction.cache(decide_user_commands(checked))
+        tables = {OUTCOMES: decided.drop(*USER_MASKS), USERS: _honour_erasures(warehouse, fold_users(decided))}
+        return transaction.write_all(replace=tables)[USERS].drop(*ERASURE_COLUMNS)
 
 
 def list_tenant_users(spark: SparkSession, data_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """All pages of every tenant's users that aren't deleted, oldest first, with the unpaged total."""
-    users = fold_users(decide_user_commands(check_user_commands(read_table(spark, data_dir, "api_requests"))))
-    current = users.where("deleted_at IS NULL").drop("deleted_at", "deleted_by")
+    current = current_users(Tables(spark, data_dir)).where("deleted_at IS NULL").drop("deleted_at", "deleted_by")
     return paginate(current, ["tenant_id"], ["created_at", "subject_id"], page_size)
+
+
+def search_tenant_users(
+    spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFAULT_USER_TERMS, page_size: int = 10
+) -> DataFrame:
+    """Search every tenant's users by name or address for each of ``terms``; all pages of hits, by address.
+
+    Terms are literal, case is ignored by Turkish rules, and deleted users aren't found.
+    """
+
+    def is_found(term: Column) -> Column:
+        return F.contains("_name", turkish_lower(term)) | F.contains("_email", turkish_lower(term))
+
+    shown = ["email", "full_name", "user_role", "is_active"]
+    wanted = F.array_distinct(F.lit(list(terms)).cast("array<string>"))
+    hits = (
+        current_users(Tables(spark, data_dir))
+        .where("deleted_at IS NULL")
+        .withColumns({"_name": turkish_lower("full_name"), "_email": turkish_lower("email")})
+        .select(F.explode(F.filter(wanted, is_found)).alias("search_term"), *SUBJECT, *shown)
+    )
+    pages = paginate(hits, ["search_term", "tenant_id"], ["email", "subject_id"], page_size)
+    page_no = f"page_offset DIV {page_size} + 1 AS page_no"
+    return pages.selectExpr("search_term", *SUBJECT, page_no, "row_no", "total", *shown)

@@ -31,17 +31,19 @@ def listeners(tenants: DataFrame) -> DataFrame:
     return active.selectExpr("* EXCEPT (event_names)", "explode_outer(array_distinct(event_names)) AS event_name")
 
 
+def field_faults() -> dict[str, Column]:
+    """What can be wrong with the retry count and the event names of a command, where it gives them."""
+    unknown_names = F.array_except("event_names", F.lit(list(BUSINESS_EVENTS)))
+    return {
+        "bad_retry_count": ~F.col("retry_count").between(0, MAX_RETRIES),
+        "bad_event_names": (F.array_size("event_names") == 0) | (F.array_size(unknown_names) > 0),
+    }
+
+
 def decide_patches(patches: DataFrame, tenants: DataFrame) -> DataFrame:
     """Add ``outcome``: why the patch is refused as a whole, unmatched (not this tenant's webhook) or applied."""
-    unknown_names = F.array_except("event_names", F.lit(list(BUSINESS_EVENTS)))
     outcome = first_match(
-        {
-            "empty_patch": all_missing(*PATCHABLE),
-            "bad_retry_count": ~F.col("retry_count").between(0, MAX_RETRIES),
-            "bad_event_names": (F.array_size("event_names") == 0) | (F.array_size(unknown_names) > 0),
-            "unmatched": ~F.col("_exists"),
-        },
-        "applied",
+        {"empty_patch": all_missing(*PATCHABLE), **field_faults(), "unmatched": ~F.col("_exists")}, "applied"
     )
     flagged = flag_matches(patches, subscriptions(tenants), WEBHOOK, "_exists")
     return flagged.withColumn("outcome", outcome).drop("_exists")

@@ -63,12 +63,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Entity:
-    """A kind of ERP record: the services that list it, its fields, and the table and key it is stored under."""
+    """A kind of ERP record: the services that list it, its fields, and the table and key it is stored under.
+
+    Jobs that take different records from the same calls keep their logs apart by a ``log_prefix``.
+    """
 
     table: str
     services: tuple[str, ...]
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ("tenant_id", "firm_no", "erp_key")
+    log_prefix: str = ""
 
     @property
     def columns(self) -> list[str]:
@@ -78,12 +82,17 @@ class Entity:
     @property
     def reply_log(self) -> str:
         """The table of the replies that have been synced, failed ones included."""
-        return f"{self.table}_replies"
+        return f"{self.log_prefix}{self.table}_replies"
 
     @property
     def quarantine(self) -> str:
         """The table of rejected records."""
-        return f"{self.table}_rejects"
+        return f"{self.log_prefix}{self.table}_rejects"
+
+    @property
+    def action_log(self) -> str:
+        """The table of the ids that the latest sync updated or inserted."""
+        return f"{self.log_prefix}{self.table}_actions"
 
 
 _SYSTEM_FIELDS = (

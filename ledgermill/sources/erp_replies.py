@@ -13,15 +13,14 @@ SUCCESS_CODE = "200"
 
 
 def service_calls(connector_calls: DataFrame, services: Sequence[str]) -> DataFrame:
-    """The distinct calls of some services, with their replies."""
-    wanted = connector_calls.where(F.col("service_name").isin(*services))
-    return wanted.select(*CALL_COLUMNS, "reply_body").distinct()
+    """The calls of some services with their replies, copies included."""
+    return connector_calls.where(F.col("service_name").isin(*services)).select(*CALL_COLUMNS, "reply_body")
 
 
 def run_pages(connector_calls: DataFrame) -> DataFrame:
-    """The distinct calls of any list service that belong to a sync run, with their replies."""
+    """The calls of any list service that belong to a sync run with their replies, copies included."""
     wanted = connector_calls.where(F.col("service_name").endswith(LIST_SUFFIX)).where("run_id IS NOT NULL")
-    return wanted.select(*CALL_COLUMNS, "reply_body").distinct()
+    return wanted.select(*CALL_COLUMNS, "reply_body")
 
 
 def listed_table() -> Column:
@@ -47,8 +46,16 @@ def open_envelopes(calls: DataFrame, entry_type: str = "struct<_key: string>") -
     )
 
 
+def reply_outcomes(calls: DataFrame, *from_data: str) -> DataFrame:
+    """The distinct calls' opened envelopes without their data, but for the SQL expressions ``from_data``.
+
+    Copies are dropped after parsing, so that no reply is shuffled.
+    """
+    return open_envelopes(calls).selectExpr("* EXCEPT (data)", *from_data).distinct()
+
+
 def read_records(calls: DataFrame, entity: Entity) -> DataFrame:
-    """One checked row per record, and one with a null ``record_no`` for each reply without records.
+    """One checked row per record of the distinct calls, and one with a null ``record_no`` for a reply without any.
 
     A row has its reply's columns, the ``record`` as received, the typed columns, and ``faults``: the
     comma-separated "<field>:<reason>" pairs, empty for a valid record.
@@ -56,7 +63,7 @@ def read_records(calls: DataFrame, entity: Entity) -> DataFrame:
     entry_type = f"struct<{', '.join(f'{field.name}: string' for field in entity.fields)}>"
     faults = ", ".join(field.fault_sql("record") for field in entity.fields)
     return (
-        open_envelopes(calls, entry_type)
+        open_envelopes(calls.distinct(), entry_type)
         .withColumn("code_table", listed_table())
         .selectExpr("* EXCEPT (data)", "posexplode_outer(data) AS (_place, record)")
         .selectExpr(

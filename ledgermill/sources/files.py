@@ -77,16 +77,28 @@ def write_text_files(rows: DataFrame, path: str, format_name: str, partition_by:
     writer.options(**form.options, maxRecordsPerFile=MAX_ROWS_PER_FILE).save(path)
 
 
-def read_text_files(
-    spark: SparkSession, path: str, format_name: str, schema: StructType, **options: str
-) -> DataFrame:
-    """Read what :func:`write_text_files` wrote from rows of ``schema``."""
-    form = FORMATS[require_known("format", format_name, FORMATS)]
-    stored, columns = StructType(), []
+def stored_schema(schema: StructType, format_name: str) -> StructType:
+    """The columns of ``schema`` as they stand in the files."""
+    form, stored = FORMATS[require_known("format", format_name, FORMATS)], StructType()
+    for column in schema:
+        stored.add(column.name, StringType() if _conversions(column.name, column.dataType, form) else column.dataType)
+    return stored
+
+
+def decode(stored: DataFrame, format_name: str, schema: StructType) -> DataFrame:
+    """Turn columns as they stand in the files back into those of ``schema``."""
+    columns = []
     for column in schema:
         name = _quoted(column.name)
-        conversions = _conversions(name, column.dataType, form)
-        stored.add(column.name, StringType() if conversions else column.dataType)
+        conversions = _conversions(name, column.dataType, FORMATS[format_name])
         columns.append(f"{conversions[1]} AS {name}" if conversions else name)
-    reader = spark.read.format(format_name).schema(stored).options(**form.options, mode="FAILFAST")
-    return reader.options(**options).load(path).selectExpr(*columns)
+    return stored.selectExpr(*columns)
+
+
+def read_text_files(
+    spark: SparkSession, paths: str | list[str], format_name: str, schema: StructType, **options: str
+) -> DataFrame:
+    """Read what :func:`write_text_files` wrote from rows of ``schema``."""
+    reader = spark.read.schema(stored_schema(schema, format_name)).format(format_name)
+    stored = reader.options(**FORMATS[format_name].options, mode="FAILFAST").options(**options).load(paths)
+    return decode(stored, format_name, schema)

@@ -22,11 +22,12 @@ class Part:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns as DDL, its parts from oldest to newest, and the key of its upserts."""
+    """A table's columns as DDL, its parts from oldest to newest, the key of its upserts and a log's event time."""
 
     schema: str
     parts: list[Part]
     key: list[str] = field(default_factory=list)
+    time_column: str | None = None
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Manifest:
     def from_json(cls, text: str) -> "Manifest":
         saved = json.loads(text)
         tables = {
-            name: Table(table["schema"], [Part(**part) for part in table["parts"]], table["key"])
+            name: Table(**table | {"parts": [Part(**part) for part in table["parts"]]})
             for name, table in saved.pop("tables").items()
         }
         return cls(tables=tables, **saved)

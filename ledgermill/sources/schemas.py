@@ -13,6 +13,11 @@ _SYNC_COLUMNS = """
 _WEBHOOK = """
     struct<webhook_id: string, url: string, event_names: array<string>, is_active: boolean, retry_count: int>
 """
+_PRIVACY_ARGUMENTS = """
+    struct<
+        export_format: string, include_audit: boolean, date_from: timestamp_ntz, date_to: timestamp_ntz,
+        confirmed: boolean, table_names: array<string>, risk_level: string>
+"""
 
 SCHEMAS = {
     "tenants": f"""
@@ -76,9 +81,7 @@ SCHEMAS = {
         consent_args struct<
             purpose: string, legal_basis: string, data_categories: array<string>, consent_text: string,
             retention_period: string, expires_at: timestamp_ntz>,
-        privacy_args struct<
-            export_format: string, include_audit: boolean, date_from: timestamp_ntz, date_to: timestamp_ntz,
-            confirmed: boolean, table_names: array<string>, risk_level: string>,
+        privacy_args {_PRIVACY_ARGUMENTS},
         tenant_args struct<
             company_name: string, subdomain: string, email: string, phone: string, tax_number: string,
             plan_name: string, extra_days: int>,
@@ -95,6 +98,19 @@ SCHEMAS = {
         called_at timestamp_ntz, attempt_no int, status_code int, duration_ms int, run_id bigint,
         firm_no int, page_offset int, page_limit int, webhook_id string, event_id bigint, reply_body string
     """,
+    "admin_requests": f"""
+        request_id bigint, received_at timestamp_ntz, tenant_id string, user_id string, permissions array<string>,
+        command string, subject_id string, webhook_args {_WEBHOOK}, privacy_args {_PRIVACY_ARGUMENTS}
+    """,
+    "postal_addresses": """
+        address_id bigint, tenant_id string, owner_kind string, firm_no int, party_key bigint, street string,
+        building_no string, district string, city string, postal_code string, country_code string
+    """,
+    "unit_codes": "mapping_id bigint, tenant_id string, firm_no int, unit_key bigint, unit_code string",
+    "journal_entries": """
+        entry_id bigint, tenant_id string, firm_no int, period_no int, voucher_key bigint, entry_no string,
+        entry_date date, is_opening boolean, account_key bigint, debit decimal(18,4), credit decimal(18,4)
+    """,
 }
 
 

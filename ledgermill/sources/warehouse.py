@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -17,9 +18,11 @@ from pyspark.sql.types import StructType
 
 from ledgermill.functions.clock import moment
 from ledgermill.operators.keyed import lacking, lookup, stack
+from ledgermill.operators.ordered import with_new_ids
 from ledgermill.session import in_parallel, new_folder, observe, prepare
+from ledgermill.sources.constants import constant_table
 from ledgermill.sources.manifest import CommitConflict, Folder, Manifest, Part, Table, load_manifest, save_manifest
-from ledgermill.sources.schemas import SCHEMAS
+from ledgermill.sources.schemas import SCHEMAS, id_column
 
 # An upsert writes only its own rows until this many have piled up; the next one rewrites the table.
 MAX_PENDING_UPSERTS = 16
@@ -53,19 +56,26 @@ class Tables:
             raise KeyError(f"No table named {name!r} is declared or written.")
         return self.assemble(table)
 
+    def read_optional(self, name: str) -> DataFrame:
+        """The current rows of a declared table that the service may not land at all; then there are none."""
+        if name in self.manifest.tables or Folder(self.spark, self.manifest.landing).has(f"{name}.parquet"):
+            return self.read(name)
+        return constant_table(self.spark, [], SCHEMAS[name])
+
     def assemble(self, table: Table) -> DataFrame:
-        """The rows of a table's parts, less those whose key a later upsert has taken."""
+        """The rows of a table's parts, less those whose key a later upsert has taken or removed."""
         base = next((place for place, part in enumerate(table.parts) if part.is_upsert), None)
         if base is None:
             return self._scan(table, table.parts)
+        flagged = replace(table, schema=f"{table.schema}, _removed boolean")
         later = [
-            (part, self._scan(table, [part]).withColumn("_part", F.lit(place)))
+            (part, self._scan(flagged, [part]).withColumn("_part", F.lit(place)))
             for place, part in enumerate(table.parts[base:], start=1)
         ]
         upserts = stack(rows for part, rows in later if part.is_upsert)
         newest = upserts.groupBy(*table.key).agg(F.max("_part").alias("_newest"))
         oldest = self._scan(table, table.parts[:base]).withColumn("_part", F.lit(0))
-        versions = lookup(stack([oldest, *(rows for _, rows in later)]), newest, table.key)
+        versions = lookup(stack([oldest, *(rows.where("_removed IS NULL") for _, rows in later)]), newest, table.key)
         return versions.where("_newest IS NULL OR _part >= _newest").select(oldest.drop("_part").columns)
 
     def read_since(self, name: str, time_column: str, start: datetime) -> DataFrame:
@@ -74,12 +84,16 @@ class Tables:
         parts = [part for part in table.parts if part.newest is None or part.newest >= start.isoformat()]
         return self._scan(table, parts or table.parts[-1:]).where(F.col(time_column) >= moment(start))
 
-    def unseen(self, rows: DataFrame, log: str, id_column: str) -> DataFrame:
+    def unseen(self, rows: DataFrame, log: str, *id_columns: str) -> DataFrame:
         """The rows whose id isn't in the table ``log`` yet: what is left to do for a repeated job."""
         if not self.has(log):
             return rows
         logged = self.read(log)
-        return lacking(rows, logged, [id_column]) if id_column in logged.columns else rows
+        return lacking(rows, logged, id_columns) if set(id_columns) <= set(logged.columns) else rows
+
+    def is_idle(self, pending: DataFrame, log: str) -> bool:
+        """Whether the job that keeps the table ``log`` has run before and has nothing ``pending``."""
+        return self.has(log) and pending.isEmpty()
 
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*(part.path for part in parts))
@@ -169,33 +183,41 @@ class Transaction:
 
     def compact(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by the same rows in a better layout, keeping the note of how recent they are."""
-        times = [part.newest for part in self._describe(name).parts]
+        stored = self._describe(name)
+        times = [part.newest for part in stored.parts]
         newest = None if None in times else max(times)
         part, written = self._write(name, rows)
-        self.tables[name] = Table(written.schema.toDDL(), [Part(part.path, newest=newest)])
+        self.tables[name] = Table(written.schema.toDDL(), [Part(part.path, newest=newest)], [], stored.time_column)
         return written
 
     def append(self, name: str, rows: DataFrame, time_column: str | None = None) -> DataFrame:
         """Add ``rows`` to the table; a column that only one side has is null on the other.
 
-        Naming a ``time_column`` lets :meth:`Tables.read_since` skip these rows once they are old.
+        Rows for a declared table that come without its id column get new ids. Naming a ``time_column`` lets
+        :meth:`Tables.read_since` skip these rows once they are old.
         """
+        if name in SCHEMAS and id_column(name) not in rows.columns:
+            rows = with_new_ids(rows, self.read(name), id_column(name))
         part, written = self._write(name, rows, time_column)
-        self._extend(name, part, written)
+        self._extend(name, part, written, time_column=time_column)
         return written
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Put ``rows`` in place of all stored rows that share their ``key``. A null key replaces nothing."""
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removing: DataFrame | None = None) -> DataFrame:
+        """Put ``rows`` in place of all stored rows that share their ``key`` or that of a row of ``removing``.
+
+        A null key replaces nothing.
+        """
         stored = self._describe(name)
         if stored is None:
             return self.replace(name, rows)
-        part, written = self._write(name, rows)
+        removals = (rows.limit(0) if removing is None else removing).select(*key, F.lit(True).alias("_removed"))
+        part, changes = self._write(name, stack([rows, removals]))
+        written = changes.where("_removed IS NULL").drop("_removed")
         pending = sum(earlier.is_upsert for earlier in stored.parts)
         if pending < MAX_PENDING_UPSERTS and stored.key in ([], list(key)):
             self._extend(name, Part(part.path, is_upsert=True), written, key)
         else:
-            current = self.read(name)
-            self.replace(name, stack([lacking(current, written, key), written]))
+            self.replace(name, stack([lacking(self.read(name), changes, key), written]))
         return written
 
     def write_all(
@@ -236,13 +258,16 @@ class Transaction:
         newest = (results()["newest"] or datetime.min).isoformat() if time_column else None
         return Part(path, newest=newest), self.warehouse.spark.read.schema(rows.schema).parquet(path)
 
-    def _extend(self, name: str, part: Part, written: DataFrame, key: Sequence[str] = ()) -> None:
+    def _extend(
+        self, name: str, part: Part, written: DataFrame, key: Sequence[str] = (), time_column: str | None = None
+    ) -> None:
         stored = self._describe(name)
         if stored is None:
-            self.tables[name] = Table(written.schema.toDDL(), [part])
+            self.tables[name] = Table(written.schema.toDDL(), [part], [], time_column)
             return
         schema = StructType.fromDDL(stored.schema)
         for column in written.schema:
             if column.name not in schema.names:
                 schema.add(column)
-        self.tables[name] = Table(schema.toDDL(), [*stored.parts, part], list(key) or stored.key)
+        parts = [*stored.parts, part]
+        self.tables[name] = Table(schema.toDDL(), parts, list(key) or stored.key, time_column or stored.time_column)

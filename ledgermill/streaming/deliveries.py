@@ -34,19 +34,30 @@ def not_yet_reported(messages: DataFrame) -> DataFrame:
     )
 
 
-def add_reports(statuses: DataFrame, reports: DataFrame, how: str) -> DataFrame:
-    """Fold reports into the status rows; with ``how`` "inner", only the rows that get one are returned.
+def tallies_of_reports(reports: DataFrame) -> DataFrame:
+    """What each readable report adds to its provider id: itself as the ``latest``, one more, and any ``arrival``."""
+    return readable_reports(reports).select(
+        *PROVIDER_KEY,
+        F.struct(*EVENT_ORDER, "status").alias("latest"),
+        F.lit(1).alias("added"),
+        F.when(F.col("status") == DELIVERED, F.col("occurred_at")).alias("arrival"),
+    )
+
+
+def tallies_of_statuses(statuses: DataFrame) -> DataFrame:
+    """The same for all the reports that the entries of each provider id have taken so far."""
+    latest = "struct(status_at AS occurred_at, status_event_id AS event_id, delivery_status AS status) AS latest"
+    reported = statuses.where("reports > 0")
+    return reported.selectExpr(*PROVIDER_KEY, latest, "reports AS added", "delivered_at AS arrival").distinct()
+
+
+def add_reports(statuses: DataFrame, tallies: DataFrame, how: str) -> DataFrame:
+    """Fold tallies of reports into the status rows; with ``how`` "inner", only the rows that get one are returned.
 
     ``is_news`` marks the entries that are called delivered for the first time.
     """
-    per_provider_id = (
-        readable_reports(reports)
-        .groupBy(*PROVIDER_KEY)
-        .agg(
-            F.max(F.struct(*EVENT_ORDER, "status")).alias("latest"),
-            F.count("*").alias("added"),
-            F.min(F.when(F.col("status") == DELIVERED, F.col("occurred_at"))).alias("arrival"),
-        )
+    per_provider_id = tallies.groupBy(*PROVIDER_KEY).agg(
+        F.max("latest").alias("latest"), F.sum("added").alias("added"), F.min("arrival").alias("arrival")
     )
     # Inside a struct nulls sort first, so any report is later than none.
     is_later = F.expr("(latest.occurred_at, latest.event_id) > (status_at, status_event_id)")
@@ -79,17 +90,22 @@ def delivered_events(statuses: DataFrame) -> DataFrame:
     )
 
 
-def _apply_reports(transaction: Transaction, batch: DataFrame) -> None:
-    """Tracked entries take the batch's reports. Newly sent ones take all reports, since theirs may have come first."""
+def _apply_reports(transaction: Transaction, events: DataFrame, messages: DataFrame) -> None:
+    """Tracked entries take the batch's reports. Newly sent ones also take those that came before them.
+
+    Such reports were either set aside as unmatched, or taken by a tracked entry with the same provider id.
+    """
     warehouse = transaction.warehouse
-    fresh = first_arrivals(warehouse, delivery_events(batch).distinct(), "topic_events", REPORTS)
+    fresh = first_arrivals(warehouse, delivery_events(events).distinct(), "topic_events", REPORTS)
     added = transaction.append(REPORTS, fresh, "occurred_at")
-    new, history, changes = not_yet_reported(warehouse.read("messages")), transaction.read(REPORTS), []
+    new, history, changes = not_yet_reported(messages), tallies_of_reports(added), []
     if warehouse.has(STATUSES):
-        tracked = warehouse.read(STATUSES)
-        changes.append(add_reports(tracked, added, "inner"))
-        new = transaction.cache(lacking(new, tracked, ["message_id"]))
-        history = having(history, new, PROVIDER_KEY)
+        tracked, first_id = warehouse.read(STATUSES), messages.agg(F.min("message_id")).first()[0]
+        new = transaction.cache(lacking(new, tracked.where(F.col("message_id") >= first_id), ["message_id"]))
+        touched = transaction.cache(having(tracked, stack([new, history]), PROVIDER_KEY))
+        waiting = lacking(having(warehouse.read(SET_ASIDE), new, PROVIDER_KEY), touched, PROVIDER_KEY)
+        changes.append(add_reports(touched, history, "inner"))
+        history = stack([history, tallies_of_reports(waiting), tallies_of_statuses(touched)])
     changed = transaction.upsert(STATUSES, stack([*changes, add_reports(new, history, "left")]), RECIPIENT)
     outputs = {ANNOUNCEMENTS: delivered_events(changed), SET_ASIDE: unusable_reports(added, changed)}
     transaction.write_all(append=outputs)
@@ -100,5 +116,5 @@ def delivery_status_stream(
 ) -> DataFrame:
     """Keep the delivery state of every sent message current from late and repeated gateway reports."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    run_worker(warehouse, STATUSES, "topic_events", _apply_reports, options)
+    run_worker(warehouse, STATUSES, "topic_events", _apply_reports, options, beside="messages")
     return warehouse.read(STATUSES).select(*RECIPIENT, *PROVIDER_KEY, "delivery_status", "status_at", "reports")

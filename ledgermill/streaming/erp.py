@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.clock import DEFAULT_AS_OF, day_of, plus_seconds
 from ledgermill.functions.logic import fails
-from ledgermill.operators.keyed import having, stack
+from ledgermill.operators.keyed import lacking, lookup, stack
 from ledgermill.plans.monitoring.connectors import SESSION_SECONDS
-from ledgermill.plans.sync.entities import merge_records
+from ledgermill.plans.sync.entities import write_sync
 from ledgermill.plans.sync.ledger import LEDGER_REPLIES, update_ledger
-from ledgermill.session import in_parallel
+from ledgermill.plans.sync.merging import with_actions
 from ledgermill.sources.erp_records import PARTY
-from ledgermill.sources.erp_replies import read_records, rejected_records, reply_summaries, service_calls, valid_records
+from ledgermill.sources.erp_replies import read_records, service_calls, valid_records
 from ledgermill.sources.logs import calls_of
 from ledgermill.sources.warehouse import Transaction, Warehouse
 from ledgermill.streaming.worker import StreamOptions, first_arrivals, run_worker
 
+STREAM_ACTIONS = "party_stream_actions"
 SESSIONS = "erp_sessions"
+SESSION = ("tenant_id", "started_at")
 SESSION_CALLS = "erp_session_calls"
 
 
@@ -28,22 +30,9 @@ def _merge_party_pages(as_of: datetime | None, transaction: Transaction, batch:
     warehouse = transaction.warehouse
     calls = first_arrivals(warehouse, service_calls(batch, PARTY.services), "connector_calls", PARTY.reply_log)
     records = transaction.cache(read_records(calls, PARTY))
-    valid = valid_records(records, PARTY)
-    touched = transaction.cache(having(warehouse.read(PARTY.table), valid, PARTY.key))
-    merged = merge_records(touched, valid, PARTY, as_of or datetime.now(UTC))
-
-    def log_replies() -> None:
-        replies = transaction.append(PARTY.reply_log, reply_summaries(records), "called_at")
-        update_ledger(transaction, warehouse.unseen(replies, LEDGER_REPLIES, "call_id"))
-
-    in_parallel(
-        warehouse.spark,
-        [
-            log_replies,
-            lambda: transaction.append(PARTY.quarantine, rejected_records(records)),
-            lambda: transaction.upsert(PARTY.table, merged, PARTY.key),
-        ],
-    )
+    valid, now = valid_records(records, PARTY), as_of or datetime.now(UTC)
+    replies = write_sync(transaction, PARTY, records, valid, now, STREAM_ACTIONS)
+    update_ledger(transaction, first_arrivals(warehouse, replies, "connector_calls", LEDGER_REPLIES))
 
 
 def party_sync_stream(
@@ -60,7 +49,8 @@ def party_sync_stream(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     run_worker(warehouse, PARTY.reply_log, "connector_calls", partial(_merge_party_pages, as_of), options)
     values = ["card_code", "title", "card_kind", "tax_number", "is_active", "changed_at"]
-    return warehouse.read(PARTY.table).selectExpr("card_id", *PARTY.key, *values, "source_call_id AS call_id")
+    cards = with_actions(warehouse, PARTY.table, STREAM_ACTIONS)
+    return cards.selectExpr("card_id", *PARTY.key, *values, "source_call_id AS call_id")
 
 
 def hourly_spans(calls: DataFrame) -> DataFrame:
@@ -96,14 +86,27 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def _sessions_near(sessions: DataFrame, spans: DataFrame) -> DataFrame:
+    """The sessions that come within an hour of the stretch of time that their tenant's ``spans`` cover."""
+    stretches = spans.groupBy("tenant_id").agg(
+        F.min("started_at").alias("_from"), plus_seconds(F.max("last_call_at"), SESSION_SECONDS).alias("_until")
+    )
+    beside = lookup(sessions, stretches, ["tenant_id"], "inner")
+    return beside.where("expires_at > _from AND started_at < _until").select(sessions.columns)
+
+
 def _extend_sessions(transaction: Transaction, batch: DataFrame) -> None:
+    """Write only the sessions that the batch opens or changes, and remove those that it joins to an earlier one."""
     warehouse = transaction.warehouse
     calls = calls_of(batch, "erp", "called_at", F.expr("service_name = 'login' AS is_login"))
     fresh = first_arrivals(warehouse, calls, "connector_calls", SESSION_CALLS)
     spans = hourly_spans(transaction.append(SESSION_CALLS, fresh, "called_at"))
-    if warehouse.has(SESSIONS):
-        spans = stack([spans, having(warehouse.read(SESSIONS), spans, ["tenant_id"])])
-    transaction.upsert(SESSIONS, merge_spans(spans), ["tenant_id"])
+    if not warehouse.has(SESSIONS):
+        transaction.replace(SESSIONS, merge_spans(spans))
+        return
+    near = transaction.cache(_sessions_near(warehouse.read(SESSIONS), spans))
+    merged = transaction.cache(merge_spans(stack([spans, near])))
+    transaction.upsert(SESSIONS, lacking(merged, near, [*SESSION, "calls"]), SESSION, lacking(near, merged, SESSION))
 
 
 def erp_sessions_stream(

@@ -49,36 +49,50 @@ def decode_messages(messages: DataFrame, log: str) -> tuple[DataFrame, DataFrame
     return decoded.where(is_row).select("_row.*"), decoded.where(~is_row).drop("_row")
 
 
-def _open_stream(warehouse: Warehouse, log: str, options: StreamOptions) -> DataFrame:
-    reader = warehouse.spark.readStream
-    if options.kafka:
-        return reader.format("kafka").options(**options.kafka).load()
+def _landed_files(warehouse: Warehouse, table: str, options: StreamOptions) -> DataFrame:
     # The file source takes a folder or a pattern, and only a pattern can also match a single file.
-    pattern = warehouse.landed_path("{" + log + "}")
+    pattern = warehouse.landed_path("{" + table + "}")
     # By default Spark would ignore a file that is moved in more than a week after it was written.
-    reader = reader.options(maxFilesPerTrigger=options.files_per_batch, maxFileAge="36500d")
-    return reader.schema(SCHEMAS[log]).parquet(pattern)
+    reader = warehouse.spark.readStream.options(maxFilesPerTrigger=options.files_per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[table]).parquet(pattern)
+
+
+def _open_stream(warehouse: Warehouse, log: str, beside: str | None, options: StreamOptions) -> DataFrame:
+    if options.kafka:
+        rows = warehouse.spark.readStream.format("kafka").options(**options.kafka).load()
+    else:
+        rows = _landed_files(warehouse, log, options)
+    if beside is None:
+        return rows
+    return stack([rows, _landed_files(warehouse, beside, options).select(F.struct("*").alias("_beside"))])
 
 
 def run_worker(
     warehouse: Warehouse,
     name: str,
     log: str,
-    apply_batch: Callable[[Transaction, DataFrame], None],
+    apply_batch: Callable[..., None],
     options: StreamOptions,
+    beside: str | None = None,
 ) -> None:
-    """Stream the landed ``log`` and hand each batch to ``apply_batch`` inside a transaction.
+    """Stream the landed ``log`` and call ``apply_batch`` with a transaction and each batch.
+
+    If the table ``beside`` is named, its newly landed rows also start a batch, and are a third argument.
 
     A worker is named after a table that it writes. That table exists afterwards, even if nothing has landed.
     """
 
     def attempt(batch: DataFrame) -> None:
         warehouse.refresh()
+        others = []
+        if beside:
+            others.append(batch.where("_beside IS NOT NULL").select("_beside.*"))
+            batch = batch.where("_beside IS NULL").drop("_beside")
         with warehouse.transaction() as transaction:
             if options.kafka:
                 batch, undecodable = decode_messages(transaction.cache(batch), log)
                 transaction.append(f"{name}_undecodable", undecodable)
-            apply_batch(transaction, batch)
+            apply_batch(transaction, batch, *others)
 
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
         """If a batch job changed one of the tables meanwhile, apply the batch again on top of that change."""
@@ -89,7 +103,7 @@ def run_worker(
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     query = (
-        _open_stream(warehouse, log, options)
+        _open_stream(warehouse, log, beside, options)
         .writeStream.foreachBatch(commit_batch)
         .option("checkpointLocation", options.progress_dir or f"{warehouse.root}/_progress/{name}")
         .trigger(**trigger)
@@ -100,8 +114,9 @@ def run_worker(
     finally:
         query.stop()
     if not warehouse.has(name):
+        nothing = (constant_table(warehouse.spark, [], SCHEMAS[table]) for table in (log, beside) if table)
         with warehouse.transaction() as transaction:
-            apply_batch(transaction, constant_table(warehouse.spark, [], SCHEMAS[log]))
+            apply_batch(transaction, *nothing)
 
 
 def first_arrivals(warehouse: Warehouse, batch: DataFrame, log: str, *taken: str) -> DataFrame:

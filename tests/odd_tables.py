@@ -44,12 +44,16 @@ class OddTables:
             "messages": (self.message, 200),
             "consents": (self.consent, 400),
             "audit_log": (self.audit_entry, 300),
+            "postal_addresses": (self.postal_address, 80),
+            "unit_codes": (self.unit_code, 40),
+            "journal_entries": (self.journal_entry, 80),
         }
         logs = {
             "voucher_lines": (self.voucher_line, 400),
             "topic_events": (self.topic_event, 700),
             "api_requests": (self.api_request, 1500),
-            "connector_calls": (self.connector_call, 900),
+            "connector_calls": (self.connector_call, 1000),
+            "admin_requests": (self.admin_request, 400),
         }
         tables = {name: [make(n) for n in range(size)] for name, (make, size) in (stored | logs).items()}
         for name in logs:
@@ -201,6 +205,19 @@ class OddTables:
             "is_active": self.maybe(True, False),
         }
 
+    def postal_address(self, n: int) -> dict:
+        owner = {"address_id": n, "owner_kind": self.one("tenant", "party"), "party_key": self.maybe(self.key())}
+        optional = {name: self.maybe(*TEXTS, "\x07") for name in ("street", "building_no", "postal_code")}
+        return self.firm() | owner | optional | {"district": self.one(*TEXTS), "city": "İzmir", "country_code": "TR"}
+
+    def unit_code(self, n: int) -> dict:
+        return self.firm() | {"mapping_id": n, "unit_key": self.key(), "unit_code": self.one("KGM", "MTR", 'a"b')}
+
+    def journal_entry(self, n: int) -> dict:
+        entry = {"entry_id": n, "period_no": 1, "voucher_key": self.key(), "entry_date": self.time().date()}
+        balance = {"account_key": self.maybe(self.key()), "debit": self.maybe(self.money()), "credit": self.money()}
+        return self.firm() | entry | balance | {"is_opening": self.one(True, False, False)}
+
     def message(self, n: int) -> dict:
         def recipient():
             return {"phone": self.maybe(*PHONES), "reply": self.maybe(*GATEWAY_REPLIES)}
@@ -306,6 +323,12 @@ class OddTables:
             "subject_id": self.maybe(*PEOPLE),
         }
 
+    def admin_request(self, n: int) -> dict:
+        command = self.one("create_webhook", "create_webhook", "delete_webhook", "export_data", "erase_data")
+        url = self.maybe("https://a.example", "HTTP://1", "HTTP://1", "https:///", "ftp://a", "httpſ://a")
+        hook = self.webhook() | {"url": url, "webhook_id": self.maybe(*HOOKS, *[f"hook-{self.key()}"] * 4)}
+        return self.api_request(n) | {"command": command, "webhook_args": self.maybe(hook)}
+
     def arguments(self) -> dict:
         def card():
             values = {"tax_number": self.maybe(*TAX_NUMBERS), "region_code": self.maybe(*CODES)}
@@ -341,7 +364,7 @@ class OddTables:
                 "extra_days": self.maybe(7, 0, -3, 400),
             },
             "user_args": {
-                "email": self.maybe("user@firm.example"),
+                "email": self.maybe("user@firm.example", "silvan@EKİP.example", "MIRZA@ekip.example"),
                 "full_name": self.one(None, *TEXTS[:3]),
                 "user_role": self.one(None, "admin", "viewer", "user", "owner"),
                 "is_active": self.one(None, True, False),
@@ -393,8 +416,9 @@ class OddTables:
     def connector_call(self, n: int) -> dict:
         connector = self.one("erp", "erp", "erp", "erp", "sms", "webhook", "webhook")
         lists = ["scf_carikart"] * 3 + ["scf_stokkart", "scf_faturafisi", *CODE_TABLES[:2], "muh_hesapkart"]
+        others = ["login", "logout", "sis_yetkili_firma_donem_sube_depo", "scf_carikart_ekle"]
         services = {
-            "erp": [f"{table}_listele" for table in lists] + ["login", "logout", "sis_yetkili_firma_donem_sube_depo"],
+            "erp": [f"{table}_listele" for table in lists] + others,
             "sms": ["send_sms", "check_balance"],
             "webhook": ["deliver"],
         }
@@ -403,7 +427,7 @@ class OddTables:
         envelope = {
             "code": self.one("200", "200", "200", "200", 200, "401", "999"),
             "msg": self.maybe("", "failed"),
-            "data": self.one(*[entries] * 8, None, {"_key": 1}, json.dumps(entries)),
+            "data": self.one(*[entries] * 8, None, {"_key": self.one(1, "7", "1.0")}, json.dumps(entries)),
         }
         return {
             "call_id": n,

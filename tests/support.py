@@ -101,6 +101,17 @@ def contents(spark, warehouse_dir: str) -> dict[str, list[tuple]]:
     return {name: rows_of(tables.read(name), *sorted(tables.read(name).columns)) for name in tables.manifest.tables}
 
 
+def added_audit_rows(spark, warehouse_dir: str) -> DataFrame:
+    """The audit rows that jobs have added to the landed ones."""
+    tables = Tables(spark, warehouse_dir)
+    return tables.read("audit_log").join(Tables(spark, tables.manifest.landing).read("audit_log"), "audit_id", "anti")
+
+
+def newest_part(spark, warehouse_dir: str, table: str) -> DataFrame:
+    """The rows that the last write to a table put on disk."""
+    return spark.read.parquet(Tables(spark, warehouse_dir).describe(table).parts[-1].path)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The text that ``explain("formatted")`` prints; capturing the print would mix the output of threads."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

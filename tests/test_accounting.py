@@ -1,11 +1,14 @@
 """Reconciliation, financial statements and electronic invoices."""
 
 from collections import defaultdict
+from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
 
+from ledgermill import read_table
 from ledgermill.plans import accounting
 from tests.support import land, rows_of, run_sql
 
@@ -76,10 +79,9 @@ def test_statements_add_up_and_account_for_every_posting(request, cluster_like,
 
 
 def documents(result):
-    texts = defaultdict(str)
-    for invoice_id, _, text in rows_of(result, "invoice_id", "part_no", "document"):
-        texts[invoice_id] += text
-    return texts
+    rows = rows_of(result, "invoice_id", "document")
+    assert len(dict(rows)) == len(rows)
+    return dict(rows)
 
 
 def find(element, path):
@@ -130,6 +132,59 @@ def test_every_sales_invoice_becomes_a_document_that_matches_the_tables(cluster_
 
 def test_documents_are_the_same_however_they_are_cut_into_parts(spark, sample_dir):
     whole = accounting.einvoice_export(spark, sample_dir)
-    cut = accounting.einvoice_export(spark, sample_dir, lines_per_part=3)
-    assert whole.where("part_count > 1").count() == 0 < cut.where("part_count > 1").count()
-    assert documents(cut) == documents(whole)
+    assert documents(accounting.einvoice_export(spark, sample_dir, lines_per_part=3)) == documents(whole)
+
+
+def test_a_large_invoice_is_one_file_entry_and_doubtful_ones_are_held(spark, landing, warehouse_dir):
+    firm = {"tenant_id": "t", "firm_no": 1}
+    sale = firm | {"invoice_kind": "SATIS", "invoice_no": "A\n1", "invoice_date": date(2024, 1, 2), "party_key": 1}
+    sale |= {"total_amount": 5001, "vat_amount": 0}
+    faults = [{}, {}, {}, {"party_key": 2}, {"tenant_id": "other"}]
+    line = firm | {"voucher_type": "invoice", "stock_key": 1, "quantity": 1, "unit_price": 1}
+    address = firm | {"party_key": 1, "district": "Konak", "country_code": "TR"}
+    cities = [("tenant", "İzmir"), ("party", "A & B"), ("party", "Newer")]
+    land(
+        landing,
+        tenants=[{"tenant_id": "t", "company_name": "Seller"}],
+        party_cards=[firm | {"card_id": 1, "erp_key": 1, "title": "Buyer"}],
+        stock_cards=[firm | {"card_id": 1, "erp_key": 1, "title": "Flour", "unit_key": 3}],
+        unit_codes=[firm | {"mapping_id": 1, "unit_key": 3, "unit_code": "KGM"}],
+        postal_addresses=[address | {"address_id": n, "owner_kind": k, "city": c} for n, (k, c) in enumerate(cities)],
+        invoices=[sale | {"invoice_id": n, "erp_key": n} | fault for n, fault in enumerate(faults)],
+        voucher_lines=[line | {"line_id": n, "voucher_key": n // 5001} for n in range(5002)],
+    )
+    accounting.einvoice_export(spark, landing, warehouse_dir)
+
+    (text,) = [row for path in Path(warehouse_dir).glob("data/einvoice_xml/*/part-*") for row in path.open("rb")]
+    root = ElementTree.fromstring(text)
+    assert amounts(root, "InvoiceLine/ID") == list(range(1, 5002)) and find(root, "ID") == ["A\n1"]
+    assert find(root, "*/Party/PostalAddress/CityName") == ["İzmir", "A & B"]
+    assert {found.get("unitCode") for found in root.findall("*/{*}InvoicedQuantity")} == {"KGM"}
+    held = rows_of(read_table(spark, warehouse_dir, "einvoice_held"), "invoice_id", "hold_reason")
+    assert held == [(1, "totals_differ"), (2, "no_lines"), (3, "unknown_customer"), (4, "unknown_supplier")]
+
+
+def test_monthly_statements_start_from_opening_balances_and_end_with_undated_lines(spark, landing):
+    firm = {"tenant_id": "t", "firm_no": 1}
+    chart = [{"code_id": n, "erp_key": n, "account_kind": k} for n, k in enumerate(["AKTIF", "PASIF", "GELIR"], 1)]
+    opening = [{"account_key": 1, "debit": 100}, {"account_key": 2, "credit": 60}, {"account_key": 2, "credit": 40}]
+    headers = [(1, date(2023, 12, 31)), (1, date(2023, 1, 1)), (2, date(2024, 2, 1))]
+    entries = [row | {"is_opening": True, "voucher_key": 3} for row in opening]
+    entries += [{"is_opening": False, "voucher_key": key, "entry_date": day} for key, day in headers]
+    sides = [(1, "debit"), (3, "credit")]
+    lines = [{"voucher_key": key, "account_key": account, side: key} for key in (1, 2, 3) for account, side in sides]
+    land(
+        landing,
+        erp_codes=[firm | row | {"code_table": "muh_hesapkart"} for row in chart],
+        journal_entries=[firm | row | {"entry_id": n} for n, row in enumerate(entries)],
+        voucher_lines=[firm | row | {"line_id": n, "voucher_type": "journal"} for n, row in enumerate(lines)],
+    )
+    found = defaultdict(dict)
+    for row in accounting.monthly_financial_statements(spark, landing).collect():
+        found[row.stage, row.month][row.title] = row.amount
+    assert {when: (lines["Total assets"], lines["Net income"]) for when, lines in found.items()} == {
+        ("opening", None): (100, 0),
+        ("month", date(2023, 12, 1)): (101, 1),
+        ("month", date(2024, 2, 1)): (103, 2),
+        ("undated", None): (106, 3),
+    }

@@ -11,7 +11,7 @@ from ledgermill.jobs import JOBS
 from ledgermill.plans import loading, privacy
 from ledgermill.plans.loading.snapshots import SNAPSHOT_TABLES, SchemaMismatch
 from ledgermill.streaming.worker import StreamOptions
-from tests.support import assert_same_rows, land, landed, rows_of
+from tests.support import assert_same_rows, land, landed, plan_of, rows_of
 
 
 def test_a_snapshot_holds_every_row_and_survives_refused_loads(spark, odd_dir, landing, warehouse_dir):
@@ -58,6 +58,25 @@ def test_the_command_line_runs_operations_over_a_foreign_csv_file(spark, tmp_pat
     assert rows_of(spark.read.parquet(output)) == [(None, None), ("Ege, İç", 3.5)]
 
 
+def test_a_foreign_csv_file_is_read_as_it_stands_by_several_tasks(spark, tmp_path):
+    source, session = tmp_path / "notes.csv", spark.newSession()
+    source.write_bytes(b"kind,note\r\n" + b'a,base64:QUJD\r\na,\\N\r\na,"say ""hi"""\r\nb,x\r\n' * 1000)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    only_a = [{"type": "filter", "column": "kind", "value": "a"}]
+    rows = loading.process_csv(session, str(source), "kind string, note string", only_a)
+    assert rows_of(rows.groupBy("note").count()) == [("\\N", 1000), ("base64:QUJD", 1000), ('say "hi"', 1000)]
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert "EqualTo(kind,a)" in plan_of(rows)
+
+
+def test_the_exported_invoices_keep_awkward_group_keys(spark, landing):
+    tenants = ["\\N", "base64:QUJD", "two\r\nlines"]
+    sale = {"invoice_kind": "SATIS", "sync_status": "synced", "total_amount": 2}
+    land(landing, invoices=[sale | {"invoice_id": n, "tenant_id": tenant} for n, tenant in enumerate(tenants * 2)])
+    totals = loading.csv_operations_job(spark, landing)
+    assert rows_of(totals, "tenant_id", "total_amount_sum") == [(tenant, 4) for tenant in tenants]
+
+
 def test_the_command_line_passes_the_warehouse_and_the_clock(spark, odd_dir, warehouse_dir, capsys):
     cli.main(["subscription_state", odd_dir, "--warehouse-dir", warehouse_dir, "--as-of", "2000-01-01"])
     assert "days_remaining" in capsys.readouterr().out

@@ -13,7 +13,7 @@ from ledgermill.operators import intervals, listing, ordered
 from ledgermill.operators.components import connected_components
 from ledgermill.operators.hierarchy import sum_subtrees, trace_roots
 from ledgermill.operators.keyed import lookup, resolve_codes
-from ledgermill.operators.merge import upsert
+from ledgermill.operators.merge import upsert_changes
 from ledgermill.operators.percentiles import exact_percentiles
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -99,13 +99,11 @@ def test_lookup_in_an_aggregate_splits_a_hot_key(touchy_about_skew, how):
 def test_upsert_updates_every_match_and_inserts_null_keys(spark):
     stored = frame(spark, [(1, "a", 1), (1, "b", 1), (2, "c", 1), (None, "d", 1)], "key text period")
     incoming = frame(spark, [(1, None, 2), (3, "e", 2), (None, "f", 2), (None, "f", 2)], "key text period")
-    assert rows_of(upsert(stored, incoming, ["key"], insert_only=["period"])) == [
-        (None, "d", 1, "keep"),
+    assert rows_of(upsert_changes(stored, incoming, ["key"], insert_only=["period"])) == [
         (None, "f", 2, "insert"),
         (None, "f", 2, "insert"),
         (1, None, 1, "update"),
         (1, None, 1, "update"),
-        (2, "c", 1, "keep"),
         (3, "e", 2, "insert"),
     ]
 
@@ -246,7 +244,7 @@ def test_components_of_a_long_path_a_hub_and_random_links(cluster_like):
     for vertex, component in rows_of(connected_components(frame(cluster_like, links, "a b"))):
         found[component].append(vertex)
     assert sorted(found.values()) == sorted(map(sorted, set(expected.values())))
-    assert all(component in members for component, members in found.items())
+    assert all(component == min(members) for component, members in found.items())
 
 
 @pytest.mark.parametrize(

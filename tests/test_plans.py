@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from ledgermill import read_table
 from ledgermill.jobs import JOBS
+from ledgermill.sources.erp_replies import reply_outcomes, run_pages
 from ledgermill.statements import has_statement
 from tests.support import plan_of, run_ahead
 
@@ -59,3 +61,9 @@ def test_columns_that_a_job_does_not_need_are_not_read(plans, name, unread):
 @pytest.mark.parametrize("name", ["erp_reply_status", "firm_authorisations", "health_rollup", "sync_success_rates"])
 def test_json_is_parsed_once(plans, name):
     assert plans[name].result().count("from_json(") == 1
+
+
+def test_no_reply_is_shuffled_to_find_its_outcome(cluster_like, odd_dir):
+    plan = plan_of(reply_outcomes(run_pages(read_table(cluster_like, odd_dir, "connector_calls")), "data._key"))
+    shuffled = re.findall(r"Exchange\nInput .*", plan)
+    assert shuffled and not any("reply_body" in columns for columns in shuffled)

@@ -13,11 +13,11 @@ from ledgermill import read_table
 from ledgermill.functions.clock import DEFAULT_AS_OF
 from ledgermill.plans import privacy
 from ledgermill.plans.privacy.exports import read_export
-from tests.support import assert_same_rows, land, rows_of, run_sql
+from tests.support import added_audit_rows, assert_same_rows, land, rows_of, run_sql
 
 
 def new_audit_rows(spark, warehouse_dir, event_type):
-    return read_table(spark, warehouse_dir, "audit_log").where(f"audit_id IS NULL AND event_type = '{event_type}'")
+    return added_audit_rows(spark, warehouse_dir).where(f"event_type = '{event_type}'")
 
 
 def test_recorded_consents_are_appended_with_new_ids_and_audited(spark, sample_dir, warehouse_dir):
@@ -33,7 +33,8 @@ def test_recorded_consents_are_appended_with_new_ids_and_audited(spark, sample_d
 
 def test_withdrawals_are_audited_with_old_and_new_values_and_misses_reported(spark, odd_dir, warehouse_dir):
     withdrawn = privacy.consent_withdrawal(spark, odd_dir, warehouse_dir).where("request_id IS NOT NULL")
-    changes = privacy.audit_field_changes(spark, warehouse_dir).where("audit_id IS NULL")
+    added = added_audit_rows(spark, warehouse_dir)
+    changes = privacy.audit_field_changes(spark, warehouse_dir).join(added, "audit_id", "semi")
     assert Counter(rows_of(changes, "field_name", "old_value", "new_value")) == {
         ("is_given", "true", "false"): withdrawn.count(),
         ("withdrawn_at", None, "2024-01-31T00:00:00"): withdrawn.count(),

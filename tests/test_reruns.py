@@ -1,10 +1,10 @@
-"""A job that is run again over the same input leaves every table as it was."""
+"""A job that is run again over the same input leaves every table as it was and returns the same rows."""
 
 import pytest
 
 from ledgermill import streaming
 from ledgermill.jobs import JOBS
-from tests.support import contents, run_ahead
+from tests.support import contents, rows_of, run_ahead
 
 # These two record what their latest run changed, which differs the second time. They have tests of their own.
 REPORTING_ON_THE_RUN = ("retention_sweep", "usage_counter_update")
@@ -20,14 +20,13 @@ def after_each_of_two_runs(request, spark, odd_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("reruns")
 
     def run(name):
-        JOBS[name](spark, odd_dir, str(root / name))
-        return contents(spark, str(root / name))
+        return rows_of(JOBS[name](spark, odd_dir, str(root / name))), contents(spark, str(root / name))
 
     return run_ahead(request, lambda name: (run(name), run(name)))
 
 
 @pytest.mark.parametrize("name", WRITING_JOBS)
-def test_second_run_changes_no_table(after_each_of_two_runs, name):
+def test_second_run_changes_no_table_and_returns_the_same_rows(after_each_of_two_runs, name):
     first, second = after_each_of_two_runs[name].result()
-    assert any(first.values())
+    assert first[0] and any(first[1].values())
     assert second == first

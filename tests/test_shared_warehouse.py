@@ -8,16 +8,16 @@ from ledgermill.sources.schemas import SCHEMAS, id_column
 from tests.support import arrow_schema, assert_matches_statement, land, run_ahead
 
 NIGHTLY = (
-    "table_snapshot_load tenant_registration tenant_updates trial_extensions plan_upgrades webhook_updates "
-    "usage_counter_update party_sync_stream erp_sync_runs master_data_sync party_batch_apply consent_recording "
-    "consent_withdrawal audit_trail_append subject_export subject_erasure retention_sweep tenant_offboarding "
-    "compact_tables"
+    "table_snapshot_load tenant_registration tenant_updates trial_extensions webhook_lifecycle plan_upgrades "
+    "webhook_updates usage_counter_update incremental_party_sync party_sync_stream erp_sync_runs master_data_sync "
+    "party_batch_apply consent_recording consent_withdrawal user_export user_erasure audit_trail_append "
+    "subject_export subject_erasure retention_sweep tenant_offboarding"
 ).split()
 REPORTS = (
     "recent_invoices invoice_line_details stock_enriched orphan_rows unique_violations sync_status_summary "
     "list_party_cards party_snapshot_delta consent_history marketing_consent_check breach_impact export_manifest "
     "erasure_outcomes audit_field_changes quota_report message_quota_admission message_outbox tenant_attribution "
-    "subscription_state webhook_delivery_audit csv_operations_job"
+    "subscription_state webhook_delivery_audit csv_operations_job duplicate_party_clusters"
 ).split()
 
 
@@ -60,3 +60,9 @@ def test_changed_tables_keep_unique_ids_and_their_required_columns(spark, after_
     whole = rows.dropna(subset=[id_column(table), *required.split()])
     assert rows.columns[: len(arrow_schema(table))] == arrow_schema(table).names
     assert whole.select(id_column(table)).distinct().count() == rows.count()
+
+
+def test_synced_invoices_get_documents_with_their_own_uuids(spark, after_the_night):
+    documents = JOBS["einvoice_export"](spark, after_the_night[0])
+    uuids = documents.selectExpr("regexp_extract(document, '<cbc:UUID>(.{36})<')").distinct()
+    assert uuids.count() == read_table(spark, after_the_night[0], "invoices").where("invoice_kind = 'SATIS'").count()

@@ -12,11 +12,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgermill import Warehouse, read_table, streaming
+from ledgermill.plans import loading
 from ledgermill.sources import warehouse as warehouse_module
 from ledgermill.sources.warehouse import Tables
 from ledgermill.statements import statement
 from ledgermill.streaming.worker import StreamOptions, decode_messages, run_worker
-from tests.support import assert_matches_statement, assert_same_rows, contents, land, rows_of, run_ahead, run_sql
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    contents,
+    land,
+    newest_part,
+    rows_of,
+    run_ahead,
+    run_sql,
+)
 
 LOGS = ("topic_events", "connector_calls")
 FILE_BY_FILE = StreamOptions(files_per_batch=1)
@@ -149,6 +159,37 @@ def test_a_late_call_joins_two_sessions(spark, landing, warehouse_dir):
     assert sessions_after(30) == [(3,)]
 
 
+@pytest.mark.parametrize("history", [5, 50])
+def test_a_batch_writes_only_the_sessions_that_it_changes(spark, landing, warehouse_dir, history):
+    for minutes in (range(0, 100 * history, 100), [50, 410]):
+        call = {"tenant_id": "t", "connector": "erp", "service_name": "list"}
+        calls = [call | {"call_id": minute, "called_at": START + timedelta(minutes=minute)} for minute in minutes]
+        sessions = streaming.erp_sessions_stream(spark, land(landing, connector_calls=calls), warehouse_dir)
+    assert sessions.count() == history - 1
+    assert rows_of(newest_part(spark, warehouse_dir, "erp_sessions"), "calls") == [(None,), (2,), (3,)]
+
+    loading.compact_tables(spark, landing, warehouse_dir, ["erp_session_calls"])
+    compacted = [row.call_id for row in newest_part(spark, warehouse_dir, "erp_session_calls").collect()]
+    assert compacted == sorted(compacted)
+
+
+@pytest.mark.parametrize("history", [5, 50])
+def test_late_messages_get_their_status_without_a_new_event(spark, landing, warehouse_dir, history):
+    def message(message_id, provider_id):
+        sent = {"tenant_id": "t", "channel": "sms", "recipients": [{"reply": f"00 {provider_id}"}]}
+        return sent | {"message_id": message_id}
+
+    reports = [event(n, "delivery.report", n, provider_id=f"p{n}", status="failed") for n in (0, 99)]
+    land(landing, messages=[message(n, f"p{n}") for n in range(history)], topic_events=reports)
+    streaming.delivery_status_stream(spark, landing, warehouse_dir)
+    (old_file,) = Path(landing).glob("messages.parquet/*")
+    old_file.write_text("Spoilt for the test: the worker must not read old messages again.")
+    land(landing, messages=[message(100, "p99"), message(101, "p0"), message(102, "p1")])
+    assert streaming.delivery_status_stream(spark, landing, warehouse_dir).count() == history + 3
+    written = newest_part(spark, warehouse_dir, "delivery_statuses").select("message_id", "delivery_status", "reports")
+    assert rows_of(written) == [(100, "failed", 1), (101, "failed", 1), (102, "sent", 0)]
+
+
 def test_an_early_report_is_set_aside_then_counted_and_delivery_announced_once(spark, landing, warehouse_dir):
     def report(event_id, status):
         return event(event_id, "delivery.report", event_id, provider_id="p1", status=status)

@@ -4,13 +4,15 @@ import json
 from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from ledgermill import read_table
-from ledgermill.plans import loading, sync
+from ledgermill.plans import loading, privacy, sync
+from ledgermill.sources.warehouse import Tables
 from ledgermill.statements import statement
-from tests.support import assert_matches_statement, assert_same_rows, land, rows_of, run_sql
+from tests.support import assert_matches_statement, assert_same_rows, land, newest_part, rows_of, run_sql
 
 JANUARY = [datetime(2024, 1, day) for day in range(1, 31)]
 
@@ -64,7 +66,8 @@ def test_two_runs_over_halves_of_the_calls_equal_one_run(spark, odd_rows, landin
     calls = odd_rows["connector_calls"]
     land(landing, **(odd_rows | {"connector_calls": calls[::2]}))
     job(spark, landing, warehouse_dir)
-    result = job(spark, land(landing, connector_calls=calls[1::2]), warehouse_dir).drop("merge_action", "updated_at")
+    result = job(spark, land(landing, connector_calls=calls[1::2]), warehouse_dir)
+    result = result.drop("card_id", "code_id", "merge_action", "updated_at")
     assert_same_rows(result, run_sql(landing, statement(job.__name__)).select(result.columns))
 
 
@@ -112,6 +115,69 @@ def test_incremental_sync_starts_from_the_stored_marks(spark, landing, warehouse
     assert titles == {1: "stored", 2: "at the mark", 3: "new", 5: "newer"}
 
 
+def test_a_sync_writes_only_what_changes_and_stores_new_ids(spark, landing, warehouse_dir):
+    def report_after(*calls):
+        report = sync.party_card_sync(spark, land(landing, connector_calls=list(calls)), warehouse_dir)
+        return rows_of(report, "title", "card_id", "merge_action")
+
+    land(landing, party_cards=[card(4, 1, "old"), card(9, 2, "untouched")])
+    first = report_after(page(1, party(1, "a"), party(3, "b")))
+    assert first == [("a", 4, "update"), ("b", None, "insert"), ("untouched", 9, "keep")]
+    files = sorted(Path(warehouse_dir).rglob("*"))
+    assert report_after(page(1, party(1, "a"), party(3, "b"))) == first
+    assert sorted(Path(warehouse_dir).rglob("*")) == files
+
+    new_id = read_table(spark, warehouse_dir, "party_cards").where("title = 'b'").first().card_id
+    second = report_after(page(2, party(3, "c"), party(None, "d")))
+    assert second == [("a", 4, "keep"), ("c", new_id, "update"), ("d", None, "insert"), ("untouched", 9, "keep")]
+    written = dict(rows_of(newest_part(spark, warehouse_dir, "party_cards"), "title", "card_id"))
+    assert list(written) == ["c", "d"] and 9 < new_id < written["d"]
+    assert "merge_action" not in read_table(spark, warehouse_dir, "party_cards").columns
+
+
+@pytest.mark.parametrize("incremental_first", [True, False])
+def test_the_full_and_the_incremental_sync_each_see_all_calls(spark, landing, warehouse_dir, incremental_first):
+    records = [party(1, "stale", JANUARY[2]), party(2, "fresh", JANUARY[9]), party(None, "keyless")]
+    land(landing, connector_calls=[page(1, *records)], party_cards=[card(9, 1, "stored", last_sync_at=JANUARY[5])])
+    jobs = [sync.incremental_party_sync, sync.party_card_sync]
+    reports = {job: job(spark, landing, warehouse_dir) for job in (jobs if incremental_first else reversed(jobs))}
+    assert rows_of(read_table(spark, warehouse_dir, "party_cards"), "title") == [("fresh",), ("keyless",), ("stale",)]
+    assert rows_of(reports[jobs[0]], "taken", "skipped") == [(2, 1) if incremental_first else (1, 2)]
+
+
+def test_a_batch_reports_only_its_own_actions_after_a_sync(spark, landing, warehouse_dir):
+    entry = {"erp_key": 2, "card_code": "C", "title": "changed", "card_kind": "AL"}
+    request = {"request_id": 1, "tenant_id": "t", "command": "change_cards"}
+    request["card_args"] = {"firm_no": 1, "operation": "update", "cards": [entry]}
+    land(landing, connector_calls=[page(1, party(1, "a"), party(2, "b"))], party_cards=[], api_requests=[request])
+    sync.party_card_sync(spark, landing, warehouse_dir)
+    report = sync.party_batch_apply(spark, landing, warehouse_dir).dropna(subset=["card_id"])
+    assert rows_of(report, "title", "merge_action") == [("a", "keep"), ("changed", "update")]
+
+
+def test_an_erasure_masks_again_what_a_sync_brought_back(spark, landing, warehouse_dir):
+    request = {"request_id": 1, "tenant_id": "t", "subject_id": "ada", "command": "erase_data"}
+    request["privacy_args"] = {"confirmed": True}
+    land(landing, api_requests=[request], messages=[], consents=[], audit_log=[])
+    land(landing, party_cards=[card(9, 1, "Ada", subject_id="ada")], connector_calls=[page(1, party(1, "Ada again"))])
+    privacy.subject_erasure(spark, landing, warehouse_dir)
+    assert rows_of(sync.party_card_sync(spark, landing, warehouse_dir), "title") == [("Ada again",)]
+    erased = privacy.subject_erasure(spark, landing, warehouse_dir)
+    assert rows_of(erased, "masked", "main_text") == [(True, "anonymized")]
+    assert rows_of(read_table(spark, warehouse_dir, "audit_log"), "request_id") == [(1,)]
+    assert "messages" not in Tables(spark, warehouse_dir).manifest.tables
+
+
+def test_a_late_page_completes_its_run_and_an_older_run_only_counts(spark, landing, warehouse_dir):
+    def ledger_after(*calls):
+        ledger = sync.sync_ledger_update(spark, land(landing, connector_calls=list(calls)), warehouse_dir)
+        return rows_of(ledger, "runs", "run_id", "record_count", "sync_status")
+
+    assert ledger_after(page(9, code="500", run_id=5, page_offset=0)) == [(1, 5, 0, "error")]
+    assert ledger_after(page(8, {}, {}, run_id=5, page_offset=None)) == [(1, 5, 2, "success")]
+    assert ledger_after(page(1, code="500", run_id=7)) == [(2, 5, 2, "success")]
+
+
 def test_conflicts_go_to_review_with_both_versions(spark, landing, warehouse_dir):
     land(landing, connector_calls=[page(1, party(1, "theirs"))], party_cards=[card(9, 1, "ours")])
     with pytest.raises(ValueError, match="coin_toss"):
@@ -154,7 +220,7 @@ def test_checked_records_are_each_in_exactly_one_place(spark, odd_dir, warehouse
     places = rows_of(read_table(spark, warehouse_dir, "checked_rejects"), "call_id", "record_no")
     for table in ("party_cards", "stock_cards", "invoices"):
         places += rows_of(read_table(spark, warehouse_dir, f"checked_{table}"), "source_call_id", "source_record_no")
-    entries = run_sql(odd_dir, f"FROM ({statement('landed_entries')}) WHERE service_name LIKE 'scf%'")
+    entries = run_sql(odd_dir, f"FROM ({statement('landed_entries')}) WHERE service_name LIKE 'scf%listele'")
     assert sorted(places) == rows_of(entries, "call_id", "record_no")
 
 
@@ -214,10 +280,10 @@ def test_invoice_requests_nest_their_lines_in_order_with_exact_amounts(cluster_l
     assert len(rows) == len(expected) > 0
 
 
-def test_compaction_numbers_inserted_cards_and_other_jobs_read_the_result(spark, odd_dir, odd_rows, warehouse_dir):
+def test_compaction_keeps_all_cards_and_other_jobs_read_the_result(spark, odd_dir, odd_rows, warehouse_dir):
     merged = sync.party_card_sync(spark, odd_dir, warehouse_dir).count()
     assert rows_of(loading.compact_tables(spark, odd_dir, warehouse_dir, ["party_cards"])) == [("party_cards", merged)]
     assert merged > len(odd_rows["party_cards"])
-    assert rows_of(read_table(spark, warehouse_dir, "party_cards"), "card_id") == [(n,) for n in range(merged)]
+    assert read_table(spark, warehouse_dir, "party_cards").select("card_id").dropna().distinct().count() == merged
     assert sync.party_snapshot_delta(spark, warehouse_dir).where("delta IN ('created', 'changed')").count() == 0
     assert_matches_statement(sync.erp_reply_status(spark, warehouse_dir), "erp_reply_status", odd_dir)

@@ -7,11 +7,7 @@ from datetime import datetime
 
 from ledgermill import read_table
 from ledgermill.plans import tenants, usage, webhooks
-from tests.support import assert_matches_statement, assert_same_rows, land, rows_of
-
-
-def new_audit_rows(spark, warehouse_dir):
-    return read_table(spark, warehouse_dir, "audit_log").where("audit_id IS NULL")
+from tests.support import added_audit_rows, assert_matches_statement, assert_same_rows, land, rows_of
 
 
 def test_registered_tenants_get_new_unique_ids_and_an_audit_row(spark, odd_dir, warehouse_dir):
@@ -19,7 +15,7 @@ def test_registered_tenants_get_new_unique_ids_and_an_audit_row(spark, odd_dir,
     added = read_table(spark, warehouse_dir, "tenants").join(read_table(spark, odd_dir, "tenants"), "tenant_id", "anti")
     assert rows_of(added, "subdomain") == rows_of(created, "subdomain") != []
     assert len({uuid.UUID(tenant) for (tenant,) in rows_of(added, "tenant_id")}) == created.count()
-    audit = new_audit_rows(spark, warehouse_dir).select("tenant_id", "event_type")
+    audit = added_audit_rows(spark, warehouse_dir).select("tenant_id", "event_type")
     assert_same_rows(audit, added.selectExpr("tenant_id", "'TENANT_CREATED'"))
 
 
@@ -27,7 +23,7 @@ def test_updates_are_audited_and_refusals_have_reasons(spark, odd_dir, warehouse
     tenants.tenant_updates(spark, odd_dir, warehouse_dir)
     outcomes = Counter(row.outcome for row in read_table(spark, warehouse_dir, "tenant_update_outcomes").collect())
     assert {"unknown_tenant", "empty_patch", "bad_company_name", "bad_phone"} <= set(outcomes)
-    events = Counter(row.event_type for row in new_audit_rows(spark, warehouse_dir).collect())
+    events = Counter(row.event_type for row in added_audit_rows(spark, warehouse_dir).collect())
     assert events == {"TENANT_UPDATED": outcomes["patched"], "TENANT_SUSPENDED": outcomes["suspended"]}
 
 
@@ -48,7 +44,7 @@ def test_upgrades_leave_the_final_plan_with_its_limits_and_keep_message_quotas(s
     tenant = read_table(spark, warehouse_dir, "tenants").first()
     assert (tenant.plan_name, tenant.is_trial, tenant.next_billing_date) == ("enterprise", False, datetime(2024, 7, 1))
     assert {"users": -1, "api_calls_per_month": 1_000_000, "sms": 5}.items() <= json.loads(tenant.plan_limits).items()
-    assert rows_of(new_audit_rows(spark, warehouse_dir), "request_id", "event_type", "old_values", "new_values") == [
+    assert rows_of(added_audit_rows(spark, warehouse_dir), "request_id", "event_type", "old_values", "new_values") == [
         (0, "PLAN_UPGRADED", '{"plan_name":"trial"}', '{"plan_name":"starter"}'),
         (1, "PLAN_UPGRADED", '{"plan_name":"starter"}', '{"plan_name":"enterprise"}'),
     ]
@@ -62,7 +58,7 @@ def test_the_limit_on_trial_extensions_holds_across_runs(spark, landing, warehou
     assert rows_of(report, "request_id", "outcome") == [(1, "extended"), (2, "extended"), (3, "limit_reached")]
     stored = read_table(spark, warehouse_dir, "tenants")
     assert rows_of(stored, "trial_extended_count", "trial_ends_at") == [(2, datetime(2024, 1, 21))]
-    assert rows_of(new_audit_rows(spark, warehouse_dir), "event_type") == [("TRIAL_EXTENDED",)] * 2
+    assert rows_of(added_audit_rows(spark, warehouse_dir), "event_type") == [("TRIAL_EXTENDED",)] * 2
 
 
 def test_an_absurd_extension_does_not_stop_the_job(spark, landing):
