@@ -20,11 +20,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.logic import ColumnOrName, constant_map
+from ledgermill.functions.logic import ColumnOrName, constant_map, translate_value
 from ledgermill.llm.arrays import bounds_of, count_pairs, matches, matrix_rows, members
 from ledgermill.llm.sampling import labelled_texts
 from ledgermill.llm.tasks import SLICE_BYTES, per_text, sliced
 from ledgermill.llm.words import ALPHANUMERIC, Spellings, split_unicode_words, word_keys
+from ledgermill.operators.keyed import stack
 from ledgermill.session import materialize
 
 THRESHOLD = 0.7
@@ -34,6 +35,7 @@ PAIRING_WEIGHT = 1.0
 
 # Words for groups of people. Those in one line can stand in for each other.
 IDENTITY_TERMS = (
+    ("she", "he"),
     ("woman", "man", "girl", "boy"),
     ("women", "men", "girls", "boys"),
     ("female", "male", "transgender", "nonbinary"),
@@ -51,6 +53,7 @@ _MIN_LIFT, _MIN_G = 3, 10.83
 # Densities are per hundred words, and each text counts as so many words longer, which steadies the short ones.
 _EXTRA_WORDS = 25
 _RIDGE = 3.0
+_TOLERANCE = 1e-5
 # The intercept is a feature, which difference vectors lack. Being large, it is all but free of the ridge.
 _INTERCEPT = 10.0
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
@@ -161,9 +164,26 @@ def _choose_features(examples: DataFrame, toxic: int, clean: int, max_features:
 
 
 def _vectorize(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The vector of each example, and the difference vector of each pair unless the swap changes no feature."""
     for batch in sliced(batches, SLICE_BYTES // 4):
         vectors = features.matrix(batch["text"]) - features.matrix(batch["swapped"])
-        yield pa.record_batch({"label": batch["label"], "weight": batch["weight"], "features": matrix_rows(vectors)})
+        yield pa.record_batch({"label": batch["label"], "features": matrix_rows(vectors)}).filter(vectors.any(axis=1))
+
+
+def _fit(vectors: DataFrame, toxic: int, clean: int, pairing_weight: float) -> tuple[np.ndarray, float]:
+    """The weights and the intercept, from labelled vectors and from difference vectors, which have no label."""
+    pairs = vectors.where("label IS NULL").count()
+    weight = translate_value("label", {1: 0.5 / toxic, 0: 0.5 / clean}, pairing_weight / max(pairs, 1))
+    rows = vectors.select(
+        F.expr("explode(if(label IS NULL, array(0, 1), array(label))) AS label"),
+        weight.alias("weight"),
+        array_to_vector("features").alias("features"),
+    )
+    # Without pairs the intercept's column is constant. Spark leaves such a column out, so it must fit its own.
+    settings = {"fitIntercept": not pairs, "regParam": _RIDGE / (toxic + clean), "tol": _TOLERANCE}
+    fitted = LogisticRegression(weightCol="weight", standardization=False, **settings).fit(rows)
+    weights = fitted.coefficients.toArray()
+    return weights[:-1], fitted.intercept + _INTERCEPT * weights[-1]
 
 
 def train_toxicity_model(
@@ -188,16 +208,8 @@ def train_toxicity_model(
         return ToxicityModel(Features(np.zeros(0, np.uint64), np.zeros(0)), np.zeros(0), 0.0)
     features = _choose_features(examples, toxic, clean, max_features)
 
-    balanced = F.when(F.col("label") == 1, 0.5 / toxic).otherwise(0.5 / clean)
-    rows = examples.withColumns({"swapped": F.lit(None).cast("string"), "weight": balanced})
+    rows = examples.withColumn("swapped", F.lit(None).cast("string"))
     if pairing_weight and identity_terms:
-        pairs, _ = materialize(counterfactuals(examples, identity_terms), "counterfactuals")
-        both_labels = pairs.withColumn("label", F.explode(F.lit([0, 1])))
-        rows = rows.unionByName(both_labels.withColumn("weight", F.lit(pairing_weight / max(pairs.count(), 1))))
-    vectors = rows.mapInArrow(partial(_vectorize, features), "label int, weight double, features array<float>")
-    vectors, _ = materialize(vectors, "toxicity-vectors")
-    regression = LogisticRegression(
-        weightCol="weight", fitIntercept=False, standardization=False, regParam=_RIDGE / (toxic + clean), tol=1e-5
-    )
-    weights = regression.fit(vectors.withColumn("features", array_to_vector("features"))).coefficients.toArray()
-    return ToxicityModel(features, weights[:-1], _INTERCEPT * weights[-1])
+        rows = stack([rows, counterfactuals(examples, identity_terms)])
+    vectors = rows.mapInArrow(partial(_vectorize, features), "label int, features array<float>")
+    return ToxicityModel(features, *_fit(materialize(vectors, "toxicity-vectors")[0], toxic, clean, pairing_weight))
