@@ -10,5 +10,6 @@ WITH covering AS (
 )
 SELECT tenant_id, subject_id, if(hit, 'anonymized@example.com', email) AS email,
        if(hit, 'anonymized', full_name) AS full_name, user_role, is_active, deleted_at,
-       hit IS NOT NULL AS is_anonymized, if(hit, TIMESTAMP '2024-01-31', NULL) AS anonymized_at, user_id AS anonymized_by
+       hit IS NOT NULL AS is_anonymized, if(hit, TIMESTAMP '2024-01-31', NULL) AS anonymized_at,
+       user_id AS anonymized_by
 FROM user_directory_replay LEFT JOIN covering USING (tenant_id, subject_id)

@@ -21,6 +21,9 @@ from ledgermill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+RUNS = "sync_runs"
+ERRORS = "sync_run_errors"
+
 
 def run_statistics(replies: DataFrame) -> DataFrame:
     """Per run and module the page and record counts. A run is complete if no page of any module failed."""
@@ -93,8 +96,10 @@ def erp_sync_runs(
     synced = [entity for entity in MODULES.values() if warehouse.has(entity.reply_log)]
     replies += [warehouse.read(entity.reply_log) for entity in synced if entity not in requested]
     in_runs = stack(replies).where("run_id IS NOT NULL")
-    errors = run_errors(in_runs, [warehouse.read(entity.quarantine) for entity in synced])
-    with warehouse.transaction() as transaction:
-        written = transaction.write_all(replace={"sync_runs": run_statistics(in_runs), "sync_run_errors": errors})
+    statistics = run_statistics(in_runs)
+    if not warehouse.has(RUNS) or not statistics.subtract(warehouse.read(RUNS)).isEmpty():
+        errors = run_errors(in_runs, [warehouse.read(entity.quarantine) for entity in synced])
+        with warehouse.transaction() as transaction:
+            transaction.write_all(replace={RUNS: statistics, ERRORS: errors})
     services = [service for entity in requested for service in entity.services]
-    return written["sync_runs"].where(F.col("service_name").isin(services))
+    return warehouse.read(RUNS).where(F.col("service_name").isin(services))

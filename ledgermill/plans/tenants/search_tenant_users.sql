@@ -7,5 +7,6 @@ SELECT search_term, tenant_id, subject_id, (row_number() OVER hits - 1) // 10 +
        ((row_number() OVER hits - 1) % 10 + 1)::INT AS row_no,
        count(*) OVER (PARTITION BY search_term, tenant_id) AS total, email, full_name, user_role, is_active
 FROM tried
-WHERE contains(lower(translate(full_name, 'İI', 'iı')), needle) OR contains(lower(translate(email, 'İI', 'iı')), needle)
+WHERE contains(lower(translate(full_name, 'İI', 'iı')), needle)
+   OR contains(lower(translate(email, 'İI', 'iı')), needle)
 WINDOW hits AS (PARTITION BY search_term, tenant_id ORDER BY email, subject_id)

@@ -16,12 +16,14 @@ WITH calls AS (
     SELECT call_id, tenant_id, called_at, 'dia.session.expired', NULL, NULL FROM calls WHERE reply_code = '419'
     UNION ALL
     SELECT call_id, tenant_id, called_at,
-           if(bool_and(fetched) OVER (PARTITION BY tenant_id, run_id), 'dia.sync.completed', 'dia.sync.failed'), NULL, run_id
+           if(bool_and(fetched) OVER (PARTITION BY tenant_id, run_id), 'dia.sync.completed', 'dia.sync.failed'),
+           NULL, run_id
     FROM pages QUALIFY row_number() OVER (PARTITION BY tenant_id, run_id ORDER BY called_at DESC, call_id DESC) = 1
 )
 SELECT call_id, event_name, tenant_id, called_at AS occurred_at, erp_key, run_id,
        json_object(
            'event', event_name, 'timestamp', replace(called_at::VARCHAR, ' ', 'T'), 'tenant_id', tenant_id,
-           'source', 'dia_integration', 'data', json_merge_patch('{}', json_object('erp_key', erp_key, 'run_id', run_id))
+           'source', 'dia_integration',
+           'data', json_merge_patch('{}', json_object('erp_key', erp_key, 'run_id', run_id))
        )::VARCHAR AS payload
 FROM raised
