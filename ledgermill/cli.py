@@ -9,7 +9,7 @@ import inspect
 import json
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from typing import Any
@@ -48,23 +48,23 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgermill", description="Run one job and show or save its report.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument("data_dir", help="a landing folder or a warehouse")
+        command.add_argument("data_dir", help="the folder of tables, or a warehouse")
         _add_job_options(command, job)
         command.add_argument("--output", help="a new folder for the report; without it the first rows are shown")
         command.add_argument("--output-format", choices=["parquet", *FORMATS], default="parquet")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, output_format = (options.pop(name) for name in ("job", "output", "output_format"))
-    report = JOBS[job](build_session(), **options)
+    report = jobs[job](build_session(), **options)
     if output is None:
         report.show(truncate=40)
     elif output_format == "parquet":
