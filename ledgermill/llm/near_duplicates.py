@@ -3,7 +3,8 @@
 Equal sets are collapsed first. Each shared bucket then elects its best connected member as pivot, and a pivot's
 buckets form its neighbourhood. In a first sweep each pivot is compared with its neighbours, which settles a group of
 near copies of any size in linear work. In a second sweep every neighbour that is still apart from its pivot is
-compared with all who share a bucket with it, so no candidate is left out.
+compared with all who share a bucket with it, so no candidate is left out. Where a common passage has drawn a crowd
+into one bucket, an exact bound first excuses those with too many shingles of their own.
 
 Neighbourhoods are cut into blocks, and a task compares pairs of blocks. Texts move only for pairs that pass the
 sketch test, once per task and not once per pair, and a task hands on only the links that join its components.
@@ -18,19 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.logic import sum_where
-from ledgermill.llm.arrays import bounds_of, expand, list_array, members, run_ends, slices, to_matrix
+from ledgermill.llm.arrays import bounds_of, expand, list_array, members, owners, run_ends, slices, to_matrix
 from ledgermill.llm.bloom import FilteredTable
 from ledgermill.llm.graph import join_components
 from ledgermill.llm.odd_sketch import SKETCH_TYPE, MinHash
 from ledgermill.llm.tasks import per_group, per_text, text_slices
 from ledgermill.operators.components import connected_components
-from ledgermill.operators.keyed import first_per_key, lookup
+from ledgermill.operators.keyed import first_per_key, flag_matches, having, lookup
 from ledgermill.session import materialize
 
 BLOCK_SHINGLES = 400_000
 # Each document counts as this many shingles more, which bounds the documents of a block.
 _ROW_LOAD = 256
 _PAIRS_AT_ONCE = 2**17
+# From so many blocks on, counting a neighbourhood's shingles is cheaper than pairing its blocks.
+_CROWD_BLOCKS = 64
 _DEFAULTS = MinHash()
 
 
@@ -117,6 +120,11 @@ def _confirm(settings: MinHash, rows: pa.Table) -> pa.Table:
     return pa.table({"a": ids[labels], "b": ids}).filter(ids[labels] != ids)
 
 
+def _texts_of(wanted: FilteredTable, texts: DataFrame) -> DataFrame:
+    """The one text of each wanted id, and of a few others."""
+    return first_per_key(wanted.possible(texts, "doc_id"), ["doc_id"], [F.xxhash64("text")])
+
+
 def _sweep(neighbours: DataFrame, texts: DataFrame, settings: MinHash, block_shingles: int) -> DataFrame:
     """The links ``a``, ``b`` between each neighbour marked ``is_probe`` and those in another ``component``."""
     tiles = _tiles(neighbours, block_shingles)
@@ -124,11 +132,36 @@ def _sweep(neighbours: DataFrame, texts: DataFrame, settings: MinHash, block_shi
         return neighbours.selectExpr("doc_id AS a", "doc_id AS b").limit(0)
     screen, schema = partial(_screen, settings.max_odd_bits()), "batch long, doc_id long, partners array<long>"
     candidates, _ = materialize(per_group(tiles.groupBy("batch"), screen, schema), "candidates")
-    wanted = FilteredTable(candidates.select("doc_id").distinct(), "doc_id").possible(texts, "doc_id")
-    loaded = lookup(candidates, first_per_key(wanted, ["doc_id"], [F.xxhash64("text")]), ["doc_id"], "inner")
+    wanted = FilteredTable(candidates.select("doc_id").distinct(), "doc_id")
+    loaded = lookup(candidates, _texts_of(wanted, texts), ["doc_id"], "inner")
     return per_group(loaded.groupBy("batch"), partial(_confirm, settings), "a long, b long")
 
 
+def _list_shingles(settings: MinHash, texts: pa.Array) -> pa.Array:
+    sets = settings.shingle_sets(texts)
+    return list_array(np.concatenate(sets).view(np.int64), owners([len(shingles) for shingles in sets]), len(sets))
+
+
+def _thin_crowds(neighbours: DataFrame, texts: DataFrame, settings: MinHash, block_shingles: int) -> DataFrame:
+    """Drop from crowded neighbourhoods the documents that can't link with another component there.
+
+    Such a link needs ``percent`` of the document's shingles to occur in other components, which one count shows.
+    """
+    loads = neighbours.where("is_probe").groupBy("pivot").agg(F.sum(F.col("n_shingles") + _ROW_LOAD).alias("load"))
+    crowds = loads.where(F.col("load") > _CROWD_BLOCKS * block_shingles)
+    if crowds.isEmpty():
+        return neighbours
+    flagged = flag_matches(neighbours, crowds, ["pivot"], "is_crowded")
+    crowd = FilteredTable(flagged.where("is_crowded").select("doc_id", "component").distinct(), "doc_id")
+    shingle = F.explode_outer(per_text("text", partial(_list_shingles, settings), "array<long>")).alias("shingle")
+    shingles = _texts_of(crowd, texts).join(crowd.rows, "doc_id").select("doc_id", "component", shingle)
+    shingles, _ = materialize(shingles, "shingles")
+    shared = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_shared")).where("is_shared")
+    counted = flagged.join(having(shingles, shared, ["shingle"]).groupBy("doc_id").count(), "doc_id", "left")
+    possible = counted.where(f"NOT is_crowded OR 100 * count >= {settings.percent} * n_shingles")
+    return materialize(possible.select(neighbours.columns), "neighbours")[0]
+
+
 def _relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
     """Replace the vertex in the column ``name`` by its component."""
     moves = components.selectExpr(f"vertex AS {name}", "component AS moved")
@@ -141,8 +174,9 @@ def _components(distinct: DataFrame, texts: DataFrame, settings: MinHash, block_
     first, _ = materialize(connected_components(links), "components")
 
     rest = neighbours.where("doc_id != pivot").withColumn("home", F.col("pivot"))
-    rest, _ = materialize(_relabel(_relabel(rest, "component", first), "home", first), "neighbours")
-    links = _sweep(rest.withColumn("is_probe", F.expr("component != home")), texts, settings, block_shingles)
+    rest = _relabel(_relabel(rest, "component", first), "home", first)
+    rest, _ = materialize(rest.withColumn("is_probe", F.expr("component != home")), "neighbours")
+    links = _sweep(_thin_crowds(rest, texts, settings, block_shingles), texts, settings, block_shingles)
     second = connected_components(_relabel(_relabel(links, "a", first), "b", first))
 
     labelled = distinct.selectExpr("fingerprint", "doc_id AS component_id")

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgermill.llm import near_duplicates
 from ledgermill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from ledgermill.llm.odd_sketch import MinHash
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, smallest_reachable, words_of
@@ -39,8 +40,11 @@ def tangled_corpus():
     return texts
 
 
-@pytest.mark.parametrize("block_shingles", [400_000, 6000], ids=["whole", "in_blocks"])
-def test_groups_equal_those_from_comparing_all_pairs(cluster_like, block_shingles):
+@pytest.mark.parametrize(
+    ("block_shingles", "crowd_blocks"), [(400_000, 64), (6000, 64), (6000, 1)], ids=["whole", "in_blocks", "as_crowds"]
+)
+def test_groups_equal_those_from_comparing_all_pairs(cluster_like, monkeypatch, block_shingles, crowd_blocks):
+    monkeypatch.setattr(near_duplicates, "_CROWD_BLOCKS", crowd_blocks)
     texts = tangled_corpus()
     groups = near_duplicate_groups(documents(cluster_like, texts), MinHash(shingle_words=4), block_shingles)
     assert rows_of(groups) == plain_groups(texts, 4)
