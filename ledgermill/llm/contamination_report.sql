@@ -9,13 +9,17 @@ WITH texts AS (
     ) AS words
     FROM texts
 ), windows AS MATERIALIZED (
-    SELECT item_id, size, unnest([array_to_string(words[n + 1:n + size], ' ') FOR n IN range(len(words) - size + 1)]) AS run
+    SELECT item_id, size,
+           unnest([array_to_string(words[n + 1:n + size], ' ') FOR n IN range(len(words) - size + 1)]) AS run
     FROM (SELECT *, least(len(words), 10) AS size FROM worded WHERE doc_id IS NULL AND len(words) > 0)
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded WHERE doc_id IS NOT NULL
 ), runs AS (
     SELECT doc_id, place, array_to_string(ahead[:size], ' ') AS run
-    FROM (SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ahead FROM placed)
+    FROM (
+        SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ahead
+        FROM placed
+    )
     JOIN (SELECT DISTINCT size FROM windows) ON size <= len(ahead)
 ), hits AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id))) AS items

@@ -21,6 +21,18 @@ from ledgermill.llm.similar_vectors import VectorForest
 from ledgermill.llm.warc import WebArchive
 from ledgermill.session import new_folder, prepare
 
+__all__ = [
+    "archived_pages",
+    "contamination_report",
+    "embedding_duplicates",
+    "formatted_chats",
+    "language_predictions",
+    "mixing_rates",
+    "ngram_scores",
+    "text_duplicates",
+    "toxicity_scores",
+]
+
 # Shares of the training tokens: good prose by language, and a little low-quality text of any language.
 LOW_QUALITY = "low_quality"
 DOMAIN_TARGETS = {"en": 0.45, "de": 0.18, "fr": 0.18, "es": 0.15, LOW_QUALITY: 0.04}
