@@ -177,7 +177,8 @@ class CountedCorpus:
         cells = per_group(self.rows.groupBy("asker"), count, "bucket long, cell long, tokens long")
         cells = cells.groupBy("bucket", "cell").agg(F.sum("tokens").alias("tokens"))
         fit, weights = partial(_maximise_likelihood, self.order), _even_weights(self.order)
-        for row in per_group(cells.groupBy("bucket"), fit, "bucket long, weights array<double>").collect():
+        fitted = per_group(cells.groupBy("bucket"), fit, "bucket long, weights array<double>")
+        for row in materialize(fitted, "mixture-weights")[0].collect():
             weights[row.bucket] = row.weights
         return weights
 
