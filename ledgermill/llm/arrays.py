@@ -6,6 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers with the SplitMix64 finaliser."""
@@ -16,15 +18,16 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def extend_keys(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The hashes of the sequences hashed as ``keys``, each with one more value at its end."""
-    return mix(keys * np.uint64(0x9E3779B97F4A7C15) + values)
+    return mix(keys * _ODD_MULTIPLIER + values)
 
 
 def window_keys(values: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of the ``size`` unsigned ``values`` from each of ``starts`` on."""
     keys = np.full(len(starts), size, np.uint64)
     for step in range(size):
-        keys = extend_keys(keys, values[step:][starts])
-    return keys
+        keys *= _ODD_MULTIPLIER
+        keys += values[step:].take(starts)
+    return mix(keys)
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

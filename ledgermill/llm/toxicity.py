@@ -84,8 +84,11 @@ class Features:
         """The rows, columns and values of the texts' sparse vectors."""
         words = split_unicode_words(texts, ALPHANUMERIC)
         word_of, keys = _word_features(words.vocabulary)
-        which, columns = matches(keys, self.keys)
-        rows, columns, counts = _count_by_text(words.texts(), words.ids, word_of[which], columns)
+        # Nearly all n-grams are ruled out by their last 16 bits, which is far cheaper than a search.
+        is_ending = np.bincount(self.keys.astype(np.uint16), minlength=2**16) > 0
+        possible = np.flatnonzero(is_ending.take(keys.astype(np.uint16)))
+        which, columns = matches(keys[possible], self.keys)
+        rows, columns, counts = _count_by_text(words.texts(), words.ids, word_of[possible[which]], columns)
         return rows, columns, self.scales[columns] * np.sqrt(100 * counts / (words.counts()[rows] + _EXTRA_WORDS))
 
     def matrix(self, texts: pa.Array) -> np.ndarray:
