@@ -25,6 +25,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A JSON object may name a member twice; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A batch for a Python worker is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7500k",
 }
 
 STARTUP_SETTINGS = {
