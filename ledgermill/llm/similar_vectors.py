@@ -9,7 +9,6 @@ every exact method needs work that grows with the square of a label's size; use
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import fields
 from functools import partial
 
 import numpy as np
@@ -31,28 +30,31 @@ MIN_COSINE = 0.93
 BLOCK_VECTORS = 2048
 
 _SPACE = ("label", "dimensions")
-_TREE = {
-    "ids": "long",
-    "copies": "long",
-    "root": "double",
-    "points": "double",
-    "centre": "long",
-    "radius": "double",
-    "child_bounds": "long",
-}
+_NODES = ("centre", "radius", "child_bounds")
+_TREE = """
+    ids array<long>, copies array<long>, root array<double>, centre array<long>, radius array<double>,
+    child_bounds array<long>
+"""
 _USABLE = """
     label IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)
 """
 
 
+def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in double precision with length 1. Scaling by a power of two first rules out overflow."""
+    scaled = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _build_tree(rows: pa.Table) -> pa.Table:
+    """One row with the block's tree and, end to end in their own precision, its vectors."""
     rows = rows.sort_by("vec_id")
-    points = to_matrix(rows["embedding"]).astype(np.float64)
-    points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
-    tree = CoverTree.build(points / np.linalg.norm(points, axis=1, keepdims=True))
-    arrays = {"ids": rows["vec_id"], "copies": rows["copies"], "root": tree.points[tree.centre[0]]} | vars(tree)
+    vectors = to_matrix(rows["embedding"])
+    tree = CoverTree.build(_unit_vectors(vectors))
+    arrays = {"embedding": vectors, "ids": rows["vec_id"].to_numpy(), "copies": rows["copies"].to_numpy()}
+    arrays |= {"root": tree.points[tree.centre[0]]} | {name: getattr(tree, name) for name in _NODES}
     place = {name: rows[name][:1] for name in (*_SPACE, "block")}
-    return pa.table(place | {name: matrix_rows(np.reshape(np.asarray(arrays[name]), (1, -1))) for name in _TREE})
+    return pa.table(place | {name: matrix_rows(values.reshape(1, -1)) for name, values in arrays.items()})
 
 
 class _TreePair:
@@ -62,8 +64,8 @@ class _TreePair:
         self.ids, self.copies = (rows[name].combine_chunks().flatten().to_numpy() for name in ("ids", "copies"))
         self._trees = []
         for row in range(len(rows)):
-            points, *nodes = (rows[field.name][row].values.to_numpy() for field in fields(CoverTree))
-            self._trees.append(CoverTree(points.reshape(-1, rows["dimensions"][row].as_py()), *nodes))
+            vectors, *nodes = (rows[name][row].values.to_numpy() for name in ("embedding", *_NODES))
+            self._trees.append(CoverTree(_unit_vectors(vectors.reshape(-1, rows["dimensions"][row].as_py())), *nodes))
 
     def links(self, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
         left, right = self._trees[0], self._trees[-1]
@@ -117,8 +119,7 @@ class VectorForest:
         orthants = distinct.withColumn("orthant", F.expr("transform(slice(embedding, 1, 32), x -> x > 0)"))
         placed = accumulate(orthants, _SPACE, ["orthant", "embedding"], place=running_count())
         blocks = placed.withColumn("block", F.expr(f"(place - 1) DIV {block_vectors}")).drop("orthant", "place")
-        arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _TREE.items())
-        schema = f"label {blocks.schema['label'].dataType.simpleString()}, dimensions int, block long, {arrays}"
+        schema = ", ".join([*map(" ".join, blocks.select(*_SPACE, "block", "embedding").dtypes), _TREE])
         self._trees, _ = materialize(blocks.groupBy(*_SPACE, "block").applyInArrow(_build_tree, schema), "trees")
 
     def _traverse(self, visit: Callable[[float, pa.Table], pa.Table], min_cosine: float, schema: str) -> DataFrame:
