@@ -26,7 +26,7 @@ def _bit(word: int) -> Column:
 
 
 class FilteredTable:
-    """A table with one row per value of its column ``key``, and a Bloom filter of those values.
+    """The ``rows`` of a table, one per value of its column ``key``, and a Bloom filter of those values.
 
     Null keys match nothing. The rows held against it may have any columns.
     """
@@ -34,6 +34,7 @@ class FilteredTable:
     def __init__(self, table: DataFrame, key: str, bits_per_key: int = BITS_PER_KEY, max_blocks: int = MAX_BLOCKS):
         keyed = table.where(F.isnotnull(key)).select(F.col(key).alias("key"), F.struct("*").alias("match"))
         self._table, seen = materialize(keyed, "keys", keys=F.count("*"))
+        self.rows = self._table.select("match.*")
         needed = max(seen.get("keys", 0) * bits_per_key / _BLOCK_BITS, 1)
         self.block_count = 2 ** min(math.ceil(math.log2(needed)), max_blocks.bit_length() - 1)
         words = (F.bit_or(_bit(word)).alias(f"word_{word}") for word in _WORDS)

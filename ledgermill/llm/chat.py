@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.logic import or_else, record
-from ledgermill.operators.keyed import lacking, lookup
+from ledgermill.llm.bloom import FilteredTable
+from ledgermill.operators.keyed import lacking
 from ledgermill.operators.ordered import accumulate, running_count, running_sum
 
 UNKNOWN_ROLE = "unknown"
@@ -81,26 +82,38 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return _maximal(_prefix_hashes(_normal_turns(turns)))
 
 
+def _with_part_no(turns: DataFrame, prefixes: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part_no``. Only the turns beyond a conversation's first part are shuffled to learn it."""
+    turn = F.struct("conv_id", "slot")
+    later = prefixes.select(turn.alias("turn"), F.ceil(F.col("place") / turns_per_part).alias("part_no"))
+    found = FilteredTable(later.where("part_no > 1"), "turn").look_up(turns, turn)
+    return found.selectExpr("row.*", "coalesce(match.part_no, 1) AS part_no")
+
+
 def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Render the conversations that :func:`maximal_conversations` keeps, with every turn whole.
 
     Adds ``text`` and ``trained_spans``: the character ranges, from 0 and end excluded, of the trained roles' texts
     with their closing markers. A conversation is one row with ``part_no`` 1; beyond ``turns_per_part`` turns it goes
     on in further rows, each a well-formed transcript. An empty table gives an empty result.
+
+    Texts are shuffled once, and nearly none of the snapshots' are: a Bloom filter of the kept ids stops them.
     """
     turns = _normal_turns(turns)
     prefixes = _prefix_hashes(turns)
-    kept = lookup(prefixes.select("conv_id", "slot", "place"), _maximal(prefixes), ["conv_id"], "inner")
+    kept = FilteredTable(_maximal(prefixes), "conv_id")
+    parts = kept.rows.withColumn("part_no", F.explode(F.sequence(F.lit(1), F.ceil(F.col("n_turns") / turns_per_part))))
     piece = record(
-        place="place",
+        slot="slot",
         head=F.concat(F.lit(template.opening), template.defuse(F.col("role")), F.lit(template.separator)),
         body=F.concat(template.defuse(F.col("text")), F.lit(template.closing)),
         trained=F.col("role").isin(*template.trained_roles),
     )
     return (
-        lookup(turns, kept, ["conv_id", "slot"], "inner")
-        .groupBy("conv_id", F.ceil(F.col("place") / turns_per_part).alias("part_no"), "n_turns", "n_copies")
+        _with_part_no(kept.possible(turns, "conv_id"), prefixes, turns_per_part)
+        .groupBy("conv_id", "part_no")
         .agg(F.sort_array(F.collect_set(piece)).alias("pieces"))
+        .join(parts.hint("shuffle_hash"), ["conv_id", "part_no"])
         .withColumn("text", F.array_join(F.transform("pieces", lambda turn: F.concat(turn.head, turn.body)), ""))
         .withColumn("trained_spans", _trained_spans(F.col("pieces")))
         .drop("pieces")
