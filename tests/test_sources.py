@@ -58,7 +58,7 @@ def test_appending_to_a_landed_table_leaves_its_files_alone(spark, warehouse, la
     files = sorted(Path(landing).rglob("*"))
     with warehouse.transaction() as transaction:
         transaction.append("audit_log", pairs(spark, (7, "added")))
-    assert rows_of(warehouse.read("audit_log"), "audit_id", "text") == [(None, "added"), (1, None)]
+    assert rows_of(warehouse.read("audit_log"), "audit_id", "text") == [(1, None), (2, "added")]
     assert sorted(Path(landing).rglob("*")) == files
 
 
