@@ -55,10 +55,13 @@ def matches(keys: np.ndarray, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.n
     """The places in ``keys`` and in ``sorted_keys`` of all pairs of equal values."""
     if not len(sorted_keys):
         return np.zeros((2, 0), np.int64)
+    # Searching in order keeps the part of a large table that is needed in the processor's cache.
+    order = np.argsort(keys)
+    keys = keys[order]
     starts = np.searchsorted(sorted_keys, keys)
     found = np.flatnonzero(sorted_keys.take(starts, mode="clip") == keys)
     which, places = expand(starts[found], np.searchsorted(sorted_keys, keys[found], "right") - starts[found])
-    return found[which], places
+    return order[found[which]], places
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ A word that some language knows is scored by its log frequency in each language.
 over its longest character n-grams that some language knows. A text's score is the sum over all its words.
 """
 
+import math
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -87,7 +88,7 @@ class LanguageModel:
         names = self.languages or (UNDETERMINED,)
         totals = np.stack([per_row(scored[languages == n], gains[languages == n]) for n in range(len(names))])
         posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        score = posterior * per_row(np.unique(scored)) / np.maximum(words.counts(), 1)
+        score = posterior * per_row(np.flatnonzero(np.bincount(scored))) / np.maximum(words.counts(), 1)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         lang = pc.if_else(has_letter, pa.array(names).take(totals.argmax(axis=0)), UNDETERMINED)
         return pa.StructArray.from_arrays([lang, pc.if_else(has_letter, score, 0.0)], ["lang", "score"])
@@ -103,12 +104,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_features(longest_gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        spellings = Spellings(batch["text"])
+        spellings, languages = Spellings(batch["text"]), batch["lang"].dictionary_encode()
         for size in range(longest_gram + 1):
             is_word = size == _WHOLE_WORD
             rows, keys = (np.arange(len(batch)), word_keys(batch["text"])) if is_word else spellings.grams(size)
-            columns = {"lang": batch["lang"].take(rows), "size": np.full(len(rows), size)}
-            yield pa.record_batch(columns | {"key": keys.view(np.int64), "count": batch["count"].take(rows)})
+            columns = {"lang": languages.take(rows), "key": keys.view(np.int64), "count": batch["count"].take(rows)}
+            counts = pa.table(columns).group_by(["lang", "key"], use_threads=False).aggregate([("count", "sum")])
+            columns = {"lang": counts["lang"].cast(pa.string()), "size": np.full(len(counts), size)}
+            yield from pa.table(columns | {"key": counts["key"], "count": counts["count_sum"]}).to_batches()
 
 
 def _commonest(features: DataFrame, max_features: int) -> DataFrame:
@@ -143,15 +146,15 @@ def train_language_model(
     languages = tuple(row.lang for row in by_words.take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} values; it can't name languages.")
-    shares = features.join(F.broadcast(totals), ["lang", "size"])
-    shares = shares.selectExpr("key", "lang", "size", "ln(count / total) AS log_frequency")
+    number = (F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1).cast("smallint")
+    shares = features.join(F.broadcast(totals.withColumn("number", number)), ["lang", "size"])
+    shares = shares.selectExpr("key", "number", "tinyint(size) AS size", "float(ln(count / total)) AS log_frequency")
     kept = _commonest(shares, max_features).toArrow()
 
-    keys, sizes, logs = (kept[name].to_numpy() for name in ("key", "size", "log_frequency"))
-    rarest = np.zeros(longest_gram + 1)
+    keys, numbers, sizes, logs = (column.to_numpy() for column in kept.columns)
+    rarest = np.zeros(longest_gram + 1, np.float32)
     np.minimum.at(rarest, sizes, logs)
-    gains = (logs - rarest[sizes] + np.log(_UNSEEN_FACTOR)).astype(np.float32)
-    numbers = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int16)
+    gains = logs - rarest[sizes] + math.log(_UNSEEN_FACTOR)
     order = np.argsort(keys.view(np.uint64))
     arrays = (keys.view(np.uint64)[order], numbers[order], gains[order])
     return LanguageModel(languages, longest_gram, labelled.sparkSession.sparkContext.broadcast(arrays))
