@@ -90,8 +90,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` in the shared folder and compute the aggregate ``measures`` on the way."""
     shared_folder(rows.sparkSession)
-    rows, results = observe(rows, measures)
-    return rows.checkpoint(), results()
+    with _freeing_shuffles(rows.sparkSession):
+        rows, results = observe(rows.select("*"), measures)
+        return rows.checkpoint(), results()
 
 
 def checkpoint_pass(rows: DataFrame, pass_no: int, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -106,7 +107,7 @@ def checkpoint_pass(rows: DataFrame, pass_no: int, **measures: Column) -> tuple[
 def materialize(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Write ``rows`` as a table in the shared folder and compute the aggregate ``measures`` on the way.
 
-    Unlike a checkpoint, the table is read column by column, and the shuffle files behind it are freed at once.
+    Unlike a checkpoint, the table is read column by column and has a known size. Both free their shuffles at once.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
@@ -118,7 +119,7 @@ def materialize(rows: DataFrame, label: str, /, **measures: Column) -> tuple[Dat
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have actions drop their shuffle files when they end, unless the session's owner has decided on that."""
+    """Have the plans made meanwhile drop their shuffle files once run, unless the session's owner has decided."""
     with _cleanup_lock:
         ours = spark in _cleanup_users or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
         if ours:
