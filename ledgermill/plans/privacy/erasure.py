@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from ledgermill.functions.logic import all_present, fails, first_match, holds
 from ledgermill.operators.keyed import first_per_key, flag_matches, having, lookup, stack
 from ledgermill.operators.merge import update_where, with_defaults
 from ledgermill.plans.privacy.audit import AUDIT_LOG, audit_entries
+from ledgermill.session import in_parallel
 from ledgermill.sources.logs import REQUEST_ORDER, commands
 from ledgermill.sources.schemas import SUBJECT, id_column
-from ledgermill.sources.warehouse import Tables, Warehouse
+from ledgermill.sources.warehouse import Tables, Transaction, Warehouse
 
 OUTCOMES = "erasure_request_outcomes"
 
@@ -134,14 +136,16 @@ def _read_erasable(tables: Tables, table: str) -> DataFrame:
     return with_defaults(tables.read(table), erasure_request_id=F.expr("bigint(NULL)"))
 
 
-def _tables_due(tables: Mapping[str, DataFrame], orders: DataFrame) -> list[str]:
-    """The tables in which the ``orders`` find something to mask."""
+def _rewrite_exposed(
+    transaction: Transaction, tables: Mapping[str, DataFrame], orders: DataFrame, as_of: datetime
+) -> None:
+    """Rewrite those tables in which the ``orders`` find something to mask."""
     exposed = stack(
         rows.where(_is_exposed(table)).select(*SUBJECT, F.lit(table).alias("source_table"))
         for table, rows in tables.items()
     )
-    due = having(exposed, orders, [*SUBJECT, "source_table"]).select("source_table").distinct()
-    return [row.source_table for row in due.collect()]
+    due = having(exposed, orders, [*SUBJECT, "source_table"]).select("source_table").distinct().collect()
+    transaction.write_all(replace={table: erase(tables[table], table, orders, as_of) for (table,) in due})
 
 
 def subject_erasure(
@@ -171,8 +175,8 @@ def subject_erasure(
             purpose="data_erasure",
             new_values=json_object(anonymized_tables=F.coalesce("tables", F.array()), anonymized_records="records"),
         )
-        erased = {table: erase(tables[table], table, orders, as_of) for table in _tables_due(tables, orders)}
-        transaction.write_all(replace=erased, append={AUDIT_LOG: entries})
+        rewrite = partial(_rewrite_exposed, transaction, tables, orders, as_of)
+        in_parallel(spark, [rewrite, partial(transaction.append, AUDIT_LOG, entries)])
     return stack(
         _describe(_read_erasable(warehouse, table), table)
         .withColumn("masked", F.isnotnull("erasure_request_id") & ~_is_exposed(table))

@@ -28,4 +28,4 @@ def register_views(spark: SparkSession, data_dir: str, tenant_id: str | None, is
     """Give each declared table a view of the rows that the reader may see. Without a tenant that is none."""
     tables = Tables(spark, data_dir)
     for name in SCHEMAS:
-        visible_to(tables.read(name), tenant_id, is_admin=is_admin).createOrReplaceTempView(name)
+        visible_to(tables.read_optional(name), tenant_id, is_admin=is_admin).createOrReplaceTempView(name)
