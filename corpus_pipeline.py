@@ -1,6 +1,11 @@
 """From raw documents to a training mix: toxicity, language, near duplicates, benchmark leaks and domain weights.
 
 Each stage takes the documents that the one before it kept. The corpus folder supplies the labels and the benchmark.
+
+Texts count whole, however long. Extra columns pass through, and an empty table stays empty. Null and empty texts
+aren't toxic, duplicates or leaks; they go at the language stage, and mixing gives them no copy. Repeated rows share
+their fate. A row without an id is never a duplicate, and of equal texts the smallest id stays. A null language only
+keeps a row out of the training data.
 """
 
 from pyspark.sql import DataFrame, SparkSession
