@@ -15,6 +15,8 @@ from ledgermill.session import materialize
 from tests.llm.support import frame, stated_rows
 from tests.support import assert_same_rows, landed, plan_of, rows_of
 
+DOCUMENTS = "doc_id long, text string, lang string"
+
 
 @pytest.mark.parametrize("name", ["contamination_report", "text_duplicates", "embedding_duplicates"])
 def test_query_matches_its_statement(spark, sample_dir, name):
@@ -74,7 +76,7 @@ def test_each_stage_drops_its_planted_documents_and_leaves_clean_ones(spark, sam
     }
     ids = {10**6 + place: name for place, name in enumerate(planted)}
     rows = [*corpus, *((n, planted[name], None) for n, name in ids.items()), (None, None, None)]
-    docs = start = frame(spark, rows, "doc_id long, text string, lang string")
+    docs = start = frame(spark, rows, DOCUMENTS)
     left = set(planted)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs, _ = materialize(stage(spark, docs, sample_dir), name)
@@ -84,6 +86,23 @@ def test_each_stage_drops_its_planted_documents_and_leaves_clean_ones(spark, sam
     assert docs.count() > 0.7 * len(corpus)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("toxicity", [None, -5, -4, -3, -2, -1, -1]),
+        ("language_id", [None, -5, -2, -1, -1]),
+        ("near_dedup", [None, -5, -4, -3, -2]),
+        ("decontamination", [None, -5, -4, -3, -2, -1, -1]),
+        ("mixing", [None, -5, -2, -1, -1]),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, sample_dir, name, kept):
+    rows = [(-1, "a b", "en"), (-1, "a b", "en"), (-2, "a b", None), (None, "a b", None)]
+    rows += [(-3, None, "en"), (-4, "", None), (-5, "word " * 500_000, "en")]
+    result = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, rows, DOCUMENTS), sample_dir)
+    assert rows_of(result.select("doc_id", "row", "rate")) == [(doc_id, "extra", "extra") for doc_id in kept]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, sample_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         pq.write_table(landed(sample_dir, table)[:0], Path(tmp_path, f"{table}.parquet"))
