@@ -33,7 +33,7 @@ BLOCK_SHINGLES = 400_000
 _ROW_LOAD = 256
 _PAIRS_AT_ONCE = 2**17
 # From so many blocks on, counting a neighbourhood's shingles is cheaper than pairing its blocks.
-_CROWD_BLOCKS = 64
+_CROWD_BLOCKS = 16
 _DEFAULTS = MinHash()
 
 
