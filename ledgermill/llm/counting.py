@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.arrays import bounds_of, pack, run_starts, unpack
-from ledgermill.llm.tasks import per_group
+from ledgermill.llm.tasks import dealt_by, per_group
 
 FAN_IN = 1024
 REQUESTS = "asker long, shard long, keys binary, counts binary"
@@ -84,7 +84,7 @@ def answer(requests: DataFrame, askers: int, bits: int, fan_in: int) -> DataFram
     The replies' column ``counted_keys`` adds up to the number of distinct keys whose total isn't 0.
     """
     if askers <= fan_in:
-        return requests.groupBy("shard").applyInArrow(_reply, _REPLIES)
+        return dealt_by(requests, "shard", 2**bits).applyInArrow(_reply, _REPLIES)
     relays = math.ceil(askers / fan_in)
     more_bits = shard_bits(relays, fan_in)
 

@@ -17,13 +17,13 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgermill.functions.logic import holds
 from ledgermill.llm import counting
 from ledgermill.llm.arrays import bounds_of, extend_keys, owners, pack, unpack
-from ledgermill.llm.tasks import per_group, sliced
+from ledgermill.llm.tasks import dealt_by, per_group, sliced
 from ledgermill.llm.words import NON_SPACE, split_words, word_keys
 from ledgermill.operators.keyed import stack
 from ledgermill.session import materialize
@@ -165,7 +165,7 @@ class CountedCorpus:
 
     order: int
     totals: TrainingTotals
-    rows: DataFrame
+    blocks: GroupedData
 
     def learn_weights(self) -> np.ndarray:
         """The mixture weights: a row per bucket, a column for the uniform distribution and one for each order.
@@ -174,7 +174,7 @@ class CountedCorpus:
         A bucket without any keeps even weights.
         """
         count = partial(_count_held_out, self.order, self.totals)
-        cells = per_group(self.rows.groupBy("asker"), count, "bucket long, cell long, tokens long")
+        cells = per_group(self.blocks, count, "bucket long, cell long, tokens long")
         cells = cells.groupBy("bucket", "cell").agg(F.sum("tokens").alias("tokens"))
         fit, weights = partial(_maximise_likelihood, self.order), _even_weights(self.order)
         fitted = per_group(cells.groupBy("bucket"), fit, "bucket long, weights array<double>")
@@ -189,7 +189,7 @@ class CountedCorpus:
         is that under a unigram model with 0.1 added to every count, those of unknown words pooled.
         """
         schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-        scores = per_group(self.rows.groupBy("asker"), partial(_score, self.order, self.totals, weights), schema)
+        scores = per_group(self.blocks, partial(_score, self.order, self.totals, weights), schema)
         return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
@@ -208,12 +208,17 @@ def count_corpus(
         raise ValueError(f"The order is from 1 to {MAX_ORDER}, and the fan-in at least 2.")
     texts = docs.select(F.col("doc_id").cast("long"), "text", holds(trains).alias("trains"))
     blocks = texts.mapInArrow(partial(_encode, block_bytes), _BLOCKS)
-    blocks, _ = materialize(blocks.withColumn("asker", F.monotonically_increasing_id()), "token-blocks")
-    block_count, documents, tokens = blocks.selectExpr(
+    place = {"partition": F.spark_partition_id(), "place": F.monotonically_increasing_id() % 2**33}
+    blocks, _ = materialize(blocks.withColumns(place), "token-blocks")
+    measures = blocks.selectExpr(
+        "max(partition)",
+        "max(place)",
         "count(*)",
         "sum(size(array_remove(trains, false)))",
         "sum(aggregate(zip_with(lengths, trains, (n, used) -> if(used, n, 0)), 0L, (total, n) -> total + n))",
-    ).first()
+    )
+    last_partition, last_place, block_count, documents, tokens = (value or 0 for value in measures.first())
+    blocks = blocks.withColumn("asker", F.col("place") * (last_partition + 1) + F.col("partition")).drop(*place)
 
     bits = counting.shard_bits(block_count, fan_in)
     tables = [blocks]
@@ -222,4 +227,5 @@ def count_corpus(
         tables.append(materialize(counting.answer(requests, block_count, bits, fan_in), "gram-counts")[0])
     distinct = tables[1].agg(F.sum("counted_keys")).first()[0]
     rows = stack(table.withColumn("size", F.lit(size)) for size, table in enumerate(tables))
-    return CountedCorpus(order, TrainingTotals(documents or 0, tokens or 0, distinct or 0), rows)
+    by_block = dealt_by(rows, "asker", (last_place + 1) * (last_partition + 1))
+    return CountedCorpus(order, TrainingTotals(documents, tokens, distinct or 0), by_block)

@@ -13,6 +13,8 @@ from ledgermill.llm.arrays import slices
 SLICE_BYTES = 2**21
 # What a row costs in memory besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
+# Packed rows take far more work per byte than the session's number of partitions is chosen for.
+_TASKS_PER_PARTITION = 4
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -41,3 +43,9 @@ def per_group(groups: GroupedData, compute: Callable[[pa.Table], pa.Table], sche
         return compute(rows)
 
     return groups.applyInArrow(over_group, schema)
+
+
+def dealt_by(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a column of numbers below ``groups``, dealt to tasks in turn. Hashing would pile heavy groups up."""
+    tasks = min(groups, _TASKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.withColumn("group", F.col(number).cast("int")).repartitionById(tasks, "group").groupBy("group")

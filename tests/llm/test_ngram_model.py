@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.llm.ngram_model import count_corpus
 from tests.llm.support import ODD_TEXTS, documents, frame, words_of
+from tests.support import plan_of
 
 START, END = " start", " end"
 
@@ -95,6 +96,11 @@ def test_repeated_rows_and_null_ids_are_scored_even_without_training(spark):
     assert all(row.held_out and math.isclose(row.score, 0) for row in rows)
 
 
+def test_scoring_shuffles_the_blocks_once(spark):
+    counted = count_corpus(documents(spark, ["a b", "b"]), F.lit(True), order=1)
+    assert plan_of(counted.score(counted.learn_weights())).count(") Exchange") == 1
+
+
 def test_an_empty_table_has_no_scores(spark):
     counted = count_corpus(documents(spark, []), F.lit(True))
     assert counted.score(counted.learn_weights()).count() == 0
