@@ -1,7 +1,7 @@
 """Finding and removing benchmark passages in training texts.
 
 The benchmark's word windows are broadcast as a sorted set of hashes. Tasks hash the windows of their texts, and
-compare each hit word by word with the benchmark. The corpus is never shuffled.
+compare each hit word by word with the benchmark. A benchmark that fits one broadcast takes one scan and no shuffle.
 """
 
 import math
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.logic import record
 from ledgermill.llm.arrays import bounds_of, count_pairs, expand, list_array, matches, members, run_starts, window_keys
+from ledgermill.llm.bloom import FilteredTable
 from ledgermill.llm.tasks import per_text
 from ledgermill.llm.words import ALPHANUMERIC, Words, split_words
+from ledgermill.operators.keyed import stack
 from ledgermill.session import materialize
 
 WINDOW_WORDS = 10
@@ -108,6 +110,15 @@ def _combined(earlier: Column, later: Column) -> Column:
     return record(n_words=earlier.n_words, spans=spans, item_ids=F.array_union(earlier.item_ids, later.item_ids))
 
 
+def _hits(docs: DataFrame, index: Broadcast) -> DataFrame:
+    """What one part of the benchmark has ``found`` in each distinct text that it hits, by the text's ``digest``."""
+    found = per_text("text", partial(_scan, index), _FINDINGS)
+    scanned = docs.select(F.sha2("text", 256).alias("digest"), found.alias("found"))
+    hits, _ = materialize(scanned.where("size(found.spans) > 0").dropDuplicates(["digest"]), "benchmark-hits")
+    index.unpersist()
+    return hits
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
@@ -122,7 +133,7 @@ def find_contamination(
     excluded), and the sorted ``item_ids`` as strings.
 
     The benchmark's size is measured first. One above ``max_broadcast_bytes`` is dealt into parts of about that size,
-    and the corpus is scanned once per part, with the same result.
+    and the corpus is scanned once per part, with the same result. Only the hits are kept between the scans.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
@@ -130,16 +141,22 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     parts = math.ceil((size or 1) / max_broadcast_bytes)
 
-    scanned = docs.select(F.struct("*").alias("doc"))
-    for part in range(parts):
+    def index_of(part: int) -> Broadcast:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        index = docs.sparkSession.sparkContext.broadcast(_index(share.toArrow(), window))
-        scanned = scanned.withColumn("new", per_text("doc.text", partial(_scan, index), _FINDINGS))
-        found = _combined(F.col("found"), F.col("new")) if part else F.col("new")
-        scanned = scanned.select("doc", found.alias("found"))
-        if part < parts - 1:
-            scanned, _ = materialize(scanned, "scanned")
-            index.unpersist()
+        return docs.sparkSession.sparkContext.broadcast(_index(share.toArrow(), window))
+
+    found = per_text("doc.text", partial(_scan, index_of(0)), _FINDINGS)
+    if parts == 1:
+        scanned = docs.select(F.struct("*").alias("doc")).withColumn("found", found)
+    else:
+        hits = stack(_hits(docs, index_of(part)) for part in range(1, parts))
+        others = FilteredTable(hits.groupBy("digest").agg(F.collect_list("found").alias("others")), "digest")
+        scanned = (
+            others.look_up(docs, F.sha2("text", 256))
+            .selectExpr("row AS doc", "match.others")
+            .withColumn("found", found)
+            .withColumn("found", F.coalesce(F.aggregate("others", "found", _combined), "found"))
+        )
     return scanned.selectExpr(
         "doc",
         "found.n_words",

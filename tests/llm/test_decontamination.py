@@ -44,6 +44,16 @@ def test_findings_equal_those_of_a_plain_search(spark, options):
     check_against_plain(spark, **options)
 
 
+def test_a_benchmark_in_parts_stores_only_the_distinct_hits(spark, monkeypatch):
+    write, written = decontamination.materialize, []
+    monkeypatch.setattr(decontamination, "materialize", lambda *given: written.append(write(*given)) or written[-1])
+    items = [(n, f"leak{n}") for n in range(12)]
+    docs = documents(spark, [" ".join(text for _, text in items)] * 20 + [f"clean {n}" for n in range(30)])
+    found = find_contamination(docs, frame(spark, items, ITEMS), max_broadcast_bytes=60)
+    assert rows_of(found.selectExpr("n_hit", "size(spans)", "size(item_ids)")) == [(0, 0, 0)] * 30 + [(12, 1, 12)] * 20
+    assert [(hits.columns, hits.count()) for hits, _ in written] == [(["digest", "found"], 1)]
+
+
 def test_colliding_hashes_hit_nothing_false(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "window_keys", lambda values, starts, size: np.uint64(1) & values[starts])
     check_against_plain(spark)
