@@ -11,6 +11,8 @@ from ledgermill.llm.arrays import bounds_of, members, slices
 SLACK = 1e-6
 _PAIRS_AT_ONCE = 2**17
 _NUMBERS_AT_ONCE = 2**20
+# From so many pairs of children on, one matrix product prunes them faster than a list of them could be made.
+_BROAD_PAIRS = 2**12
 
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
@@ -23,12 +25,15 @@ class CoverTree:
     """Nodes over ``points``, the root first. A node's ``radius`` covers all points below it, seen from its ``centre``.
 
     The children of node n are those from ``child_bounds[n]`` up to ``child_bounds[n + 1]``. Each point has one leaf.
+    Counted from left to right, the leaves below a node are those from its ``start`` up to its ``stop``.
     """
 
     points: np.ndarray
     centre: np.ndarray
     radius: np.ndarray
     child_bounds: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
 
     @classmethod
     def build(cls, points: np.ndarray) -> "CoverTree":
@@ -36,20 +41,28 @@ class CoverTree:
 
         The levels are nested: a node's first child has the same centre.
         """
-        nodes = [(int(np.argmax(points @ points.sum(axis=0))), np.arange(len(points)))]
+        nodes = [(int(np.argmax(points @ points.sum(axis=0))), np.arange(len(points)), 0)]
         radii, child_counts = [], []
         while len(radii) < len(nodes):
-            centre, below = nodes[len(radii)]
+            centre, below, start = nodes[len(radii)]
             radius = chord((points[below] @ points[centre]).min()) if len(below) > 1 else 0.0
             children = list(_cover(points, centre, below, radius / 2)) if len(below) > 1 else []
             radii.append(radius)
             child_counts.append(len(children))
-            nodes += children
-        return cls(points, np.array([centre for centre, _ in nodes]), np.array(radii), bounds_of(child_counts) + 1)
+            for child, covered in children:
+                nodes.append((child, covered, start))
+                start += len(covered)
+        centres, starts, stops = np.array([(centre, start, start + len(below)) for centre, below, start in nodes]).T
+        return cls(points, centres, np.array(radii), bounds_of(child_counts) + 1, starts, stops)
 
     def child_counts(self, nodes: np.ndarray) -> np.ndarray:
         return self.child_bounds[nodes + 1] - self.child_bounds[nodes]
 
+    def leaf_order(self) -> np.ndarray:
+        """The points of the leaves from left to right."""
+        leaves = np.flatnonzero(np.diff(self.child_bounds) == 0)
+        return self.centre[leaves[np.argsort(self.start[leaves])]]
+
     def descend(self, nodes: np.ndarray, partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The children of ``nodes``, each with its parent's partner, in batches of bounded size."""
         for run in slices(self.child_counts(nodes), _PAIRS_AT_ONCE):
@@ -59,16 +72,19 @@ class CoverTree:
 
 def _cover(points: np.ndarray, centre: int, below: np.ndarray, radius: float) -> Iterator[tuple[int, np.ndarray]]:
     """Greedily, centres from ``centre`` on and the points that each covers. Coinciding points are simply parted."""
+    rest = np.append(centre, below[below != centre])
     if radius < SLACK:
-        yield from ((point, below[place : place + 1]) for place, point in enumerate(below))
+        yield from zip(rest, rest[:, None])
         return
-    near = points[below] @ points[below].T >= 1 - radius**2 / 2
-    np.fill_diagonal(near, True)
-    uncovered = np.ones(len(below), bool)
-    for place in (int(np.searchsorted(below, centre)), *range(len(below))):
-        if uncovered[place]:
-            yield below[place], below[near[place] & uncovered]
-            uncovered &= ~near[place]
+    while len(rest):
+        near = points[rest[: _NUMBERS_AT_ONCE // len(rest) + 1]] @ points[rest].T >= 1 - radius**2 / 2
+        np.fill_diagonal(near, True)
+        uncovered = np.ones(len(rest), bool)
+        for place, covers in enumerate(near):
+            if uncovered[place]:
+                yield rest[place], rest[covers & uncovered]
+                uncovered &= ~covers
+        rest = rest[uncovered]
 
 
 def _cosines(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -80,26 +96,79 @@ def _cosines(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray)
     return np.concatenate([np.einsum("ij,ij->i", left[a[run]], right[b[run]]) for run in runs])
 
 
-def close_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Exactly the pairs of a point of each tree with ``min_cosine`` or more, as batches of both points and cosines.
+def _children_in_reach(left: CoverTree, a: int, right: CoverTree, b: int, reach: float) -> Iterator[tuple]:
+    """The pairs of a child of each node that their covering radii can't prune, in batches of bounded size.
 
-    A pair of nodes is pruned when its centres lie farther apart than the threshold and both radii. Otherwise the
-    wider node gives way to its children.
+    For unit vectors, |x - y| <= r + s means x·y + rs + r²/2 + s²/2 >= 1, which is just a longer dot product.
+    """
+    rows, columns = np.arange(*left.child_bounds[a : a + 2]), np.arange(*right.child_bounds[b : b + 2])
+    r, s = left.radius[rows] + reach, right.radius[columns]
+    x = np.column_stack([left.points[left.centre[rows]], r, r**2 / 2, np.ones_like(r)])
+    y = np.column_stack([right.points[right.centre[columns]], s, np.ones_like(s), s**2 / 2])
+    for run in slices(np.full(len(x), len(y)), _NUMBERS_AT_ONCE):
+        mirrored = run.start if left is right and a == b else 0
+        cells = np.flatnonzero(x[run] @ y[mirrored:].T >= 1)
+        for first in range(0, len(cells), _PAIRS_AT_ONCE):
+            row, column = np.divmod(cells[first : first + _PAIRS_AT_ONCE], len(y) - mirrored)
+            yield rows[run][row], columns[mirrored:][column]
+
+
+def _traverse(left: CoverTree, right: CoverTree, min_cosine: float, takes_whole: bool) -> Iterator[tuple]:
+    """Batches of pairs of nodes whose points are all close, with the cosines of their centres.
+
+    A pair of nodes is pruned when its centres lie farther apart than the threshold and both radii, and may be taken
+    whole when they lie nearer than the threshold less both radii. Otherwise the wider node gives way to its children,
+    or both do if they have many and are too wide ever to be taken whole.
     """
-    reach = chord(min_cosine) + SLACK
+    limit = chord(min_cosine)
 
-    def visit(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def visit(a: np.ndarray, b: np.ndarray) -> Iterator[tuple]:
+        if left is right:
+            in_order = left.start[a] < right.stop[b]
+            a, b = a[in_order], b[in_order]
         cosines = _cosines(left.points, left.centre[a], right.points, right.centre[b])
-        alive = chord(cosines) <= reach + left.radius[a] + right.radius[b]
-        a, b, cosines = a[alive], b[alive], cosines[alive]
-        inner_a, inner_b = left.child_counts(a) > 0, right.child_counts(b) > 0
-        found = ~inner_a & ~inner_b & (cosines >= min_cosine)
-        yield left.centre[a[found]], right.centre[b[found]], cosines[found]
-        open_a = inner_a & (~inner_b | (left.radius[a] >= right.radius[b]))
-        open_b = inner_b & ~open_a
+        radii_a, radii_b = left.radius[a], right.radius[b]
+        counts_a, counts_b = left.child_counts(a), right.child_counts(b)
+        gaps, margins = chord(cosines), radii_a + radii_b + SLACK
+        found = np.where(counts_a + counts_b == 0, cosines >= min_cosine, takes_whole & (gaps + margins <= limit))
+        yield a[found], b[found], cosines[found]
+
+        undecided = ~found & (gaps - margins <= limit)
+        open_both = undecided & (counts_a * counts_b >= _BROAD_PAIRS) & (np.minimum(radii_a, radii_b) > limit)
+        open_a = undecided & ~open_both & (counts_a > 0) & ((counts_b == 0) | (radii_a >= radii_b))
+        open_b = undecided & ~open_both & (counts_b > 0) & ~open_a
+        for node_a, node_b in zip(a[open_both], b[open_both]):
+            for children in _children_in_reach(left, node_a, right, node_b, limit + SLACK):
+                yield from visit(*children)
         for children, partners in left.descend(a[open_a], b[open_a]):
             yield from visit(children, partners)
         for children, partners in right.descend(b[open_b], a[open_b]):
             yield from visit(partners, children)
 
     return visit(np.zeros(1, np.int64), np.zeros(1, np.int64))
+
+
+def close_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Exactly the pairs of a point of each tree with ``min_cosine`` or more, as batches of both points and cosines.
+
+    Where a tree meets itself, each pair of different points is given once.
+    """
+    for a, b, cosines in _traverse(left, right, min_cosine, takes_whole=False):
+        differ = (a != b) | (left is not right)
+        yield left.centre[a[differ]], right.centre[b[differ]], cosines[differ]
+
+
+def close_ranges(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[np.ndarray]:
+    """The pairs of :func:`close_pairs` without spelling them out, so that a tight cluster costs only linear work.
+
+    A batch has four rows: the start and stop of a range of leaves, and those of another whose leaves are all close to
+    them. The two ranges are either apart or the same. A second tree's leaves are counted on from the first's.
+    """
+    shift = 0 if left is right else len(left.points)
+    for a, b, _ in _traverse(left, right, min_cosine, takes_whole=True):
+        start_a, stop_a, start_b, stop_b = left.start[a], left.stop[a], right.start[b] + shift, right.stop[b] + shift
+        start, stop = np.maximum(start_a, start_b), np.minimum(stop_a, stop_b)
+        before_overlap = [start_a, np.minimum(stop_a, start_b), start_b, stop_b]
+        within_overlap, after_overlap = [start, stop, start, stop], [start, stop, stop, stop_b]
+        ranges = np.hstack([before_overlap, within_overlap, after_overlap])
+        yield ranges[:, (ranges[0] < ranges[1]) & (ranges[2] < ranges[3])]

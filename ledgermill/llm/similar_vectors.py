@@ -2,42 +2,51 @@
 
 Equal vectors are collapsed first. A label's distinct vectors are sorted so that neighbours lie together, cut into
 blocks, and each block becomes a cover tree in one row. Spark prunes pairs of trees by the radii of their roots, and
-a task traverses each remaining pair. No task holds more than two blocks, however large a label is.
+a task traverses each remaining pair. No task holds more than two blocks, however large a label is. Collapsing and
+sorting work on short keys, so the vectors themselves move only to reach their tree and its partners.
 
 Pruning pays where vectors cluster or have few intrinsic dimensions. For vectors spread evenly over many dimensions
 every exact method needs work that grows with the square of a label's size; use finer labels then.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.logic import holds
-from ledgermill.llm.arrays import matrix_rows, to_matrix
-from ledgermill.llm.cover_tree import SLACK, CoverTree, chord, close_pairs
+from ledgermill.llm.arrays import bounds_of, matrix_rows, to_matrix
+from ledgermill.llm.cover_tree import SLACK, CoverTree, chord, close_pairs, close_ranges
 from ledgermill.llm.graph import join_components
-from ledgermill.llm.tasks import per_group
 from ledgermill.operators.components import connected_components
 from ledgermill.operators.keyed import first_per_key, lookup
 from ledgermill.operators.ordered import accumulate, running_count
 from ledgermill.session import materialize
 
 MIN_COSINE = 0.93
-BLOCK_VECTORS = 2048
+# A block travels once for each partner, so larger blocks mean less shuffle. Long vectors fill theirs sooner.
+BLOCK_VECTORS = 2**14
+BLOCK_NUMBERS = 2**21
 
 _SPACE = ("label", "dimensions")
-_NODES = ("centre", "radius", "child_bounds")
+_VECTOR = ("label", "fingerprint")
+_NODES = ("centre", "radius", "child_bounds", "start", "stop")
 _TREE = """
     ids array<long>, copies array<long>, root array<double>, centre array<long>, radius array<double>,
-    child_bounds array<long>
+    child_bounds array<long>, start array<long>, stop array<long>
 """
-_USABLE = """
-    label IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)
+# 128 bits that tell vectors apart; null for one that can link with nothing.
+_FINGERPRINT = """
+    CASE WHEN label IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)
+    THEN struct(xxhash64('high', embedding) AS high, xxhash64('low', embedding) AS low) END
 """
+# Close vectors mostly agree in these.
+_SORT_KEYS = {
+    "orthant": "aggregate(slice(embedding, 1, 32), 0L, (signs, x) -> 2 * signs + int(x > 0))",
+    "first_component": "get(embedding, 0)",
+}
 
 
 def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -57,41 +66,60 @@ def _build_tree(rows: pa.Table) -> pa.Table:
     return pa.table(place | {name: matrix_rows(values.reshape(1, -1)) for name, values in arrays.items()})
 
 
-class _TreePair:
-    """One tree that meets itself, or two trees. ``ids`` and ``copies`` cover the points of both, end to end."""
+class _Block(NamedTuple):
+    """A tree with the ``ids`` of its points and the number of ``copies`` that each stands for."""
 
-    def __init__(self, rows: pa.Table):
-        self.ids, self.copies = (rows[name].combine_chunks().flatten().to_numpy() for name in ("ids", "copies"))
-        self._trees = []
-        for row in range(len(rows)):
-            vectors, *nodes = (rows[name][row].values.to_numpy() for name in ("embedding", *_NODES))
-            self._trees.append(CoverTree(_unit_vectors(vectors.reshape(-1, rows["dimensions"][row].as_py())), *nodes))
+    tree: CoverTree
+    ids: np.ndarray
+    copies: np.ndarray
 
-    def links(self, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
-        left, right = self._trees[0], self._trees[-1]
-        for a, b, cosines in close_pairs(left, right, min_cosine):
-            b = b if left is right else b + len(left.points)
-            yield a[a < b], b[a < b], cosines[a < b]
 
+def _read_block(batch: pa.RecordBatch, row: int) -> _Block:
+    columns = ("ids", "copies", "embedding", *_NODES)
+    ids, copies, vectors, *nodes = (batch[name][row].values.to_numpy() for name in columns)
+    return _Block(CoverTree(_unit_vectors(vectors.reshape(len(ids), -1)), *nodes), ids, copies)
 
-def _summarize(min_cosine: float, rows: pa.Table) -> pa.Table:
-    """Per linked vector its links within this pair of trees, and one vector that stands for all it reaches there."""
-    pair = _TreePair(rows)
-    size = len(pair.ids)
-    labels, links = np.arange(size), np.zeros(size)
-    for a, b, _ in pair.links(min_cosine):
-        links += np.bincount(a, pair.copies[b], size) + np.bincount(b, pair.copies[a], size)
-        labels = join_components(labels, a, b)
-    smallest = pair.ids.copy()
-    np.minimum.at(smallest, labels, pair.ids)
-    return pa.table({"a": pair.ids, "b": smallest[labels], "links": links.astype(np.int64)}).filter(links > 0)
 
+def _add_to_ranges(steps: np.ndarray, starts: np.ndarray, stops: np.ndarray, amounts: np.ndarray | int) -> None:
+    """Raise the running sum of ``steps`` by ``amounts`` from each of ``starts`` up to its stop."""
+    np.add.at(steps, starts, amounts)
+    np.subtract.at(steps, stops, amounts)
 
-def _list_pairs(min_cosine: float, rows: pa.Table) -> pa.Table:
-    pair = _TreePair(rows)
-    a, b, cosines = map(np.concatenate, zip(*pair.links(min_cosine)))
-    a, b = pair.ids[a], pair.ids[b]
-    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "cosine": cosines})
+
+def _summarize(blocks: list[_Block], min_cosine: float) -> Iterator[pa.RecordBatch]:
+    """Per linked vector its links within one block or between two, and one vector for all that it reaches there."""
+    ids, copies = np.hstack([np.stack([block.ids, block.copies])[:, block.tree.leaf_order()] for block in blocks])
+    labels, copies_before = np.arange(len(ids)), bounds_of(copies)
+    met, met_itself, joins_previous = np.zeros((3, len(ids) + 1), np.int64)
+    for ranges in close_ranges(blocks[0].tree, blocks[-1].tree, min_cosine):
+        apart = ranges[0] != ranges[2]
+        for start, stop, other_start, other_stop in (ranges, np.roll(ranges[:, apart], 2, axis=0)):
+            _add_to_ranges(met, start, stop, copies_before[other_stop] - copies_before[other_start])
+            _add_to_ranges(joins_previous, start + 1, stop, 1)
+        _add_to_ranges(met_itself, *ranges[:2, ~apart], 1)
+        labels = join_components(labels, ranges[0], ranges[2])
+    links = met[:-1].cumsum() - met_itself[:-1].cumsum() * copies
+    joining = np.flatnonzero(joins_previous.cumsum())
+    labels = join_components(labels, joining - 1, joining)
+    smallest = ids.copy()
+    np.minimum.at(smallest, labels, ids)
+    yield pa.record_batch({"a": ids, "b": smallest[labels], "links": links}).filter(links > 0)
+
+
+def _list_pairs(blocks: list[_Block], min_cosine: float) -> Iterator[pa.RecordBatch]:
+    left, right = blocks[0], blocks[-1]
+    for a, b, cosines in close_pairs(left.tree, right.tree, min_cosine):
+        ends = left.ids[a], right.ids[b]
+        yield pa.record_batch({"a": np.minimum(*ends), "b": np.maximum(*ends), "cosine": cosines})
+
+
+def _place_in_blocks(keys: DataFrame, block_vectors: int) -> DataFrame:
+    """Per distinct vector its smallest ``vec_id``, its number of ``copies`` and its ``block``."""
+    least = (F.min(name).alias(name) for name in ("vec_id", "dimensions", *_SORT_KEYS))
+    distinct = keys.where("fingerprint IS NOT NULL").groupBy(*_VECTOR).agg(*least, F.count("*").alias("copies"))
+    placed = accumulate(distinct, _SPACE, [*_SORT_KEYS, "vec_id"], place=running_count())
+    block = f"(place - 1) DIV least({block_vectors}, ceil({BLOCK_NUMBERS} / dimensions)) AS block"
+    return placed.selectExpr(*_VECTOR, "vec_id", "copies", "dimensions", block)
 
 
 class VectorForest:
@@ -99,30 +127,35 @@ class VectorForest:
 
     Vectors are compared, in double precision, if their labels and lengths are equal. One without a label, or that is
     null, empty or zero or holds a null or non-finite component, links with nothing. Equal vectors always link. Of
-    rows with the same id, the least by label and vector counts. Rows without an id and other columns are ignored,
-    and an empty table gives empty results. ``block_vectors`` sizes the tasks and doesn't change the results.
+    rows with the same id, the least by label and hash counts, an unusable one first. Rows without an id and other
+    columns are ignored, and an empty table gives empty results. ``block_vectors`` sizes the tasks and doesn't change
+    the results.
 
     ``members`` gives each ``vec_id`` the ``representative`` of its equal vectors and their number, ``copies``.
     """
 
     def __init__(self, embeddings: DataFrame, block_vectors: int = BLOCK_VECTORS):
         rows = embeddings.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long"), "label", "embedding")
-        rows = first_per_key(rows, ["vec_id"], ["label", "embedding"])
-        distinct = rows.where(holds(F.expr(_USABLE))).groupBy("label", "embedding")
-        distinct = distinct.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-        distinct, _ = materialize(distinct.withColumn("dimensions", F.size("embedding")), "vectors")
-        members = lookup(rows, distinct.withColumnRenamed("vec_id", "representative"), ["label", "embedding"])
-        self.members = members.selectExpr(
+        rows = rows.withColumn("fingerprint", F.expr(_FINGERPRINT))
+        sort_keys = (f"{sql} AS {name}" for name, sql in _SORT_KEYS.items())
+        keys = rows.selectExpr("vec_id", *_VECTOR, "size(embedding) AS dimensions", *sort_keys)
+        keys, _ = materialize(first_per_key(keys, ["vec_id"], _VECTOR), "vector-keys")
+        placed = _place_in_blocks(keys, block_vectors)
+        self.members = lookup(keys, placed.withColumnRenamed("vec_id", "representative"), _VECTOR).selectExpr(
             "vec_id", "coalesce(representative, vec_id) AS representative", "coalesce(copies, 1) AS copies"
         )
 
-        orthants = distinct.withColumn("orthant", F.expr("transform(slice(embedding, 1, 32), x -> x > 0)"))
-        placed = accumulate(orthants, _SPACE, ["orthant", "embedding"], place=running_count())
-        blocks = placed.withColumn("block", F.expr(f"(place - 1) DIV {block_vectors}")).drop("orthant", "place")
+        row_key = ["vec_id", *_VECTOR]
+        blocks = rows.dropDuplicates(row_key).join(placed, row_key).drop("fingerprint")
         schema = ", ".join([*map(" ".join, blocks.select(*_SPACE, "block", "embedding").dtypes), _TREE])
         self._trees, _ = materialize(blocks.groupBy(*_SPACE, "block").applyInArrow(_build_tree, schema), "trees")
 
-    def _traverse(self, visit: Callable[[float, pa.Table], pa.Table], min_cosine: float, schema: str) -> DataFrame:
+    def _traverse(self, visit: Callable[..., Iterator[pa.RecordBatch]], min_cosine: float, schema: str) -> DataFrame:
+        """Have ``visit`` go through each block, and through each pair of blocks that their roots can't prune."""
+
+        def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from visit([_read_block(batch, row) for batch in batches for row in range(len(batch))], min_cosine)
+
         roots = self._trees.selectExpr(*_SPACE, "block", "root", "radius[0] AS radius")
         earlier = roots.toDF(*_SPACE, "partner", "partner_root", "partner_radius")
         pairs = roots.withColumn("partner", F.expr("explode(sequence(0, block))"))
@@ -132,7 +165,7 @@ class VectorForest:
         sides = pairs.selectExpr(*_SPACE, "array(partner, block) AS pair")
         sides = sides.withColumn("block", F.explode(F.array_distinct("pair")))
         loaded = lookup(sides, self._trees.drop("root"), [*_SPACE, "block"], "inner")
-        return per_group(loaded.groupBy(*_SPACE, "pair"), partial(visit, min_cosine), schema)
+        return loaded.groupBy(*_SPACE, "pair").applyInArrow(over_blocks, schema)
 
     def pairs(self, min_cosine: float = MIN_COSINE) -> DataFrame:
         """Every pair of representatives ``a`` < ``b`` with a ``cosine`` of ``min_cosine`` or more."""
@@ -141,7 +174,7 @@ class VectorForest:
     def groups(self, min_cosine: float = MIN_COSINE) -> DataFrame:
         """Per ``vec_id``: ``n_links`` to other vectors, ``component_id`` (the smallest id reached) and ``kept``.
 
-        Tasks count their pairs and hand on only a spanning forest, so a dense group's pairs are never shuffled.
+        Tasks count by whole subtrees and hand on only a spanning forest, so a dense group's pairs are never shuffled.
         """
         found, _ = materialize(self._traverse(_summarize, min_cosine, "a long, b long, links long"), "vector-links")
         counts = found.groupBy(F.col("a").alias("vertex")).agg(F.sum("links").alias("links"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ledgermill.llm import cover_tree
-from ledgermill.llm.cover_tree import SLACK, CoverTree, close_pairs
+from ledgermill.llm.cover_tree import SLACK, CoverTree, close_pairs, close_ranges
 from ledgermill.llm.similar_vectors import VectorForest
 from tests.llm.support import frame, smallest_reachable
 from tests.support import rows_of
@@ -20,6 +20,20 @@ def unit_vectors(seed, count, dimensions):
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
+def clusters(seed, size, spreads):
+    centres = unit_vectors(0, len(spreads), 64)
+    offsets = np.repeat(spreads, size)[:, None] * unit_vectors(seed, size * len(spreads), 64)
+    points = np.repeat(centres, size, axis=0) + offsets
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+@pytest.fixture
+def distance_counts(monkeypatch):
+    measure, counted = cover_tree._cosines, []
+    monkeypatch.setattr(cover_tree, "_cosines", lambda *given: counted.append(len(given[1])) or measure(*given))
+    return counted
+
+
 def test_levels_are_nested_cover_their_points_and_halve_their_radii():
     points = np.concatenate([unit_vectors(1, 300, 3)] * 2)
     tree = CoverTree.build(points)
@@ -43,11 +57,28 @@ def test_the_traversal_finds_exactly_the_close_pairs(dimensions, min_cosine):
     assert found == np.argwhere(left @ right.T >= min_cosine).tolist() != []
 
 
-def test_pruning_saves_most_distances_in_few_dimensions(monkeypatch):
-    tree, measure, counted = CoverTree.build(unit_vectors(4, 2000, 3)), cover_tree._cosines, []
-    monkeypatch.setattr(cover_tree, "_cosines", lambda *given: counted.append(len(given[1])) or measure(*given))
-    list(close_pairs(tree, tree, 0.999))
-    assert sum(counted) < 0.05 * 2000**2
+def test_pruning_saves_most_distances_in_few_dimensions(distance_counts):
+    tree = CoverTree.build(unit_vectors(4, 2000, 3))
+    list(close_pairs(tree, CoverTree.build(tree.points), 0.999))
+    assert sum(distance_counts) < 0.05 * 2000**2
+
+
+@pytest.mark.parametrize("seeds", [(7,), (7, 8)], ids=["one_tree", "two_trees"])
+def test_ranges_hold_each_close_pair_exactly_once(seeds):
+    trees = [CoverTree.build(clusters(seed, 160, [0, 0.01, 0.1, 0.15, 0.25, 0.28, 0.4, 9, 9, 9])) for seed in seeds]
+    leaves = np.concatenate([tree.points[tree.leaf_order()] for tree in trees])
+    held = np.zeros((len(leaves), len(leaves)), int)
+    for start, stop, other_start, other_stop in np.hstack(list(close_ranges(trees[0], trees[-1], 0.93))).T:
+        held[start:stop, other_start:other_stop] += 1
+    compared = slice(1600), slice(-1600, None)
+    assert np.array_equal(np.triu(held, 1)[compared], np.triu(leaves @ leaves.T >= 0.93, 1)[compared])
+
+
+@pytest.mark.parametrize("seeds", [(7,), (7, 8)], ids=["one_tree", "two_trees"])
+def test_a_tight_cluster_takes_linear_work(distance_counts, seeds):
+    trees = [CoverTree.build(clusters(seed, 3000, [0.1])) for seed in seeds]
+    list(close_ranges(trees[0], trees[-1], 0.93))
+    assert sum(distance_counts) < 2 * 3000
 
 
 @pytest.mark.parametrize("block_vectors", [2048, 25], ids=["whole", "in_blocks"])
@@ -73,5 +104,12 @@ def test_odd_vectors_link_with_nothing(spark):
     assert groups == [*((n, 0, n, True) for n in range(15)), (15, 1, 15, True), (16, 1, 15, False)]
 
 
+def test_of_rows_with_the_same_id_only_one_counts(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.1], 1), (1, [1.0, 0.0], 2), (2, [1.0, -0.0], 1), (3, [1.0, 0.0], 2)]
+    rows += [(4, [1.0, 0.0], 1), (4, [1.0, None, 0.0], 1)]
+    groups = rows_of(VectorForest(frame(spark, rows, EMBEDDINGS)).groups())
+    assert groups == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert VectorForest(frame(spark, [], EMBEDDINGS)).groups().count() == 0
