@@ -11,12 +11,12 @@ from ledgermill.functions.logic import all_present, fails, first_match, holds
 from ledgermill.functions.text import spells
 from ledgermill.operators.intervals import LATEST, best_around
 from ledgermill.operators.keyed import flag_matches, lookup
-from ledgermill.operators.merge import update_where, with_defaults
+from ledgermill.operators.merge import with_defaults
 from ledgermill.operators.ordered import accumulate, group_count, group_sum, number_after, running_count
 from ledgermill.plans.privacy.audit import AUDIT_LOG, audit_entries
 from ledgermill.sources.logs import commands, first_requests
 from ledgermill.sources.schemas import SUBJECT
-from ledgermill.sources.warehouse import Tables, Warehouse, read_table
+from ledgermill.sources.warehouse import Tables, Transaction, Warehouse, read_table
 from ledgermill.vocabulary import LEGAL_BASES, PURPOSES
 
 CONSENT_KEY = (*SUBJECT, "purpose")
@@ -108,6 +108,17 @@ def decide_withdrawals(requests: DataFrame, consents: DataFrame) -> DataFrame:
     return lookup(requests, firsts, CONSENT_KEY).selectExpr(*requests.columns, outcome)
 
 
+def _withdraw(transaction: Transaction, consents: DataFrame, decided: DataFrame, as_of: datetime) -> None:
+    """Write and audit only the consents that the ``decided`` requests withdraw."""
+    effective = decided.where("outcome = 'withdrawn'").select(*CONSENT_KEY, "request_id", "user_id")
+    matched = transaction.cache(lookup(consents.where(_STANDING), effective, CONSENT_KEY, "inner"))
+    change = {"is_given": F.lit(False), "withdrawn_at": moment(as_of), "withdrawal_request_id": F.col("request_id")}
+    transaction.upsert("consents", matched.withColumns(change).select(consents.columns), ["consent_id"])
+    old = json_object(is_given="is_given")
+    new = json_object(is_given=F.lit(False), withdrawn_at=iso_text(moment(as_of)))
+    transaction.append(AUDIT_LOG, _consent_entries(matched, "CONSENT_WITHDRAWN", as_of, old_values=old, new_values=new))
+
+
 def consent_withdrawal(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -121,24 +132,11 @@ def consent_withdrawal(
         warehouse.read("api_requests"), "withdraw_consent", "user_id", "subject_id", "consent_args.purpose"
     )
     pending = warehouse.unseen(requests, WITHDRAWAL_OUTCOMES, "request_id")
-    with warehouse.transaction() as transaction:
-        decided = transaction.append(WITHDRAWAL_OUTCOMES, decide_withdrawals(pending, consents))
-        effective = decided.where("outcome = 'withdrawn'").select(*CONSENT_KEY, "request_id", "user_id")
-        matched = lookup(consents, effective, CONSENT_KEY)
-        is_hit = F.isnotnull("request_id") & F.expr(_STANDING)
-        change = {"is_given": False, "withdrawn_at": moment(as_of), "withdrawal_request_id": F.col("request_id")}
-        entries = _consent_entries(
-            matched.where(is_hit),
-            "CONSENT_WITHDRAWN",
-            as_of,
-            old_values=json_object(is_given="is_given"),
-            new_values=json_object(is_given=F.lit(False), withdrawn_at=iso_text(moment(as_of))),
-        )
-        written = transaction.write_all(
-            replace={"consents": update_where(matched, is_hit, change).select(consents.columns)},
-            append={AUDIT_LOG: entries},
-        )
-    return written["consents"].selectExpr(
+    if not warehouse.is_idle(pending, WITHDRAWAL_OUTCOMES):
+        with warehouse.transaction() as transaction:
+            decided = transaction.append(WITHDRAWAL_OUTCOMES, decide_withdrawals(pending, consents))
+            _withdraw(transaction, consents, decided, as_of)
+    return warehouse.read("consents").selectExpr(
         "consent_id", *CONSENT_KEY, "is_given", "withdrawn_at", "withdrawal_request_id AS request_id"
     )
 

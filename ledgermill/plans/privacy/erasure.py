@@ -194,14 +194,18 @@ def sweep(rows: DataFrame, table: str, as_of: datetime) -> DataFrame:
 def retention_sweep(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Anonymize every card and message past its retention, with an audit row per tenant; one row per record."""
+    """Anonymize every card and message past its retention, with an audit row per tenant; one row per record.
+
+    A table with rows to sweep is rewritten, so that no current file keeps their values. Any other is left alone.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     swept = {table: sweep(warehouse.read(table), table, as_of) for table in FLAGGED_TABLES}
     columns = ["source_table", "record_id", "tenant_id", "swept", "is_anonymized", "shown.main_text"]
     with warehouse.transaction() as transaction:
-        written = transaction.write_all(replace=swept)
+        due = {table: rows for table, rows in swept.items() if not rows.where("swept").isEmpty()}
+        swept |= transaction.write_all(replace=due)
         report = stack(
-            _describe(rows, table).selectExpr(*columns, "shown.contact AS phone") for table, rows in written.items()
+            _describe(rows, table).selectExpr(*columns, "shown.contact AS phone") for table, rows in swept.items()
         )
         entries = audit_entries(
             _tally(report.where("swept").groupBy("tenant_id", "source_table").count(), "tenant_id"),
@@ -211,5 +215,6 @@ def retention_sweep(
             purpose="retention_compliance",
             new_values=json_object(cleaned_tables="tables", cleaned_records="records"),
         )
-        transaction.append(AUDIT_LOG, entries)
+        if due:
+            transaction.append(AUDIT_LOG, entries)
     return report

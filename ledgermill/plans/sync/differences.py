@@ -10,7 +10,7 @@ from ledgermill.functions.clock import DEFAULT_AS_OF, moment
 from ledgermill.functions.logic import holds, translate_value
 from ledgermill.operators.keyed import first_per_key, having, lookup
 from ledgermill.operators.listing import require_known
-from ledgermill.operators.merge import compare_versions, differing_columns, update_where
+from ledgermill.operators.merge import compare_versions, differing_columns
 from ledgermill.plans.sync.entities import latest_versions
 from ledgermill.session import checkpoint
 from ledgermill.sources.erp_records import PARTY
@@ -69,11 +69,10 @@ def resolve_conflicts(conflicts: DataFrame, strategies: Sequence[str]) -> DataFr
 
 
 def take_incoming(cards: DataFrame, conflicts: DataFrame, as_of: datetime) -> DataFrame:
-    """The card table with the ERP's values on every card in conflict, which is then no longer marked anonymized."""
+    """The cards in conflict with the ERP's values, which are then no longer marked anonymized."""
     change = {name: F.col(f"incoming.{name}") for name in IDENTITY_COLUMNS}
-    change |= {"updated_at": moment(as_of), "is_anonymized": False}
-    offered = cards.join(conflicts.select("card_id", "incoming"), "card_id", "left")
-    return update_where(offered, F.isnotnull("incoming"), change).drop("incoming")
+    change |= {"updated_at": moment(as_of), "is_anonymized": F.lit(False)}
+    return cards.join(conflicts.select("card_id", "incoming"), "card_id").withColumns(change).drop("incoming")
 
 
 def party_conflict_resolution(
@@ -98,5 +97,5 @@ def party_conflict_resolution(
         if "manual_review" in strategies:
             conflicts = transaction.replace(REVIEW_TABLE, conflicts)
         elif list(strategies) == ["last_write_wins"]:
-            transaction.replace("party_cards", take_incoming(cards, conflicts, as_of))
+            transaction.upsert("party_cards", take_incoming(cards, conflicts, as_of), ["card_id"])
     return resolve_conflicts(conflicts, strategies)

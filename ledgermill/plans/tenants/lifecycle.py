@@ -114,13 +114,14 @@ def decide_updates(requests: DataFrame, tenants: DataFrame) -> DataFrame:
 
 
 def apply_updates(tenants: DataFrame, decided: DataFrame) -> DataFrame:
-    """The tenants with the last value that an accepted patch gave each column, and suspended where asked."""
+    """The tenants that change, with the last value that an accepted patch gave each column, suspended where asked."""
+    changed = having(tenants, decided.where("outcome IN ('patched', 'suspended')"), ["tenant_id"])
     patches = (
         decided.where("outcome = 'patched'")
         .groupBy("tenant_id")
         .agg(F.struct(*(last_given(name, REQUEST_ORDER).alias(name) for name in PROFILE_COLUMNS)).alias("_patch"))
     )
-    patched = tenants.join(patches, "tenant_id", "left").withColumns(
+    patched = changed.join(patches, "tenant_id", "left").withColumns(
         {name: F.coalesce(f"_patch.{name}", name) for name in PROFILE_COLUMNS}
     )
     flagged = flag_matches(patched, decided.where("outcome = 'suspended'"), ["tenant_id"], "_suspended")
@@ -137,14 +138,16 @@ def tenant_updates(
     arguments = ["command", "user_id", *(f"tenant_args.{name}" for name in PROFILE_COLUMNS)]
     requests = commands(warehouse.read("api_requests"), ("patch_tenant", "suspend_tenant"), *arguments)
     pending = warehouse.unseen(requests, UPDATES, "request_id")
-    with warehouse.transaction() as transaction:
-        decided = transaction.append(UPDATES, decide_updates(pending, tenants))
-        offered = json_object(**{name: name for name in PROFILE_COLUMNS})
-        entries = [
-            tenant_entries(decided.where("outcome = 'patched'"), "TENANT_UPDATED", as_of, new_values=offered),
-            tenant_entries(decided.where("outcome = 'suspended'"), "TENANT_SUSPENDED", as_of),
-        ]
-        transaction.write_all(replace={"tenants": apply_updates(tenants, decided)}, append={AUDIT_LOG: stack(entries)})
+    if not warehouse.is_idle(pending, UPDATES):
+        with warehouse.transaction() as transaction:
+            decided = transaction.append(UPDATES, decide_updates(pending, tenants))
+            offered = json_object(**{name: name for name in PROFILE_COLUMNS})
+            entries = [
+                tenant_entries(decided.where("outcome = 'patched'"), "TENANT_UPDATED", as_of, new_values=offered),
+                tenant_entries(decided.where("outcome = 'suspended'"), "TENANT_SUSPENDED", as_of),
+            ]
+            transaction.upsert("tenants", apply_updates(tenants, decided), ["tenant_id"])
+            transaction.append(AUDIT_LOG, stack(entries))
     counts = (
         warehouse.read(UPDATES)
         .where("command = 'patch_tenant'")

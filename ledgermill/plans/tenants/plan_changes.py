@@ -14,7 +14,6 @@ from ledgermill.functions.clock import DEFAULT_AS_OF, iso_text, moment, plus_day
 from ledgermill.functions.json_values import json_object, members, set_members
 from ledgermill.functions.logic import fails, first_match, or_else, translate_value
 from ledgermill.operators.keyed import lookup
-from ledgermill.operators.merge import update_where
 from ledgermill.operators.ordered import top_per_group
 from ledgermill.plans.privacy.audit import AUDIT_LOG
 from ledgermill.plans.tenants.catalogue import BILLING_DAYS, MAX_TRIAL_EXTENSIONS, PLAN_LIMITS, TRIAL_DAYS, plan_rank
@@ -66,7 +65,7 @@ def decide_upgrades(requests: DataFrame, tenants: DataFrame, as_of: datetime) ->
 
 
 def apply_upgrades(tenants: DataFrame, upgrades: DataFrame) -> DataFrame:
-    """Move tenants to their final plan. Limits that no plan sets, such as message quotas, stay as they are."""
+    """The upgraded tenants on their final plan. Limits that no plan sets, such as message quotas, stay as they are."""
     finals = upgrades.groupBy("tenant_id").agg(
         F.max_by("plan_after", plan_rank("plan_after")).alias("_plan"), F.max("subscription_end").alias("_end")
     )
@@ -74,11 +73,11 @@ def apply_upgrades(tenants: DataFrame, upgrades: DataFrame) -> DataFrame:
     change = {
         "plan_name": F.col("_plan"),
         "plan_limits": set_members("plan_limits", members(new_limits)),
-        "is_trial": False,
+        "is_trial": F.lit(False),
         "subscription_end": F.col("_end"),
         "next_billing_date": F.col("_end"),
     }
-    return update_where(tenants.join(finals, "tenant_id", "left"), F.isnotnull("_plan"), change).drop("_plan", "_end")
+    return tenants.join(finals, "tenant_id").withColumns(change).drop("_plan", "_end")
 
 
 def plan_upgrades(
@@ -90,13 +89,14 @@ def plan_upgrades(
     wanted = F.col("tenant_args.plan_name").alias("wanted")
     requests = commands(warehouse.read("api_requests"), "upgrade_plan", "user_id", wanted)
     pending = warehouse.unseen(requests, UPGRADES, "request_id")
-    with warehouse.transaction() as transaction:
-        upgrades = transaction.append(UPGRADES, decide_upgrades(pending, tenants, as_of)).where("outcome = 'upgraded'")
-        old, new = json_object(plan_name="plan_before"), json_object(plan_name="plan_after")
-        transaction.write_all(
-            replace={"tenants": apply_upgrades(tenants, upgrades)},
-            append={AUDIT_LOG: tenant_entries(upgrades, "PLAN_UPGRADED", as_of, old_values=old, new_values=new)},
-        )
+    if not warehouse.is_idle(pending, UPGRADES):
+        with warehouse.transaction() as transaction:
+            decided = transaction.append(UPGRADES, decide_upgrades(pending, tenants, as_of))
+            upgrades = decided.where("outcome = 'upgraded'")
+            old, new = json_object(plan_name="plan_before"), json_object(plan_name="plan_after")
+            entries = tenant_entries(upgrades, "PLAN_UPGRADED", as_of, old_values=old, new_values=new)
+            transaction.upsert("tenants", apply_upgrades(tenants, upgrades), ["tenant_id"])
+            transaction.append(AUDIT_LOG, entries)
     return warehouse.read(UPGRADES).select(
         "request_id", "tenant_id", "outcome", "plan_before", "plan_after", "subscription_end", "api_call_limit"
     )
@@ -152,10 +152,10 @@ def decide_extensions(requests: DataFrame, tenants: DataFrame, as_of: datetime)
 
 
 def apply_extensions(tenants: DataFrame, extensions: DataFrame) -> DataFrame:
-    """The tenants with the count and trial end after their last extension."""
+    """The extended tenants with the count and trial end after their last extension."""
     finals = extensions.groupBy("tenant_id").agg(F.max(F.struct("extension_count", "trial_ends_at")).alias("_final"))
     change = {"trial_extended_count": F.col("_final.extension_count"), "trial_ends_at": F.col("_final.trial_ends_at")}
-    return update_where(tenants.join(finals, "tenant_id", "left"), F.isnotnull("_final"), change).drop("_final")
+    return tenants.join(finals, "tenant_id").withColumns(change).drop("_final")
 
 
 def trial_extensions(
@@ -166,12 +166,11 @@ def trial_extensions(
     tenants = warehouse.read("tenants")
     requests = commands(warehouse.read("api_requests"), "extend_trial", "user_id", "tenant_args.extra_days")
     pending = warehouse.unseen(requests, EXTENSIONS, "request_id")
-    with warehouse.transaction() as transaction:
-        decided = transaction.append(EXTENSIONS, decide_extensions(pending, tenants, as_of))
-        extensions = decided.where("outcome = 'extended'")
-        after = json_object(extension_count="extension_count", trial_ends_at=iso_text("trial_ends_at"))
-        transaction.write_all(
-            replace={"tenants": apply_extensions(tenants, extensions)},
-            append={AUDIT_LOG: tenant_entries(extensions, "TRIAL_EXTENDED", as_of, new_values=after)},
-        )
+    if not warehouse.is_idle(pending, EXTENSIONS):
+        with warehouse.transaction() as transaction:
+            decided = transaction.append(EXTENSIONS, decide_extensions(pending, tenants, as_of))
+            extensions = decided.where("outcome = 'extended'")
+            after = json_object(extension_count="extension_count", trial_ends_at=iso_text("trial_ends_at"))
+            transaction.upsert("tenants", apply_extensions(tenants, extensions), ["tenant_id"])
+            transaction.append(AUDIT_LOG, tenant_entries(extensions, "TRIAL_EXTENDED", as_of, new_values=after))
     return warehouse.read(EXTENSIONS).select("request_id", "tenant_id", "outcome", "extension_count", "trial_ends_at")

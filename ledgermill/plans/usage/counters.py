@@ -87,7 +87,8 @@ def usage_counter_update(spark: SparkSession, data_dir: str, warehouse_dir: str
             replace={CHANGES: fold_increments(tenants, increments)},
             append={APPLIED: increments, QUARANTINE: checked.where("reason IS NOT NULL")},
         )[CHANGES]
-        transaction.replace("tenants", store_counters(tenants, changes))
+        if not increments.isEmpty():
+            transaction.replace("tenants", store_counters(tenants, changes))
     return changes
 
 

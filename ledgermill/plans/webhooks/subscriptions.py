@@ -50,7 +50,7 @@ def decide_patches(patches: DataFrame, tenants: DataFrame) -> DataFrame:
 
 
 def apply_patches(tenants: DataFrame, decided: DataFrame) -> DataFrame:
-    """The tenants with their webhook lists patched in place.
+    """The tenants that have an applied patch, with their webhook lists patched in place.
 
     Patches are folded per webhook first, so what is gathered per tenant is never longer than its own list.
     """
@@ -69,7 +69,7 @@ def apply_patches(tenants: DataFrame, decided: DataFrame) -> DataFrame:
             result = result.withField(name, F.coalesce(patch[name], hook[name]))
         return result
 
-    with_patches = tenants.join(per_tenant, "tenant_id", "left")
+    with_patches = tenants.join(per_tenant, "tenant_id")
     return with_patches.withColumn("webhooks", F.transform("webhooks", patched)).drop("_patches")
 
 
@@ -82,11 +82,12 @@ def webhook_updates(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     tenants = warehouse.read("tenants")
     patches = commands(warehouse.read("api_requests"), "patch_webhook", "webhook_args.*")
     pending = warehouse.unseen(patches, OUTCOMES, "request_id")
-    with warehouse.transaction() as transaction:
-        decided = transaction.append(OUTCOMES, decide_patches(pending, tenants))
-        tenants = transaction.replace("tenants", apply_patches(tenants, decided))
+    if not warehouse.is_idle(pending, OUTCOMES):
+        with warehouse.transaction() as transaction:
+            decided = transaction.append(OUTCOMES, decide_patches(pending, tenants))
+            transaction.upsert("tenants", apply_patches(tenants, decided), ["tenant_id"])
     counts = warehouse.read(OUTCOMES).where("outcome = 'applied'").groupBy(*WEBHOOK).count()
-    return lookup(subscriptions(tenants), counts, WEBHOOK).selectExpr(
+    return lookup(subscriptions(warehouse.read("tenants")), counts, WEBHOOK).selectExpr(
         "tenant_id",
         "hook_no",
         "webhook_id",

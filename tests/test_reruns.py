@@ -4,23 +4,32 @@ import pytest
 
 from ledgermill import streaming
 from ledgermill.jobs import JOBS
+from ledgermill.sources.schemas import SCHEMAS
+from ledgermill.sources.warehouse import Tables
 from tests.support import contents, rows_of, run_ahead
 
 # These two record what their latest run changed, which differs the second time. They have tests of their own.
 REPORTING_ON_THE_RUN = ("retention_sweep", "usage_counter_update")
 WRITING_NO_TABLE = ("csv_operations_job",)
+MEANT_TO_REWRITE = ("table_snapshot_load", "compact_tables")
 TESTED_ELSEWHERE = (*REPORTING_ON_THE_RUN, *WRITING_NO_TABLE, *streaming.__all__)
 WRITING_JOBS = [
     name for name, job in JOBS.items() if "warehouse_dir" in job.__annotations__ and name not in TESTED_ELSEWHERE
 ]
 
 
+def stored_folders(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    return {part.path for name in SCHEMAS for part in tables.describe(name).parts}
+
+
 @pytest.fixture(scope="module")
 def after_each_of_two_runs(request, spark, odd_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("reruns")
 
     def run(name):
-        return rows_of(JOBS[name](spark, odd_dir, str(root / name))), contents(spark, str(root / name))
+        folder = str(root / name)
+        return rows_of(JOBS[name](spark, odd_dir, folder)), contents(spark, folder), stored_folders(spark, folder)
 
     return run_ahead(request, lambda name: (run(name), run(name)))
 
@@ -29,4 +38,18 @@ def after_each_of_two_runs(request, spark, odd_dir, tmp_path_factory):
 def test_second_run_changes_no_table_and_returns_the_same_rows(after_each_of_two_runs, name):
     first, second = after_each_of_two_runs[name].result()
     assert first[0] and any(first[1].values())
-    assert second == first
+    assert second[:2] == first[:2]
+
+
+@pytest.mark.parametrize("name", sorted({*WRITING_JOBS, *REPORTING_ON_THE_RUN} - set(MEANT_TO_REWRITE)))
+def test_second_run_rewrites_no_stored_table(after_each_of_two_runs, name):
+    (*_, first), (*_, second) = after_each_of_two_runs[name].result()
+    assert first <= second
+
+
+@pytest.mark.parametrize(
+    "name", ["consent_withdrawal", "plan_upgrades", "tenant_updates", "trial_extensions", "webhook_updates"]
+)
+def test_commands_leave_the_rows_that_they_do_not_change_in_their_files(spark, odd_dir, after_each_of_two_runs, name):
+    (*_, first), (*_, second) = after_each_of_two_runs[name].result()
+    assert stored_folders(spark, odd_dir) < first == second
