@@ -16,12 +16,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from ledgermill.functions.logic import ColumnOrName, constant_map, translate_value
-from ledgermill.llm.arrays import bounds_of, count_pairs, matches, matrix_rows, members
+from ledgermill.llm.arrays import bounds_of, count_pairs, list_array, matches, members
 from ledgermill.llm.sampling import labelled_texts
 from ledgermill.llm.tasks import SLICE_BYTES, per_text, sliced
 from ledgermill.llm.words import ALPHANUMERIC, Spellings, split_unicode_words, word_keys
@@ -30,7 +32,6 @@ from ledgermill.session import materialize
 
 THRESHOLD = 0.7
 MAX_LABELLED = 30_000
-MAX_FEATURES = 1_000
 PAIRING_WEIGHT = 1.0
 
 # Words for groups of people. Those in one line can stand in for each other.
@@ -57,6 +58,7 @@ _TOLERANCE = 1e-5
 # The intercept is a feature, which difference vectors lack. Being large, it is all but free of the ridge.
 _INTERCEPT = 10.0
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
+_VECTORS = StructType().add("label", "integer").add("features", VectorUDT())
 
 
 def _word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,17 +93,16 @@ class Features:
         rows, columns, counts = _count_by_text(words.texts(), words.ids, word_of[possible[which]], columns)
         return rows, columns, self.scales[columns] * np.sqrt(100 * counts / (words.counts()[rows] + _EXTRA_WORDS))
 
-    def matrix(self, texts: pa.Array) -> np.ndarray:
-        """The texts' dense vectors with the intercept last; for null all zeros."""
-        rows, columns, values = self.of(texts)
-        vectors = np.zeros((len(texts), len(self.keys) + 1), np.float32)
-        vectors[rows, columns], vectors[:, -1] = values, _INTERCEPT * texts.is_valid().to_numpy(False)
-        return vectors
+    def with_intercept(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like :meth:`of`, with the intercept as the last column of every text that isn't null."""
+        rows = np.flatnonzero(texts.is_valid().to_numpy(False))
+        intercepts = (rows, np.full(len(rows), len(self.keys)), np.full(len(rows), _INTERCEPT))
+        return tuple(np.concatenate(column) for column in zip(self.of(texts), intercepts))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features and their weights, a few kilobytes that travel with each task."""
+    """The features and their weights, which travel with the tasks at 24 bytes a feature."""
 
     features: Features
     weights: np.ndarray
@@ -148,8 +149,8 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"key": keys.view(np.int64), "clean": holders[::2], "toxic": holders[1::2]})
 
 
-def _choose_features(examples: DataFrame, toxic: int, clean: int, max_features: int) -> Features:
-    """The features that most surely go with toxic texts, each scaled by the log of its lift."""
+def _choose_features(examples: DataFrame, toxic: int, clean: int) -> Features:
+    """All features that surely go with toxic texts, each scaled by the log of its lift."""
 
     def spread(*counts: Column) -> Column:
         return sum(count * F.ln(F.greatest(count, F.lit(1))) for count in counts)
@@ -160,17 +161,30 @@ def _choose_features(examples: DataFrame, toxic: int, clean: int, max_features:
     margins = spread(yes + no, size - yes - no, F.lit(toxic), F.lit(clean))
     g = 2 * (spread(yes, no, toxic - yes, clean - no, size) - margins)
     lift = (yes + 0.5) / (toxic + 0.5) / ((no + 0.5) / (clean + 0.5))
-    telling = holders.where((g >= _MIN_G) & (lift >= _MIN_LIFT)).orderBy(g.desc(), "key").limit(max_features)
+    telling = holders.where((g >= _MIN_G) & (lift >= _MIN_LIFT))
     chosen = telling.select("key", F.ln(lift).alias("scale")).toArrow()
     keys = chosen["key"].to_numpy().view(np.uint64)
     return Features(np.sort(keys), chosen["scale"].to_numpy()[np.argsort(keys)])
 
 
+def _sparse_vectors(cells: np.ndarray, values: np.ndarray, count: int, width: int) -> pa.StructArray:
+    """The ``count`` rows of a matrix as Spark stores sparse vectors, from its sorted ``cells`` numbered row by row."""
+    rows, columns = np.divmod(cells, width)
+    lists = [list_array(columns.astype(np.int32), rows, count), list_array(values, rows, count)]
+    fields = [np.zeros(count, np.int8), np.full(count, width, np.int32), *lists]
+    return pa.StructArray.from_arrays(fields, VectorUDT.sqlType().names).cast(to_arrow_type(VectorUDT.sqlType()))
+
+
 def _vectorize(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The vector of each example, and the difference vector of each pair unless the swap changes no feature."""
+    width = len(features.keys) + 1
     for batch in sliced(batches, SLICE_BYTES // 4):
-        vectors = features.matrix(batch["text"]) - features.matrix(batch["swapped"])
-        yield pa.record_batch({"label": batch["label"], "features": matrix_rows(vectors)}).filter(vectors.any(axis=1))
+        rows, columns, (own, swapped) = zip(*(features.with_intercept(batch[name]) for name in ("text", "swapped")))
+        cells, which = np.unique(np.concatenate(rows) * width + np.concatenate(columns), return_inverse=True)
+        values = np.bincount(which, np.concatenate([own, -swapped]))
+        cells, values = cells[values != 0], values[values != 0]
+        vectors = _sparse_vectors(cells, values, len(batch), width)
+        yield pa.record_batch({"label": batch["label"], "features": vectors}).take(np.unique(cells // width))
 
 
 def _fit(vectors: DataFrame, toxic: int, clean: int, pairing_weight: float) -> tuple[np.ndarray, float]:
@@ -180,7 +194,7 @@ def _fit(vectors: DataFrame, toxic: int, clean: int, pairing_weight: float) -> t
     rows = vectors.select(
         F.expr("explode(if(label IS NULL, array(0, 1), array(label))) AS label"),
         weight.alias("weight"),
-        array_to_vector("features").alias("features"),
+        "features",
     )
     # Without pairs the intercept's column is constant. Spark leaves such a column out, so it must fit its own.
     settings = {"fitIntercept": not pairs, "regParam": _RIDGE / (toxic + clean), "tol": _TOLERANCE}
@@ -195,7 +209,6 @@ def train_toxicity_model(
     pairing_weight: float = PAIRING_WEIGHT,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_labelled: int = MAX_LABELLED,
-    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_labelled`` rows of ``docs`` (doc_id, text).
 
@@ -209,10 +222,10 @@ def train_toxicity_model(
     toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if not toxic or not clean:
         return ToxicityModel(Features(np.zeros(0, np.uint64), np.zeros(0)), np.zeros(0), 0.0)
-    features = _choose_features(examples, toxic, clean, max_features)
+    features = _choose_features(examples, toxic, clean)
 
     rows = examples.withColumn("swapped", F.lit(None).cast("string"))
     if pairing_weight and identity_terms:
         rows = stack([rows, counterfactuals(examples, identity_terms)])
-    vectors = rows.mapInArrow(partial(_vectorize, features), "label int, features array<float>")
+    vectors = rows.mapInArrow(partial(_vectorize, features), _VECTORS)
     return ToxicityModel(features, *_fit(materialize(vectors, "toxicity-vectors")[0], toxic, clean, pairing_weight))

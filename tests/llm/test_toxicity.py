@@ -1,6 +1,7 @@
 """The classifier and its counterfactual penalty. All sentences, the abusive ones too, are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import pytest
 
@@ -41,6 +42,26 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_abuse(spark, biased, mode
     assert abs(mention - swapped) < 0.05 and mention < 0.5 and abuse > THRESHOLD
 
 
+def test_hundreds_of_rarer_terms_are_learnt_beside_those_of_a_hot_language(spark):
+    # Both languages and their insults are random letters, made up for the test.
+    rng = random.Random(9)
+    words = ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(460)]
+    hot, hot_insults, other, other_insults = words[:40], words[40:120], words[120:160], words[160:]
+
+    def sentence(language, *insult):
+        return " ".join([*rng.choices(language, k=6), *insult])
+
+    toxic = [sentence(hot, term) for term in hot_insults * 30] + [sentence(other, term) for term in other_insults * 8]
+    clean = [sentence(language) for language in [hot, hot, other] * 3200]
+    labels = frame(spark, [(n, int(n < len(toxic))) for n in range(len(toxic + clean))], LABELS)
+    model = train_toxicity_model(documents(spark, toxic + clean), labels)
+
+    abuse = [sentence(hot, term) for term in hot_insults] + [sentence(other, term) for term in other_insults]
+    harmless = [sentence(language) for language in [hot, other] * 20]
+    assert sum(score >= THRESHOLD for score in scores(spark, model, abuse)) == len(abuse)
+    assert {row.text for row in model.drop_toxic(documents(spark, abuse + harmless)).collect()} == set(harmless)
+
+
 def test_each_named_group_is_swapped_as_a_whole_word_within_its_sentence(spark):
     texts = documents(spark, ["Hello. Women, women!\nA womenfolk", "Women, women!", None])
     swapped = counterfactuals(texts, [("women", "men", "girls")])
