@@ -2,11 +2,13 @@
 
 A word that some language knows is scored by its log frequency in each language. Any other word is scored by the mean
 over its longest character n-grams that some language knows. A text's score is the sum over all its words.
+
+Every counted feature takes part. Of a large model only the commonest are broadcast, and the rest are found by joins.
 """
 
 import math
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
@@ -18,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.logic import ColumnOrName
-from ledgermill.llm.arrays import count_pairs, matches
+from ledgermill.llm.arrays import count_pairs, list_array, matches, matrix_rows
 from ledgermill.llm.tasks import SLICE_BYTES, per_text, sliced
-from ledgermill.llm.words import ALPHABETIC, Spellings, split_unicode_words, word_keys
+from ledgermill.llm.words import ALPHABETIC, Spellings, Words, split_unicode_words, word_keys
+from ledgermill.operators.keyed import last_per_key, lookup, stack
 from ledgermill.session import materialize
 
 UNDETERMINED = "und"
@@ -32,6 +35,14 @@ MIN_SCORE = 0.5
 _WHOLE_WORD = 0
 # Where a language lacks a feature, it counts as this many times rarer than the rarest of its size in the model.
 _UNSEEN_FACTOR = 10
+_FOUND = "struct<lang: string, score: double>"
+_TALLY = """struct<
+    totals: array<double>, scored: long, words: long, has_letter: boolean,
+    rare: array<struct<key: long, text: binary, count: long>>
+>"""
+_MEAN_GAINS = """transform(array_distinct(gains.number), n -> struct(
+    n AS number, aggregate(gains, 0D, (total, gram) -> total + if(gram.number = n, gram.gain, 0D)) / grams AS gain
+))"""
 
 
 @dataclass(frozen=True)
@@ -39,11 +50,13 @@ class LanguageModel:
     """The ``languages`` in order of their training words, and the broadcast arrays of their features.
 
     Those are the features' sorted hashes, their languages, and the log of how much likelier each is than unseen.
+    If they are only the commonest, ``table`` holds all: each ``key`` with its ``gains`` by language ``number``.
     """
 
     languages: tuple[str, ...]
     longest_gram: int
     features: Broadcast
+    table: DataFrame | None = None
 
     def predict(self, text: ColumnOrName) -> Column:
         """A struct of the likeliest ``lang`` of the whole text and a ``score`` from 0 to 1.
@@ -51,16 +64,72 @@ class LanguageModel:
         The score is the language's posterior times the share of the words that gave any evidence, so it is 0 for an
         unknown script. Ties go to the language with more training words. A text that is null or has no letter, and
         any text if nothing was learnt, is "und" with score 0.
+
+        A column can't join, so this broadcasts the whole model however large. :meth:`identify` has no such need.
+        """
+        whole = self if self.table is None else replace(self, features=_broadcast(_unnested(self.table)), table=None)
+        return per_text(text, whole._predict, _FOUND)
+
+    def identify(self, docs: DataFrame, *columns: ColumnOrName) -> DataFrame:
+        """The ``columns`` of every row, and as ``found`` what :meth:`predict` says of its ``text``.
+
+        One scan sums the broadcast words of each text. Only its other words are shuffled, to be looked up.
         """
-        return per_text(text, self._predict, "struct<lang: string, score: double>")
+        if self.table is None:
+            return docs.select(*columns, self.predict("text").alias("found"))
+        common = replace(self, table=None)
+
+        def verdict(totals: pa.Array, scored: pa.Array, words: pa.Array, has_letter: pa.Array) -> pa.Array:
+            by_language = totals.flatten().to_numpy().reshape(-1, len(common.languages)).T
+            return common._verdict(by_language, scored.to_numpy(), words.to_numpy(), has_letter)
+
+        tally, row = per_text("text", common._tally, _TALLY), F.monotonically_increasing_id()
+        tallies, _ = materialize(docs.select(*columns, tally.alias("_tally"), row.alias("_row")), "language-tallies")
+        rare = tallies.select("_row", F.inline("_tally.rare"))
+        gains = self._look_up(rare.select("key", "text").distinct())
+        summed = tallies.join(_sum_by_row(lookup(rare.drop("text"), gains, ["key"], "inner")), "_row", "left")
+        totals = F.expr("transform(_tally.totals, (total, n) -> total + coalesce(try_element_at(_gains, n), 0))")
+        scored = F.expr("_tally.scored + coalesce(_scored, 0)")
+        found = F.arrow_udf(verdict, _FOUND)(totals, scored, "_tally.words", "_tally.has_letter")
+        return summed.select("*", found.alias("found")).drop("_row", "_tally", "_gains", "_scored")
 
     def keep_identified(
         self, docs: DataFrame, languages: Collection[str] | None = None, min_score: float = MIN_SCORE
     ) -> DataFrame:
         """The rows, with all their columns, whose ``text`` reaches ``min_score`` in one of ``languages``, or any."""
-        found = self.predict("text")
         wanted = self.languages if languages is None else languages
-        return docs.where(found.lang.isin(*wanted) & (found.score >= min_score))
+
+        def passes(found: Column) -> Column:
+            return found.lang.isin(*wanted) & (found.score >= min_score)
+
+        if self.table is None:
+            return docs.where(passes(self.predict("text")))
+        digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+        rejects = self.identify(docs, digest.alias("_digest")).where(~passes(F.col("found")))
+        # Once written the rejects have a known size, so no text is shuffled while they are few.
+        rejects, _ = materialize(rejects.select("_digest").distinct(), "language-rejects")
+        return docs.join(rejects, digest == rejects["_digest"], "left_anti")
+
+    def _look_up(self, words: DataFrame) -> DataFrame:
+        """The ``key`` and ``gains`` of those ``words`` (key, text) that the table knows, whole or by their n-grams."""
+        words, _ = materialize(words.join(self.table, "key", "left"), "language-words")
+        unseen = words.where("gains IS NULL").select("key", "text")
+        grams = unseen.mapInArrow(replace(self, table=None)._backoff_grams, "word long, size long, key long")
+        by_size = lookup(grams, self.table, ["key"], "inner").groupBy("word", "size")
+        by_size = by_size.agg(F.flatten(F.collect_list("gains")).alias("gains"), F.count("*").alias("grams"))
+        longest = last_per_key(by_size.selectExpr("word AS key", "size", f"{_MEAN_GAINS} AS gains"), ["key"], ["size"])
+        known = words.where("gains IS NOT NULL").select("key", "gains")
+        return materialize(stack([known, longest.drop("size")]), "language-gains")[0]
+
+    def _backoff_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each word's n-grams, down to the first size at which the broadcast knows one; shorter ones can't count."""
+        for batch in sliced(batches):
+            spellings, unseen = Spellings(batch["text"]), np.ones(len(batch), bool)
+            for size in range(self.longest_gram, 0, -1):
+                word_of, grams = spellings.grams(size, np.flatnonzero(unseen))
+                unseen[word_of[matches(grams, self.features.value[0])[0]]] = False
+                columns = {"word": batch["key"].take(word_of), "size": np.full(len(grams), size)}
+                yield pa.record_batch(columns | {"key": grams.view(np.int64)})
 
     def _evidence(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Words, languages, and gains that add up to each word's score in each language."""
@@ -77,22 +146,66 @@ class LanguageModel:
             found.append((words, languages[places], gains[places] / known_grams[words]))
         return tuple(np.concatenate(column) for column in zip(*found))
 
-    def _predict(self, texts: pa.Array) -> pa.Array:
-        words = split_unicode_words(texts, ALPHABETIC)
-        text_of = words.texts()
+    def _sums(self, words: Words, scored: np.ndarray, languages: np.ndarray, gains: np.ndarray) -> tuple:
+        """Each language's total for each text, and how many of each text's words are among the ``scored``."""
+        text_of, size = words.texts(), len(words.counts())
 
         def per_row(scored: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(text_of, np.bincount(scored, values, len(words.vocabulary))[words.ids], len(texts))
+            return np.bincount(text_of, np.bincount(scored, values, len(words.vocabulary))[words.ids], size)
 
-        scored, languages, gains = self._evidence(words.vocabulary)
-        names = self.languages or (UNDETERMINED,)
-        totals = np.stack([per_row(scored[languages == n], gains[languages == n]) for n in range(len(names))])
+        totals = [per_row(scored[languages == n], gains[languages == n]) for n in range(len(self.languages) or 1)]
+        return np.stack(totals, dtype=float), per_row(np.flatnonzero(np.bincount(scored))).astype(np.int64)
+
+    def _verdict(self, totals: np.ndarray, scored: np.ndarray, words: np.ndarray, has_letter: pa.Array) -> pa.Array:
         posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        score = posterior * per_row(np.flatnonzero(np.bincount(scored))) / np.maximum(words.counts(), 1)
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+        score = posterior * scored / np.maximum(words, 1)
+        names = self.languages or (UNDETERMINED,)
         lang = pc.if_else(has_letter, pa.array(names).take(totals.argmax(axis=0)), UNDETERMINED)
         return pa.StructArray.from_arrays([lang, pc.if_else(has_letter, score, 0.0)], ["lang", "score"])
 
+    def _predict(self, texts: pa.Array) -> pa.Array:
+        words = split_unicode_words(texts, ALPHABETIC)
+        return self._verdict(*self._sums(words, *self._evidence(words.vocabulary)), words.counts(), _has_letter(texts))
+
+    def _tally(self, texts: pa.Array) -> pa.Array:
+        """Each text's sums over the words that the broadcast holds, and its other words with their counts."""
+        keys, languages, gains = self.features.value
+        words = split_unicode_words(texts, ALPHABETIC)
+        hashes = word_keys(words.vocabulary)
+        known, places = matches(hashes, keys)
+        totals, scored = self._sums(words, known, languages[places], gains[places])
+        is_rare = (np.bincount(known, minlength=len(hashes)) == 0)[words.ids]
+        rows, ids, counts = count_pairs(words.texts()[is_rare], words.ids[is_rare])
+        fields = [hashes[ids].view(np.int64), words.vocabulary.take(ids).cast(pa.binary()), counts]
+        rare = list_array(pa.StructArray.from_arrays(fields, ["key", "text", "count"]), rows, len(texts))
+        fields = [matrix_rows(totals.T), scored, words.counts(), _has_letter(texts), rare]
+        return pa.StructArray.from_arrays(fields, ["totals", "scored", "words", "has_letter", "rare"])
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False)
+
+
+def _sum_by_row(words: DataFrame) -> DataFrame:
+    """For each ``_row`` of ``words`` (_row, count, gains), its ``_gains`` by language and its ``_scored`` words."""
+    gains = words.selectExpr("_row", "count", "posexplode(gains) AS (place, entry)")
+    by_language = gains.groupBy("_row", F.expr("int(entry.number) AS number"))
+    sums = by_language.agg(
+        F.expr("sum(count * double(entry.gain)) AS gain"), F.expr("sum(if(place = 0, count, 0)) AS scored")
+    )
+    as_map = F.map_from_entries(F.collect_list(F.struct("number", "gain")))
+    return sums.groupBy("_row").agg(as_map.alias("_gains"), F.sum("scored").alias("_scored"))
+
+
+def _unnested(table: DataFrame) -> DataFrame:
+    return table.select("key", F.inline("gains"))
+
+
+def _broadcast(features: DataFrame) -> Broadcast:
+    keys, numbers, gains = (column.to_numpy() for column in features.select("key", "number", "gain").toArrow().columns)
+    order = np.argsort(keys.view(np.uint64))
+    return features.sparkSession.sparkContext.broadcast((keys.view(np.uint64)[order], numbers[order], gains[order]))
+
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, 2 * SLICE_BYTES):
@@ -115,9 +228,9 @@ def _count_features(longest_gram: int, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _commonest(features: DataFrame, max_features: int) -> DataFrame:
-    """The features above the lowest cut-off on a fine grid of log frequencies that leaves ``max_features`` at most."""
+    """The keys above the lowest cut-off on a grid of log frequencies that leaves ``max_features`` gains at most."""
     level = F.floor(-16 * F.col("log_frequency"))
-    levels = sorted(features.groupBy(level).count().collect())
+    levels = sorted(features.groupBy(level).agg(F.sum(F.size("gains"))).collect())
     totals = accumulate(count for _, count in levels)
     fitting = (number for (number, _), total in zip(levels, totals) if total <= max_features)
     return features.where(level <= max(fitting, default=-1))
@@ -129,8 +242,8 @@ def train_language_model(
     """Learn from the whole ``text`` of every row of ``labelled`` that has a ``lang``; other columns are ignored.
 
     Words are runs of letters in lower case. They are counted over all rows, repeated ones too, and n-grams are
-    counted from the distinct words. The model takes the ``max_features`` relatively commonest, which bounds its
-    broadcast; a rarer word is scored by its n-grams. Without any labelled word the model knows no language.
+    counted from the distinct words. The model keeps them all: ``max_features`` bounds only how many are broadcast,
+    and changes no prediction. Without any labelled word the model knows no language.
     """
 
     def summed(counts: DataFrame, *key: str) -> DataFrame:
@@ -139,22 +252,24 @@ def train_language_model(
     texts = labelled.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", "make_valid_utf8(text) AS text")
     words = summed(texts.mapInArrow(_count_words, "lang string, text binary, count long"), "lang", "text")
     features = words.mapInArrow(partial(_count_features, longest_gram), "lang string, size long, key long, count long")
-    features, _ = materialize(summed(features, "lang", "size", "key"), "language-features")
+    features, measured = materialize(summed(features, "lang", "size", "key"), "language-features", rows=F.count("*"))
 
-    totals = features.groupBy("lang", "size").agg(F.sum("count").alias("total"))
+    totals = features.groupBy("lang", "size").agg(F.sum("count").alias("total"), F.min("count").alias("least"))
     by_words = totals.where(F.col("size") == _WHOLE_WORD).orderBy(F.desc("total"), "lang")
     languages = tuple(row.lang for row in by_words.take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} values; it can't name languages.")
     number = (F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1).cast("smallint")
-    shares = features.join(F.broadcast(totals.withColumn("number", number)), ["lang", "size"])
-    shares = shares.selectExpr("key", "number", "tinyint(size) AS size", "float(ln(count / total)) AS log_frequency")
-    kept = _commonest(shares, max_features).toArrow()
-
-    keys, numbers, sizes, logs = (column.to_numpy() for column in kept.columns)
-    rarest = np.zeros(longest_gram + 1, np.float32)
-    np.minimum.at(rarest, sizes, logs)
-    gains = logs - rarest[sizes] + math.log(_UNSEEN_FACTOR)
-    order = np.argsort(keys.view(np.uint64))
-    arrays = (keys.view(np.uint64)[order], numbers[order], gains[order])
-    return LanguageModel(languages, longest_gram, labelled.sparkSession.sparkContext.broadcast(arrays))
+    rarest = totals.groupBy("size").agg(F.expr("min(ln(least / total)) AS rarest"))
+    shares = features.join(F.broadcast(totals.join(rarest, "size").withColumn("number", number)), ["lang", "size"])
+    shares = shares.withColumn("log_frequency", F.expr("ln(count / total)"))
+    shares = shares.withColumn("gain", (F.expr("log_frequency - rarest") + math.log(_UNSEEN_FACTOR)).cast("float"))
+    if measured["rows"] <= max_features:
+        return LanguageModel(languages, longest_gram, _broadcast(shares))
+
+    # A key is broadcast with all its languages or not at all, so that what a task finds there is final.
+    gains = F.collect_list(F.struct("number", "gain")).alias("gains")
+    table = shares.groupBy("key").agg(gains, F.max("log_frequency").alias("log_frequency"))
+    table, _ = materialize(table, "language-model")
+    common = _broadcast(_unnested(_commonest(table, max_features)))
+    return LanguageModel(languages, longest_gram, common, table.select("key", "gains"))

@@ -75,8 +75,8 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model of four fifths of the corpus."""
     docs, held_out = read_corpus(spark, data_dir, "documents"), fold_of("doc_id", 5) == 0
-    found = train_language_model(docs.where(~held_out)).predict("text")
-    return docs.select("doc_id", held_out.alias("held_out"), found.lang.alias("lang_pred"), found.score.alias("score"))
+    found = train_language_model(docs.where(~held_out)).identify(docs, "doc_id", held_out.alias("held_out"))
+    return found.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score AS score")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

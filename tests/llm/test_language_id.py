@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ledgermill.llm.language_id import train_language_model
-from tests.llm.support import documents, frame
+from tests.llm.support import ODD_TEXTS, documents, frame
 from tests.support import rows_of
 
 LABELLED = "text string, lang string"
@@ -66,6 +66,29 @@ def test_unseen_words_are_identified_by_their_n_grams_even_in_a_small_model(spar
     assert [lang for lang, _ in found] == ["aa", "bb", "cc"]
 
 
+def test_a_rare_word_keeps_its_language_beyond_the_broadcast(spark):
+    # The loan word is spelt like "aa" but occurs only in "bb".
+    small = train_language_model(frame(spark, [*TRAINING, ("katokatokato", "bb")], LABELLED), max_features=150)
+    docs = documents(spark, ["katokatokato", "katokatokato", "kato", "schü", "漢字", "", None])
+    kept = small.keep_identified(docs, ["bb"])
+    assert kept.columns == docs.columns
+    assert rows_of(kept, "text") == [("katokatokato",), ("katokatokato",), ("schü",)]
+
+
+@pytest.mark.parametrize("max_features", [0, 150])
+def test_the_size_of_the_broadcast_changes_no_prediction(spark, cluster_like, model, max_features):
+    rng = random.Random(7)
+    texts = [sentence(rng, lang, rng.randint(1, 3), 5) for lang in SYLLABLES for _ in range(10)]
+    texts += ["ra", "mi", "rara rara", "mimi ra", "üa", "üa üa mi"]
+    odd = [*ODD_TEXTS, "漢字", "漢字 katomi katomi"]
+    expected = [*map(plain_prediction, texts), *((lang, pytest.approx(p)) for lang, p in predict(spark, model, odd))]
+    small = train_language_model(frame(cluster_like, TRAINING, LABELLED), max_features=max_features)
+    assert len(small.features.value[0]) <= max_features
+    assert predict(cluster_like, small, texts + odd) == expected
+    found = small.identify(documents(cluster_like, texts + odd), "doc_id")
+    assert [tuple(row.found) for row in sorted(found.collect())] == expected
+
+
 def test_texts_without_letters_are_undetermined_and_an_unknown_script_scores_zero(spark, model):
     assert model.languages == ("aa", "bb", "cc")
     assert predict(spark, model, [None, "", "12 — 😀 ²", "\u0301", "漢字"]) == [("und", 0)] * 4 + [("aa", 0)]
