@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermill.functions.clock import moment
-from ledgermill.operators.keyed import lacking, lookup, stack
+from ledgermill.operators.keyed import having, lacking, lookup, stack
 from ledgermill.operators.ordered import with_new_ids
 from ledgermill.session import in_parallel, new_folder, observe, prepare
 from ledgermill.sources.constants import constant_table
@@ -63,19 +63,18 @@ class Tables:
         return constant_table(self.spark, [], SCHEMAS[name])
 
     def assemble(self, table: Table) -> DataFrame:
-        """The rows of a table's parts, less those whose key a later upsert has taken or removed."""
+        """The rows of a table's parts, less those whose key a later upsert has taken."""
         base = next((place for place, part in enumerate(table.parts) if part.is_upsert), None)
         if base is None:
             return self._scan(table, table.parts)
-        flagged = replace(table, schema=f"{table.schema}, _removed boolean")
         later = [
-            (part, self._scan(flagged, [part]).withColumn("_part", F.lit(place)))
+            (part, self._scan(table, [part]).withColumn("_part", F.lit(place)))
             for place, part in enumerate(table.parts[base:], start=1)
         ]
         upserts = stack(rows for part, rows in later if part.is_upsert)
         newest = upserts.groupBy(*table.key).agg(F.max("_part").alias("_newest"))
         oldest = self._scan(table, table.parts[:base]).withColumn("_part", F.lit(0))
-        versions = lookup(stack([oldest, *(rows.where("_removed IS NULL") for _, rows in later)]), newest, table.key)
+        versions = lookup(stack([oldest, *(rows for _, rows in later)]), newest, table.key)
         return versions.where("_newest IS NULL OR _part >= _newest").select(oldest.drop("_part").columns)
 
     def read_since(self, name: str, time_column: str, start: datetime) -> DataFrame:
@@ -205,19 +204,19 @@ class Transaction:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removing: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of all stored rows that share their ``key`` or that of a row of ``removing``.
 
-        A null key replaces nothing.
+        A null key replaces nothing. Folders that hold a key of ``removing`` are written anew without it.
         """
         stored = self._describe(name)
         if stored is None:
             return self.replace(name, rows)
-        removals = (rows.limit(0) if removing is None else removing).select(*key, F.lit(True).alias("_removed"))
-        part, changes = self._write(name, stack([rows, removals]))
-        written = changes.where("_removed IS NULL").drop("_removed")
+        if removing is not None:
+            self._remove(name, removing, key)
+        part, written = self._write(name, rows)
         pending = sum(earlier.is_upsert for earlier in stored.parts)
         if pending < MAX_PENDING_UPSERTS and stored.key in ([], list(key)):
             self._extend(name, Part(part.path, is_upsert=True), written, key)
         else:
-            self.replace(name, stack([lacking(self.read(name), changes, key), written]))
+            self.replace(name, stack([lacking(self.read(name), written, key), written]))
         return written
 
     def write_all(
@@ -258,6 +257,20 @@ class Transaction:
         newest = (results()["newest"] or datetime.min).isoformat() if time_column else None
         return Part(path, newest=newest), self.warehouse.spark.read.schema(rows.schema).parquet(path)
 
+    def _remove(self, name: str, removing: DataFrame, key: Sequence[str]) -> None:
+        """Rewrite every folder that holds one of the keys, also in an outdated row, which would else show again."""
+        keys = self.cache(removing.select(*key).distinct())
+        if keys.isEmpty():
+            return
+        stored = self._describe(name)
+        parts = list(stored.parts)
+        scans = [self.warehouse._scan(stored, [part]) for part in parts]
+        held = stack(rows.select(*key, F.lit(place).alias("_part")) for place, rows in enumerate(scans))
+        for (place,) in having(held, keys, key).select("_part").distinct().collect():
+            rewritten, _ = self._write(name, lacking(scans[place], keys, key))
+            parts[place] = replace(parts[place], path=rewritten.path)
+        self.tables[name] = replace(stored, parts=parts)
+
     def _extend(
         self, name: str, part: Part, written: DataFrame, key: Sequence[str] = (), time_column: str | None = None
     ) -> None:

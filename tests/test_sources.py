@@ -78,6 +78,24 @@ def test_upserts_replace_whole_keys_before_and_after_a_rewrite(spark, warehouse,
     assert len(warehouse.describe("table").parts) == 3
 
 
+@pytest.mark.parametrize("max_pending", [2, 16])
+def test_removed_keys_leave_the_current_files_and_other_folders_stay(spark, warehouse, monkeypatch, max_pending):
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", max_pending)
+    with warehouse.transaction() as transaction:
+        transaction.replace("table", pairs(spark, (1, "outdated"), (2, "kept"), (4, "old"), (None, "no key")))
+        transaction.upsert("table", pairs(spark, (1, "current")), ["key"])
+        transaction.upsert("table", pairs(spark, (3, "apart")), ["key"])
+    before = warehouse.describe("table").parts
+    with warehouse.transaction() as transaction:
+        transaction.upsert("table", pairs(spark, (4, "new")), ["key"], pairs(spark, (1, ""), (4, ""), (None, "")))
+
+    after = warehouse.describe("table").parts
+    expected = pairs(spark, (2, "kept"), (3, "apart"), (4, "new"), (None, "no key"))
+    assert_same_rows(warehouse.read("table"), expected)
+    assert_same_rows(spark.read.parquet(*(part.path for part in after), mergeSchema=True), expected)
+    assert [part in after for part in before] == [False, False, max_pending > 2]
+
+
 def test_reading_since_a_time_opens_no_older_part(spark, warehouse):
     for day in (1, 2, 3):
         with warehouse.transaction() as transaction:

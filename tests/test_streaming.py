@@ -161,12 +161,20 @@ def test_a_late_call_joins_two_sessions(spark, landing, warehouse_dir):
 
 @pytest.mark.parametrize("history", [5, 50])
 def test_a_batch_writes_only_the_sessions_that_it_changes(spark, landing, warehouse_dir, history):
-    for minutes in (range(0, 100 * history, 100), [50, 410]):
+    def folders_after(*minutes):
         call = {"tenant_id": "t", "connector": "erp", "service_name": "list"}
         calls = [call | {"call_id": minute, "called_at": START + timedelta(minutes=minute)} for minute in minutes]
         sessions = streaming.erp_sessions_stream(spark, land(landing, connector_calls=calls), warehouse_dir)
-    assert sessions.count() == history - 1
-    assert rows_of(newest_part(spark, warehouse_dir, "erp_sessions"), "calls") == [(None,), (2,), (3,)]
+        return sessions.count(), Warehouse(spark, landing, warehouse_dir).describe("erp_sessions").parts
+
+    folders_after(*range(0, 100 * history, 100))
+    count, (rewritten, changed) = folders_after(50, 410)
+    assert count == history - 1
+    assert rows_of(newest_part(spark, warehouse_dir, "erp_sessions"), "calls") == [(2,), (3,)]
+    # Only a batch that joins two sessions also rewrites a folder: the one that held the later session.
+    assert rows_of(spark.read.parquet(rewritten.path), "calls") == [(1,)] * (history - 1)
+    assert folders_after(210)[1][:-1] == [rewritten, changed]
+    assert rows_of(newest_part(spark, warehouse_dir, "erp_sessions"), "calls") == [(2,)]
 
     loading.compact_tables(spark, landing, warehouse_dir, ["erp_session_calls"])
     compacted = [row.call_id for row in newest_part(spark, warehouse_dir, "erp_session_calls").collect()]
