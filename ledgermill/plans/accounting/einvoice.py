@@ -11,6 +11,7 @@ from ledgermill.operators.keyed import first_per_key, lookup, stack
 from ledgermill.operators.ordered import accumulate, running_count
 from ledgermill.plans.accounting.invoices import line_net, line_vat_hundredths
 from ledgermill.plans.accounting.lines import follow_key, invoice_lines, line_order
+from ledgermill.session import materialize
 from ledgermill.sources.schemas import FIRM
 from ledgermill.sources.warehouse import Tables, Warehouse
 
@@ -102,6 +103,9 @@ _CLOSING = "</Invoice>"
 
 _TAX_FIELDS = ("vat_rate", "net", "vat")
 _LINE_FIELDS = ("place", *_TAX_FIELDS, "quantity", "unit_code", "unit_price", "item_name", "item_code")
+_HEADER_FIELDS = ("invoice_id", *FIRM, "invoice_no", "invoice_date", "line_count", "net", "vat", "payable", "taxes")
+_PARTY_FIELDS = ("supplier", "supplier_address", "customer", "customer_address")
+_PART_FIELDS = ("hold_reason", "part_no", "part_count", "lines")
 
 
 def _party_xml(role: str) -> Column:
@@ -220,7 +224,8 @@ def _hold_reason() -> Column:
 def render_parts(headers: DataFrame, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
     """The XML of ``headers``, which carry a ``supplier`` and a ``customer``, in parts of a bounded number of lines.
 
-    The text is ten times the size of its values, so it is made only after the last shuffle.
+    The text is many times the size of its values, so only they are stored, in a table that is read in splits of a
+    bounded size. Each reader of the result renders just the parts that it selects; don't cache their text.
     """
     parts = lines.groupBy("invoice_id", F.ceil(F.col("place") / lines_per_part).alias("part_no")).agg(
         F.sort_array(F.collect_list(F.struct(*_LINE_FIELDS))).alias("lines")
@@ -229,28 +234,27 @@ def render_parts(headers: DataFrame, lines: DataFrame, lines_per_part: int = LIN
         _with_totals(headers, lines)
         .withColumn("part_count", F.ceil(F.expr("greatest(line_count, 1)") / lines_per_part))
         .selectExpr("*", "explode(sequence(1, part_count)) AS part_no")
+        .join(parts, ["invoice_id", "part_no"], "left")
+        .withColumns({"lines": F.coalesce("lines", F.array("declared")), "hold_reason": _hold_reason()})
     )
+    values, _ = materialize(per_part.select(*_HEADER_FIELDS, *_PARTY_FIELDS, *_PART_FIELDS), "einvoice-parts")
     listed = {
         "subtotals": F.array_join(F.transform("taxes", _subtotal_xml), ""),
-        "body": F.array_join(F.transform(F.coalesce("lines", F.array("declared")), _line_xml), ""),
+        "body": F.array_join(F.transform("lines", _line_xml), ""),
     }
     opening, closing = F.when(F.expr("part_no = 1"), _opening_xml()), F.when(F.expr("part_no = part_count"), _CLOSING)
-    return (
-        per_part.join(parts, ["invoice_id", "part_no"], "left")
-        .withColumns(listed)
-        .select(
-            "invoice_id",
-            *FIRM,
-            "invoice_no",
-            "line_count",
-            as_total("net").alias("net_total"),
-            as_total("vat").alias("vat_total"),
-            as_total("payable").alias("payable_amount"),
-            _hold_reason().alias("hold_reason"),
-            "part_no",
-            "part_count",
-            F.concat_ws("", opening, "body", closing).alias("document"),
-        )
+    return values.withColumns(listed).select(
+        "invoice_id",
+        *FIRM,
+        "invoice_no",
+        "line_count",
+        as_total("net").alias("net_total"),
+        as_total("vat").alias("vat_total"),
+        as_total("payable").alias("payable_amount"),
+        "hold_reason",
+        "part_no",
+        "part_count",
+        F.concat_ws("", opening, "body", closing).alias("document"),
     )
 
 
@@ -291,7 +295,7 @@ def einvoice_export(
     items = describe_items(warehouse.read("stock_cards"), warehouse.read_optional("unit_codes"))
     lines = priced_lines(warehouse.read("voucher_lines"), warehouse.read("invoices"), items)
     with warehouse.transaction() as transaction:
-        documents = join_parts(transaction.cache(render_parts(sales_with_parties(warehouse), lines, lines_per_part)))
+        documents = join_parts(render_parts(sales_with_parties(warehouse), lines, lines_per_part))
         ready, held = documents.where("hold_reason IS NULL"), documents.where("hold_reason IS NOT NULL")
         written = transaction.write_all(replace={DOCUMENTS: ready, HELD: held})
         written[DOCUMENTS].select("document").write.text(transaction.add_files(XML_FILES))

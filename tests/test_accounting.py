@@ -10,7 +10,8 @@ import pytest
 
 from ledgermill import read_table
 from ledgermill.plans import accounting
-from tests.support import land, rows_of, run_sql
+from ledgermill.sources.warehouse import Transaction
+from tests.support import land, plan_of, rows_of, run_sql
 
 
 def test_a_header_matches_up_to_a_hundredth_inclusive(spark, landing):
@@ -135,6 +136,38 @@ def test_documents_are_the_same_however_they_are_cut_into_parts(spark, sample_di
     assert documents(accounting.einvoice_export(spark, sample_dir, lines_per_part=3)) == documents(whole)
 
 
+def test_documents_are_written_from_values_far_smaller_than_their_text(spark, landing, monkeypatch):
+    firm = {"tenant_id": "t", "firm_no": 1}
+    sale = firm | {"invoice_kind": "SATIS", "invoice_no": "A1", "invoice_date": date(2024, 1, 2), "party_key": 1}
+    sale |= {"vat_amount": 0}
+    line = firm | {"voucher_type": "invoice", "quantity": 1, "unit_price": 1}
+    land(
+        landing,
+        tenants=[{"tenant_id": "t", "company_name": "Seller"}],
+        party_cards=[firm | {"card_id": 1, "erp_key": 1, "title": "Buyer"}],
+        stock_cards=[],
+        invoices=[sale | {"invoice_id": n, "erp_key": n, "total_amount": 50 + n % 2} for n in range(100)],
+        voucher_lines=[line | {"line_id": n, "voucher_key": n // 50} for n in range(5000)],
+    )
+    largest_input, plans, replace = {}, {}, Transaction.replace
+
+    def measured_replace(transaction, name, rows):
+        inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        largest_input[name] = max(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size()))
+        plans[name] = plan_of(rows)
+        return replace(transaction, name, rows)
+
+    monkeypatch.setattr(Transaction, "replace", measured_replace)
+    texts = documents(accounting.einvoice_export(spark, landing)).values()
+
+    assert [text.count("<cac:InvoiceLine>") for text in texts] == [50] * 100
+    for table, own_rows in {"einvoice_documents": "IsNull", "einvoice_held": "IsNotNull"}.items():
+        assert largest_input[table] < sum(map(len, texts)) / 20
+        filters = [row for row in plans[table].splitlines() if row.startswith("PushedFilters")]
+        assert filters and all(f"{own_rows}(hold_reason)" in row for row in filters)
+        assert "document:string" not in plans[table]
+
+
 def test_a_large_invoice_is_one_file_entry_and_doubtful_ones_are_held(spark, landing, warehouse_dir):
     firm = {"tenant_id": "t", "firm_no": 1}
     sale = firm | {"invoice_kind": "SATIS", "invoice_no": "A\n1", "invoice_date": date(2024, 1, 2), "party_key": 1}
